@@ -23,6 +23,15 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` for a new top-level column, shielded from being copied into later filters.
+
+    The optimizer pushes a filter down by repeating the expression in each comparison, which is a
+    bad trade for parsing. Select nested fields before this, as they aren't pruned across it.
+    """
+    return F.explode(F.array(value))
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite."""
     return F.when(F.abs(number) < float("inf"), number)

@@ -16,6 +16,7 @@ _DAY = r"\d{4}-\d\d-\d\d"
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _COMPLETE_TIME = rf"{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})"
 _ANY_TIME = rf"\d{{4}}(?:-\d\d){{0,2}}|{_DAY}[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?({_OFFSET})?"
+_UTC_TIME = rf"{_DAY}[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?(?:\+00:00|Z|)"
 _FIRST_INSTANT = "0000-01-01T00:00:00"
 
 # The first second of the year 1 and of the year 10000.
@@ -49,8 +50,10 @@ def utc_date(instant: Column) -> Column:
 
 
 def iso_date(value: Column) -> Column:
-    """The UTC date of an ISO 8601 text."""
-    return utc_date(iso_instant(value))
+    """The UTC date of an ISO 8601 text. Most texts are in UTC and simply start with it."""
+    return F.when(matches(value, _UTC_TIME), _leading_date(value)).otherwise(
+        utc_date(iso_instant(value))
+    )
 
 
 def epoch_date(seconds: Column) -> Column:
@@ -62,15 +65,13 @@ def epoch_date(seconds: Column) -> Column:
 def year_date(value: Column) -> Column:
     """1 January of a four-digit year, or the date of a date-time as written; else null."""
     text = value.cast("string")
-    day = F.when(matches(text, r"\d{4}"), F.concat(text, F.lit("-01-01"))).when(
-        text.rlike(rf"\A{_DAY}[T ]"), F.substring(text, 1, len("yyyy-mm-dd"))
-    )
-    return day.try_cast("date")
+    new_year = F.concat(text, F.lit("-01-01"))
+    return _leading_date(F.when(matches(text, r"\d{4}"), new_year).when(text.rlike(rf"\A{_DAY}[T ]"), text))
 
 
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
-    return F.date_sub(day, F.weekday(day))
+    return F.trunc(day, "week")
 
 
 def month_start(day: Column) -> Column:
@@ -86,3 +87,7 @@ def micros_between(earlier: Column, later: Column) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """The time between two instants in seconds, rounded down also where it is negative."""
     return F.unix_seconds(F.timestamp_micros(micros_between(earlier, later)))
+
+
+def _leading_date(text: Column) -> Column:
+    return F.substring(text, 1, len("yyyy-mm-dd")).try_cast("date")

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# NaN and Infinity stay allowed: writers, Spark among them, use them for such doubles.
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 # Spark's default would cut instants to milliseconds and print them in the session's zone.
 LOSSLESS_TIMES = {
@@ -20,12 +21,12 @@ JSON_FIELDS = T.MapType(T.StringType(), T.VariantType())
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or has only spaces and tabs."""
-    return ~line.rlike(r"[^ \t]")
+    return F.ltrim(line, F.lit(" \t")) == ""
 
 
 def opens_object(text: Column) -> Column:
     """Whether a text starts like a JSON object."""
-    return text.rlike(r"\A\s*\{")
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def parse_whole(text: Column, data_type: T.DataType) -> Column:

@@ -23,8 +23,10 @@ def widen(stored: T.DataType, incoming: T.DataType) -> T.DataType:
     Structs get the fields of both, mixed numbers become double and any other mix becomes text.
     Field names match without regard to case, as they do in Spark.
     """
-    if stored.simpleString() == incoming.simpleString():
+    if isinstance(incoming, T.NullType) or stored.simpleString() == incoming.simpleString():
         return stored
+    if isinstance(stored, T.NullType):
+        return incoming
     if _both(T.StructType, stored, incoming):
         new = _by_name(incoming)
         fields = []

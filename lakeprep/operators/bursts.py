@@ -7,7 +7,8 @@ therefore be added to stored bursts without keeping the rows behind them.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.functions.dates import MICROS_PER_SECOND, iso_instant, micros_between, time_slot
+from lakeprep.functions.dates import MICROS_PER_SECOND, micros_between, time_slot
+from lakeprep.operators.staging import with_event_time
 from lakeprep.vocabulary import EVENT_TIME
 
 BURST_KEYS = ("source", "region")
@@ -16,10 +17,9 @@ MAX_PAUSE_SECONDS = 300
 
 def rate_limit_warnings(events: DataFrame) -> DataFrame:
     """Source, region and ``time`` of the warnings whose time is readable."""
-    warnings = events.where(F.col("message") == "rate_limit_near").select(
-        "source", "payload.region", iso_instant(F.col(EVENT_TIME)).alias("time")
-    )
-    return warnings.where(F.col("time").isNotNull())
+    warnings = events.where(F.col("message") == "rate_limit_near")
+    timed = with_event_time(warnings.select("source", "payload.region", EVENT_TIME))
+    return timed.drop(EVENT_TIME).dropna(subset="time")
 
 
 def burst_pieces(warnings: DataFrame, max_pause: int = MAX_PAUSE_SECONDS) -> DataFrame:

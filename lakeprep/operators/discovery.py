@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.functions.columns import computed_once
 from lakeprep.functions.dates import iso_date
-from lakeprep.functions.json_text import json_fields, json_kind
-from lakeprep.operators.parsing import with_parsed
+from lakeprep.functions.json_text import json_fields, json_kind, opens_object, parse_whole
 from lakeprep.operators.skew import join_lookup
 from lakeprep.sources.scratch import materialize
 from lakeprep.vocabulary import DATE, EVENT_TIME_ALIAS
@@ -19,7 +19,9 @@ _LEVELS_PER_JOB = 4
 
 def json_objects(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects, parsed into the variant column ``document``."""
-    return with_parsed(lines, T.VariantType(), "document").where(F.col("document").isNotNull())
+    line = F.col("line")
+    document = computed_once(parse_whole(line, T.VariantType()))
+    return lines.where(opens_object(line)).withColumn("document", document).dropna(subset="document")
 
 
 def infer_schemas(lines: DataFrame, dataset: str = "feed") -> DataFrame:

@@ -61,8 +61,8 @@ def _terms() -> Column:
     masked = F.regexp_replace(F.lower(F.coalesce("raw_blob", F.lit(""))), r"\d+", "0")
     words = F.array_distinct(F.regexp_extract_all(masked, F.lit(r"\S*\p{L}\S*"), 0))
     fields = ("source", "payload.region", "payload.nested.note")
-    facts = [F.concat_ws(" ", F.lit(name), F.col(name)) for name in fields]
-    return F.concat(words, F.array(*facts))
+    facts = [F.concat(F.lit(f"{name} "), F.col(name)) for name in fields]
+    return F.concat(words, F.array_compact(F.array(*facts)))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from lakeprep.functions.columns import matches
 from lakeprep.functions.dates import (
     MICROS_PER_SECOND,
     SECONDS_PER_HOUR,
-    iso_instant,
     micros_between,
     seconds_between,
     time_slot,
     utc_date,
 )
 from lakeprep.operators.skew import percentile_of_ranks, with_previous, with_value_ranks
+from lakeprep.operators.staging import with_event_time
 from lakeprep.vocabulary import DATE, EVENT_ID_PATTERN, EVENT_TIME
 
 _ID_DIGITS = 8
@@ -48,19 +48,19 @@ def event_id_gaps(events: DataFrame) -> DataFrame:
 def arrival_delays(events: DataFrame) -> DataFrame:
     """How long events took to arrive, with exact percentiles per source and day of arrival."""
     keys = ["source", "arrival_date"]
-    arrived, event_time, delay = F.col("arrived_at"), F.col("event_time"), F.col("delay")
-    timed = events.select("source", arrived, iso_instant(F.col(EVENT_TIME)).alias("event_time"))
+    arrived, time, delay = F.col("arrived_at"), F.col("time"), F.col("delay")
     delays = (
-        timed.groupBy(
+        with_event_time(events.select("source", arrived, EVENT_TIME))
+        .dropna(subset="time")
+        .groupBy(
             "source",
             utc_date(arrived).alias("arrival_date"),
-            seconds_between(event_time, arrived).alias("delay"),
+            seconds_between(time, arrived).alias("delay"),
         )
         .agg(
             F.count("*").alias("rows"),
-            F.count_if(utc_date(event_time) < utc_date(arrived)).alias("earlier_date"),
+            F.count_if(utc_date(time) < utc_date(arrived)).alias("earlier_date"),
         )
-        .where(delay.isNotNull())
     )
     return (
         with_value_ranks(delays, keys, "delay", "rows")
@@ -142,14 +142,12 @@ def heartbeat_gaps(
     No such silence fits inside a slot of that length, so only each slot's ends are compared.
     """
     time = F.col("time")
-    beats = events.where(F.col("message") == "heartbeat").select(
-        "source", iso_instant(F.col(EVENT_TIME)).alias("time")
-    )
+    beats = events.where(F.col("message") == "heartbeat").select("source", EVENT_TIME)
     slots = (
-        beats.groupBy("source", time_slot(time, seconds).alias("slot"))
-        .agg(F.min(F.when(utc_date(time).between(first, last), time)).alias("gap_end"),
-             F.max(F.when(utc_date(time).between(first, last), time)).alias("last_beat"))
-        .where(F.col("gap_end").isNotNull())
+        with_event_time(beats)
+        .where(utc_date(time).between(first, last))
+        .groupBy("source", time_slot(time, seconds).alias("slot"))
+        .agg(F.min(time).alias("gap_end"), F.max(time).alias("last_beat"))
     )
     start, end = F.col("gap_start"), F.col("gap_end")
     order = Window.partitionBy("source").orderBy("slot")

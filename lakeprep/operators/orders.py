@@ -7,7 +7,6 @@ from lakeprep.functions.columns import finite
 from lakeprep.functions.dates import (
     MICROS_PER_SECOND,
     SECONDS_PER_HOUR,
-    iso_instant,
     micros_between,
     month_start,
     seconds_between,
@@ -16,6 +15,7 @@ from lakeprep.functions.dates import (
     week_start,
 )
 from lakeprep.operators.skew import join_lookup, latest_per_key
+from lakeprep.operators.staging import with_event_time
 from lakeprep.vocabulary import DATE, EVENT_TIME
 
 ORDER = "order_created"
@@ -122,9 +122,10 @@ def payment_events(events: DataFrame) -> DataFrame:
         (message == FAILURE).alias("failed"),
         "payload.sku",
         finite(F.col("payload.amount")).alias("amount"),
-        iso_instant(F.col(EVENT_TIME)).alias("time"),
+        EVENT_TIME,
     )
-    return payments.where(F.col("time").isNotNull()).withColumn(DATE, utc_date(F.col("time")))
+    timed = with_event_time(payments).drop(EVENT_TIME).dropna(subset="time")
+    return timed.withColumn(DATE, utc_date(F.col("time")))
 
 
 def match_failures(payments: DataFrame, seconds: int = SECONDS_PER_HOUR) -> DataFrame:

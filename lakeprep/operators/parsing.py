@@ -16,27 +16,22 @@ from lakeprep.vocabulary import CORRUPT_RECORD
 INFERENCE_SETTINGS = {"spark.sql.caseSensitive": "true"}
 
 
-def infer_schema(lines: DataFrame, skip_untyped: bool = False) -> T.StructType:
+def infer_schema(lines: DataFrame) -> T.StructType:
     """The union of the fields of all JSON objects in the column ``line``, by Spark's inference.
 
-    A field that is always null counts as text. With ``skip_untyped`` it is left out instead, so
-    that a later load can still give it its true type.
+    Mixed numbers give double and any other mix gives text, as does a field that is always null.
     """
-    spark = lines.sparkSession
-    objects = lines.select("line").where(opens_object(F.col("line")))
-    reader = spark.read.options(mode="DROPMALFORMED", dropFieldIfAllNull=skip_untyped, **STRICT_JSON)
-    # Python's reader takes paths or an RDD, which would send every line through Python workers.
-    texts = getattr(objects._jdf, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
-    with settings(spark, INFERENCE_SETTINGS):
-        return T.StructType.fromJson(json.loads(reader._jreader.json(texts).schema().json()))
+    return _inferred(lines, dropFieldIfAllNull=False)
 
 
-def with_parsed(lines: DataFrame, data_type: T.DataType, name: str) -> DataFrame:
-    """Add the column ``name`` with the JSON object in ``line``; null if it holds no such object."""
-    line = F.col("line")
-    parsed = F.when(opens_object(line), parse_whole(line, data_type))
-    # Going through a generator stops the optimizer from copying the parse into later filters.
-    return lines.withColumn(name, F.explode(F.array(parsed)))
+def infer_load_schema(lines: DataFrame) -> T.StructType:
+    """Like ``infer_schema``, for lines that other loads will follow.
+
+    Nulls and empty lists say nothing about a type, and calling them text would turn the field into
+    text for all loads. They are left out, or typed void where that would lose a list or object.
+    """
+    typed = _inferred(lines, dropFieldIfAllNull=True)
+    return _void_where_untyped(infer_schema(lines), typed)
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType | str | None = None) -> DataFrame:
@@ -48,10 +43,37 @@ def parse_lines(lines: DataFrame, schema: T.StructType | str | None = None) -> D
     schema = infer_schema(lines) if schema is None else as_schema(schema)
     kept = [name for name in lines.columns if name != "line"]
     named = with_distinct_names(schema, taken=[*kept, CORRUPT_RECORD])
-    parsed = with_parsed(lines.where(~is_blank(F.col("line"))), schema, "_fields")
+    line = F.col("line")
+    parsed = lines.where(~is_blank(line)).withColumn("_fields", parse_whole(line, schema))
     fields = F.col("_fields").cast(named)
     return parsed.select(
         *map(column, kept),
         *(fields.getField(name).alias(name) for name in named.names),
-        F.when(F.col("_fields").isNull(), F.col("line")).alias(CORRUPT_RECORD),
+        F.when(F.col("_fields").isNull(), line).alias(CORRUPT_RECORD),
     )
+
+
+def _inferred(lines: DataFrame, **options: bool) -> T.StructType:
+    spark = lines.sparkSession
+    reader = spark.read.options(mode="DROPMALFORMED", **STRICT_JSON, **options)
+    objects = lines.select("line").where(opens_object(F.col("line")))
+    # Python's reader takes paths or an RDD, which would send every line through Python workers.
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    with settings(spark, INFERENCE_SETTINGS):
+        schema = reader._jreader.json(getattr(objects._jdf, "as")(encoder)).schema()
+    return T.StructType.fromJson(json.loads(schema.json()))
+
+
+def _void_where_untyped(found: T.DataType, typed: T.DataType | None) -> T.DataType:
+    if isinstance(found, T.ArrayType):
+        element = None if typed is None else typed.elementType
+        return T.ArrayType(_void_where_untyped(found.elementType, element))
+    if isinstance(found, T.StructType):
+        known = {field.name: field.dataType for field in typed or []}
+        fields = [
+            T.StructField(field.name, _void_where_untyped(field.dataType, known.get(field.name)))
+            for field in found
+        ]
+        needed = [field for field in fields if field.dataType != T.NullType()]
+        return T.StructType(needed if typed is not None else needed or fields)
+    return T.NullType() if typed is None else typed

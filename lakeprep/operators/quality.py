@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep import vocabulary as V
-from lakeprep.functions.columns import QUOTED_DECIMAL, matches
-from lakeprep.functions.dates import iso_instant, utc_date
-from lakeprep.functions.json_text import is_blank, json_kind
-from lakeprep.operators.parsing import with_parsed
+from lakeprep.functions.columns import QUOTED_DECIMAL, computed_once, matches
+from lakeprep.functions.dates import iso_date, utc_date
+from lakeprep.functions.json_text import is_blank, json_kind, parse_whole
 from lakeprep.operators.skew import join_lookup
 
 EVENT_TEXT_FIELDS = (
@@ -34,7 +33,7 @@ def event_rules() -> dict[str, Column]:
     known_tags = F.array_intersect(tags, F.array(*map(F.lit, V.TAGS)))
     return {
         "event_id": matches(F.col("event_id"), V.EVENT_ID_PATTERN),
-        "event_ts": iso_instant(F.col(V.EVENT_TIME)).isNotNull(),
+        "event_ts": iso_date(F.col(V.EVENT_TIME)).isNotNull(),
         "source": F.col("source").isin(*V.SOURCES),
         "message": message.isNull() | message.isin(*V.MESSAGES),
         "region": region.isNull() | region.isin(*V.REGIONS),
@@ -68,11 +67,12 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(event.isNull(), "malformed")
         .when(event_id.isNull() | (event_id == ""), "missing_id")
-        .when(iso_instant(time_text).isNull(), "bad_time")
+        .when(iso_date(time_text).isNull(), "bad_time")
         .when(~(kind.isin("null", "number") | quoted_decimal), "bad_amount")
     )
-    parsed = with_parsed(lines.where(~is_blank(F.col("line"))), _CHECKED_KEYS, "_event")
-    return parsed.withColumn("reason", reason).drop("_event")
+    line = F.col("line")
+    parsed = lines.where(~is_blank(line)).withColumn("_event", parse_whole(line, _CHECKED_KEYS))
+    return parsed.withColumn("reason", computed_once(reason)).drop("_event")
 
 
 def profile_fields(rows: DataFrame, fields: Sequence[str] = EVENT_TEXT_FIELDS) -> DataFrame:

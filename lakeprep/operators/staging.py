@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.columns import column
-from lakeprep.functions.dates import epoch_date, iso_date, utc_date, year_date
+from lakeprep.functions.columns import column, computed_once
+from lakeprep.functions.dates import epoch_date, iso_date, iso_instant, utc_date, year_date
 from lakeprep.functions.schemas import as_schema, spelled_apart
-from lakeprep.operators.parsing import infer_schema, parse_lines
+from lakeprep.operators.parsing import infer_load_schema, parse_lines
 from lakeprep.vocabulary import DATE, EVENT_TIME, EVENT_TIME_ALIAS, YEAR
 
 RUN_DATE = "run_date"
@@ -45,6 +45,11 @@ def with_partition_date(rows: DataFrame, run_date: datetime.date | None = None)
     return rows.toDF(*_making_room(rows.columns, DATE)).withColumn(DATE, date)
 
 
+def with_event_time(events: DataFrame) -> DataFrame:
+    """Add ``time``, the instant that the text in ``event_ts`` gives; null if it is unreadable."""
+    return events.withColumn("time", computed_once(iso_instant(F.col(EVENT_TIME))))
+
+
 def to_staging(rows: DataFrame, run_date: datetime.date | None = None) -> DataFrame:
     """Raw rows as staging keeps them: every row and field, a standard time column, and ``dt``."""
     return with_partition_date(normalize_time_column(rows), run_date)
@@ -60,7 +65,7 @@ def stage_lines(
     All fields with a value are kept. ``declared`` gives the fields that the dataset is known to
     have, above all its time key, so that a load which happens to lack it isn't dated another way.
     """
-    fields = {field.name: field for field in infer_schema(lines, skip_untyped=True)}
+    fields = {field.name: field for field in infer_load_schema(lines)}
     fields.update({field.name: field for field in as_schema(declared)})
     return to_staging(parse_lines(lines, T.StructType(list(fields.values()))), run_date)
 

@@ -36,13 +36,6 @@ def lines_of(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     return join_lookup(lines.select("upload_id", "line"), uploads, ["upload_id"])
 
 
-def file_contents(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """``object_key`` and ``line`` of the uploads, with a null line so that empty files show too."""
-    keys = uploads.select("upload_id", "object_key")
-    contents = lines_of(lines, keys).unionByName(keys, allowMissingColumns=True)
-    return contents.select("object_key", "line")
-
-
 def audit_uploads(uploads: DataFrame, lines: DataFrame, notices: DataFrame, bucket: str) -> DataFrame:
     """Whether each upload arrived whole, how often it was announced, and if it is still current."""
     sizes = lines.groupBy("upload_id").agg(

@@ -81,11 +81,9 @@ def tag_breakdown(events: DataFrame) -> DataFrame:
     A row counts once under each of its tags, or under a null tag if it has none.
     """
     tags = F.array_distinct(F.array_compact("payload.tags"))
-    tagged = events.select(
-        "message",
-        finite(F.col("payload.amount")).alias("amount"),
-        F.posexplode_outer(tags).alias("position", "tag"),
-    )
+    amount = finite(F.col("payload.amount"))
+    rows = events.select("message", amount.alias("amount"), tags.alias("tags"))
+    tagged = rows.select("message", "amount", F.explode_outer("tags").alias("tag"))
     per_tag = tagged.groupBy("message", "tag").agg(
         F.count("*").alias("row_count"), F.avg("amount").alias("mean_amount")
     )

@@ -1,11 +1,9 @@
 """Refreshing many unrelated datasets in one run, each under its own schema."""
 
 import datetime
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import folder_name
@@ -14,7 +12,7 @@ from lakeprep.operators.parsing import INFERENCE_SETTINGS
 from lakeprep.operators.staging import time_rule, to_staging
 from lakeprep.plans.lake import Lake
 from lakeprep.plans.refresh import curate
-from lakeprep.session import settings
+from lakeprep.session import settings, side_by_side
 from lakeprep.sources import raw, zones
 
 
@@ -29,29 +27,27 @@ class FeedZones:
 
 
 def refresh_feeds(
-    lines: DataFrame, lake: Lake, run_date: datetime.date | None = None, at_once: int = 8
+    lines: DataFrame, lake: Lake, run_date: datetime.date | None = None
 ) -> list[FeedZones]:
     """Land, stage and curate each ``feed`` among the lines into zones of its own.
 
-    The lines are split by feed in one pass, so no feed's job reads another's data. Each job uses
-    the whole cluster, and ``at_once`` of them run side by side so that small feeds don't queue.
+    The lines are split by feed in one pass, so no feed's job reads another's data. Each job can
+    use the whole cluster, and the largest starts first.
     """
     spark = lines.sparkSession
     run_date = run_date or datetime.datetime.now(datetime.UTC).date()
     lines = lines.where(~is_blank(F.col("line")))
     raw.write_lines_by_key(lines, lake.raw, "feed")
-    sizes = lines.groupBy("feed").count().orderBy(F.desc("count"), "feed")
-    feeds = sizes.select("feed", folder_name(F.col("feed"))).collect()
+    sizes = lines.groupBy("feed").count().withColumn("folder", folder_name(F.col("feed")))
 
-    def refresh(feed: str, folder: str) -> FeedZones:
-        rows = raw.read_raw(spark, raw.key_folder(lake.raw, folder))
-        staging, curated = lake.folder("staging", folder), lake.folder("curated", folder)
+    def refresh(feed: Row) -> FeedZones:
+        rows = raw.read_raw(spark, raw.key_folder(lake.raw, feed.folder))
+        staging, curated = lake.folder("staging", feed.folder), lake.folder("curated", feed.folder)
         zones.write_zone(to_staging(rows, run_date), staging)
         curate(spark, staging, curated)
-        return FeedZones(feed, time_rule(rows.columns), staging, curated)
+        return FeedZones(feed.feed, time_rule(rows.columns), staging, curated)
 
-    # Held for the whole run, so that no thread takes a setting back while another relies on it.
-    shared = {**INFERENCE_SETTINGS, **zones.WRITE_SETTINGS, **zones.listing_settings(spark)}
-    with settings(spark, shared), ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(refresh), *feed) for feed in feeds]
-        return [run.result() for run in runs]
+    largest_first = sorted(sizes.collect(), key=lambda feed: -feed["count"])
+    # Held for the whole run, so that no job takes a setting back while another relies on it.
+    with settings(spark, {**INFERENCE_SETTINGS, **zones.WRITE_SETTINGS, **zones.listing_settings(spark)}):
+        return side_by_side(spark, refresh, largest_first)

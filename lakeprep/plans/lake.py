@@ -26,6 +26,11 @@ class Lake:
         """The daily summary of staging."""
         return self.folder("curated")
 
+    @property
+    def warehouse(self) -> str:
+        """The home of the lake's database. Dropping a database removes it, so it holds no zone."""
+        return self.folder("warehouse")
+
     def raw_key(self, key: str) -> str:
         """Where the raw dataset ``key``, such as ``events/web``, is landed."""
         return self.folder("raw", key)

@@ -69,10 +69,8 @@ def expire_dates(
         raise ValueError(f"the catalog doesn't own the files of {table}, so it can't expire them")
     run_date = run_date or datetime.datetime.now(datetime.UTC).date()
     cutoff = run_date - datetime.timedelta(days=retention_days)
-    identifier = catalog.table_identifier(table)
     catalog.sync_partitions(spark, table)
-    expired = sorted(zones.dates_of(catalog.list_partitions(spark, table).where(F.col(DATE) < cutoff)))
-    if expired:
-        partitions = ", ".join(f"PARTITION ({DATE} = '{date}')" for date in expired)
-        spark.sql(f"ALTER TABLE {identifier} DROP IF EXISTS {partitions}")
+    old = catalog.list_partitions(spark, table).where(F.col(DATE) < cutoff)
+    expired = sorted(zones.dates_of(old))
+    catalog.drop_partitions(spark, table, expired)
     return expired

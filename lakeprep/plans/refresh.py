@@ -5,15 +5,18 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.operators.arrays import rejected_bodies, split_arrays
 from lakeprep.operators.curation import summarize
+from lakeprep.operators.skew import join_lookup
 from lakeprep.operators.staging import to_staging
+from lakeprep.operators.uploads import lines_of
 from lakeprep.plans.lake import Lake
 from lakeprep.sources import files
 from lakeprep.sources.catalog import create_database, register_table
-from lakeprep.sources.raw import read_raw, require_lines, write_lines
+from lakeprep.sources.raw import read_raw, require_lines, write_lines, write_lines_by_key
 from lakeprep.sources.zones import read_zone, write_zone
 from lakeprep.vocabulary import INGEST_ID_PREFIX
 
@@ -54,7 +57,7 @@ def curate(spark: SparkSession, staging: str, curated: str) -> None:
 
 def register(spark: SparkSession, lake: Lake, database: str, dataset: str | None = None) -> None:
     """Register the lake's zones as ``staging`` and ``curated``, or with ``_<dataset>`` added."""
-    create_database(spark, database, lake.root)
+    create_database(spark, database, lake.warehouse)
     suffix = f"_{dataset}" if dataset else ""
     register_table(spark, f"{database}.staging{suffix}", lake.staging)
     register_table(spark, f"{database}.curated{suffix}", lake.curated)
@@ -113,6 +116,24 @@ def lines_from_arrays(
     return split_arrays(bodies, id_prefix)
 
 
+def land_uploads(
+    lines: DataFrame, current: DataFrame, changed: DataFrame, raw: str, bundles: int | None = None
+) -> None:
+    """Replace the raw file of each object key in ``changed`` by its version in ``current``.
+
+    Each key has a folder of its own. Where that would mean a flood of tiny files, set ``bundles``
+    for the life of the zone: the keys then share that many folders, and a changed key has its
+    folder rewritten from the current versions of the keys in it.
+    """
+    key = F.col("object_key")
+    folder = key if bundles is None else F.pmod(F.xxhash64(key), F.lit(bundles)).cast("string")
+    folders = changed.select(folder.alias("folder")).distinct()
+    uploads = current.select("upload_id", folder.alias("folder"))
+    contents = lines_of(lines, join_lookup(uploads, folders, ["folder"], "left_semi"))
+    # Each folder also gets a null line, so that an upload without lines still replaces the old one.
+    write_lines_by_key(contents.unionByName(folders, allowMissingColumns=True), raw, "folder")
+
+
 def _land(source: DataFrame, path: str) -> None:
     require_lines(source, "the input")
     write_lines(source, path)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import quote
+from lakeprep.functions.schemas import as_schema, conform
 from lakeprep.plans.lake import Lake
 from lakeprep.sources.exports import read_csv, write_csv
+from lakeprep.sources.zones import no_rows
 
-_REPORT = "name string, status string, columns string, error string"
+_REPORT = "name string, status string, columns string, row_count bigint, error string"
 
 
 def export_query(
@@ -45,15 +47,15 @@ def run_statements(
     A statement that fails doesn't keep the others from running. The report gives each one's
     ``status``, its ``columns`` and saved ``row_count``, or the first line of its ``error``.
     """
-    outcomes, saved = [], []
+    reports = []
     for name, sql in statements.items():
         try:
-            result = export_query(spark, sql, lake.result(name), database)
+            saved = export_query(spark, sql, lake.result(name), database)
         except PySparkException as error:
-            outcomes.append((name, "failed", None, str(error).strip().partition("\n")[0]))
+            report = spark.range(1).select(F.lit(str(error).strip().partition("\n")[0]).alias("error"))
+            status = "failed"
         else:
-            outcomes.append((name, "succeeded", ", ".join(result.columns), None))
-            saved.append(result.groupBy().count().select(F.lit(name), "count"))
-    counts = reduce(DataFrame.union, saved, spark.createDataFrame([], "name string, row_count bigint"))
-    report = spark.createDataFrame(outcomes, _REPORT).join(counts, "name", "left")
-    return report.select("name", "status", "columns", "row_count", "error")
+            report = saved.agg(F.count("*").alias("row_count"))
+            report, status = report.withColumn("columns", F.lit(", ".join(saved.columns))), "succeeded"
+        reports.append(conform(report.withColumns({"name": F.lit(name), "status": F.lit(status)}), _REPORT))
+    return reduce(DataFrame.union, reports, no_rows(spark, as_schema(_REPORT)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column, decimal_number
 from lakeprep.functions.schemas import as_schema, conform
-from lakeprep.operators.uploads import file_contents, first_uploads, last_uploads
+from lakeprep.operators.uploads import first_uploads, last_uploads
 from lakeprep.plans import refresh
 from lakeprep.plans.feeds import FeedZones, refresh_feeds
 from lakeprep.plans.lake import Lake
@@ -22,11 +22,14 @@ from lakeprep.queries.inputs import (
     staged,
     table,
 )
-from lakeprep.sources.raw import as_lines, write_lines, write_lines_by_key, write_raw
+from lakeprep.sources.raw import as_lines, write_lines, write_raw
 from lakeprep.sources.scratch import materialize
 from lakeprep.sources.zones import no_rows, read_zone, write_zone
 from lakeprep.vocabulary import CORRUPT_RECORD, DIMENSIONS, ID_COLUMNS
 
+# With more object keys than this, the keys share raw folders.
+MAX_RAW_FOLDERS = 128
+
 CURATED_EVENTS = "dt date, source string, row_count bigint, distinct_event_id bigint"
 CURATED_RECORDS = "dt date, name string, fall string, row_count bigint, distinct_id bigint"
 CURATED_FEEDS = """feed string, time_rule string, dt date, source string, name string, fall string,
@@ -189,10 +192,10 @@ def refresh_after_reupload(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     database = scratch_database(spark, lake)
     uploads, lines = table(spark, data_dir, "uploads"), table(spark, data_dir, "event_lines")
-    originals = first_uploads(uploads)
-    replacements = last_uploads(uploads).join(originals, "upload_id", "left_anti")
-    for landed in (originals, replacements):
-        write_lines_by_key(file_contents(lines, landed), lake.raw, "object_key")
+    first, last = first_uploads(uploads), last_uploads(uploads)
+    bundles = None if first.count() <= MAX_RAW_FOLDERS else MAX_RAW_FOLDERS
+    for current, changed in ((first, first), (last, last.join(first, "upload_id", "left_anti"))):
+        refresh.land_uploads(lines, current, changed, lake.raw, bundles)
         refresh.refresh_lake(spark, lake, database=database)
     return _curated_as(spark.table(f"{database}.curated"), CURATED_EVENTS)
 

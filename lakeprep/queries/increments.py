@@ -19,7 +19,7 @@ from lakeprep.queries.inputs import (
     staged,
     table,
 )
-from lakeprep.sources.catalog import write_managed_table
+from lakeprep.sources.catalog import table_location, write_managed_table
 from lakeprep.sources.loads import append_load
 from lakeprep.sources.scratch import materialize
 from lakeprep.sources.zones import on_dates, read_zone, write_zone
@@ -190,7 +190,7 @@ def expire_old_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     name = f"{scratch_database(spark, lake)}.staging"
     write_managed_table(staged(spark, data_dir), name)
-    refresh.curate(spark, lake.staging, lake.curated)
+    refresh.curate(spark, table_location(spark, name), lake.curated)
     before = spark.table(name).groupBy("dt").agg(F.count("*").alias("rows_before"))
     before = materialize(before, "dates")
 

@@ -57,5 +57,5 @@ def scratch_lake(spark: SparkSession) -> Lake:
 def scratch_database(spark: SparkSession, lake: Lake) -> str:
     """The name of a new, empty database for that lake."""
     name = f"lake_{uuid.uuid4().hex}"
-    create_database(spark, name, lake.root)
+    create_database(spark, name, lake.warehouse)
     return name

@@ -3,11 +3,14 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeprep.functions.columns import computed_once
+from lakeprep.functions.dates import iso_date
 from lakeprep.operators import monitoring
 from lakeprep.operators.forecasting import backtest_forecast
 from lakeprep.queries import sql
-from lakeprep.queries.inputs import FIRST_DAY, LAST_DAY, staged, table
+from lakeprep.queries.inputs import FIRST_DAY, LAST_DAY, table
 
 
 def find_event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ FROM delays GROUP BY source, arrival_date
 
 def find_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a source delivered nothing."""
-    return monitoring.silent_days(staged(spark, data_dir), FIRST_DAY, LAST_DAY)
+    return monitoring.silent_days(_dated_sources(spark, data_dir), FIRST_DAY, LAST_DAY)
 
 
 CALENDAR_COUNTS_SQL = f"""
@@ -75,7 +78,7 @@ GROUP BY source, run
 def flag_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a source sent over twice or under half its usual volume for the weekday."""
     first_judged = FIRST_DAY + datetime.timedelta(weeks=4)
-    return monitoring.volume_anomalies(staged(spark, data_dir), first_judged, LAST_DAY)
+    return monitoring.volume_anomalies(_dated_sources(spark, data_dir), first_judged, LAST_DAY)
 
 
 FLAG_VOLUME_ANOMALIES_SQL = f"""
@@ -108,4 +111,9 @@ QUALIFY gap_end > gap_start + INTERVAL 1 HOUR
 def forecast_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's volume forecast for the last two weeks from the days before, and the truth."""
     last_learned = LAST_DAY - datetime.timedelta(weeks=2)
-    return backtest_forecast(staged(spark, data_dir), FIRST_DAY, last_learned, days_ahead=14)
+    return backtest_forecast(_dated_sources(spark, data_dir), FIRST_DAY, last_learned, days_ahead=14)
+
+
+def _dated_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    date = computed_once(iso_date(F.col("event_ts"))).alias("dt")
+    return table(spark, data_dir, "app_events").select("source", date)

@@ -15,10 +15,11 @@ from lakeprep.plans.lake import Lake
 from lakeprep.plans.serving import export_query, run_statements
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import before_cutoff, scratch_database, scratch_lake, staged, table
+from lakeprep.session import settings, side_by_side
 from lakeprep.sources import catalog
 from lakeprep.sources.exports import read_csv, write_csv
 from lakeprep.sources.scratch import materialize
-from lakeprep.sources.zones import read_zone, write_zone
+from lakeprep.sources.zones import WRITE_SETTINGS, read_zone, write_zone
 
 EXPORTED_WEEK = (datetime.date(2025, 1, 13), datetime.date(2025, 1, 19))
 
@@ -96,13 +97,10 @@ def latest_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.latest_volumes(spark.table(f"{database}.curated"))
 
 
-DAILY_VOLUMES_SQL = f"""
+LATEST_DAILY_VOLUMES_SQL = f"""
 SELECT dt, source, count(*) AS row_count FROM {sql.EVENTS}
 WHERE dt >= DATE '2025-01-01' GROUP BY dt, source
-"""
-
-LATEST_DAILY_VOLUMES_SQL = f"""
-{DAILY_VOLUMES_SQL} ORDER BY dt DESC, row_count DESC, source NULLS LAST LIMIT 100
+ORDER BY dt DESC, row_count DESC, source NULLS LAST LIMIT 100
 """
 
 
@@ -114,6 +112,12 @@ def export_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_query(spark, statement, path, database, {"since": serving.DEFAULT_SINCE})
 
 
+EXPORT_DAILY_VOLUMES_SQL = f"""
+SELECT dt, source, count(*) AS row_count FROM {sql.EVENTS}
+WHERE dt >= DATE '2025-01-01' GROUP BY dt, source
+"""
+
+
 def preview_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any 50 rows of the registered staging table, with the payload in plain columns."""
     lake = scratch_lake(spark)
@@ -183,11 +187,15 @@ def _serve(spark: SparkSession, data_dir: str, **datasets: str) -> tuple[Lake, s
     """Stage, curate and register landing tables in one new database, under the given names."""
     root = scratch_lake(spark)
     database = scratch_database(spark, root)
-    for dataset, name in datasets.items():
+
+    def serve(dataset: str) -> None:
         lake = Lake(root.folder(dataset))
-        write_zone(staged(spark, data_dir, name), lake.staging)
+        write_zone(staged(spark, data_dir, datasets[dataset]), lake.staging)
         refresh.curate(spark, lake.staging, lake.curated)
         refresh.register(spark, lake, database, dataset)
+
+    with settings(spark, WRITE_SETTINGS):
+        side_by_side(spark, serve, datasets)
     return root, database
 
 

@@ -1,6 +1,8 @@
 """Making zones queryable by name in the session's catalog."""
 
+import json
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,12 @@ def is_managed(spark: SparkSession, name: str) -> bool:
     return spark.catalog.getTable(table_identifier(name)).tableType == "MANAGED"
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The folder that holds a table's files; empty for a view."""
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table_identifier(name)} AS JSON").first()[0])
+    return files.qualified(spark, unquote(details["location"])) if "location" in details else ""
+
+
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Make the zone at ``path`` a table, or bring the table in step with it. No data is touched.
 
@@ -37,7 +45,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     schema = zones.discover_schema(spark, path) if has_files else zones.read_zone(spark, path).schema
     if spark.catalog.tableExists(table):
         same_schema = spark.table(table).schema.simpleString() == schema.simpleString()
-        if not same_schema or _location(spark, table) != files.qualified(spark, path):
+        if not same_schema or table_location(spark, name) != files.qualified(spark, path):
             if is_managed(spark, name):
                 raise ValueError(f"{name} is a managed table; replacing it would delete its data")
             spark.sql(f"DROP TABLE {table}")
@@ -46,6 +54,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         f"PARTITIONED BY ({DATE}) LOCATION {_literal(spark, path)}"
     )
     sync_partitions(spark, name)
+    drop_partitions(spark, name, zones.empty_dates(spark, path))
 
 
 def sync_partitions(spark: SparkSession, name: str) -> None:
@@ -54,6 +63,14 @@ def sync_partitions(spark: SparkSession, name: str) -> None:
         spark.sql(f"REPAIR TABLE {table_identifier(name)} SYNC PARTITIONS")
 
 
+def drop_partitions(spark: SparkSession, name: str, dates: zones.Dates) -> None:
+    """Take dates out of the catalog, which removes their files only if the table is managed."""
+    if dates:
+        values = ("NULL" if date is None else f"'{date}'" for date in dates)
+        partitions = ", ".join(f"PARTITION ({DATE} = {value})" for value in values)
+        spark.sql(f"ALTER TABLE {table_identifier(name)} DROP IF EXISTS {partitions}")
+
+
 def write_managed_table(rows: DataFrame, name: str) -> None:
     """Store dated rows as a new table whose files the catalog owns, laid out like any zone."""
     with settings(rows.sparkSession, zones.WRITE_SETTINGS):
@@ -89,11 +106,5 @@ def table_sizes(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
-def _location(spark: SparkSession, table: str) -> str:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    locations = [row.data_type for row in details if row.col_name == "Location"]
-    return files.qualified(spark, locations[-1]) if locations else ""
-
-
 def _literal(spark: SparkSession, path: str) -> str:
     return "'" + files.qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"

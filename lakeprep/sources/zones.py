@@ -20,6 +20,7 @@ from lakeprep.vocabulary import DATE
 
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE = "_schema.json"
+_EMPTIED = "_emptied"
 
 # Opening a file costs more than filling a small one, so many small dates must not be merged into
 # one task. Large writes are unaffected: their tasks are sized by the advisory partition size.
@@ -47,6 +48,7 @@ def overwrite_dates(arranged: DataFrame, path: str) -> None:
 
 def overwrite_date_as_empty(spark: SparkSession, path: str, date: str | None) -> None:
     """Replace one date's rows with none, which ``overwrite_dates`` has no way to express."""
+    files.write_marker(spark, files.join(path, _EMPTIED, _folder(date)), "")
     nothing = spark.range(0).withColumn(DATE, F.lit(None).cast("date"))
     _write(nothing, files.join(path, _folder(date)), "overwrite", partitionOverwriteMode="static")
 
@@ -96,9 +98,19 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def stored_dates(spark: SparkSession, path: str) -> Dates:
-    """The dates that have a folder in the zone."""
-    names = (name.partition("=") for name in files.child_names(spark, path))
-    return [None if value == UNDATED else value for key, _, value in names if key == DATE]
+    """The dates that have data in the zone."""
+    empty = set(empty_dates(spark, path))
+    return [date for date in _dates_in(spark, path) if date not in empty]
+
+
+def empty_dates(spark: SparkSession, path: str) -> Dates:
+    """The dates that were overwritten as empty and have had no data since. Their folders remain."""
+
+    def has_data(date: str | None) -> bool:
+        names = files.child_names(spark, files.join(path, _folder(date)))
+        return any(name[0] not in "._" for name in names)
+
+    return [date for date in _dates_in(spark, files.join(path, _EMPTIED)) if not has_data(date)]
 
 
 def dates_of(rows: DataFrame, date: Column | None = None) -> Dates:
@@ -150,6 +162,11 @@ def _date_last(schema: T.StructType) -> T.StructType:
     return T.StructType([*fields, T.StructField(DATE, T.DateType())])
 
 
+def _dates_in(spark: SparkSession, path: str) -> Dates:
+    names = (name.partition("=") for name in files.child_names(spark, path))
+    return [None if value == UNDATED else value for key, _, value in names if key == DATE]
+
+
 def _folder(date: str | None) -> str:
     return f"{DATE}={date or UNDATED}"
 

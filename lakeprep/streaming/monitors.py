@@ -4,18 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeprep.functions.dates import (
-    MICROS_PER_SECOND,
-    SECONDS_PER_HOUR,
-    iso_instant,
-    micros_between,
-    utc_date,
-)
+from lakeprep.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, utc_date
 from lakeprep.operators.discovery import key_register
+from lakeprep.operators.staging import with_event_time
 from lakeprep.plans.increments import upsert_groups
 from lakeprep.sources import files
 from lakeprep.streaming.runner import start_aggregate, triggered
-from lakeprep.vocabulary import DATE, EVENT_TIME
+from lakeprep.vocabulary import DATE
 
 STATE_PARTITIONS = 4
 
@@ -40,7 +35,7 @@ def count_message_windows(
     hour = SECONDS_PER_HOUR * MICROS_PER_SECOND
     delay = micros_between(F.col("time"), F.col("arrived_at"))
     on_time = delay.between(-hours_early * hour, hours_late * hour).eqNullSafe(True)
-    timed = events.withColumn("time", iso_instant(F.col(EVENT_TIME)))
+    timed = with_event_time(events)
     windows = (
         timed.where(on_time)
         .withWatermark("time", f"{hours_early + hours_late} hours")

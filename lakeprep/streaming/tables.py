@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeprep.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, month_start, utc_date
+from lakeprep.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_date, month_start, utc_date
 from lakeprep.operators.bursts import (
     MAX_PAUSE_SECONDS,
     burst_pieces,
@@ -112,12 +112,12 @@ def match_payments(
     change a match are matched again from there.
     """
     days = math.ceil(seconds / SECONDS_PER_DAY)
-    reach = F.timestamp_add("SECOND", F.when(F.col("failed"), 0).otherwise(seconds), "time")
+    # A failure changes only its own match; an order may win failures up to ``seconds`` later.
+    last_date = epoch_date(F.unix_seconds("time") + F.when(F.col("failed"), 0).otherwise(seconds))
 
     def load(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
         loads.append_load(batch, payments, load_id)
-        last_date = utc_date(reach)
         affected = zones.dates_of(batch, F.explode(F.sequence(DATE, last_date)))
         needed = zones.dates_of(batch, F.explode(F.sequence(F.date_sub(DATE, days), last_date)))
         found = match_failures(zones.read_dates(spark, payments, needed), seconds)

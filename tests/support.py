@@ -1,13 +1,20 @@
 """Building small tables and comparing results."""
 
+import contextlib
 import datetime
+import io
+import json
 import math
 import os
 from collections import Counter
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from lakeprep.functions.schemas import as_schema
 
 
 def data_dir(scale: str) -> str:
@@ -24,9 +31,52 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
+    """A table of the given tuples, or of plain values if it has one column."""
+    struct = as_schema(schema)
+    tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+    records = [dict(zip(struct.names, row, strict=True)) for row in tuples]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def lines(spark: SparkSession, *items: dict | str) -> DataFrame:
+    """A table of JSON lines; a text is taken as it is."""
+    texts = [item if isinstance(item, str) else json.dumps(item) for item in items]
+    return frame(spark, "line string", texts)
+
+
+def write_file(path: str | Path, *items: dict | str) -> None:
+    """Write a JSON-lines file, making its folders."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    texts = (item if isinstance(item, str) else json.dumps(item) for item in items)
+    Path(path).write_text("".join(f"{text}\n" for text in texts), encoding="utf-8")
+
+
+def parquet_files(path: str) -> set[str]:
+    """The data files of a zone, relative to it."""
+    return {str(file.relative_to(path)) for file in Path(path).glob("dt=*/*.parquet")}
+
+
+def day(text: str) -> datetime.date:
+    """The date written as ``text``."""
+    return datetime.date.fromisoformat(text)
+
+
+def instant(text: str) -> datetime.datetime:
+    """The UTC instant written as ``text``."""
+    return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.UTC)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan in full; the final one if the rows have been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
+def rows_of(rows: DataFrame) -> list[tuple]:
     """The rows as plain tuples, with instants in UTC and without a zone."""
-    table = frame.toArrow()
+    table = rows.toArrow()
     columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
     return list(zip(*columns))
 
@@ -34,7 +84,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     """The same rows as often, in any order. Doubles may differ by the order of summing."""
     actual, expected = (
-        Counter(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows))
+        Counter(rows_of(rows) if isinstance(rows, DataFrame) else map(_plain, rows))
         for rows in (actual, expected)
     )
     extra, missing = (
@@ -58,7 +108,9 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.UTC).replace(tzinfo=None)
-    if isinstance(value, list):
+    if isinstance(value, float) and math.isnan(value):
+        return math.nan
+    if isinstance(value, list | tuple):
         return tuple(map(_plain, value))
     if isinstance(value, dict):
         return tuple((key, _plain(item)) for key, item in value.items())
@@ -72,6 +124,5 @@ def _order(row: tuple) -> tuple:
 
 def _close(first, second) -> bool:
     if isinstance(first, float) and isinstance(second, float):
-        both_nan = math.isnan(first) and math.isnan(second)
-        return both_nan or math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-9)
+        return first is second or math.isclose(first, second, rel_tol=1e-9, abs_tol=1e-9)
     return first == second
