@@ -69,6 +69,17 @@ def year_date(value: Column) -> Column:
     return _leading_date(F.when(matches(text, r"\d{4}"), new_year).when(text.rlike(rf"\A{_DAY}[T ]"), text))
 
 
+def salvaged_date(value: Column) -> Column:
+    """The date in a text that isn't ISO 8601 but seconds or milliseconds since 1970, or mm/dd/yyyy."""
+    text = F.trim(value)
+    month_first = F.regexp_replace(text, r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2")
+    return (
+        F.when(matches(text, r"\d{10}"), epoch_date(text.cast("long")))
+        .when(matches(text, r"\d{13}"), epoch_date(text.cast("long") / 1000))
+        .when(matches(text, r"\d\d/\d\d/\d{4}"), _leading_date(month_first))
+    )
+
+
 def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.operators.monitoring import daily_counts
+from lakeprep.sources.scratch import materialize
 from lakeprep.vocabulary import DATE
 
 # Each week counts this much as the week after it, so that a change of level wins in time.
@@ -16,19 +17,15 @@ INCIDENT_SIGMAS = 3
 
 
 def forecast_volumes(
-    staged: DataFrame,
-    first: datetime.date,
-    last: datetime.date,
-    days_ahead: int = 14,
-    min_active_days: int = 14,
+    counts: DataFrame, last: datetime.date, days_ahead: int = 14, min_active_days: int = 14
 ) -> DataFrame:
-    """Learn from the dates ``first`` to ``last`` and forecast the ``days_ahead`` after them.
+    """Learn from each source's daily ``row_count`` up to ``last``, and forecast the days after it.
 
     Each weekday has its own level, and all share the source's relative growth per week. Spikes
     and outages are left out of the fit, and growth that is weak against the noise of counting is
-    shrunk towards none. Only daily counts are shuffled, so a source's rows are one per day.
+    shrunk towards none. A source has one row per day, so the calendar bounds each window.
     """
-    history = _daily_history(daily_counts(staged, first, last), last, min_active_days)
+    history = _daily_history(counts.where(F.col(DATE) <= last), last, min_active_days)
     rows, week, weight = F.col("rows"), F.col("week"), F.col("weight")
     weekday = Window.partitionBy("source", "weekday")
     source = Window.partitionBy("source")
@@ -65,11 +62,10 @@ def forecast_volumes(
 def backtest_forecast(
     staged: DataFrame, first: datetime.date, last: datetime.date, days_ahead: int = 14
 ) -> DataFrame:
-    """The forecast next to the ``actual`` volume of the held-back days."""
-    forecast = forecast_volumes(staged, first, last, days_ahead)
-    day = datetime.timedelta(days=1)
-    actual = daily_counts(staged, last + day, last + days_ahead * day)
-    return forecast.join(actual, ["source", DATE], "left").select(
+    """A forecast learned from ``first`` to ``last``, next to the ``actual`` volumes after that."""
+    end = last + datetime.timedelta(days=days_ahead)
+    counts = materialize(daily_counts(staged, first, end), "daily-counts")
+    return forecast_volumes(counts, last, days_ahead).join(counts, ["source", DATE], "left").select(
         "source", DATE, F.coalesce("row_count", F.lit(0)).alias("actual"), "forecast"
     )
 

@@ -6,7 +6,7 @@ follow are therefore bounded by the calendar or the id range, however many event
 
 import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import matches
@@ -23,20 +23,39 @@ from lakeprep.operators.staging import with_event_time
 from lakeprep.vocabulary import DATE, EVENT_ID_PATTERN, EVENT_TIME
 
 _ID_DIGITS = 8
-# 2^32 counters fall into at most 16,384 blocks of 262,144.
-_ID_BLOCK_BITS = 18
+_WORD_BITS = 64
+# The 2^32 possible counters fall into at most 65,536 blocks of as many counters.
+_ID_BLOCK_BITS = 16
 
 
 def event_id_gaps(events: DataFrame) -> DataFrame:
-    """The runs of counters missing from the well-formed, sequential event ids."""
-    event_id = F.col("event_id")
-    counter = F.conv(F.right(event_id, F.lit(_ID_DIGITS)), 16, 10).cast("long")
-    counters = events.where(matches(event_id, EVENT_ID_PATTERN)).select(counter.alias("counter"))
-    counter, previous = F.col("counter"), F.col("previous")
-    block = F.shiftright(counter, _ID_BLOCK_BITS)
+    """The runs of counters missing from the well-formed, sequential event ids.
+
+    Counters are shuffled as bitmaps of 64, and only the ends of unbroken runs are put in order.
+    """
+    event_id, counter, bits = F.col("event_id"), F.col("counter"), F.col("bits")
+    digits = F.right(event_id, F.lit(_ID_DIGITS))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), (counter % _WORD_BITS).cast("int"))
+    words = (
+        events.where(matches(event_id, EVENT_ID_PATTERN))
+        .select(F.conv(digits, 16, 10).cast("long").alias("counter"))
+        .groupBy((counter - counter % _WORD_BITS).alias("base"))
+        .agg(F.bit_or(own_bit).alias("bits"))
+    )
+    starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    ends = bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1)))
+    place = F.col("place")
+    edges = (
+        words.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.getbit(starts.bitwiseOR(ends), place) == 1)
+        .select(
+            (F.col("base") + place).alias("counter"), (F.getbit(starts, place) == 1).alias("starts")
+        )
+    )
+    block, previous = F.shiftright(counter, _ID_BLOCK_BITS), F.col("previous")
     return (
-        with_previous(counters.distinct(), [], ["counter"], block, counter, "previous")
-        .where(counter - previous > 1)
+        with_previous(edges, [], ["counter"], block, counter, "previous")
+        .where(F.col("starts") & (counter - previous > 1))
         .select(
             (previous + 1).alias("first_missing"),
             (counter - 1).alias("last_missing"),
@@ -56,19 +75,21 @@ def arrival_delays(events: DataFrame) -> DataFrame:
             "source",
             utc_date(arrived).alias("arrival_date"),
             seconds_between(time, arrived).alias("delay"),
+            (utc_date(time) < utc_date(arrived)).alias("earlier_date"),
         )
-        .agg(
-            F.count("*").alias("rows"),
-            F.count_if(utc_date(time) < utc_date(arrived)).alias("earlier_date"),
-        )
+        .agg(F.count("*").alias("rows"))
     )
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
+
     return (
         with_value_ranks(delays, keys, "delay", "rows")
         .groupBy(*keys)
         .agg(
             F.sum("rows").alias("row_count"),
-            F.sum(F.when(delay < 0, F.col("rows")).otherwise(0)).alias("early_count"),
-            F.sum("earlier_date").alias("earlier_date_count"),
+            rows_where(delay < 0).alias("early_count"),
+            rows_where(F.col("earlier_date")).alias("earlier_date_count"),
             percentile_of_ranks("delay", 50).alias("p50_seconds"),
             percentile_of_ranks("delay", 95).alias("p95_seconds"),
             F.max(delay).alias("max_seconds"),
@@ -76,6 +97,23 @@ def arrival_delays(events: DataFrame) -> DataFrame:
     )
 
 
+def refresh_lookback(staged: DataFrame) -> DataFrame:
+    """Per source, the share of dated rows that a refresh catches if it redoes the last N days.
+
+    There is a row for each number of ``days_late`` that occurs; rows that come early count as 0.
+    """
+    days_late = F.datediff(utc_date(F.col("arrived_at")), DATE)
+    counts = (
+        staged.where(F.col(DATE).isNotNull())
+        .groupBy("source", F.greatest(days_late, F.lit(0)).alias("days_late"))
+        .agg(F.count("*").alias("row_count"))
+    )
+    source = Window.partitionBy("source")
+    caught = F.sum("row_count").over(source.orderBy("days_late"))
+    total = F.sum("row_count").over(source)
+    return counts.withColumns({"missed_rows": total - caught, "caught_share": caught / total})
+
+
 def daily_counts(staged: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
     """``row_count`` per non-null source and date from ``first`` to ``last`` that has rows."""
     watched = staged.where(F.col("source").isNotNull() & F.col(DATE).between(first, last))

@@ -41,7 +41,8 @@ def decade_summary(staged: DataFrame) -> DataFrame:
     masses = (
         latest_per_key(versions, ["id"], FETCH_ORDER)
         .groupBy(*keys, "grams")
-        .agg(F.count("*").alias("records"), F.count("grams").alias("weighed"))
+        .agg(F.count("*").alias("records"))
+        .withColumn("weighed", F.when(F.col("grams").isNotNull(), F.col("records")).otherwise(0))
     )
     return (
         with_value_ranks(masses, keys, "grams", "weighed")

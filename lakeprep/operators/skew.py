@@ -87,7 +87,7 @@ def with_running_total(
 
 
 def with_value_ranks(counts: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Prepare a table of each group's different values and their frequencies for exact quantiles."""
+    """Prepare a table of each group's values and their frequencies for exact quantiles."""
     number = F.col(value).cast("double")
     block = F.signum(number) * F.floor(F.log2(1 + F.abs(number)) * _BLOCKS_PER_DOUBLING)
     return with_running_total(counts, keys, value, block.cast("long"), weight)

@@ -35,6 +35,23 @@ def recurate_dates(spark: SparkSession, staging: str, curated: str, dates: Dates
         zones.overwrite_dates(zones.spread_by_date(summary), curated)
 
 
+def recurate_lagging(spark: SparkSession, staging: str, curated: str) -> Dates:
+    """Curate again the dates whose row count in staging differs from curated's, and return them.
+
+    Counting needs only the footers of staging's files, so this catches up after any number of
+    appends without being told which dates they touched. Dates that staging no longer has keep
+    their curated history. A change that leaves a date's row count as it was goes unnoticed.
+    """
+    counts = zones.read_zone(spark, staging).groupBy(DATE).count()
+    if zones.zone_schema(spark, curated) is not None:
+        summed = zones.read_zone(spark, curated).groupBy(DATE).agg(F.sum("row_count"))
+        counts = counts.subtract(summed)
+    dates = zones.dates_of(counts)
+    if dates:
+        recurate_dates(spark, staging, curated, dates)
+    return dates
+
+
 def merge_increment(staged: DataFrame, staging: str, curated: str, load_id: str) -> None:
     """Append a load to staging and update the curated groups of its dates.
 

@@ -1,9 +1,9 @@
-"""Keeping a zone fit: few files, and no dates past their retention."""
+"""Keeping a zone fit: few files, few undated rows, and no dates past their retention."""
 
 import datetime
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.sources import catalog, loads, zones
@@ -55,6 +55,21 @@ def compact_zone(
     return dates
 
 
+def redate_undated(spark: SparkSession, path: str, date: Column) -> Dates:
+    """Move the undated rows for which ``date`` gives one to that date, and return those dates.
+
+    The other undated rows stay where they are, and no other value changes. A full refresh would
+    undo the move, so this belongs after each one.
+    """
+    loads.finish_rewrite(spark, path)
+    undated = zones.read_dates(spark, path, [None]).withColumn(DATE, date)
+    found = [day for day in zones.dates_of(undated) if day is not None]
+    if found:
+        rows = undated.unionByName(zones.read_dates(spark, path, found))
+        loads.rewrite_dates(rows, path, [*found, None])
+    return found
+
+
 def expire_dates(
     spark: SparkSession, table: str, retention_days: int, run_date: datetime.date | None = None
 ) -> Dates:

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators import orders, records, sketches, volumes
+from lakeprep.operators.curation import summarize
 from lakeprep.operators.imputation import train_message_model
 from lakeprep.operators.outliers import clip_amounts
+from lakeprep.operators.spellings import standard_spellings, standardize
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import before_cutoff, scratch_lake, staged, table
+from lakeprep.sources.scratch import materialize
 from lakeprep.sources.zones import read_zone, write_zone
 
 
@@ -56,6 +59,21 @@ FROM {sql.EVENTS} GROUP BY dt, source
 """
 
 
+def curate_standard_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily summary with each source's case and space variants merged into one group."""
+    events = staged(spark, data_dir).select("dt", "source", "event_id")
+    spellings = materialize(standard_spellings(events, "source"), "spellings")
+    return _stored(summarize(standardize(events, "source", spellings)))
+
+
+CURATE_STANDARD_SOURCES_SQL = sql.curated(f"""(
+    SELECT dt, event_id, spelling AS source FROM {sql.EVENTS} LEFT JOIN (
+        SELECT trim(source, ' ') AS spelling FROM app_events GROUP BY spelling
+        QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling) = 1
+    ) ON lower(trim(source, ' ')) = lower(spelling)
+)""")
+
+
 def tag_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per message and tag, with the tag's share of the message and its mean amount."""
     return volumes.tag_breakdown(table(spark, data_dir, "app_events"))

@@ -1,9 +1,12 @@
 """Keeping stored tables current load by load, and keeping them fit."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import decimal_number
+from lakeprep.functions.dates import iso_date, salvaged_date
 from lakeprep.functions.schemas import conform
 from lakeprep.operators.skew import join_lookup
 from lakeprep.operators.staging import stage_lines
@@ -11,6 +14,7 @@ from lakeprep.operators.uploads import lines_of
 from lakeprep.plans import increments, maintenance, refresh
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import (
+    LAST_DAY,
     RUN_DATE,
     before_cutoff,
     monthly_loads,
@@ -117,6 +121,56 @@ FROM {sql.EVENTS} GROUP BY dt, source
 """
 
 
+def recurate_lagging_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let curated catch up with the last arrivals, redoing only the dates that lag."""
+    lake = scratch_lake(spark)
+    events = staged(spark, data_dir).select("arrived_at", "event_id", "source", "dt")
+    early = F.col("arrived_at") < datetime.datetime.combine(LAST_DAY, datetime.time(), datetime.UTC)
+    write_zone(events.where(early), lake.staging)
+    refresh.curate(spark, lake.staging, lake.curated)
+    append_load(events.where(~early), lake.staging, "increment")
+    redone = increments.recurate_lagging(spark, lake.staging, lake.curated)
+    return read_zone(spark, lake.curated).select(
+        "dt", "source", "row_count", "distinct_event_id", on_dates(redone).alias("redone")
+    )
+
+
+RECURATE_LAGGING_DATES_SQL = f"""
+SELECT dt, source, count(*) AS row_count, count(DISTINCT event_id) AS distinct_event_id,
+       max(max(arrived_at)) OVER (PARTITION BY dt) >= TIMESTAMPTZ '2025-02-28 00:00:00+00' AS redone
+FROM {sql.EVENTS} GROUP BY dt, source
+"""
+
+
+def recover_undated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move undated events to their dates where the time is in another known form, and count them."""
+    lake = scratch_lake(spark)
+    write_zone(staged(spark, data_dir), lake.staging)
+    time = F.col("event_ts")
+    maintenance.redate_undated(spark, lake.staging, salvaged_date(time))
+    recovered = F.col("dt").isNotNull() & iso_date(time).isNull()
+    return (
+        read_zone(spark, lake.staging)
+        .groupBy("dt")
+        .agg(F.count("*").alias("row_count"), F.count_if(recovered).alias("recovered_rows"))
+    )
+
+
+RECOVER_UNDATED_EVENTS_SQL = rf"""
+SELECT coalesce(dt, salvaged) AS dt, count(*) AS row_count,
+       count(*) FILTER (dt IS NULL AND salvaged IS NOT NULL) AS recovered_rows
+FROM (
+    SELECT dt, trim(event_ts, ' ') AS text, CAST(CASE
+        WHEN regexp_full_match(text, '\d{{10}}') THEN epoch_ms(TRY_CAST(text AS BIGINT) * 1000)
+        WHEN regexp_full_match(text, '\d{{13}}') THEN epoch_ms(TRY_CAST(text AS BIGINT))
+        WHEN regexp_full_match(text, '\d\d/\d\d/\d{{4}}') THEN try_strptime(text, '%m/%d/%Y')
+    END AS DATE) AS salvaged
+    FROM {sql.EVENTS}
+)
+GROUP BY 1
+"""
+
+
 def upsert_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a load per month into a table that holds the latest version of each event."""
     lake = scratch_lake(spark)

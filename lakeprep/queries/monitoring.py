@@ -48,6 +48,24 @@ FROM delays GROUP BY source, arrival_date
 """
 
 
+def plan_refresh_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each source's rows a daily refresh misses for each number of days it redoes."""
+    return monitoring.refresh_lookback(_dated_sources(spark, data_dir))
+
+
+PLAN_REFRESH_LOOKBACK_SQL = f"""
+SELECT source, days_late, count(*) AS row_count,
+       CAST(sum(count(*)) OVER whole - sum(count(*)) OVER so_far AS BIGINT) AS missed_rows,
+       sum(count(*)) OVER so_far / sum(count(*)) OVER whole AS caught_share
+FROM (
+    SELECT source, CAST(greatest(CAST({sql.utc("arrived_at")} AS DATE) - dt, 0) AS INTEGER) AS days_late
+    FROM {sql.EVENTS} WHERE dt IS NOT NULL
+)
+GROUP BY source, days_late
+WINDOW whole AS (PARTITION BY source), so_far AS (PARTITION BY source ORDER BY days_late)
+"""
+
+
 def find_silent_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a source delivered nothing."""
     return monitoring.silent_days(_dated_sources(spark, data_dir), FIRST_DAY, LAST_DAY)
@@ -116,4 +134,4 @@ def forecast_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     date = computed_once(iso_date(F.col("event_ts"))).alias("dt")
-    return table(spark, data_dir, "app_events").select("source", date)
+    return table(spark, data_dir, "app_events").select("source", "arrived_at", date)

@@ -65,7 +65,7 @@ MIDNIGHTS = [
 # Seconds from a midnight, at and just past the limits of five minutes and an hour.
 OFFSETS = (-3600, -300.5, -300, -0.001, 0, 0, 300, 600.25, 3600, 7200.001)
 DELAYS = (-3601, -3600, -0.5, 0, 1, 90, 86_400, 86_401, 20 * 86_400)
-UNREADABLE = (None, "", "n/a", "01/14/2025", "2025-02-30T10:00:00Z", "1736847012", "10:00:00")
+UNREADABLE = (None, "", "n/a", "01/14/2025", "2025-02-30T10:00:00Z", "1736847012", "10:00:00", "13/01/2025", " 1736847012000")
 WRONG_CLOCKS = ("1969-12-31T23:59:59.5Z", "2036-02-07 06:28:16", "2025", "2025-01-13T09:30")
 SOURCES = ("api", "api", "api", "API", "mobile ", "", None, "kiosk_β")
 MESSAGES = (*V.MESSAGES, *V.MESSAGES[:3], "rate_limit_near", "Heartbeat", "", None)

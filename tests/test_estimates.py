@@ -117,9 +117,9 @@ def test_the_forecast_follows_rhythm_and_growth_but_not_incidents_or_later_rows(
         return (400 if offset % 7 < 5 else 100) * (1 + 0.03 * (offset // 7))
 
     volumes = {offset: round(usual(offset)) for offset in range(56)} | {30: 5000, 50: 0, 60: 9000}
-    days = frame(spark, "dt date, n int", [(first + datetime.timedelta(o), n) for o, n in volumes.items()])
-    staged = days.select(F.lit("api").alias("source"), "dt", F.explode(F.array_repeat(F.lit(1), "n")))
-    found = rows_of(forecast_volumes(staged, first, first + datetime.timedelta(55)))
+    rows = [("api", first + datetime.timedelta(offset), n) for offset, n in volumes.items() if n]
+    counts = frame(spark, "source string, dt date, row_count long", rows)
+    found = rows_of(forecast_volumes(counts, first + datetime.timedelta(55)))
     assert len(found) == 14
     for _, date, forecast in found:
         assert forecast == pytest.approx(usual((date - first).days), rel=0.02)

@@ -50,6 +50,17 @@ def test_a_new_dimension_rebuilds_the_whole_summary(spark, lake):
     assert_same_rows(spark.read.parquet(lake.curated), [(None, 1, ONE), ("x", 1, TWO)])
 
 
+def test_catching_up_redoes_only_lagging_dates_and_keeps_expired_history(spark, lake):
+    write_zone(frame(spark, EVENTS, [(ONE, "api", "a"), (TWO, "api", "b")]), lake.staging)
+    assert set(increments.recurate_lagging(spark, lake.staging, lake.curated)) == {"2025-01-01", "2025-01-02"}
+    write_zone(frame(spark, EVENTS, [(TWO, "api", "b"), (None, "api", "c")]), lake.staging)
+    before = parquet_files(lake.curated)
+    assert increments.recurate_lagging(spark, lake.staging, lake.curated) == [None]
+    assert increments.recurate_lagging(spark, lake.staging, lake.curated) == []
+    assert before < parquet_files(lake.curated)
+    assert_same_rows(read_zone(spark, lake.curated), [("api", 1, 1, date) for date in (ONE, TWO, None)])
+
+
 EARLY = [("moves", 1, 1, "old", ONE), ("stays", 5, 2, "new", TWO), ("tie", 3, 3, "x", None), (None, 1, 4, "", TWO)]
 LATE = [("moves", 2, 5, None, THREE), ("stays", 4, 6, "old", ONE), ("tie", 3, 7, "y", TWO), ("", 1, 8, "", TWO)]
 CURRENT = [LATE[0], EARLY[1], LATE[2], LATE[3]]

@@ -28,7 +28,7 @@ READS = {
     monitoring.find_heartbeat_gaps: {"event_ts", "source", "message"},
     monitoring.find_silent_days: {"event_ts", "source"},
     monitoring.measure_arrival_delay: {"arrived_at", "event_ts", "source"},
-    monitoring.forecast_daily_volumes: {"event_ts", "source"},
+    monitoring.flag_volume_anomalies: {"event_ts", "source"},
     quality.parse_blob_pairs: {"message", "raw_blob"},
     serving.sample_staging_events: {"ingest_no", "event_id", "event_ts", "source", "message"},
 }
@@ -45,6 +45,18 @@ def test_only_needed_fields_are_read_and_no_rows_are_paired(spark, odd_dir, job)
     assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [monitoring.measure_arrival_delay, monitoring.find_event_id_gaps, analytics.summarize_records_by_decade],
+    ids=lambda job: job.__name__,
+)
+def test_block_wise_jobs_scan_their_table_once(spark, odd_dir, job):
+    result = job(spark, odd_dir)
+    result.collect()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Scan parquet") == 1
+
+
 def test_curation_reads_two_columns_and_serving_only_its_dates(spark, odd_dir, lake):
     write_zone(staged(spark, odd_dir), lake.staging)
     summary = summarize(read_zone(spark, lake.staging))
