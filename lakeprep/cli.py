@@ -49,15 +49,26 @@ def _parser() -> argparse.ArgumentParser:
     whole = command("refresh", _refresh, "lake")
     source = whole.add_mutually_exclusive_group()
     source.add_argument("--lines", metavar="PATH", help="land these JSON-lines files first")
-    source.add_argument("--arrays", metavar="PATH", help="land the objects of these JSON arrays first")
     source.add_argument(
-        "--generate", metavar="ROWS", type=int, nargs="?", const=DEFAULT_ROWS, help="land made-up events first"
+        "--arrays", metavar="PATH", help="land the objects of these JSON arrays first"
+    )
+    source.add_argument(
+        "--generate",
+        metavar="ROWS",
+        type=int,
+        nargs="?",
+        const=DEFAULT_ROWS,
+        help="land made-up events first",
     )
     whole.add_argument("--seed", type=int, default=0, help="seed of the made-up events")
     whole.add_argument("--key", default="events", help="where to land below raw/ (default: events)")
     whole.add_argument("--database", help="register the zones in this database")
     whole.add_argument(
-        "--steps", nargs="+", choices=refresh.STEPS, default=refresh.STEPS, help="run only these steps"
+        "--steps",
+        nargs="+",
+        choices=refresh.STEPS,
+        default=refresh.STEPS,
+        help="run only these steps",
     )
 
     stage = command("stage", _stage, "raw", "staging")
@@ -69,7 +80,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--declared", default=EVENT_TIME_FIELD, help="DDL of the dataset's time key")
     for dated in (whole, stage, watch):
         dated.add_argument(
-            "--run-date", type=datetime.date.fromisoformat, help="date of undated datasets (default: today)"
+            "--run-date",
+            type=datetime.date.fromisoformat,
+            help="date of undated datasets (default: today)",
         )
 
     query = command("sql", _sql, "lake")

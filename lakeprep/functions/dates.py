@@ -66,11 +66,13 @@ def year_date(value: Column) -> Column:
     """1 January of a four-digit year, or the date of a date-time as written; else null."""
     text = value.cast("string")
     new_year = F.concat(text, F.lit("-01-01"))
-    return _leading_date(F.when(matches(text, r"\d{4}"), new_year).when(text.rlike(rf"\A{_DAY}[T ]"), text))
+    return _leading_date(
+        F.when(matches(text, r"\d{4}"), new_year).when(text.rlike(rf"\A{_DAY}[T ]"), text)
+    )
 
 
 def salvaged_date(value: Column) -> Column:
-    """The date in a text that isn't ISO 8601 but seconds or milliseconds since 1970, or mm/dd/yyyy."""
+    """The date in a text of seconds or milliseconds since 1970, or of the form mm/dd/yyyy."""
     text = F.trim(value)
     month_first = F.regexp_replace(text, r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2")
     return (

@@ -16,8 +16,6 @@ LOSSLESS_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-JSON_FIELDS = T.MapType(T.StringType(), T.VariantType())
-
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or has only spaces and tabs."""

@@ -21,7 +21,9 @@ def json_objects(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects, parsed into the variant column ``document``."""
     line = F.col("line")
     document = computed_once(parse_whole(line, T.VariantType()))
-    return lines.where(opens_object(line)).withColumn("document", document).dropna(subset="document")
+    return (
+        lines.where(opens_object(line)).withColumn("document", document).dropna(subset="document")
+    )
 
 
 def infer_schemas(lines: DataFrame, dataset: str = "feed") -> DataFrame:
@@ -92,7 +94,9 @@ def field_drift(lines: DataFrame, nested_key: str = "payload") -> DataFrame:
     # The list of dates with their numbers of lines is bounded by the calendar.
     dates = key_sets.groupBy(DATE).agg(F.sum(count).alias("lines"))
     dates = dates.agg(F.collect_list(F.struct(DATE, "lines"))).scalar()
-    grid = seen.select("path").distinct().withColumn("dates", dates).select("path", F.inline("dates"))
+    grid = (
+        seen.select("path").distinct().withColumn("dates", dates).select("path", F.inline("dates"))
+    )
     values, nulls = (F.coalesce(F.sum(name), F.lit(0)) for name in ("values", "nulls"))
     return (
         grid.unionByName(seen, allowMissingColumns=True)
@@ -111,7 +115,10 @@ def key_register(lines: DataFrame) -> DataFrame:
     This is a single aggregation, so it works on a stream as it does on a table.
     """
     members = json_objects(lines).select(
-        "feed", "landed_at", "line_id", F.explode(json_fields(F.col("document"))).alias("key", "value")
+        "feed",
+        "landed_at",
+        "line_id",
+        F.explode(json_fields(F.col("document"))).alias("key", "value"),
     )
     first = F.min(F.struct("landed_at", "line_id"))
     return members.groupBy(
@@ -139,7 +146,9 @@ def _unfold(objects: DataFrame) -> DataFrame:
             levels.append(members.withColumn("path", F.array_append("path", F.col("key"))))
         deepest = levels[-1].withColumn("open", json_kind(value) == "object")
         unfolded = reduce(
-            DataFrame.union, [level.withColumn("open", F.lit(False)) for level in levels[1:-1]], deepest
+            DataFrame.union,
+            [level.withColumn("open", F.lit(False)) for level in levels[1:-1]],
+            deepest,
         )
         unfolded = materialize(
             unfolded.select(

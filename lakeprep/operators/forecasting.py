@@ -31,7 +31,9 @@ def forecast_volumes(
     source = Window.partitionBy("source")
 
     typical = F.percentile_approx(rows, 0.5).over(weekday)
-    usual = F.abs(rows - typical) <= INCIDENT_SHARE * typical + INCIDENT_SIGMAS * F.sqrt(typical + 1)
+    usual = F.abs(
+        rows - typical
+    ) <= INCIDENT_SHARE * typical + INCIDENT_SIGMAS * F.sqrt(typical + 1)
     weighted = history.withColumn("weight", F.when(usual, F.pow(F.lit(WEEKLY_DECAY), -week)))
 
     def mean(value: Column) -> Column:
@@ -50,12 +52,14 @@ def forecast_volumes(
 
     ahead = F.col("ahead")
     trend = 1 + F.col("growth") * (F.ceil(ahead / 7) - F.col("centre"))
+    # Rounded, so that the order in which tasks deliver their rows can't show in the last digits.
+    forecast = F.round(F.greatest(F.col("level") * trend, F.lit(0.0)), 3)
     return (
         levels.withColumn("growth", growth)
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
         .withColumn(DATE, F.date_add(F.lit(last), ahead))
         .where(F.weekday(DATE) == F.col("weekday"))
-        .select("source", DATE, F.greatest(F.col("level") * trend, F.lit(0.0)).alias("forecast"))
+        .select("source", DATE, forecast.alias("forecast"))
     )
 
 

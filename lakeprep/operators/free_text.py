@@ -108,7 +108,11 @@ def _blank_out(shapes: DataFrame, words: DataFrame) -> DataFrame:
     places = words.groupBy("digest").agg(F.collect_list("position").alias("places"))
     tokens = F.transform(
         "tokens",
-        lambda token, position: F.when(F.array_contains("places", position), WILDCARD).otherwise(token),
+        lambda token, position: F.when(
+            F.array_contains("places", position), WILDCARD
+        ).otherwise(token),
+    )
+    marked = shapes.withColumn("digest", F.unhex(F.sha2("shape", 256))).join(
+        places, "digest", "left"
     )
-    marked = shapes.withColumn("digest", F.unhex(F.sha2("shape", 256))).join(places, "digest", "left")
     return marked.withColumn("tokens", tokens).drop("digest", "places")

@@ -35,8 +35,8 @@ class MessageModel:
 def train_message_model(events: DataFrame) -> MessageModel:
     """Fit the model to all events that have a known message.
 
-    Events with equal terms and message are first merged into one weighted example. The fit sums
-    whole numbers, so it comes out the same however the rows are split.
+    Events with equal terms and message are first merged into one weighted example. The fit is a
+    single pass of counting, with nothing random in it.
     """
     known = events.where(F.col("message").isin(*MESSAGES))
     examples = materialize(known.groupBy("message", _terms().alias("_terms")).count(), "examples")

@@ -35,7 +35,9 @@ def event_id_gaps(events: DataFrame) -> DataFrame:
     """
     event_id, counter, bits = F.col("event_id"), F.col("counter"), F.col("bits")
     digits = F.right(event_id, F.lit(_ID_DIGITS))
-    own_bit = F.call_function("shiftleft", F.lit(1).cast("long"), (counter % _WORD_BITS).cast("int"))
+    own_bit = F.call_function(
+        "shiftleft", F.lit(1).cast("long"), (counter % _WORD_BITS).cast("int")
+    )
     words = (
         events.where(matches(event_id, EVENT_ID_PATTERN))
         .select(F.conv(digits, 16, 10).cast("long").alias("counter"))
@@ -121,7 +123,7 @@ def daily_counts(staged: DataFrame, first: datetime.date, last: datetime.date) -
 
 
 def silent_days(staged: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    """The runs of days from ``first`` to ``last`` on which an otherwise active source sent nothing."""
+    """The runs of days from ``first`` to ``last`` on which an active source sent nothing."""
     days = Window.partitionBy("source").orderBy(DATE)
     active = daily_counts(staged, first, last).withColumns(
         {"previous": F.lag(DATE).over(days), "next": F.lead(DATE).over(days)}

@@ -93,7 +93,7 @@ def top_skus(staged: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def stock_against_orders(events: DataFrame, stock: DataFrame) -> DataFrame:
-    """Orders next to shelves and units on hand per SKU and region, also where one side is missing."""
+    """Orders next to shelves and units on hand per SKU and region, even if one side is missing."""
     keys = ["sku", "region"]
     ordered = (
         _orders(events)
@@ -141,7 +141,9 @@ def match_failures(payments: DataFrame, seconds: int = SECONDS_PER_HOUR) -> Data
         payments.dropna(subset=keys)
         .withColumn("slot", F.explode(F.sequence(slot, slot + (~failed).cast("long"))))
         .groupBy(*keys, "slot", "time")
-        .agg(F.max(F.when(~failed, F.col("ingest_no"))).alias("order"), F.max(failed).alias("failed"))
+        .agg(
+            F.max(F.when(~failed, F.col("ingest_no"))).alias("order"), F.max(failed).alias("failed")
+        )
     )
     so_far = Window.partitionBy(*keys, "slot").orderBy("time")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -156,7 +158,9 @@ def match_failures(payments: DataFrame, seconds: int = SECONDS_PER_HOUR) -> Data
             seconds_between(F.col("last.time"), time).alias("wait_seconds"),
         )
     )
-    failures = payments.where(failed).select("ingest_no", "event_id", *keys, "time", DATE).distinct()
+    failures = (
+        payments.where(failed).select("ingest_no", "event_id", *keys, "time", DATE).distinct()
+    )
     return join_lookup(failures, found, [*keys, "time"], "left").select(
         "ingest_no", "event_id", "order_ingest_no", "wait_seconds", DATE
     )

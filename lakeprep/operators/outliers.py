@@ -18,8 +18,12 @@ def clip_amounts(events: DataFrame, sigmas: float = 3.5) -> DataFrame:
     What a SKU keeps is always an interval, so a pass needs only its ends. A SKU whose kept amounts
     all lie within the new limits is settled and takes no part in later passes.
     """
+    if sigmas < 1:
+        raise ValueError("a limit under one deviation could discard every amount")
     priced = events.select("payload.sku", finite(F.col("payload.amount")).alias("amount")).dropna()
-    amounts = materialize(priced.groupBy("sku", "amount").agg(F.count("*").alias("rows")), "amounts")
+    amounts = materialize(
+        priced.groupBy("sku", "amount").agg(F.count("*").alias("rows")), "amounts"
+    )
 
     kept, settled = amounts.withColumn("kept_rows", F.col("rows")), []
     for passes in count():
@@ -27,7 +31,9 @@ def clip_amounts(events: DataFrame, sigmas: float = 3.5) -> DataFrame:
         done = (F.col("low") <= F.col("min_amount")) & (F.col("high") >= F.col("max_amount"))
         settled.append(ranges.where(done).withColumn("round_count", F.lit(passes)))
         unsettled = ranges.where(~done).select(
-            "sku", F.greatest("low", "min_amount").alias("low"), F.least("high", "max_amount").alias("high")
+            "sku",
+            F.greatest("low", "min_amount").alias("low"),
+            F.least("high", "max_amount").alias("high"),
         )
         if unsettled.isEmpty():
             break
@@ -36,7 +42,13 @@ def clip_amounts(events: DataFrame, sigmas: float = 3.5) -> DataFrame:
             "kept_rows", F.when(inside, F.col("rows"))
         )
     return reduce(DataFrame.union, settled).select(
-        "sku", "kept_count", "dropped_count", "round_count", "mean_amount", "min_amount", "max_amount"
+        "sku",
+        "kept_count",
+        "dropped_count",
+        "round_count",
+        "mean_amount",
+        "min_amount",
+        "max_amount",
     )
 
 

@@ -39,7 +39,9 @@ def event_rules() -> dict[str, Column]:
         "region": region.isNull() | region.isin(*V.REGIONS),
         "sku": matches(F.col("payload.sku"), V.SKU_PATTERN),
         "amount": F.col("payload.amount").between(*V.AMOUNT_RANGE),
-        "tags": (F.array_size(tags) <= V.MAX_TAGS) & (F.array_size(known_tags) == F.array_size(tags)),
+        "tags": (F.array_size(tags) <= V.MAX_TAGS) & (
+            F.array_size(known_tags) == F.array_size(tags)
+        ),
     }
 
 
@@ -107,7 +109,9 @@ def repeated_event_ids(staged: DataFrame) -> DataFrame:
     identified = staged.where(F.col("event_id").isNotNull())
     repeated = identified.groupBy("event_id").count().where("count > 1").select("event_id")
     variant = F.struct(V.EVENT_TIME, "source", "message", "payload.sku", "payload.amount")
-    rows = identified.select("event_id", "ingest_no", "arrived_at", variant.alias("variant"), V.DATE)
+    rows = identified.select(
+        "event_id", "ingest_no", "arrived_at", variant.alias("variant"), V.DATE
+    )
     return (
         join_lookup(rows, repeated, ["event_id"], "left_semi")
         .groupBy("event_id")

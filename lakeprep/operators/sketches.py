@@ -25,7 +25,10 @@ def daily_sketches(staged: DataFrame) -> DataFrame:
     return (
         staged.where(F.col(DATE).isNotNull())
         .groupBy(DATE, "source")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(event, HLL_LOG_BUCKETS).alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(event, HLL_LOG_BUCKETS).alias("sketch"),
+        )
     )
 
 

@@ -14,15 +14,21 @@ def standard_spellings(rows: DataFrame, name: str) -> DataFrame:
     """
     counts = rows.groupBy(F.trim(column(name)).alias("spelling")).count()
     commonest = F.min(F.struct((-F.col("count")).alias("rank"), "spelling"))["spelling"]
-    return counts.groupBy(_folded(F.col("spelling")).alias("folded")).agg(commonest.alias("standard"))
+    return counts.groupBy(_folded(F.col("spelling")).alias("folded")).agg(
+        commonest.alias("standard")
+    )
 
 
 def standardize(rows: DataFrame, name: str, spellings: DataFrame) -> DataFrame:
     """The rows with the column in its standard spelling. A value without one stays as it is."""
     keyed = rows.withColumn("_folded", _folded(column(name)))
-    lookup = spellings.select(F.col("folded").alias("_folded"), F.col("standard").alias("_standard"))
+    lookup = spellings.select(
+        F.col("folded").alias("_folded"), F.col("standard").alias("_standard")
+    )
     matched = join_lookup(keyed, lookup, ["_folded"], "left")
-    return matched.withColumn(name, F.coalesce("_standard", column(name))).drop("_folded", "_standard")
+    return matched.withColumn(name, F.coalesce("_standard", column(name))).drop(
+        "_folded", "_standard"
+    )
 
 
 def _folded(value: Column) -> Column:

@@ -18,7 +18,9 @@ EVENT_TIME_FIELD = f"{EVENT_TIME_ALIAS} string"
 
 def time_rule(columns: list[str]) -> str:
     """The column that dates a dataset, or ``run_date`` if it has none. Case matters."""
-    return next((name for name in (EVENT_TIME, EVENT_TIME_ALIAS, YEAR) if name in columns), RUN_DATE)
+    return next(
+        (name for name in (EVENT_TIME, EVENT_TIME_ALIAS, YEAR) if name in columns), RUN_DATE
+    )
 
 
 def normalize_time_column(rows: DataFrame) -> DataFrame:
@@ -79,5 +81,5 @@ def _event_date(value: Column, data_type: T.DataType) -> Column:
 
 
 def _making_room(columns: list[str], name: str) -> list[str]:
-    """Column names in which none differs from ``name`` by case alone, as Spark would mix them up."""
+    """The names, with any that Spark would mistake for ``name`` spelled apart from it."""
     return [spelled_apart(c) if c != name and c.lower() == name else c for c in columns]

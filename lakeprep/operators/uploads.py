@@ -36,7 +36,9 @@ def lines_of(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     return join_lookup(lines.select("upload_id", "line"), uploads, ["upload_id"])
 
 
-def audit_uploads(uploads: DataFrame, lines: DataFrame, notices: DataFrame, bucket: str) -> DataFrame:
+def audit_uploads(
+    uploads: DataFrame, lines: DataFrame, notices: DataFrame, bucket: str
+) -> DataFrame:
     """Whether each upload arrived whole, how often it was announced, and if it is still current."""
     sizes = lines.groupBy("upload_id").agg(
         F.count("*").alias("line_count"), F.sum(F.octet_length("line") + 1).alias("byte_count")

@@ -3,7 +3,8 @@
 Each job can be stopped at any point and run again with the same load.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from lakeprep.operators.curation import summarize
 from lakeprep.operators.orders import ARRIVAL_ORDER
 from lakeprep.operators.records import extend_history, identified
 from lakeprep.operators.skew import latest_per_key
+from lakeprep.operators.staging import stage_lines
+from lakeprep.operators.uploads import lines_of
 from lakeprep.plans.refresh import curate
 from lakeprep.sources import files, loads, zones
 from lakeprep.sources.scratch import materialized
@@ -20,6 +23,25 @@ from lakeprep.sources.zones import Dates
 from lakeprep.vocabulary import DATE
 
 
+@contextmanager
+def fetched_lines(lines: DataFrame, uploads: DataFrame) -> Iterator[DataFrame]:
+    """The lines of some uploads, stored for the block because staging reads them several times.
+
+    The range of the uploads' ids lets the scan skip the files that hold only other uploads.
+    """
+    least, greatest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
+    candidates = lines.where(F.col("upload_id").between(least, greatest))
+    with materialized(lines_of(candidates, uploads), "lines") as fetched:
+        yield fetched
+
+
+def append_uploads(lines: DataFrame, uploads: DataFrame, staging: str, load_id: str) -> None:
+    """Append the lines of the uploads to staging as one load, each row with its ``upload_id``."""
+    if loads.open_load(lines.sparkSession, staging, load_id):
+        with fetched_lines(lines, uploads.select("upload_id")) as fetched:
+            loads.append_load(stage_lines(fetched), staging, load_id)
+
+
 def recurate_dates(spark: SparkSession, staging: str, curated: str, dates: Dates) -> None:
     """Bring some dates of curated up to date from staging, and leave the others' files alone.
 
@@ -71,7 +93,7 @@ def upsert_groups(updates: DataFrame, path: str, keys: Sequence[str]) -> None:
     loads.finish_rewrite(spark, path)
     with materialized(updates, "updates") as updates:
         dates = zones.dates_of(updates)
-        stored = zones.read_dates(spark, path, dates, like=updates)
+        stored = zones.read_dates(spark, path, dates, if_missing=updates.schema)
         key = F.struct(*keys).alias("_key")
         kept = stored.select("*", key).join(updates.select(key), "_key", "left_anti").drop("_key")
         loads.rewrite_dates(kept.unionByName(updates), path, dates)
@@ -88,28 +110,26 @@ def upsert_latest(
     """Keep one row per ``key`` in the table: the greatest by ``order`` of all loads so far.
 
     A correction may move a row to another date, so the stored keys of all dates are compared. Only
-    the dates that gain or lose a row are read in full and rewritten. Loads may come in any order.
+    dates that lose a row are rewritten, and the winners are appended. Loads may come in any order.
     Rows without a key go to ``set_aside``.
     """
     spark = staged.sparkSession
-    loads.finish_rewrite(spark, path)
+    if not loads.open_load(spark, path, load_id):
+        return
     loads.write_side_output(staged.where(F.col(key).isNull()), set_aside, load_id)
 
-    version = F.struct(*order)
-    stored = zones.read_dates(spark, path, zones.stored_dates(spark, path), like=staged)
-    stored = stored.select(key, F.struct(version.alias("version"), DATE).alias("_old"))
-    old = F.col("_old")
-    winners = (
-        latest_per_key(staged.where(F.col(key).isNotNull()), [key], order)
-        .join(stored, key, "left")
-        .where(old.isNull() | (version > old["version"]))
-    )
-    with materialized(winners, "winners") as winners:
-        old_date = F.when(old.isNotNull(), old[DATE]).otherwise(F.col(DATE))
-        dates = zones.dates_of(winners, F.explode(F.array(DATE, old_date)))
-        touched = zones.read_dates(spark, path, dates, like=staged)
-        kept = touched.join(winners.select(key), key, "left_anti")
-        loads.rewrite_dates(kept.unionByName(winners.drop("_old")), path, dates)
+    keyed, version = staged.where(F.col(key).isNotNull()), F.struct(*order)
+    stored = zones.read_zone(spark, path, if_missing=staged.schema)
+    known = stored.join(keyed.groupBy(key).agg(F.max(version).alias("_offered")), key)
+    known = known.select(key, DATE, (F.col("_offered") > version).alias("replaced"))
+    with materialized(known, "known-keys") as known:
+        replaced = known.where("replaced")
+        if dates := zones.dates_of(replaced):
+            kept = zones.read_dates(spark, path, dates).join(replaced.select(key), key, "left_anti")
+            loads.rewrite_dates(kept, path, dates)
+        outdated = known.where("NOT replaced").select(key)
+        winners = latest_per_key(keyed, [key], order).join(outdated, key, "left_anti")
+        loads.append_load(winners, path, load_id)
 
 
 def merge_history(fetches: DataFrame, path: str, load_id: str) -> None:
@@ -127,7 +147,7 @@ def merge_history(fetches: DataFrame, path: str, load_id: str) -> None:
         _require_later(fetches, current, load_id)
     versions = extend_history(current, fetches).withColumn(DATE, utc_date(F.col("valid_to")))
     days = zones.dates_of(fetches, utc_date(F.col("fetched_at")))
-    closed_before = zones.read_dates(spark, path, days, like=versions)
+    closed_before = zones.read_dates(spark, path, days, if_missing=versions.schema)
     loads.rewrite_dates(versions.unionByName(closed_before), path, [*days, None], load_id)
 
 

@@ -34,7 +34,9 @@ def compact_zone(
     loads.finish_rewrite(spark, path)
     per_date = data_files(spark, path).groupBy(F.col(DATE).cast("string"))
     wanted = {}
-    for date, present, size, rows in per_date.agg(F.count("*"), F.sum("bytes"), F.sum("rows")).collect():
+    for date, present, size, rows in per_date.agg(
+        F.count("*"), F.sum("bytes"), F.sum("rows")
+    ).collect():
         needed = max(1, min(math.ceil(size / target_bytes), rows // min_rows))
         if needed < present:
             wanted[date] = needed

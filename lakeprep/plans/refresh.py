@@ -108,7 +108,7 @@ def refresh_lake(
 def lines_from_arrays(
     bodies: DataFrame, report: str, id_prefix: str = INGEST_ID_PREFIX
 ) -> DataFrame:
-    """The objects of downloaded arrays as lines to land. Unusable bodies are saved at ``report``."""
+    """The objects of downloaded arrays as lines to land. Unusable bodies go to ``report``."""
     rejected = rejected_bodies(bodies)
     rejected.write.mode("overwrite").parquet(report)
     if count := bodies.sparkSession.read.schema(rejected.schema).parquet(report).count():

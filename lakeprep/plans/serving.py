@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import quote
-from lakeprep.functions.schemas import as_schema, conform
+from lakeprep.functions.schemas import conform
 from lakeprep.plans.lake import Lake
 from lakeprep.sources.exports import read_csv, write_csv
 from lakeprep.sources.zones import no_rows
@@ -52,10 +52,16 @@ def run_statements(
         try:
             saved = export_query(spark, sql, lake.result(name), database)
         except PySparkException as error:
-            report = spark.range(1).select(F.lit(str(error).strip().partition("\n")[0]).alias("error"))
+            report = spark.range(1).select(
+                F.lit(str(error).strip().partition("\n")[0]).alias("error")
+            )
             status = "failed"
         else:
             report = saved.agg(F.count("*").alias("row_count"))
-            report, status = report.withColumn("columns", F.lit(", ".join(saved.columns))), "succeeded"
-        reports.append(conform(report.withColumns({"name": F.lit(name), "status": F.lit(status)}), _REPORT))
-    return reduce(DataFrame.union, reports, no_rows(spark, as_schema(_REPORT)))
+            report, status = report.withColumn(
+                "columns", F.lit(", ".join(saved.columns))
+            ), "succeeded"
+        reports.append(
+            conform(report.withColumns({"name": F.lit(name), "status": F.lit(status)}), _REPORT)
+        )
+    return reduce(DataFrame.union, reports, no_rows(spark, _REPORT))

@@ -11,6 +11,7 @@ from lakeprep.operators.staging import stage_lines, to_staging
 from lakeprep.plans.lake import Lake
 from lakeprep.sources import files
 from lakeprep.sources.raw import read_raw
+from lakeprep.sources.scratch import cached
 from lakeprep.sources.zones import read_zone, write_zone
 from lakeprep.vocabulary import DATE
 
@@ -23,28 +24,24 @@ def stage_with_quarantine(lines: DataFrame, staging: str, quarantine: str) -> Da
     """
     spark = lines.sparkSession
     files.require_apart(spark, staging, quarantine)
-    judged = with_rejection_reason(lines).persist()
-    try:
-        usable = F.col("reason").isNull()
+    usable = F.col("reason").isNull()
+    with cached(with_rejection_reason(lines)) as judged:
         judged.where(~usable).write.mode("overwrite").parquet(quarantine)
         write_zone(stage_lines(judged.where(usable).drop("reason")), staging)
-    finally:
-        judged.unpersist()
     return spark.read.schema(judged.schema).parquet(quarantine)
 
 
 def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rows per date and source in raw, staging and curated, and which zone has fallen behind.
 
-    Each count comes from its own zone, and nothing is written.
+    Each count comes from its own zone, and nothing is written. A later zone may still be missing.
     """
     keys = f"{DATE} date, source string"
+    summary = f"{keys}, row_count bigint"
     counts = [
         conform(to_staging(read_raw(spark, lake.raw)), keys).withColumn("raw", F.lit(1)),
-        conform(read_zone(spark, lake.staging), keys).withColumn("staging", F.lit(1)),
-        conform(read_zone(spark, lake.curated), f"{keys}, row_count bigint").withColumnRenamed(
-            "row_count", "curated"
-        ),
+        conform(read_zone(spark, lake.staging, keys), keys).withColumn("staging", F.lit(1)),
+        conform(read_zone(spark, lake.curated, summary), summary).toDF(DATE, "source", "curated"),
     ]
     names = ("raw", "staging", "curated")
     raw, staging, curated = (F.col(f"{name}_rows") for name in names)

@@ -69,7 +69,8 @@ def curate_standard_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 CURATE_STANDARD_SOURCES_SQL = sql.curated(f"""(
     SELECT dt, event_id, spelling AS source FROM {sql.EVENTS} LEFT JOIN (
         SELECT trim(source, ' ') AS spelling FROM app_events GROUP BY spelling
-        QUALIFY row_number() OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY lower(spelling) ORDER BY count(*) DESC, spelling) = 1
     ) ON lower(trim(source, ' ')) = lower(spelling)
 )""")
 
@@ -135,8 +136,8 @@ def top_skus_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_SKUS_BY_REGION_SQL = f"""
 SELECT month, region,
-       CAST(row_number() OVER (PARTITION BY month, region ORDER BY order_count DESC, sku) AS INTEGER)
-           AS sku_rank, sku, order_count
+       CAST(row_number() OVER (PARTITION BY month, region ORDER BY order_count DESC, sku)
+            AS INTEGER) AS sku_rank, sku, order_count
 FROM (
     SELECT CAST(date_trunc('month', dt) AS DATE) AS month, payload.region, payload.sku,
            count(DISTINCT event_id) AS order_count
@@ -179,7 +180,8 @@ SUMMARIZE_RECORDS_BY_DECADE_SQL = rf"""
 SELECT CAST(year(dt) // 10 * 10 AS INTEGER) AS decade, fall, count(*) AS record_count,
        count(grams) AS weighed_count, median(grams) AS median_mass
 FROM (
-    SELECT *, CASE WHEN regexp_full_match(mass, '\d+(\.\d+)?') THEN CAST(mass AS DOUBLE) END AS grams
+    SELECT *,
+           CASE WHEN regexp_full_match(mass, '\d+(\.\d+)?') THEN CAST(mass AS DOUBLE) END AS grams
     FROM {sql.RECORDS} WHERE id <> ''
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, ingest_no DESC) = 1
 )
@@ -213,7 +215,7 @@ def approx_frequent_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_missing_message(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The likely message of each event that lacks one, and of the later ones held back as a test."""
+    """The likely message of each event that lacks one, and of later ones held back as a test."""
     events = table(spark, data_dir, "app_events")
     model = train_message_model(events.where(before_cutoff()))
     scored = model.predict(events.where(~before_cutoff() | F.col("message").isNull()))

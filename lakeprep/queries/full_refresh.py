@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column, decimal_number
-from lakeprep.functions.schemas import as_schema, conform
+from lakeprep.functions.schemas import conform
 from lakeprep.operators.uploads import first_uploads, last_uploads
 from lakeprep.plans import refresh
 from lakeprep.plans.feeds import FeedZones, refresh_feeds
@@ -161,7 +161,8 @@ def refresh_lake_from_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFRESH_LAKE_FROM_ARRAYS_SQL = f"""
 SELECT {sql.year_date("(doc ->> '$.year')")} AS dt, doc ->> '$.name' AS name,
-       doc ->> '$.fall' AS fall, count(*) AS row_count, count(DISTINCT doc ->> '$.id') AS distinct_id
+       doc ->> '$.fall' AS fall, count(*) AS row_count,
+       count(DISTINCT doc ->> '$.id') AS distinct_id
 FROM ({ARRAY_OBJECTS_SQL}) GROUP BY ALL
 """
 
@@ -209,10 +210,16 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show curated falling behind when a refresh is stopped after staging, and catching up."""
     lake = scratch_lake(spark)
     events = table(spark, data_dir, "app_events")
-    refresh.refresh_lake(spark, lake, as_lines(events.where(before_cutoff())), schema=events.schema)
+    early = events.where(before_cutoff())
+    if not early.isEmpty():
+        refresh.refresh_lake(spark, lake, as_lines(early), schema=events.schema)
     try:
         refresh.refresh_lake(
-            spark, lake, as_lines(events), schema=events.schema, should_stop=lambda step: step == "curate"
+            spark,
+            lake,
+            as_lines(events),
+            schema=events.schema,
+            should_stop=lambda step: step == "curate",
         )
     except refresh.RefreshFailed as failure:
         if failure.step != "curate":
@@ -232,10 +239,10 @@ GROUP BY phase, dt
 
 
 def refresh_each_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage and curate every feed by the rules of its own schema, and list the summaries together."""
+    """Stage and curate every feed by the rules of its own schema, and list all the summaries."""
     feeds = refresh_feeds(table(spark, data_dir, "feed_lines"), scratch_lake(spark), RUN_DATE)
     summaries = [_feed_summary(spark, feed) for feed in feeds]
-    return reduce(DataFrame.union, summaries, no_rows(spark, as_schema(CURATED_FEEDS)))
+    return reduce(DataFrame.union, summaries, no_rows(spark, CURATED_FEEDS))
 
 
 REFRESH_EACH_FEED_SQL = f"""
@@ -253,7 +260,8 @@ ruled AS (
 ),
 timed AS (
     SELECT *, doc ->> time_rule AS time_text,
-           bool_and(coalesce(json_type(doc, time_rule), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
+           bool_and(coalesce(json_type(doc, time_rule), 'NULL')
+                    IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'))
                OVER (PARTITION BY feed) AS all_numbers
     FROM ruled
 )
@@ -296,7 +304,7 @@ def _curated_as(curated: DataFrame, fields: str) -> DataFrame:
 
 def _rows_per_date(spark: SparkSession, lake: Lake, phase: str) -> DataFrame:
     in_staging = read_zone(spark, lake.staging).select("dt", F.lit(1).alias("staged"))
-    in_curated = read_zone(spark, lake.curated).select("dt", "row_count")
+    in_curated = read_zone(spark, lake.curated, CURATED_EVENTS).select("dt", "row_count")
     return (
         in_staging.unionByName(in_curated, allowMissingColumns=True)
         .groupBy(F.lit(phase).alias("phase"), "dt")

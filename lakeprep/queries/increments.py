@@ -9,8 +9,6 @@ from lakeprep.functions.columns import decimal_number
 from lakeprep.functions.dates import iso_date, salvaged_date
 from lakeprep.functions.schemas import conform
 from lakeprep.operators.skew import join_lookup
-from lakeprep.operators.staging import stage_lines
-from lakeprep.operators.uploads import lines_of
 from lakeprep.plans import increments, maintenance, refresh
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import (
@@ -37,7 +35,7 @@ def append_drifted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     lines = table(spark, data_dir, "event_lines")
     for load_id, uploads in monthly_loads(table(spark, data_dir, "uploads"), "uploaded_at"):
-        append_load(stage_lines(lines_of(lines, uploads.select("upload_id"))), lake.staging, load_id)
+        increments.append_uploads(lines, uploads, lake.staging, load_id)
     fields = """schema_rev string, retry string, dt date,
         payload struct<amount: string, currency: string, device: struct<os: string>>"""
     return (
@@ -75,7 +73,9 @@ def restage_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     return (
         before.select("dt", "file", F.col("rows").alias("old"))
-        .unionByName(after.select("dt", "file", F.col("rows").alias("new")), allowMissingColumns=True)
+        .unionByName(
+            after.select("dt", "file", F.col("rows").alias("new")), allowMissingColumns=True
+        )
         .groupBy("dt", "file")
         .agg(F.sum(old).alias("old"), F.sum(new).alias("new"))
         .groupBy("dt")
@@ -143,7 +143,7 @@ FROM {sql.EVENTS} GROUP BY dt, source
 
 
 def recover_undated_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move undated events to their dates where the time is in another known form, and count them."""
+    """Move undated events to their dates where the time has another known form."""
     lake = scratch_lake(spark)
     write_zone(staged(spark, data_dir), lake.staging)
     time = F.col("event_ts")
@@ -178,7 +178,14 @@ def upsert_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     for load_id, rows in monthly_loads(staged(spark, data_dir), "arrived_at"):
         increments.upsert_latest(rows, current, lake.folder("without_id"), load_id)
     return read_zone(spark, current).select(
-        "event_id", "ingest_no", "arrived_at", "event_ts", "source", "message", "payload.amount", "dt"
+        "event_id",
+        "ingest_no",
+        "arrived_at",
+        "event_ts",
+        "source",
+        "message",
+        "payload.amount",
+        "dt",
     )
 
 
@@ -240,7 +247,7 @@ def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_old_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop staging's dates that are past a retention of 60 days, while curated keeps their counts."""
+    """Drop staging's dates past a retention of 60 days, while curated keeps their counts."""
     lake = scratch_lake(spark)
     name = f"{scratch_database(spark, lake)}.staging"
     write_managed_table(staged(spark, data_dir), name)
@@ -251,7 +258,9 @@ def expire_old_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     expired = maintenance.expire_dates(spark, name, RETENTION_DAYS, RUN_DATE)
 
     after = spark.table(name).groupBy("dt").agg(F.count("*").alias("rows_after"))
-    curated = read_zone(spark, lake.curated).groupBy("dt").agg(F.sum("row_count").alias("curated_rows"))
+    curated = (
+        read_zone(spark, lake.curated).groupBy("dt").agg(F.sum("row_count").alias("curated_rows"))
+    )
     report = join_lookup(join_lookup(before, after, ["dt"], "left"), curated, ["dt"], "left")
     return report.fillna(0).select(
         "dt", on_dates(expired).alias("expired"), "rows_before", "rows_after", "curated_rows"
@@ -260,6 +269,7 @@ def expire_old_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXPIRE_OLD_DATES_SQL = f"""
 SELECT dt, coalesce(dt < DATE '2024-12-31', false) AS expired, count(*) AS rows_before,
-       count(*) FILTER (dt IS NULL OR dt >= DATE '2024-12-31') AS rows_after, count(*) AS curated_rows
+       count(*) FILTER (dt IS NULL OR dt >= DATE '2024-12-31') AS rows_after,
+       count(*) AS curated_rows
 FROM {sql.EVENTS} GROUP BY dt
 """

@@ -54,7 +54,9 @@ def split_record_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     write_lines(objects, lake.raw_key("records"))
     fields = "_ingest_id string, id string, name string, fall string, year string, mass string"
     records = parse_lines(objects, fields).withColumnRenamed("_ingest_id", "ingest_id")
-    return records.select("download_id", "position", "ingest_id", "id", "name", "fall", "year", "mass")
+    return records.select(
+        "download_id", "position", "ingest_id", "id", "name", "fall", "year", "mass"
+    )
 
 
 ARRAY_OBJECTS_SQL = """

@@ -43,7 +43,8 @@ WITH delays AS (
 SELECT source, arrival_date, count(*) AS row_count, count(*) FILTER (delay < 0) AS early_count,
        count(*) FILTER (dt < arrival_date) AS earlier_date_count,
        list(delay ORDER BY delay)[(count(*) * 50 + 99) // 100] AS p50_seconds,
-       list(delay ORDER BY delay)[(count(*) * 95 + 99) // 100] AS p95_seconds, max(delay) AS max_seconds
+       list(delay ORDER BY delay)[(count(*) * 95 + 99) // 100] AS p95_seconds,
+       max(delay) AS max_seconds
 FROM delays GROUP BY source, arrival_date
 """
 
@@ -58,7 +59,8 @@ SELECT source, days_late, count(*) AS row_count,
        CAST(sum(count(*)) OVER whole - sum(count(*)) OVER so_far AS BIGINT) AS missed_rows,
        sum(count(*)) OVER so_far / sum(count(*)) OVER whole AS caught_share
 FROM (
-    SELECT source, CAST(greatest(CAST({sql.utc("arrived_at")} AS DATE) - dt, 0) AS INTEGER) AS days_late
+    SELECT source,
+           CAST(greatest(CAST({sql.utc("arrived_at")} AS DATE) - dt, 0) AS INTEGER) AS days_late
     FROM {sql.EVENTS} WHERE dt IS NOT NULL
 )
 GROUP BY source, days_late
@@ -129,7 +131,9 @@ QUALIFY gap_end > gap_start + INTERVAL 1 HOUR
 def forecast_daily_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's volume forecast for the last two weeks from the days before, and the truth."""
     last_learned = LAST_DAY - datetime.timedelta(weeks=2)
-    return backtest_forecast(_dated_sources(spark, data_dir), FIRST_DAY, last_learned, days_ahead=14)
+    return backtest_forecast(
+        _dated_sources(spark, data_dir), FIRST_DAY, last_learned, days_ahead=14
+    )
 
 
 def _dated_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """What producers really send: schemas, drift, broken lines, broken rules and repeats."""
 
 import datetime
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators import discovery, free_text, quality, uploads
 from lakeprep.plans import refresh, validation
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import BUCKET, CUTOFF, scratch_lake, staged, table
-from lakeprep.sources.raw import write_lines
+from lakeprep.sources.raw import NoInput, write_lines
 
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,8 @@ WITH RECURSIVE members AS (
     UNION ALL
     SELECT feed, concat_ws('.', path, key), child, coalesce(json_type(child), 'NULL')
     FROM (
-        SELECT feed, path, unnest(json_keys(value)) AS key, unnest(json_extract(value, '$.*')) AS child
+        SELECT feed, path, unnest(json_keys(value)) AS key,
+               unnest(json_extract(value, '$.*')) AS child
         FROM members WHERE kind = 'OBJECT'
     )
 ),
@@ -35,7 +37,8 @@ paths AS (
                 WHEN bool_and(kind IN ('NULL', 'ARRAY')) THEN 'array'
                 WHEN bool_and(kind IN ('NULL', 'BOOLEAN')) THEN 'boolean'
                 WHEN bool_and(kind = 'NULL' OR kind IN ('BIGINT', 'UBIGINT')
-                              AND TRY_CAST(CAST(value AS VARCHAR) AS BIGINT) IS NOT NULL) THEN 'bigint'
+                              AND TRY_CAST(CAST(value AS VARCHAR) AS BIGINT) IS NOT NULL)
+                     THEN 'bigint'
                 WHEN bool_and(kind IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
                 ELSE 'string' END AS data_type
     FROM members WHERE path IS NOT NULL GROUP BY feed, path
@@ -60,9 +63,11 @@ def track_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 TRACK_FIELD_DRIFT_SQL = f"""
 WITH objects AS (SELECT dt, doc FROM {sql.EVENT_LINES} WHERE doc IS NOT NULL),
 members AS (
-    SELECT dt, unnest(json_keys(doc)) AS path, unnest(json_extract(doc, '$.*')) AS value FROM objects
+    SELECT dt, unnest(json_keys(doc)) AS path, unnest(json_extract(doc, '$.*')) AS value
+    FROM objects
     UNION ALL
-    SELECT dt, 'payload.' || unnest(json_keys(doc, '$.payload')), unnest(json_extract(doc, '$.payload.*'))
+    SELECT dt, 'payload.' || unnest(json_keys(doc, '$.payload')),
+           unnest(json_extract(doc, '$.payload.*'))
     FROM objects WHERE json_type(doc, '$.payload') = 'OBJECT'
 ),
 grid AS (
@@ -105,7 +110,8 @@ WITH verdicts AS (
     SELECT CAST({sql.utc("arrived_at")} AS DATE) AS arrival_date, unnest([
         {{rule: 'event_id', ok: regexp_full_match(event_id, 'evt-[0-9a-f]{{8}}')}},
         {{rule: 'event_ts', ok: dt IS NOT NULL}},
-        {{rule: 'source', ok: source IN ('api', 'mobile', 'batch', 'partner_feed', 'syslog_bridge')}},
+        {{rule: 'source', ok:
+            source IN ('api', 'mobile', 'batch', 'partner_feed', 'syslog_bridge')}},
         {{rule: 'message', ok: message IS NULL OR message IN ('heartbeat', 'order_created',
             'payment_failed', 'inventory_sync', 'rate_limit_near', 'unknown_payload_shape')}},
         {{rule: 'region', ok: payload.region IS NULL
@@ -113,7 +119,7 @@ WITH verdicts AS (
         {{rule: 'sku', ok: regexp_full_match(payload.sku, 'SKU-[1-9][0-9]{{3}}')}},
         {{rule: 'amount', ok: amount BETWEEN 0.5 AND 500}},
         {{rule: 'tags', ok: len(payload.tags) <= 3 AND len(payload.tags) =
-            len(list_distinct([t FOR t IN payload.tags IF t IN ('trial', 'vip', 'repeat', 'new')]))}}
+            len(list_intersect(payload.tags, ['trial', 'vip', 'repeat', 'new']))}}
     ], recursive := true)
     FROM {sql.EVENTS}
 )
@@ -168,11 +174,13 @@ def parse_blob_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARSE_BLOB_PAIRS_SQL = r"""
 WITH tokens AS (
-    SELECT message, unnest(regexp_split_to_array(raw_blob, '[ \t\n\r\f\v]+')) AS token FROM app_events
+    SELECT message, unnest(regexp_split_to_array(raw_blob, '[ \t\n\r\f\v]+')) AS token
+    FROM app_events
 ),
 pairs AS (
     SELECT message, split_part(token, '=', 1) AS pair_key, token[strpos(token, '=') + 1:] AS value,
-           CASE WHEN regexp_full_match(value, '-?[0-9]{1,9}') THEN CAST(value AS BIGINT) END AS number
+           CASE WHEN regexp_full_match(value, '-?[0-9]{1,9}') THEN CAST(value AS BIGINT)
+           END AS number
     FROM tokens WHERE regexp_matches(token, '^[a-z_]+=.')
 )
 SELECT message, pair_key, count(*) AS pair_count, count(DISTINCT value) AS distinct_values,
@@ -213,7 +221,8 @@ def diff_reuploads(spark: SparkSession, data_dir: str) -> DataFrame:
 DIFF_REUPLOADS_SQL = """
 WITH replacements AS (
     SELECT upload_id, object_key,
-           lag(upload_id) OVER (PARTITION BY object_key ORDER BY uploaded_at, upload_id) AS previous_upload_id
+           lag(upload_id) OVER (PARTITION BY object_key ORDER BY uploaded_at, upload_id)
+               AS previous_upload_id
     FROM uploads QUALIFY previous_upload_id IS NOT NULL
 ),
 texts AS (
@@ -232,18 +241,22 @@ FROM texts GROUP BY ALL
 
 
 def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the zones of a lake whose staging is a week newer than curated, and older than raw."""
+    """Compare the zones of a lake whose staging lags behind raw, and curated a week more."""
     lake = scratch_lake(spark)
     lines, stored = table(spark, data_dir, "event_lines"), table(spark, data_dir, "uploads")
     time, week_later = F.col("uploaded_at"), CUTOFF + datetime.timedelta(weeks=1)
-    arrivals = {
-        "curated": (time < CUTOFF, ("stage", "curate")),
-        "staged": ((time >= CUTOFF) & (time < week_later), ("stage",)),
-        "landed": (time >= week_later, ()),
-    }
-    for key, (belongs, steps) in arrivals.items():
+
+    def land(key: str, belongs: Column) -> None:
         write_lines(uploads.lines_of(lines, stored.where(belongs)), lake.raw_key(key))
-        refresh.refresh_lake(spark, lake, steps=steps)
+
+    land("curated", time < CUTOFF)
+    with suppress(NoInput):
+        refresh.stage(spark, lake.raw, lake.staging)
+        refresh.curate(spark, lake.staging, lake.curated)
+    land("staged", (time >= CUTOFF) & (time < week_later))
+    with suppress(NoInput):
+        refresh.stage(spark, lake.raw, lake.staging)
+    land("landed", time >= week_later)
     return validation.reconcile(spark, lake)
 
 

@@ -32,7 +32,8 @@ ANALYST_STATEMENTS = {
     "negative_amounts": """
         SELECT dt, event_id, source, payload FROM staging_events WHERE payload.amount < 0""",
     "undated_share": """
-        SELECT source, count_if(dt IS NULL) / count(*) AS share FROM staging_events GROUP BY source""",
+        SELECT source, count_if(dt IS NULL) / count(*) AS share
+        FROM staging_events GROUP BY source""",
     "falls_by_century": """
         SELECT year(dt) div 100 * 100 AS century, fall, sum(row_count) AS row_count
         FROM curated_records GROUP BY ALL""",
@@ -65,7 +66,8 @@ def register_zone_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REGISTER_ZONE_PARTITIONS_SQL = f"""
 WITH events AS {sql.EVENTS}
-SELECT 1 AS round_no, dt, count(*) AS row_count FROM events WHERE arrived_at < {sql.CUTOFF} GROUP BY dt
+SELECT 1 AS round_no, dt, count(*) AS row_count
+FROM events WHERE arrived_at < {sql.CUTOFF} GROUP BY dt
 UNION ALL
 SELECT 2, dt, count(*) FROM events WHERE dt IS NULL OR dt >= DATE '2025-01-01' GROUP BY dt
 """

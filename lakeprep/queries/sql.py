@@ -18,7 +18,8 @@ def iso_time(text: str) -> str:
     value = f"trim({text}, ' ')"
     zone = f"regexp_extract({value}[11:], '{offset}')"
     local = f"{value}[:length({value}) - length({zone})]"
-    whole = f"{local} || '0000-01-01T00:00:00'[length({local}) + 1:] || coalesce(nullif({zone}, ''), 'Z')"
+    padding = f"'0000-01-01T00:00:00'[length({local}) + 1:]"
+    whole = f"{local} || {padding} || coalesce(nullif({zone}, ''), 'Z')"
     parsed = utc(f"TRY_CAST({whole} AS TIMESTAMPTZ)")
     return f"CASE WHEN regexp_full_match({value}, '{form}') THEN {parsed} END"
 
@@ -77,16 +78,19 @@ EVENT_LINES = rf"""(
 
 LAST_UPLOADS = """(
     SELECT * FROM uploads
-    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1
 )"""
 
 ANNOUNCEMENTS = """(
     SELECT * FROM object_notices
-    WHERE detail_type = 'Object Created' AND bucket = 'lake-main' AND starts_with(object_key, 'raw/')
+    WHERE detail_type = 'Object Created' AND bucket = 'lake-main'
+      AND starts_with(object_key, 'raw/')
 )"""
 
 
 def curated(rows: str) -> str:
     """The daily summary per source of dated events."""
-    return f"""SELECT dt, source, count(*) AS row_count, count(DISTINCT event_id) AS distinct_event_id
+    return f"""
+SELECT dt, source, count(*) AS row_count, count(DISTINCT event_id) AS distinct_event_id
 FROM {rows} GROUP BY dt, source"""

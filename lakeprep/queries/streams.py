@@ -23,7 +23,9 @@ def stage_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = table(spark, data_dir, "event_lines")
     for number, arrived in enumerate(deliveries(lines, F.col("upload_id"))):
         write_lines(arrived, lake.raw_key(f"events/drop-{number}"))
-        run_to_end(arrivals.stage_arrivals(spark, lake.raw, lake.staging, lake.folder("checkpoint")))
+        run_to_end(
+            arrivals.stage_arrivals(spark, lake.raw, lake.staging, lake.folder("checkpoint"))
+        )
     return conform(read_zone(spark, lake.staging), STAGED_EVENT_LINES).select(
         "event_id",
         "event_ts",
@@ -48,7 +50,9 @@ def restage_on_reupload(spark: SparkSession, data_dir: str) -> DataFrame:
         lake,
         table(spark, data_dir, "uploads"),
         "uploaded_at",
-        lambda uploads, checkpoint: arrivals.restage_reuploads(uploads, lines, lake.staging, checkpoint),
+        lambda uploads, checkpoint: arrivals.restage_reuploads(
+            uploads, lines, lake.staging, checkpoint
+        ),
     )
     groups = read_zone(spark, lake.staging).groupBy("object_key", "dt", "upload_id")
     return groups.agg(F.count("*").alias("row_count"))
@@ -136,9 +140,11 @@ def stream_message_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_MESSAGE_WINDOWS_SQL = f"""
 SELECT window_start, message, count(*) AS row_count
 FROM (
-    SELECT message, time_bucket(INTERVAL 30 MINUTE, event_time) - to_minutes(unnest([0, 30])) AS window_start
+    SELECT message,
+           time_bucket(INTERVAL 30 MINUTE, event_time) - to_minutes(unnest([0, 30])) AS window_start
     FROM {sql.EVENTS}
-    WHERE {sql.utc("arrived_at")} BETWEEN event_time - INTERVAL 1 HOUR AND event_time + INTERVAL 24 HOUR
+    WHERE {sql.utc("arrived_at")}
+          BETWEEN event_time - INTERVAL 1 HOUR AND event_time + INTERVAL 24 HOUR
 )
 GROUP BY ALL
 """
@@ -160,14 +166,15 @@ def stream_rate_limit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_RATE_LIMIT_BURSTS_SQL = f"""
 WITH warnings AS (
     SELECT source, payload.region, event_time,
-           event_time > lag(event_time) OVER (PARTITION BY source, payload.region ORDER BY event_time)
-               + INTERVAL 300 SECOND AS opens
+           event_time - INTERVAL 300 SECOND > lag(event_time)
+               OVER (PARTITION BY source, payload.region ORDER BY event_time) AS opens
     FROM {sql.EVENTS} WHERE message = 'rate_limit_near' AND event_time IS NOT NULL
 )
 SELECT source, region, min(event_time) AS burst_start, max(event_time) AS burst_end,
        count(*) AS row_count
 FROM (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY source, region ORDER BY event_time) AS burst
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY source, region ORDER BY event_time) AS burst
     FROM warnings
 )
 GROUP BY source, region, burst
@@ -191,7 +198,8 @@ def stream_match_failed_payments(spark: SparkSession, data_dir: str) -> DataFram
 
 STREAM_MATCH_FAILED_PAYMENTS_SQL = f"""
 WITH timed AS (
-    SELECT DISTINCT ingest_no, event_id, message, payload.sku, amount, epoch_us(event_time) AS micros
+    SELECT DISTINCT ingest_no, event_id, message, payload.sku, amount,
+           epoch_us(event_time) AS micros
     FROM {sql.EVENTS} WHERE event_time IS NOT NULL
 )
 SELECT f.ingest_no, f.event_id, o.ingest_no AS order_ingest_no,
@@ -236,7 +244,7 @@ GROUP BY 1, 2, 3
 def _backfill(
     lake: Lake, rows: DataFrame, time_column: str, start: Callable[[DataFrame, str], Started]
 ) -> None:
-    """Replay the rows in order of time through the job that ``start(stream, checkpoint)`` starts."""
+    """Replay the rows in order of time through the job ``start(stream, checkpoint)``."""
     checkpoint = lake.folder("checkpoint")
     position = F.unix_micros(time_column)
     replay(rows, position, lake.folder("inbox"), lambda stream: start(stream, checkpoint))

@@ -30,7 +30,9 @@ def is_managed(spark: SparkSession, name: str) -> bool:
 
 def table_location(spark: SparkSession, name: str) -> str:
     """The folder that holds a table's files; empty for a view."""
-    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {table_identifier(name)} AS JSON").first()[0])
+    details = json.loads(
+        spark.sql(f"DESCRIBE EXTENDED {table_identifier(name)} AS JSON").first()[0]
+    )
     return files.qualified(spark, unquote(details["location"])) if "location" in details else ""
 
 
@@ -42,7 +44,9 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     """
     table = table_identifier(name)
     has_files = bool(zones.stored_dates(spark, path))
-    schema = zones.discover_schema(spark, path) if has_files else zones.read_zone(spark, path).schema
+    schema = (
+        zones.discover_schema(spark, path) if has_files else zones.read_zone(spark, path).schema
+    )
     if spark.catalog.tableExists(table):
         same_schema = spark.table(table).schema.simpleString() == schema.simpleString()
         if not same_schema or table_location(spark, name) != files.qualified(spark, path):
@@ -58,7 +62,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
 
 
 def sync_partitions(spark: SparkSession, name: str) -> None:
-    """Add the date folders that the catalog doesn't list yet, and drop entries whose folder is gone."""
+    """Add new date folders to the catalog, and drop the entries whose folder is gone."""
     with settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
         spark.sql(f"REPAIR TABLE {table_identifier(name)} SYNC PARTITIONS")
 
@@ -76,6 +80,7 @@ def write_managed_table(rows: DataFrame, name: str) -> None:
     with settings(rows.sparkSession, zones.WRITE_SETTINGS):
         writer = zones.spread_by_date(rows).write.format("parquet").partitionBy(DATE)
         writer.saveAsTable(table_identifier(name))
+    zones.record_schema(rows.sparkSession, table_location(rows.sparkSession, name), rows.schema)
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:

@@ -27,12 +27,22 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like ``materialize``, but only for the block, so that a long-running stream piles up nothing."""
+    """Like ``materialize``, but only for the block, so that a running stream piles up nothing."""
     spark = rows.sparkSession
     with files.work_folder(spark, _shared_folder(spark), label) as path:
         yield _stored(rows, path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the block. Lineage stays, so lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -46,7 +46,9 @@ def generate_events(
         draw.choice("source", V.SOURCES).alias("source"),
         draw.choice("message", V.MESSAGES).alias("message"),
         payload.alias("payload"),
-        F.format_string(V.BLOB_FORMAT, draw.integer("blob", *V.BLOB_NUMBER_RANGE)).alias("raw_blob"),
+        F.format_string(
+            V.BLOB_FORMAT, draw.integer("blob", *V.BLOB_NUMBER_RANGE)
+        ).alias("raw_blob"),
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.functions.schemas import as_schema
 from lakeprep.session import settings
 from lakeprep.sources import files
 from lakeprep.vocabulary import DATE
@@ -65,35 +66,28 @@ def spread_by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", DATE)
 
 
-def read_zone(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a zone. ``dt`` is a date even if no row has one."""
-    schema = recorded_schema(spark, path) or discover_schema(spark, path)
-    with settings(spark, listing_settings(spark)):
-        return spark.read.schema(schema).parquet(path)
+def read_zone(
+    spark: SparkSession, path: str, if_missing: T.StructType | str | None = None
+) -> DataFrame:
+    """All rows of a zone. ``dt`` is a date even if no row has one.
+
+    A zone that doesn't exist yet is an error, or an empty table of the schema ``if_missing``.
+    """
+    return _read(spark, path, [path], if_missing)
 
 
 def read_dates(
-    spark: SparkSession, path: str, dates: Dates, like: DataFrame | None = None
+    spark: SparkSession, path: str, dates: Dates, if_missing: T.StructType | str | None = None
 ) -> DataFrame:
-    """The rows of some dates, without listing the files of the others.
-
-    A zone that doesn't exist yet reads as an empty table with the columns of ``like``.
-    """
-    schema = zone_schema(spark, path)
-    if schema is None and like is None:
-        raise FileNotFoundError(f"there is no zone at {path}")
-    schema = schema or like.schema
+    """Like ``read_zone`` for some dates only, without listing the files of the others."""
     wanted = set(dates)
-    folders = [files.join(path, _folder(d)) for d in stored_dates(spark, path) if d in wanted]
-    if not folders:
-        return no_rows(spark, schema)
-    with settings(spark, listing_settings(spark)):
-        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    folders = [files.join(path, _folder(date)) for date in _dates_in(spark, path) if date in wanted]
+    return _read(spark, path, folders, if_missing)
 
 
-def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """An empty table that the planner knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)]
     return spark.range(1).where(F.lit(False)).select(columns)
 
 
@@ -171,6 +165,18 @@ def _folder(date: str | None) -> str:
     return f"{DATE}={date or UNDATED}"
 
 
+def _read(
+    spark: SparkSession, path: str, folders: list[str], if_missing: T.StructType | str | None
+) -> DataFrame:
+    schema = zone_schema(spark, path)
+    if schema is None and if_missing is None:
+        raise FileNotFoundError(f"there is no zone at {path}")
+    if schema is None or not folders:
+        return no_rows(spark, schema or if_missing)
+    with settings(spark, listing_settings(spark)):
+        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+
+
 def _write(rows: DataFrame, path: str, mode: str, **options: str) -> None:
     with settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=DATE)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep.operators.skew import join_lookup
 from lakeprep.operators.staging import EVENT_TIME_FIELD, stage_lines
-from lakeprep.operators.uploads import UPLOAD_ORDER, announces_raw_file, last_uploads, lines_of
+from lakeprep.operators.uploads import UPLOAD_ORDER, announces_raw_file, last_uploads
+from lakeprep.plans.increments import append_uploads, fetched_lines
 from lakeprep.sources import files, loads, zones
 from lakeprep.sources.scratch import materialized
 from lakeprep.streaming.runner import start_loads, watch
@@ -39,7 +40,8 @@ def stage_arrivals(
     def append(lines: DataFrame, load_id: str) -> None:
         loads.append_load(stage_lines(lines, declared, run_date), staging, load_id)
 
-    return start_loads(watch(spark, files_per_batch).text(raw).toDF("line"), checkpoint, append, every)
+    lines = watch(spark, files_per_batch).text(raw).toDF("line")
+    return start_loads(lines, checkpoint, append, every)
 
 
 def stage_announced(
@@ -51,17 +53,12 @@ def stage_announced(
     every: str | None = None,
 ) -> StreamingQuery:
     """Stage the ``lines`` of each upload when the stream of ``notices`` first announces it."""
-    announced_log = files.join(checkpoint, "announced")
+    log = files.join(checkpoint, "announced")
 
     def load(batch: DataFrame, load_id: str) -> None:
-        spark = batch.sparkSession
-        if not loads.open_load(spark, staging, load_id):
-            return
-        known = loads.read_side_output(spark, announced_log, batch.schema, other_than=load_id)
+        known = loads.read_side_output(batch.sparkSession, log, batch.schema, other_than=load_id)
         new = batch.distinct().join(known, "upload_id", "left_anti")
-        new = loads.write_side_output(new, announced_log, load_id)
-        with materialized(_lines_of_batch(lines, new), "lines") as fetched:
-            loads.append_load(stage_lines(fetched), staging, load_id)
+        append_uploads(lines, loads.write_side_output(new, log, load_id), staging, load_id)
 
     announced = notices.where(announces_raw_file(bucket)).select("upload_id").dropna()
     return start_loads(announced, checkpoint, load, every)
@@ -75,44 +72,47 @@ def restage_reuploads(
     A log remembers each staged version and the dates of its rows. A replacement therefore rewrites
     only those dates, without searching staging, and an older version that comes late is ignored.
     """
-    version_log = files.join(checkpoint, "versions")
-    version = F.struct(*UPLOAD_ORDER)
+    log = files.join(checkpoint, "versions")
+    versions = uploads.select("object_key", *UPLOAD_ORDER)
+    log_schema = T.StructType(list(versions.schema)).add("dates", T.ArrayType(T.DateType()))
 
     def load(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
         if not loads.open_load(spark, staging, load_id):
             return
-        log_schema = T.StructType(list(batch.schema)).add("dates", T.ArrayType(T.DateType()))
-        held = (
-            loads.read_side_output(spark, version_log, log_schema, other_than=load_id)
-            .groupBy("object_key")
-            .agg(F.max(version).alias("held"), F.max_by("dates", version).alias("held_dates"))
-        )
-        newer = last_uploads(batch).join(held, "object_key", "left")
-        newer = newer.where(F.col("held").isNull() | (version > F.col("held")))
+        logged = loads.read_side_output(spark, log, log_schema, other_than=load_id)
         with (
-            materialized(newer, "uploads") as newer,
-            materialized(_lines_of_batch(lines, newer.select("upload_id", "object_key")), "lines") as new,
+            materialized(_newer_versions(batch, logged), "uploads") as newer,
+            fetched_lines(lines, newer.select("upload_id", "object_key")) as fetched,
         ):
-            staged = stage_lines(new)
-            dates = staged.select("upload_id", DATE).distinct().groupBy("upload_id")
-            dates = dates.agg(F.collect_list(F.struct(DATE))[DATE].alias("dates"))
-            entries = newer.join(dates, "upload_id", "left").select(log_schema.names)
-            loads.write_side_output(entries, version_log, load_id)
+            staged = stage_lines(fetched)
+            entries = newer.join(_dates_per_upload(staged), "upload_id", "left")
+            loads.write_side_output(entries.select(log_schema.names), log, load_id)
             _remove_replaced(newer, staging)
             loads.append_load(staged, staging, load_id)
 
-    return start_loads(uploads.select("object_key", *UPLOAD_ORDER), checkpoint, load, every)
+    return start_loads(versions, checkpoint, load, every)
+
+
+def _newer_versions(batch: DataFrame, logged: DataFrame) -> DataFrame:
+    """The batch's last upload of each key if it is newer than the ``held`` one, or none is held."""
+    version = F.struct(*UPLOAD_ORDER)
+    held = logged.groupBy("object_key").agg(
+        F.max(version).alias("held"), F.max_by("dates", version).alias("held_dates")
+    )
+    offered = last_uploads(batch).join(held, "object_key", "left")
+    return offered.where(F.col("held").isNull() | (version > F.col("held")))
+
+
+def _dates_per_upload(staged: DataFrame) -> DataFrame:
+    # Collected as structs, because a plain list would leave out the null date.
+    dates = F.collect_list(F.struct(DATE))[DATE].alias("dates")
+    return staged.select("upload_id", DATE).distinct().groupBy("upload_id").agg(dates)
 
 
 def _remove_replaced(newer: DataFrame, staging: str) -> None:
     if dates := zones.dates_of(newer, F.explode("held_dates")):
         replaced = newer.where(F.col("held").isNotNull()).select("held.upload_id")
         stored = zones.read_dates(newer.sparkSession, staging, dates)
-        loads.rewrite_dates(join_lookup(stored, replaced, ["upload_id"], "left_anti"), staging, dates)
-
-
-def _lines_of_batch(lines: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The uploads' lines. The range of their ids lets the scan skip the files of other uploads."""
-    least, greatest = uploads.agg(F.min("upload_id"), F.max("upload_id")).first()
-    return lines_of(lines.where(F.col("upload_id").between(least, greatest)), uploads)
+        kept = join_lookup(stored, replaced, ["upload_id"], "left_anti")
+        loads.rewrite_dates(kept, staging, dates)

@@ -45,7 +45,7 @@ def count_message_windows(
         .withColumn(DATE, utc_date(F.col("window_start")))
     )
 
-    def store(changed: DataFrame, load_id: str) -> None:
+    def store(changed: DataFrame) -> None:
         upsert_groups(changed, counts, ["window_start", "message"])
 
     rejected = timed.where(~on_time).drop("time").writeStream.format("parquet")
@@ -69,7 +69,9 @@ def register_feed_keys(
     The state has one row per key and kind, so each batch can simply store all of it.
     """
 
-    def store(entries: DataFrame, load_id: str) -> None:
+    def store(entries: DataFrame) -> None:
         entries.write.mode("overwrite").parquet(register)
 
-    return start_aggregate(key_register(lines), checkpoint, store, every, "complete", state_partitions)
+    return start_aggregate(
+        key_register(lines), checkpoint, store, every, "complete", state_partitions
+    )

@@ -28,7 +28,7 @@ def deliveries(rows: DataFrame, position: Column, count: int = DELIVERIES) -> li
 
 
 def run_to_end(started: Started) -> None:
-    """Wait for streams that stop by themselves. If one fails, stop the others and raise its error."""
+    """Wait for streams that stop by themselves. If one fails, stop the rest and raise."""
     queries = [started] if isinstance(started, StreamingQuery) else started
     try:
         for query in queries:

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from lakeprep.session import settings
+from lakeprep.sources.scratch import cached
 
 # By default Spark skips a file that is a week older than the newest, as a restored one may be.
 _ANY_FILE_AGE = "36500d"
@@ -36,13 +37,9 @@ def triggered(writer: DataStreamWriter, checkpoint: str, every: str | None) -> D
 
 
 def start_loads(
-    stream: DataFrame,
-    checkpoint: str,
-    apply: Callable[[DataFrame, str], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
-    """Call ``apply(rows, load_id)`` for each batch of the stream.
+    """Call ``apply(rows, load_id)`` for each batch of the stream, which is read only once.
 
     After a failure Spark repeats the batch under the same load id. The id includes the identity
     of the checkpoint, so that the batches of a new one aren't mistaken for loads already done.
@@ -50,21 +47,22 @@ def start_loads(
     context = stream.sparkSession.sparkContext
 
     def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        apply(rows, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}")
+        load_id = f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id:010d}"
+        with cached(rows):
+            apply(rows, load_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch)
-    return triggered(writer, checkpoint, every).start()
+    return triggered(stream.writeStream.foreachBatch(apply_batch), checkpoint, every).start()
 
 
 def start_aggregate(
     totals: DataFrame,
     checkpoint: str,
-    apply: Callable[[DataFrame, str], None],
+    store: Callable[[DataFrame], None],
     every: str | None,
     output_mode: str,
     state_partitions: int,
 ) -> StreamingQuery:
-    """Like ``start_loads``, for an aggregate whose state Spark keeps.
+    """Hand each batch of an aggregate to ``store``, which must read it once and bear repeating.
 
     The checkpoint fixes ``state_partitions`` for good, and each one costs files in every batch. It
     should suit the number of groups; the input is reduced before it gets there.
@@ -73,5 +71,6 @@ def start_aggregate(
         "spark.sql.shuffle.partitions": str(state_partitions),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
+    writer = totals.writeStream.outputMode(output_mode).foreachBatch(lambda rows, _: store(rows))
     with settings(totals.sparkSession, fixed):
-        return start_loads(totals, checkpoint, apply, every, output_mode)
+        return triggered(writer, checkpoint, every).start()

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeprep.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, epoch_date, month_start, utc_date
+from lakeprep.functions.dates import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    epoch_date,
+    month_start,
+    utc_date,
+)
 from lakeprep.operators.bursts import (
     MAX_PAUSE_SECONDS,
     burst_pieces,
@@ -56,7 +62,7 @@ def drop_retries(
         unidentified = F.col("event_id").isNull()
         loads.write_side_output(staged.where(unidentified), set_aside, load_id)
         rows = staged.where(~unidentified).select(*EVENT_IDENTITY, DATE)
-        stored = zones.read_dates(spark, staging, zones.dates_of(rows), like=rows)
+        stored = zones.read_dates(spark, staging, zones.dates_of(rows), if_missing=rows.schema)
         # Grouping both sides together merges copies before the shuffle, which ``subtract`` doesn't.
         sides = rows.withColumn("stored", F.lit(False)).unionByName(
             stored.select(*rows.columns, F.lit(True).alias("stored"))
@@ -87,7 +93,7 @@ def track_bursts(
         if not loads.open_load(spark, bursts, load_id):
             return
         pieces = burst_pieces(warnings, max_pause).withColumn(DATE, first_month)
-        stored = zones.read_dates(spark, bursts, zones.stored_dates(spark, bursts), like=pieces)
+        stored = zones.read_zone(spark, bursts, if_missing=pieces.schema)
         both = pieces.withColumn("new", F.lit(1)).unionByName(stored.withColumn("new", F.lit(0)))
         with materialized(merge_bursts(both.drop(DATE), max_pause), "bursts") as merged:
             spanned = F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")))

@@ -35,7 +35,7 @@ def interrupted_after(monkeypatch, writes: int) -> Iterator[None]:
 def each_interruption(
     monkeypatch, folder: Path, prepare: Callable[[str], None], job: Callable[[str], None]
 ) -> Iterator[str]:
-    """For each write of the job, a copy of the prepared folder in which it stopped there and reran."""
+    """For each write of the job, a copy of the prepared folder where it stopped there and reran."""
     prepare(str(folder / "prepared"))
     for writes in count(1):
         path = str(shutil.copytree(folder / "prepared", folder / f"stopped-{writes}"))

@@ -53,7 +53,9 @@ SCHEMAS = {
     },
     "record_arrays": {"download_id": LONG, "fetched_at": INSTANT, "body": TEXT},
     "stock_counts": {"sku": TEXT, "source": TEXT, "region": TEXT, "on_hand": LONG},
-    "gateway_pings": {"id": LONG, "event_ts": LONG, "timestamp": TEXT, "source": TEXT, "message": TEXT},
+    "gateway_pings": {
+        "id": LONG, "event_ts": LONG, "timestamp": TEXT, "source": TEXT, "message": TEXT
+    },
     "feed_lines": {"line_id": LONG, "feed": TEXT, "landed_at": INSTANT, "line": TEXT},
 }
 
@@ -65,13 +67,25 @@ MIDNIGHTS = [
 # Seconds from a midnight, at and just past the limits of five minutes and an hour.
 OFFSETS = (-3600, -300.5, -300, -0.001, 0, 0, 300, 600.25, 3600, 7200.001)
 DELAYS = (-3601, -3600, -0.5, 0, 1, 90, 86_400, 86_401, 20 * 86_400)
-UNREADABLE = (None, "", "n/a", "01/14/2025", "2025-02-30T10:00:00Z", "1736847012", "10:00:00", "13/01/2025", " 1736847012000")
+UNREADABLE = (
+    None,
+    "",
+    "n/a",
+    "01/14/2025",
+    "2025-02-30T10:00:00Z",
+    "1736847012",
+    "10:00:00",
+    "13/01/2025",
+    " 1736847012000",
+)
 WRONG_CLOCKS = ("1969-12-31T23:59:59.5Z", "2036-02-07 06:28:16", "2025", "2025-01-13T09:30")
 SOURCES = ("api", "api", "api", "API", "mobile ", "", None, "kiosk_β")
 MESSAGES = (*V.MESSAGES, *V.MESSAGES[:3], "rate_limit_near", "Heartbeat", "", None)
 AMOUNTS = (0.5, 19.99, 19.99, 19.99, 500.0, -3.0, 0.0, 1e8, None)
 NOT_FINITE = (float("nan"), float("inf"), float("-inf"))
-TAG_LISTS = (None, [], [None], ["vip"], ["vip", "vip"], ["", "new", None], list(V.TAGS), ["trial", "new"])
+TAG_LISTS = (
+    None, [], [None], ["vip"], ["vip", "vip"], ["", "new", None], list(V.TAGS), ["trial", "new"]
+)
 BLOBS = (
     None,
     "",
@@ -90,7 +104,17 @@ NOT_OBJECTS = (
     "null",
     "42",
 )
-YEARS = ("1984", "1984-06-15T00:00:00.000", "1984-06-15", "0860", "884", "1984.0", "2003-02-30T00", "", None)
+YEARS = (
+    "1984",
+    "1984-06-15T00:00:00.000",
+    "1984-06-15",
+    "0860",
+    "884",
+    "1984.0",
+    "2003-02-30T00",
+    "",
+    None,
+)
 
 
 def write_all(folder: Path, seed: int = 7) -> None:
@@ -143,7 +167,9 @@ def _payload(draw: random.Random, amounts: tuple) -> dict | None:
 
 
 def _event_id(draw: random.Random) -> str | None:
-    odd = (None, "", "EVT-00000001", "evt-00000001\n", "evt-ffffffff", "evt-0003ffff", "evt-00040001")
+    odd = (
+        None, "", "EVT-00000001", "evt-00000001\n", "evt-ffffffff", "evt-0003ffff", "evt-00040001"
+    )
     return draw.choice(odd) if draw.random() < 0.15 else f"evt-{draw.randrange(400):08x}"
 
 
@@ -157,7 +183,18 @@ def _events(draw: random.Random) -> list[tuple]:
             continue
         source, message = draw.choice(SOURCES), draw.choice(MESSAGES)
         payload, blob = _payload(draw, AMOUNTS + NOT_FINITE), draw.choice(BLOBS)
-        rows.append((number, arrived, _event_id(draw), _time_text(draw, instant), source, message, payload, blob))
+        rows.append(
+            (
+                number,
+                arrived,
+                _event_id(draw),
+                _time_text(draw, instant),
+                source,
+                message,
+                payload,
+                blob,
+            )
+        )
     return rows + draw.choices(rows, k=60)
 
 
@@ -175,13 +212,17 @@ def _event_line(draw: random.Random, late: bool) -> str:
         "retry": draw.choice((True, None)) if late else None,
     }
     if late and event["payload"]:
-        event["payload"] |= {"currency": draw.choice(("crown", None)), "device": {"os": "a", "build": 1}}
+        event["payload"] |= {
+            "currency": draw.choice(("crown", None)), "device": {"os": "a", "build": 1}
+        }
     present = [item for item in event.items() if draw.random() > 0.05]
     return json.dumps(dict(draw.sample(present, len(present))), ensure_ascii=draw.random() < 0.5)
 
 
 def _uploads(draw: random.Random) -> dict[str, list[tuple]]:
-    keys = ("raw/a.jsonl", "raw/A.jsonl", "raw/ü b/_c=%.jsonl", "raw/" + "long/" * 80, "raw/emptied", "")
+    keys = (
+        "raw/a.jsonl", "raw/A.jsonl", "raw/ü b/_c=%.jsonl", "raw/" + "long/" * 80, "raw/emptied", ""
+    )
     times = [*MIDNIGHTS[::2], datetime.datetime(2025, 2, 22, tzinfo=datetime.UTC)]
     uploads, lines, notices = [], [], []
     for upload_id in draw.sample(range(100), 30):
@@ -256,7 +297,13 @@ def _stock(draw: random.Random) -> list[tuple]:
 def _pings(draw: random.Random) -> list[tuple]:
     seconds = (None, 0, -1, 86_399, 1_736_847_012, 1_736_847_012_000, -(2**63))
     return [
-        (draw.choice((None, 1, 2)), draw.choice(seconds), "2025-01-14 09:30:12", draw.choice(SOURCES), None)
+        (
+            draw.choice((None, 1, 2)),
+            draw.choice(seconds),
+            "2025-01-14 09:30:12",
+            draw.choice(SOURCES),
+            None,
+        )
         for _ in range(40)
     ]
 
@@ -264,13 +311,28 @@ def _pings(draw: random.Random) -> list[tuple]:
 def _feeds(draw: random.Random) -> list[tuple]:
     deep = {"a": {"b": {"c": {"d": {"e": {"f": 1, "g": {}}}}}}}
     feeds = {
-        "seconds": [{"event_ts": 86_400.5, "id": 1}, {"event_ts": -1, "id": "1"}, {"event_ts": None}],
-        "Seconds": [{"timestamp": 1_736_847_012, "name": "x"}, {"timestamp": "2025-01-14", "fall": ""}],
-        "always null": [{"event_ts": None, "event_id": None, "id": 4, "year": "2000", "extras": {}}],
+        "seconds": [
+            {"event_ts": 86_400.5, "id": 1}, {"event_ts": -1, "id": "1"}, {"event_ts": None}
+        ],
+        "Seconds": [
+            {"timestamp": 1_736_847_012, "name": "x"}, {"timestamp": "2025-01-14", "fall": ""}
+        ],
+        "always null": [
+            {"event_ts": None, "event_id": None, "id": 4, "year": "2000", "extras": {}}
+        ],
         "years/ü": [{"year": 1984, "id": 6}, {"year": "1950-06-15T00:00:00.000", "größe": [1]}],
         "own_date": [{"Timestamp": "2025-01-01", "Source": "x", "dt": "week 1", "DT": 3}],
-        "cases": [{"source": "a", "ID": 1}, {"Source": "b", "id": 2}, {"source": "a", "Event_TS": 1, "timestamp": "2025-01-02"}],
-        "": [deep, {"a": {"b": None}, "mixed": {"x": 1}}, {"mixed": 2, "big": 2**63, "whole": 1.0}, {"only": {"empty": {}}}],
+        "cases": [
+            {"source": "a", "ID": 1},
+            {"Source": "b", "id": 2},
+            {"source": "a", "Event_TS": 1, "timestamp": "2025-01-02"},
+        ],
+        "": [
+            deep,
+            {"a": {"b": None}, "mixed": {"x": 1}},
+            {"mixed": 2, "big": 2**63, "whole": 1.0},
+            {"only": {"empty": {}}},
+        ],
         "no_objects": [],
     }
     lines = [(feed, json.dumps(row)) for feed, rows in feeds.items() for row in rows * 2]

@@ -80,7 +80,9 @@ def test_year_gives_new_year_or_the_date_as_written(any_mode):
         "1880-06-15T23:00:00.000-05:00": "1880-06-15",
         "1880-06-15 noon": "1880-06-15",
         "0860-01-01T00:00:00.000": "0860-01-01",
-        **dict.fromkeys(("1880-06-15", "1880-02-30T00", "860", "18800", " 1880", "1880.0", "", None)),
+        **dict.fromkeys(
+            ("1880-06-15", "1880-02-30T00", "860", "18800", " 1880", "1880.0", "", None)
+        ),
     }
     years = frame(any_mode, "year string", list(expected))
     found = rows_of(years.select(dates.year_date(F.col("year")).cast("string")))
@@ -90,5 +92,7 @@ def test_year_gives_new_year_or_the_date_as_written(any_mode):
 def test_seconds_between_rounds_down_in_both_directions(spark):
     start = instant("2025-01-01 00:00:00.75")
     ends = [start + datetime.timedelta(seconds=offset) for offset in (-1.5, -0.25, 0, 0.5, 1)]
-    found = frame(spark, "end timestamp", ends).select(dates.seconds_between(F.lit(start), F.col("end")))
+    found = frame(spark, "end timestamp", ends).select(
+        dates.seconds_between(F.lit(start), F.col("end"))
+    )
     assert rows_of(found) == [(-2,), (-1,), (0,), (0,), (1,)]

@@ -30,7 +30,8 @@ def query(folder: str, statement: str) -> list[tuple]:
 def test_distinct_estimates_are_within_five_percent(spark, folder):
     exact = query(
         folder,
-        f"""SELECT period, CAST(date_trunc(period, dt) AS DATE), source, count(*), count(DISTINCT event_id)
+        f"""SELECT period, CAST(date_trunc(period, dt) AS DATE), source, count(*),
+               count(DISTINCT event_id)
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM {sql.EVENTS})
         WHERE dt IS NOT NULL GROUP BY 1, 2, 3""",
     )
@@ -51,7 +52,9 @@ def test_a_sketch_stays_small_and_counts_an_id_once_across_days(spark):
     daily = sketches.daily_sketches(staged)
     assert all(len(row.sketch) < 20_000 for row in daily.collect())
     week = sketches.rollup_sketches(daily).where("period = 'week'").first()
-    assert (week.row_count, week.approx_distinct_event_id) == (600_000, pytest.approx(200_000, rel=0.03))
+    assert (week.row_count, week.approx_distinct_event_id) == (
+        600_000, pytest.approx(200_000, rel=0.03)
+    )
 
 
 def test_percentiles_are_within_one_percent_of_their_rank(spark, folder):
@@ -62,7 +65,9 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, folder):
     )
     amounts = {(month, region): values for month, region, values in groups}
     found = rows_of(analytics.approx_amount_percentiles(spark, folder))
-    assert_same_rows([row[:3] for row in found], [(*key, len(values)) for key, values in amounts.items()])
+    assert_same_rows(
+        [row[:3] for row in found], [(*key, len(values)) for key, values in amounts.items()]
+    )
     for month, region, size, *estimates in found:
         assert estimates == sorted(estimates)
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
@@ -72,7 +77,9 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, folder):
 
 def assert_frequent(found: list[tuple], counts: Counter) -> None:
     total = counts.total()
-    assert {sku for sku, count in counts.items() if count >= 0.005 * total} <= {row[0] for row in found}
+    assert {sku for sku, count in counts.items() if count >= 0.005 * total} <= {
+        row[0] for row in found
+    }
     for sku, estimate, rows in found:
         assert rows == total
         assert counts[sku] >= 0.003 * total
@@ -80,26 +87,47 @@ def assert_frequent(found: list[tuple], counts: Counter) -> None:
 
 
 def test_frequent_skus_are_found(spark, folder):
-    counts = Counter(sku for (sku,) in query(folder, "SELECT payload.sku FROM app_events") if sku is not None)
+    counts = Counter(
+        sku for (sku,) in query(folder, "SELECT payload.sku FROM app_events") if sku is not None
+    )
     assert_frequent(rows_of(analytics.approx_frequent_skus(spark, folder)), counts)
 
 
 def test_frequent_skus_are_found_among_far_more_skus_than_counters(spark):
     number = F.col("id")
-    sku = F.when(number < 100_000, F.floor(number / 1000)).when(number < 110_000, 100 + number % 20).otherwise(number)
-    events = spark.range(0, 200_000, numPartitions=3).select(F.struct(sku.cast("string").alias("sku")).alias("payload"))
-    assert_frequent(rows_of(sketches.frequent_skus(events)), Counter(s for (s,) in rows_of(events.select("payload.sku"))))
+    sku = (
+        F.when(number < 100_000, F.floor(number / 1000))
+        .when(number < 110_000, 100 + number % 20)
+        .otherwise(number)
+    )
+    events = spark.range(0, 200_000, numPartitions=3).select(
+        F.struct(sku.cast("string").alias("sku")).alias("payload")
+    )
+    assert_frequent(
+        rows_of(sketches.frequent_skus(events)),
+        Counter(s for (s,) in rows_of(events.select("payload.sku"))),
+    )
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_forecast_beats_repeating_the_last_week(spark, scale):
     folder = data_dir(scale)
-    counts = Counter(query(folder, f"SELECT source, dt FROM {sql.EVENTS} WHERE source IS NOT NULL AND dt IS NOT NULL"))
+    counts = Counter(
+        query(
+            folder,
+            f"SELECT source, dt FROM {sql.EVENTS} WHERE source IS NOT NULL AND dt IS NOT NULL",
+        )
+    )
     last = day("2025-02-14")
     active = Counter(source for source, date in counts if day("2024-12-01") <= date <= last)
     days = [last + datetime.timedelta(days=ahead) for ahead in range(1, 15)]
     found = rows_of(monitoring.forecast_daily_volumes(spark, folder))
-    expected = [(source, date, counts[source, date]) for source, n in active.items() if n >= 14 for date in days]
+    expected = [
+        (source, date, counts[source, date])
+        for source, n in active.items()
+        if n >= 14
+        for date in days
+    ]
     assert_same_rows([row[:3] for row in found], expected)
 
     def last_week(source, date):
@@ -129,24 +157,43 @@ def test_the_forecast_follows_rhythm_and_growth_but_not_incidents_or_later_rows(
 def test_predicted_messages_beat_the_commonest_label(spark, scale):
     folder = data_dir(scale)
     found = rows_of(analytics.predict_missing_message(spark, folder))
-    expected = query(folder, f"SELECT DISTINCT ingest_no, message FROM app_events WHERE arrived_at >= {sql.CUTOFF} OR message IS NULL")
+    expected = query(
+        folder,
+        f"""SELECT DISTINCT ingest_no, message FROM app_events
+        WHERE arrived_at >= {sql.CUTOFF} OR message IS NULL""",
+    )
     assert_same_rows([row[:2] for row in found], expected)
     assert {row[2] for row in found} <= set(MESSAGES)
     labelled = [(message, predicted) for _, message, predicted in found if message in MESSAGES]
     commonest = max(Counter(message for message, _ in labelled).values())
-    assert sum(message == predicted for message, predicted in labelled) >= commonest + 0.3 * len(labelled)
+    assert sum(
+        message == predicted for message, predicted in labelled
+    ) >= commonest + 0.3 * len(labelled)
 
 
 def test_the_model_reads_whole_texts_and_copes_with_nulls_and_missing_labels(spark):
     padding = "filler " * 3000
-    examples = [(padding + "declined 4", "api", "payment_failed", None), (padding + "shelf 9", None, "inventory_sync", None)]
-    model = train_message_model(frame(spark, EVENTS, [*examples, ("declined", "api", "other", None)]))
-    unseen = frame(spark, EVENTS, [(padding + "declined 77", *[None] * 3), ("shelf", "new", None, None), (None,) * 4])
+    examples = [
+        (padding + "declined 4", "api", "payment_failed", None),
+        (padding + "shelf 9", None, "inventory_sync", None),
+    ]
+    model = train_message_model(
+        frame(spark, EVENTS, [*examples, ("declined", "api", "other", None)])
+    )
+    unseen = frame(
+        spark,
+        EVENTS,
+        [(padding + "declined 77", *[None] * 3), ("shelf", "new", None, None), (None,) * 4],
+    )
     predicted = [row.predicted_message for row in model.predict(unseen).collect()]
     assert predicted[:2] == ["payment_failed", "inventory_sync"] and predicted[2] in model.labels
 
     for too_few in ([], examples[:1]):
-        labels = train_message_model(frame(spark, EVENTS, too_few)).predict(unseen).select("predicted_message")
+        labels = (
+            train_message_model(frame(spark, EVENTS, too_few))
+            .predict(unseen)
+            .select("predicted_message")
+        )
         assert len(set(rows_of(labels))) == 1 and labels.first()[0] in MESSAGES
 
 
@@ -155,7 +202,11 @@ def test_planted_patterns_are_recovered(spark):
     blobs = [
         *(("api", f"user {name} logged in after {n}.5 s") for n in range(3) for name in names),
         *(("api", f"  job {'x' * n} wrote {'y' * n}\tdelta=-{n}") for n in range(2, 9)),
-        *(("batch", f"disk {state} node-{n}\r\n\n  at frame:{n}") for n in range(4) for state in ("full", "ok")),
+        *(
+            ("batch", f"disk {state} node-{n}\r\n\n  at frame:{n}")
+            for n in range(4)
+            for state in ("full", "ok")
+        ),
         ("batch", None),
         (None, " "),
     ]

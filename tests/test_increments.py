@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lakeprep.plans import increments, maintenance
+from lakeprep.queries import sql
 from lakeprep.queries.increments import compact_staging
 from lakeprep.sources import catalog, loads
 from lakeprep.sources.zones import read_zone, stored_dates, write_zone
@@ -19,15 +20,17 @@ from tests.support import (
     parquet_files,
     rows_of,
 )
-from lakeprep.queries import sql
 
 ONE, TWO, THREE = day("2025-01-01"), day("2025-01-02"), day("2025-01-03")
 EVENTS = "dt date, source string, event_id string"
 VERSIONS = "event_id string, arrived_at bigint, ingest_no bigint, note string, dt date"
-FETCHES = "ingest_no bigint, fetched_at timestamp, id string, name string, fall string, year string, mass string"
+FETCHES = """ingest_no bigint, fetched_at timestamp, id string, name string, fall string,
+    year string, mass string"""
 
 
-def test_a_merge_counts_known_ids_once_and_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
+def test_a_merge_counts_known_ids_once_and_survives_a_stop_at_any_point(
+    spark, tmp_path, monkeypatch
+):
     def merge(rows, load_id):
         return lambda path: increments.merge_increment(
             frame(spark, EVENTS, rows), f"{path}/staging", f"{path}/curated", load_id
@@ -39,30 +42,50 @@ def test_a_merge_counts_known_ids_once_and_survives_a_stop_at_any_point(spark, t
         expected = [("api", 1, 1, ONE), ("api", 3, 1, TWO), (None, 1, 1, TWO), ("", 1, 1, None)]
         assert_same_rows(read_zone(spark, f"{path}/curated"), expected)
         stored = parquet_files(f"{path}/curated")
-        assert {file for file in parquet_files(f"{tmp_path}/prepared/curated") if "01-01" in file} < stored
+        assert {
+            file for file in parquet_files(f"{tmp_path}/prepared/curated") if "01-01" in file
+        } < stored
         second(path)
         assert parquet_files(f"{path}/curated") == stored
 
 
 def test_a_new_dimension_rebuilds_the_whole_summary(spark, lake):
-    increments.merge_increment(frame(spark, "dt date, n int", [(ONE, 1)]), lake.staging, lake.curated, "a")
-    increments.merge_increment(frame(spark, "dt date, source string", [(TWO, "x")]), lake.staging, lake.curated, "b")
+    increments.merge_increment(
+        frame(spark, "dt date, n int", [(ONE, 1)]), lake.staging, lake.curated, "a"
+    )
+    increments.merge_increment(
+        frame(spark, "dt date, source string", [(TWO, "x")]), lake.staging, lake.curated, "b"
+    )
     assert_same_rows(spark.read.parquet(lake.curated), [(None, 1, ONE), ("x", 1, TWO)])
 
 
 def test_catching_up_redoes_only_lagging_dates_and_keeps_expired_history(spark, lake):
     write_zone(frame(spark, EVENTS, [(ONE, "api", "a"), (TWO, "api", "b")]), lake.staging)
-    assert set(increments.recurate_lagging(spark, lake.staging, lake.curated)) == {"2025-01-01", "2025-01-02"}
+    assert set(increments.recurate_lagging(spark, lake.staging, lake.curated)) == {
+        "2025-01-01", "2025-01-02"
+    }
     write_zone(frame(spark, EVENTS, [(TWO, "api", "b"), (None, "api", "c")]), lake.staging)
     before = parquet_files(lake.curated)
     assert increments.recurate_lagging(spark, lake.staging, lake.curated) == [None]
     assert increments.recurate_lagging(spark, lake.staging, lake.curated) == []
     assert before < parquet_files(lake.curated)
-    assert_same_rows(read_zone(spark, lake.curated), [("api", 1, 1, date) for date in (ONE, TWO, None)])
+    assert_same_rows(
+        read_zone(spark, lake.curated), [("api", 1, 1, date) for date in (ONE, TWO, None)]
+    )
 
 
-EARLY = [("moves", 1, 1, "old", ONE), ("stays", 5, 2, "new", TWO), ("tie", 3, 3, "x", None), (None, 1, 4, "", TWO)]
-LATE = [("moves", 2, 5, None, THREE), ("stays", 4, 6, "old", ONE), ("tie", 3, 7, "y", TWO), ("", 1, 8, "", TWO)]
+EARLY = [
+    ("moves", 1, 1, "old", ONE),
+    ("stays", 5, 2, "new", TWO),
+    ("tie", 3, 3, "x", None),
+    (None, 1, 4, "", TWO),
+]
+LATE = [
+    ("moves", 2, 5, None, THREE),
+    ("stays", 4, 6, "old", ONE),
+    ("tie", 3, 7, "y", TWO),
+    ("", 1, 8, "", TWO),
+]
 CURRENT = [LATE[0], EARLY[1], LATE[2], LATE[3]]
 
 
@@ -72,20 +95,28 @@ def upsert(spark, rows, load_id):
     )
 
 
-def test_an_upsert_moves_corrected_rows_and_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
-    for path in each_interruption(monkeypatch, tmp_path, upsert(spark, EARLY, "a"), upsert(spark, LATE, "b")):
-        assert_same_rows(read_zone(spark, f"{path}/current"), CURRENT)
+def test_an_upsert_moves_corrected_rows_and_survives_a_stop_at_any_point(
+    spark, tmp_path, monkeypatch
+):
+    for path in each_interruption(
+        monkeypatch, tmp_path, upsert(spark, EARLY, "a"), upsert(spark, LATE, "b")
+    ):
+        assert_same_rows(read_zone(spark, f"{path}/current").drop("_load_id"), CURRENT)
 
 
 def test_the_order_and_repetition_of_upserts_do_not_matter(spark, lake):
-    for rows, load_id in ((LATE, "b"), (EARLY, "a"), (LATE, "b"), (EARLY, "a")):
+    for rows, load_id in ((LATE, "b"), (EARLY, "a"), (LATE, "renamed"), (EARLY, "a")):
         upsert(spark, rows, load_id)(lake.root)
-    assert_same_rows(read_zone(spark, lake.folder("current")), CURRENT)
+    assert_same_rows(read_zone(spark, lake.folder("current")).drop("_load_id"), CURRENT)
     assert_same_rows(spark.read.parquet(lake.folder("aside")).drop("load"), [EARLY[3]])
 
 
 def fetches(spark, *rows):
-    return frame(spark, FETCHES, [(n, instant(f"2025-01-01 {at}"), "x", name, *[None] * 3) for n, at, name in rows])
+    return frame(
+        spark,
+        FETCHES,
+        [(n, instant(f"2025-01-01 {at}"), "x", name, *[None] * 3) for n, at, name in rows],
+    )
 
 
 def test_history_is_merged_load_by_load_within_one_day(spark, lake):
@@ -108,7 +139,9 @@ def test_history_is_merged_load_by_load_within_one_day(spark, lake):
 def fill(spark, path):
     for load in range(3):
         rows = [(n, date) for date, size in ((ONE, 40), (None, 2)) for n in [7] * size]
-        loads.append_load(frame(spark, "n int, dt date", rows + [(1, TWO)] * (load == 0)), path, f"load-{load}")
+        loads.append_load(
+            frame(spark, "n int, dt date", rows + [(1, TWO)] * (load == 0)), path, f"load-{load}"
+        )
 
 
 def test_compaction_keeps_all_rows_and_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
@@ -118,7 +151,9 @@ def test_compaction_keeps_all_rows_and_survives_a_stop_at_any_point(spark, tmp_p
     for path in each_interruption(monkeypatch, tmp_path, lambda path: fill(spark, path), compact):
         assert_same_rows(read_zone(spark, path), read_zone(spark, f"{tmp_path}/prepared"))
         assert len(parquet_files(path)) == 3
-        assert {file for file in parquet_files(f"{tmp_path}/prepared") if "01-02" in file} < parquet_files(path)
+        assert {
+            file for file in parquet_files(f"{tmp_path}/prepared") if "01-02" in file
+        } < parquet_files(path)
         assert maintenance.compact_zone(spark, path) == []
 
 
@@ -144,13 +179,17 @@ def test_compacting_the_landed_events_changes_only_the_files(spark, odd_dir):
 def test_retention_removes_old_dates_from_storage_and_catalog(spark, lake):
     catalog.create_database(spark, "retained", lake.warehouse)
     kept = [(2, TWO), (3, None), (4, day("2036-01-01"))]
-    catalog.write_managed_table(frame(spark, "n int, dt date", [(1, ONE), *kept]), "retained.staging")
+    catalog.write_managed_table(
+        frame(spark, "n int, dt date", [(1, ONE), *kept]), "retained.staging"
+    )
     location = str(Path(lake.warehouse, "staging"))
     before = parquet_files(location)
 
     assert maintenance.expire_dates(spark, "retained.staging", 1, THREE) == ["2025-01-01"]
     assert_same_rows(spark.table("retained.staging"), kept)
-    assert_same_rows(catalog.list_partitions(spark, "retained.staging"), [(date,) for _, date in kept])
+    assert_same_rows(
+        catalog.list_partitions(spark, "retained.staging"), [(date,) for _, date in kept]
+    )
     assert parquet_files(location) == {file for file in before if "2025-01-01" not in file}
     assert maintenance.expire_dates(spark, "retained.staging", 1, THREE) == []
 

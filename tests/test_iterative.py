@@ -54,7 +54,9 @@ def test_components_of_long_chains_stars_and_tangles(spark):
         *((draw.randrange(-300, -1), draw.randrange(-300, -1)) for _ in range(200)),
         (5000, 5000),
     ]
-    expected = [(node, min(members)) for node, members in flood_fill(links).items() if node != min(members)]
+    expected = [
+        (node, min(members)) for node, members in flood_fill(links).items() if node != min(members)
+    ]
     found = connected_components(frame(spark, "a long, b long", [*links, *links[:9], (6000, None)]))
     assert_same_rows(found, expected)
 
@@ -69,7 +71,9 @@ def test_linked_records_equal_a_flood_fill(spark, folder):
     for (kind, number), members in flood_fill(links).items():
         if kind == "row":
             rows = [value for kind, value in members if kind == "row"]
-            expected.append((number, min(rows), len(rows), sum(kind == "id" for kind, _ in members)))
+            expected.append(
+                (number, min(rows), len(rows), sum(kind == "id" for kind, _ in members))
+            )
     assert_same_rows(link_yearly_records(spark, folder), expected)
 
 
@@ -83,7 +87,9 @@ def test_clipping_uncovers_outliers_behind_larger_ones(spark):
         "equal in the end": [0.1] * 70 + [3.0],
         "": [-2.0],
     }
-    rows = [({"sku": sku, "amount": amount},) for sku, amounts in groups.items() for amount in amounts]
+    rows = [
+        ({"sku": sku, "amount": amount},) for sku, amounts in groups.items() for amount in amounts
+    ]
     ignored = [({"sku": "equal", "amount": x},) for x in (None, float("nan"), float("inf"))]
     events = frame(spark, "payload struct<sku: string, amount: double>", [*rows, *ignored, (None,)])
     assert_same_rows(clip_amounts(events), [clipped(*group) for group in groups.items()])
@@ -94,4 +100,6 @@ def test_clipped_events_equal_the_plain_loop(spark, folder):
         """SELECT payload.sku, list(payload.amount) FROM app_events
         WHERE payload.sku IS NOT NULL AND isfinite(payload.amount) GROUP BY 1"""
     )
-    assert_same_rows(clip_amount_outliers(spark, folder), [clipped(*group) for group in groups.fetchall()])
+    assert_same_rows(
+        clip_amount_outliers(spark, folder), [clipped(*group) for group in groups.fetchall()]
+    )

@@ -7,8 +7,8 @@ import pytest
 
 from lakeprep.operators.staging import stage_lines
 from lakeprep.sources import loads, zones
-from tests.support import assert_same_rows, day, frame, lines, parquet_files, rows_of
 from tests.interruptions import Interrupted, each_interruption, interrupted_after
+from tests.support import assert_same_rows, day, frame, lines, parquet_files, rows_of
 
 ONE, TWO, THREE = day("2025-01-01"), day("2025-01-02"), day("2025-01-03")
 SCHEMA = "n bigint, dt date"
@@ -26,7 +26,9 @@ def test_a_load_is_added_once_and_leaves_present_files_alone(spark, lake):
     after = parquet_files(lake.staging)
     loads.append_load(load, lake.staging, "late")
     assert before < after == parquet_files(lake.staging)
-    assert_same_rows(contents(spark, lake.staging), [(1, ONE), (2, TWO), (3, TWO), (3, TWO), (4, None)])
+    assert_same_rows(
+        contents(spark, lake.staging), [(1, ONE), (2, TWO), (3, TWO), (3, TWO), (4, None)]
+    )
 
 
 def test_an_append_that_widens_a_type_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
@@ -52,10 +54,14 @@ def test_files_of_a_killed_job_are_not_published_by_the_next(spark, lake):
 
 
 def test_a_rewrite_replaces_and_empties_only_its_dates(spark, lake):
-    zones.write_zone(frame(spark, SCHEMA, [(1, ONE), (2, TWO), (3, None), (4, THREE)]), lake.staging)
+    zones.write_zone(
+        frame(spark, SCHEMA, [(1, ONE), (2, TWO), (3, None), (4, THREE)]), lake.staging
+    )
     untouched = {file for file in parquet_files(lake.staging) if "01-03" in file}
     dates = ["2025-01-01", "2025-01-02", None]
-    rows = zones.read_dates(spark, lake.staging, dates).where("n = 1").selectExpr("n + 10 AS n", "dt")
+    rows = (
+        zones.read_dates(spark, lake.staging, dates).where("n = 1").selectExpr("n + 10 AS n", "dt")
+    )
     loads.rewrite_dates(rows, lake.staging, dates)
     assert_same_rows(spark.read.parquet(lake.staging), [(11, ONE), (4, THREE)])
     assert untouched < parquet_files(lake.staging)
@@ -92,7 +98,9 @@ def test_drifting_loads_end_as_one_load_of_all_lines_would(spark, lake):
     assert kept_files == [True, False, True, True, True, False]
 
     at_once = stage_lines(lines(spark, *(item for batch in batches for item in batch)))
-    for stored in (zones.read_zone(spark, lake.staging), spark.read.parquet(lake.staging, mergeSchema=True)):
+    for stored in (
+        zones.read_zone(spark, lake.staging), spark.read.parquet(lake.staging, mergeSchema=True)
+    ):
         assert stored.select(at_once.columns).dtypes == at_once.dtypes
         assert_same_rows(stored.select(at_once.columns), at_once)
 

@@ -15,34 +15,49 @@ from tests.support import assert_same_rows, frame, lines, rows_of
 
 
 def test_schema_is_the_union_of_all_lines(spark):
-    items = [{"n": 1, "mixed": 1}] * 50 + [{"n": 1.5, "mixed": "x", "rare": {"flag": True}, "void": None}]
+    items = [{"n": 1, "mixed": 1}] * 50 + [
+        {"n": 1.5, "mixed": "x", "rare": {"flag": True}, "void": None}
+    ]
     expected = "struct<mixed:string,n:double,rare:struct<flag:boolean>,void:string>"
     assert infer_schema(lines(spark, *items)).simpleString() == expected
 
 
 def test_a_load_leaves_open_the_types_that_it_cannot_know(spark):
-    load = lines(spark, {"void": None, "list": [], "only": {"x": None}, "some": {"x": None, "y": 1}})
+    load = lines(
+        spark, {"void": None, "list": [], "only": {"x": None}, "some": {"x": None, "y": 1}}
+    )
     expected = "struct<list:array<void>,only:struct<x:void>,some:struct<y:bigint>>"
     assert infer_load_schema(load).simpleString() == expected
 
 
 def test_lines_that_are_not_one_object_keep_their_text_and_nothing_else(spark):
-    broken = [text for text in NOT_OBJECTS if text.strip()] + ['{"source": "a"}}', '{"source": "a"}{}', '""']
+    broken = [text for text in NOT_OBJECTS if text.strip()] + [
+        '{"source": "a"}}', '{"source": "a"}{}', '""'
+    ]
     rows = parse_lines(lines(spark, {"source": "api"}, " {} ", "", " \t", *broken))
     assert rows.columns == ["source", "_corrupt_record"]
     assert_same_rows(rows, [("api", None), (None, None), *((None, text) for text in broken)])
 
 
 def test_a_line_that_does_not_fit_a_given_schema_is_kept_as_text(spark):
-    rows = parse_lines(lines(spark, {"n": 1, "s": "a"}, {"n": "one", "s": "b"}), "n bigint, s string")
+    rows = parse_lines(
+        lines(spark, {"n": 1, "s": "a"}, {"n": "one", "s": "b"}), "n bigint, s string"
+    )
     assert_same_rows(rows, [(1, "a", None), (None, None, '{"n": "one", "s": "b"}')])
 
 
 def test_keys_that_spark_would_confuse_all_keep_their_values(spark):
-    items = ({"source": "a"}, {"Source": "b"}, {"origin": "c", "_corrupt_record": "d", "x.`y": {"k": 1, "K": 2}})
+    items = (
+        {"source": "a"},
+        {"Source": "b"},
+        {"origin": "c", "_corrupt_record": "d", "x.`y": {"k": 1, "K": 2}},
+    )
     rows = parse_lines(lines(spark, *items).withColumn("origin", F.lit("file")))
     assert len({name.lower() for name in rows.columns}) == len(rows.columns) == 7
-    assert_same_rows(rows.select("source", "origin", "_corrupt_record"), [("a", "file", None), *[(None, "file", None)] * 2])
+    assert_same_rows(
+        rows.select("source", "origin", "_corrupt_record"),
+        [("a", "file", None), *[(None, "file", None)] * 2],
+    )
     values = {value for row in rows_of(rows) for value in row}
     assert {"a", "b", "c", "d"} <= values
     assert [sorted(n for _, n in value) for value in values if isinstance(value, tuple)] == [[1, 2]]
@@ -50,14 +65,20 @@ def test_keys_that_spark_would_confuse_all_keep_their_values(spark):
 
 def test_arrays_get_positional_ids_only_where_the_key_is_absent(spark):
     objects = [{"a": "x\n", "b": {"c": [1]}}, {"_ingest_id": None}, {"_ingest_id": "own"}, {}]
-    found = rows_of(split_arrays(frame(spark, "body string", [json.dumps(objects, indent=1)]), 'p"-'))
-    expected = [{"_ingest_id": f'p"-{position:05d}'} | item for position, item in enumerate(objects)]
+    found = rows_of(
+        split_arrays(frame(spark, "body string", [json.dumps(objects, indent=1)]), 'p"-')
+    )
+    expected = [
+        {"_ingest_id": f'p"-{position:05d}'} | item for position, item in enumerate(objects)
+    ]
     assert [(position, json.loads(line)) for position, line in found] == list(enumerate(expected))
     assert not any("\n" in line for _, line in found)
 
 
 def test_positions_past_five_digits_are_not_cut(spark):
-    last = split_arrays(frame(spark, "body string", [json.dumps([{}] * 100_001)])).where("position = 100000")
+    last = split_arrays(frame(spark, "body string", [json.dumps([{}] * 100_001)])).where(
+        "position = 100000"
+    )
     assert rows_of(last.select("line")) == [('{"_ingest_id":"nasa-100000"}',)]
 
 
@@ -90,7 +111,12 @@ def test_array_files_are_read_with_positions_of_their_own(spark, tmp_path):
         ("p struct<x: bigint>", "p struct<y: double>", "p struct<x: bigint, y: double>", True),
         ("a string", "a double", "a string", True),
         ("a bigint", "a double", "a double", False),
-        ("p array<struct<x: double>>", "p array<struct<x: string>>", "p array<struct<x: string>>", False),
+        (
+            "p array<struct<x: double>>",
+            "p array<struct<x: string>>",
+            "p array<struct<x: string>>",
+            False,
+        ),
         ("p struct<x: bigint>", "p boolean", "p string", False),
     ],
 )
@@ -115,8 +141,25 @@ def test_decimal_numbers_survive_a_text_column(spark):
 
 
 def test_folder_names_are_short_safe_and_different(spark):
-    texts = ["plain_name", "Plain_Name", "", "..", "_hidden", "a/b", "a_b", "ü", "ö", "x" * 500, "x" * 501]
-    names = [name for (name,) in rows_of(frame(spark, "t string", texts).select(folder_name(F.col("t"))))]
+    texts = [
+        "plain_name",
+        "Plain_Name",
+        "",
+        "..",
+        "_hidden",
+        "a/b",
+        "a_b",
+        "ü",
+        "ö",
+        "x" * 500,
+        "x" * 501,
+    ]
+    names = [
+        name for (name,) in rows_of(frame(spark, "t string", texts).select(folder_name(F.col("t"))))
+    ]
     assert names[0] == "plain_name"
     assert len({name.lower() for name in names}) == len(texts)
-    assert all(name.isascii() and name[0].isalnum() and "/" not in name and len(name) < 128 for name in names)
+    assert all(
+        name.isascii() and name[0].isalnum() and "/" not in name and len(name) < 128
+        for name in names
+    )

@@ -47,7 +47,11 @@ def test_only_needed_fields_are_read_and_no_rows_are_paired(spark, odd_dir, job)
 
 @pytest.mark.parametrize(
     "job",
-    [monitoring.measure_arrival_delay, monitoring.find_event_id_gaps, analytics.summarize_records_by_decade],
+    [
+        monitoring.measure_arrival_delay,
+        monitoring.find_event_id_gaps,
+        analytics.summarize_records_by_decade,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_block_wise_jobs_scan_their_table_once(spark, odd_dir, job):
@@ -69,11 +73,15 @@ def test_curation_reads_two_columns_and_serving_only_its_dates(spark, odd_dir, l
 
 
 def test_top_skus_are_cut_before_the_shuffle(spark, odd_dir):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(analytics.top_skus_by_region(spark, odd_dir)))
+    assert re.search(
+        r"row_number\(\), 10, Partial", plan_of(analytics.top_skus_by_region(spark, odd_dir))
+    )
 
 
 def test_a_date_gets_one_file_unless_it_is_too_large_for_one_task(spark, lake):
-    rows = spark.range(0, 50_000, numPartitions=8).selectExpr("xxhash64(id) AS n", f"DATE '{day('2025-01-01')}' AS dt")
+    rows = spark.range(0, 50_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS n", f"DATE '{day('2025-01-01')}' AS dt"
+    )
     write_zone(rows, lake.staging)
     assert len(parquet_files(lake.staging)) == 1
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):

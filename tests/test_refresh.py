@@ -11,7 +11,16 @@ from lakeprep.plans.validation import reconcile, stage_with_quarantine
 from lakeprep.session import settings
 from lakeprep.sources import raw
 from lakeprep.sources.zones import read_zone, stored_dates, write_zone
-from tests.support import assert_same_rows, day, frame, instant, lines, parquet_files, rows_of, write_file
+from tests.support import (
+    assert_same_rows,
+    day,
+    frame,
+    instant,
+    lines,
+    parquet_files,
+    rows_of,
+    write_file,
+)
 
 JANUARY, FEBRUARY = day("2025-01-01"), day("2025-02-01")
 
@@ -74,7 +83,9 @@ def test_a_raw_key_cannot_leave_its_folder(lake, key):
 
 
 def test_a_zone_of_undated_rows_from_another_writer_is_curated(spark, lake):
-    frame(spark, "id int, dt date", [(1, None), (1, None)]).write.partitionBy("dt").parquet(lake.staging)
+    frame(spark, "id int, dt date", [(1, None), (1, None)]).write.partitionBy("dt").parquet(
+        lake.staging
+    )
     refresh.curate(spark, lake.staging, lake.curated)
     curated = read_zone(spark, lake.curated)
     assert dict(curated.dtypes)["dt"] == "date"
@@ -89,22 +100,32 @@ def test_an_empty_zone_can_be_read_and_curated(spark, lake):
 
 
 def test_landing_replaces_its_own_key_only_and_loses_nothing(spark, lake):
-    rows = frame(spark, "text string, void int, at timestamp", [(' "a"\r\n\\ 📦', None, instant("2025-01-01 00:00:00.000001"))])
+    rows = frame(
+        spark,
+        "text string, void int, at timestamp",
+        [(' "a"\r\n\\ 📦', None, instant("2025-01-01 00:00:00.000001"))],
+    )
     raw.write_raw(rows, lake.raw_key("other"))
     for _ in range(2):
         raw.write_raw(rows, lake.raw_key("rows"))
     assert "void" in raw.read_raw(spark, lake.raw).columns
-    assert_same_rows(raw.read_raw(spark, lake.raw, rows.schema).select(rows.columns), rows.union(rows))
+    assert_same_rows(
+        raw.read_raw(spark, lake.raw, rows.schema).select(rows.columns), rows.union(rows)
+    )
 
 
 @pytest.mark.parametrize("bundles", [None, 1, 3])
 def test_a_new_upload_replaces_its_key_even_without_lines(spark, lake, bundles):
-    contents = frame(spark, "upload_id long, line string", [(1, "a1"), (2, "b1"), (3, "c1"), (4, "a2")])
+    contents = frame(
+        spark, "upload_id long, line string", [(1, "a1"), (2, "b1"), (3, "c1"), (4, "a2")]
+    )
     schema = "object_key string, upload_id long"
     first = frame(spark, schema, [("raw/a", 1), ("raw/b", 2), ("raw/c", 3)])
     changed = frame(spark, schema, [("raw/a", 4), ("raw/b", 5)])
     refresh.land_uploads(contents, first, first, lake.raw, bundles)
-    refresh.land_uploads(contents, changed.union(first.where("upload_id = 3")), changed, lake.raw, bundles)
+    refresh.land_uploads(
+        contents, changed.union(first.where("upload_id = 3")), changed, lake.raw, bundles
+    )
     assert_same_rows(raw.read_lines(spark, lake.raw).where("line != ''"), [("a2",), ("c1",)])
 
 

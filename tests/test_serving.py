@@ -77,16 +77,37 @@ def test_the_listing_has_no_temporary_views_and_counts_empty_tables(spark, lake,
 
 
 def test_latest_volumes_have_one_limit_and_a_fixed_order(spark):
-    rows = [(TWO, "b", 1), (ONE, "z", 9), (ONE, "B", 2), (ONE, "a", 2), (ONE, None, 2), (None, "x", 99)]
+    rows = [
+        (TWO, "b", 1), (ONE, "z", 9), (ONE, "B", 2), (ONE, "a", 2), (ONE, None, 2), (None, "x", 99)
+    ]
     curated = frame(spark, "dt date, source string, row_count long", rows[::-1])
     assert rows_of(latest_volumes(curated, ONE, limit=4)) == rows[:4]
     assert rows_of(latest_volumes(curated, TWO)) == rows[:1]
 
 
 def test_csv_reads_back_exactly_here_and_in_other_tools(spark, lake):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"', "a\rb", "a\r\nb", "\n", "#x", "\t", "é📦", "null"]
+    texts = [
+        None,
+        "",
+        " ",
+        " a ",
+        "a,b",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "a\rb",
+        "a\r\nb",
+        "\n",
+        "#x",
+        "\t",
+        "é📦",
+        "null",
+    ]
     moment = instant("2025-01-01 00:00:00.000001")
-    rows = frame(spark, "text string, at timestamp, x double", [(text, moment, 0.1) for text in texts])
+    rows = frame(
+        spark, "text string, at timestamp, x double", [(text, moment, 0.1) for text in texts]
+    )
     assert_same_rows(read_csv(spark, lake.root, write_csv(rows, lake.root)), rows)
 
     seen = []
@@ -118,7 +139,11 @@ def test_a_failing_statement_does_not_stop_the_others(spark, lake, database):
         "fine": "SELECT * FROM staging",
     }
     report = run_statements(spark, statements, lake, database)
-    expected = [("typo", "failed", None, None), ("zero", "failed", None, None), ("fine", "succeeded", "n, dt", 2)]
+    expected = [
+        ("typo", "failed", None, None),
+        ("zero", "failed", None, None),
+        ("fine", "succeeded", "n, dt", 2),
+    ]
     assert_same_rows(report.drop("error"), expected)
     assert report.where(F.col("error").isNotNull()).count() == 2
     assert spark.catalog.currentDatabase() == "default"
@@ -126,15 +151,22 @@ def test_a_failing_statement_does_not_stop_the_others(spark, lake, database):
 
 def test_the_analyst_statements_all_succeed(spark, odd_dir):
     report = {row.name: row for row in serving.run_ad_hoc_sql(spark, odd_dir).collect()}
-    assert {name: row.status for name, row in report.items()} == dict.fromkeys(serving.ANALYST_STATEMENTS, "succeeded")
-    [(negatives,)] = connect(odd_dir).execute("SELECT count(*) FROM app_events WHERE payload.amount < 0").fetchall()
+    assert {name: row.status for name, row in report.items()} == dict.fromkeys(
+        serving.ANALYST_STATEMENTS, "succeeded"
+    )
+    [(negatives,)] = (
+        connect(odd_dir)
+        .execute("SELECT count(*) FROM app_events WHERE payload.amount < 0")
+        .fetchall()
+    )
     assert report["negative_amounts"].row_count == negatives > 0
 
 
 def test_the_preview_shows_fifty_true_rows(spark, odd_dir):
     everything = connect(odd_dir).execute(
-        f"""SELECT ingest_no, {sql.utc("arrived_at")}, event_id, event_ts, source, message, payload.region,
-        payload.sku, len(payload.tags), payload.nested.note, raw_blob, dt FROM {sql.EVENTS}"""
+        f"""SELECT ingest_no, {sql.utc("arrived_at")}, event_id, event_ts, source, message,
+        payload.region, payload.sku, len(payload.tags), payload.nested.note, raw_blob, dt
+        FROM {sql.EVENTS}"""
     )
     shown = Counter(rows_of(serving.preview_staging(spark, odd_dir).drop("amount")))
     assert shown.total() == 50
@@ -148,7 +180,13 @@ def test_the_exported_week_equals_staging(spark, odd_dir):
 
     columns = "ingest_no, dt, event_id, source, message, raw_blob"
     week = connect(odd_dir).execute(
-        f"SELECT {columns}, payload FROM {sql.EVENTS} WHERE dt BETWEEN '2025-01-13' AND '2025-01-19'"
+        f"""SELECT {columns}, payload FROM {sql.EVENTS}
+        WHERE dt BETWEEN '2025-01-13' AND '2025-01-19'"""
+    )
+    exported = rows_of(
+        serving.export_staging_week(spark, odd_dir).selectExpr(*columns.split(", "), "payload_json")
+    )
+    assert_same_rows(
+        [with_plain_payload(row[:-1], json.loads(row[-1] or "null")) for row in exported],
+        week.fetchall(),
     )
-    exported = rows_of(serving.export_staging_week(spark, odd_dir).selectExpr(*columns.split(", "), "payload_json"))
-    assert_same_rows([with_plain_payload(row[:-1], json.loads(row[-1] or "null")) for row in exported], week.fetchall())

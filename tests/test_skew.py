@@ -14,22 +14,33 @@ from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 def ordered_rows(spark):
     draw = random.Random(1)
-    rows = [(draw.choice(["hot", "hot", "hot", None, "", f"k{at}"]), at, draw.choice([None, 1, 2])) for at in draw.sample(range(600), 300)]
+    rows = [
+        (draw.choice(["hot", "hot", "hot", None, "", f"k{at}"]), at, draw.choice([None, 1, 2]))
+        for at in draw.sample(range(600), 300)
+    ]
     return frame(spark, "key string, at int, value int", rows)
 
 
 def test_previous_values_equal_a_plain_window(spark):
     rows, at = ordered_rows(spark), F.col("at")
     for order in (at, at.desc()):
-        expected = rows.withColumn("previous", F.lag("value").over(Window.partitionBy("key").orderBy(order)))
-        found = skew.with_previous(rows, ["key"], [order], F.floor(at / 7), F.col("value"), "previous")
+        expected = rows.withColumn(
+            "previous", F.lag("value").over(Window.partitionBy("key").orderBy(order))
+        )
+        found = skew.with_previous(
+            rows, ["key"], [order], F.floor(at / 7), F.col("value"), "previous"
+        )
         assert_same_rows(found, expected)
 
 
 def test_running_totals_equal_a_plain_window(spark):
     rows, group = ordered_rows(spark).fillna(0), Window.partitionBy("key")
-    expected = rows.select("*", F.sum("value").over(group), F.sum("value").over(group.orderBy("at")))
-    assert_same_rows(skew.with_running_total(rows, ["key"], "at", F.floor(F.col("at") / 7), "value"), expected)
+    expected = rows.select(
+        "*", F.sum("value").over(group), F.sum("value").over(group.orderBy("at"))
+    )
+    assert_same_rows(
+        skew.with_running_total(rows, ["key"], "at", F.floor(F.col("at") / 7), "value"), expected
+    )
 
 
 def test_quantiles_are_exact(spark):
@@ -40,22 +51,38 @@ def test_quantiles_are_exact(spark):
         "pair": [-1.0, 2.0],
         None: [0.0],
     }
-    values = frame(spark, "key string, value double", [(k, v) for k, vs in groups.items() for v in vs])
-    ranked = skew.with_value_ranks(values.groupBy("key", "value").count(), ["key"], "value", "count")
-    found = ranked.groupBy("key").agg(skew.median_of_ranks("value"), skew.percentile_of_ranks("value", 95))
-    expected = [(k, statistics.median(vs), sorted(vs)[math.ceil(len(vs) * 95 / 100) - 1]) for k, vs in groups.items()]
+    values = frame(
+        spark, "key string, value double", [(k, v) for k, vs in groups.items() for v in vs]
+    )
+    ranked = skew.with_value_ranks(
+        values.groupBy("key", "value").count(), ["key"], "value", "count"
+    )
+    found = ranked.groupBy("key").agg(
+        skew.median_of_ranks("value"), skew.percentile_of_ranks("value", 95)
+    )
+    expected = [
+        (k, statistics.median(vs), sorted(vs)[math.ceil(len(vs) * 95 / 100) - 1])
+        for k, vs in groups.items()
+    ]
     assert set(rows_of(found)) == set(expected)
 
 
 def test_the_latest_row_wins_whole(spark):
-    rows = frame(spark, "note string, key string, at int, no int", [("x", None, 1, 9), ("y", None, 2, 1), (None, None, 2, 2)])
+    rows = frame(
+        spark,
+        "note string, key string, at int, no int",
+        [("x", None, 1, 9), ("y", None, 2, 1), (None, None, 2, 2)],
+    )
     assert rows_of(skew.latest_per_key(rows, ["key"], ["at", "no"])) == [(None, None, 2, 2)]
 
 
 def test_a_lookup_matches_null_with_null(spark):
     rows = frame(spark, "a string, b int", [(None, 1), ("x", None), ("x", 2)])
     lookup = frame(spark, "a string, b int, found int", [(None, 1, 10), ("x", None, 20)])
-    assert_same_rows(skew.join_lookup(rows, lookup, ["a", "b"], "left"), [(None, 1, 10), ("x", None, 20), ("x", 2, None)])
+    assert_same_rows(
+        skew.join_lookup(rows, lookup, ["a", "b"], "left"),
+        [(None, 1, 10), ("x", None, 20), ("x", 2, None)],
+    )
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
@@ -70,6 +97,10 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     )
     least = rows.groupBy("key").agg(F.min("value").alias("least"))
     with settings(spark, small_cluster):
-        result = skew.join_lookup(rows, least, ["key"]).groupBy("key").agg(F.count_if(F.col("value") > F.col("least")))
+        result = (
+            skew.join_lookup(rows, least, ["key"])
+            .groupBy("key")
+            .agg(F.count_if(F.col("value") > F.col("least")))
+        )
         assert len(result.collect()) == 10_000
     assert "skew=true" in plan_of(result)

@@ -22,14 +22,19 @@ def subsets(names):
 def test_the_first_time_column_present_dates_the_rows(spark, present):
     schema = ", ".join(["n int", *(f"{name} string" for name in present)])
     staged = to_staging(frame(spark, schema, [(1, *(TIMES[name] for name in present))]), RUN_DATE)
-    renamed = ["event_ts" if name == "timestamp" and "event_ts" not in present else name for name in present]
+    renamed = [
+        "event_ts" if name == "timestamp" and "event_ts" not in present else name
+        for name in present
+    ]
     assert staged.columns == ["n", *renamed, "dt"]
     date = DATES[present[0]] if present else RUN_DATE
     assert rows_of(staged) == [(1, *(TIMES[name] for name in present), date)]
 
 
 def test_a_row_never_falls_back_on_another_rule(spark):
-    rows = frame(spark, "event_ts string, timestamp string, year string", [(None, "2025-01-01", "1984")])
+    rows = frame(
+        spark, "event_ts string, timestamp string, year string", [(None, "2025-01-01", "1984")]
+    )
     assert rows_of(to_staging(rows).select("dt")) == [(None,)]
 
 
@@ -39,7 +44,9 @@ def test_names_match_by_case_and_a_brought_date_is_replaced(spark):
 
 
 def test_columns_that_differ_from_ours_by_case_are_kept(spark):
-    staged = to_staging(frame(spark, "timestamp string, Event_TS int, DT int", [("2025-01-01", 1, 2)]))
+    staged = to_staging(
+        frame(spark, "timestamp string, Event_TS int, DT int", [("2025-01-01", 1, 2)])
+    )
     assert (staged.columns[0], staged.columns[-1]) == ("event_ts", "dt")
     assert rows_of(staged) == [("2025-01-01", 1, 2, day("2025-01-01"))]
 
@@ -71,9 +78,13 @@ def test_a_load_without_the_time_key_is_undated_rather_than_dated_otherwise(spar
 
 @pytest.mark.parametrize("dimensions", subsets(["source", "name", "fall"]), ids="+".join)
 def test_the_summary_groups_by_the_dimensions_present(spark, dimensions):
-    schema = ", ".join(["dt date", "other int", *(f"{name} string" for name in reversed(dimensions))])
+    schema = ", ".join(
+        ["dt date", "other int", *(f"{name} string" for name in reversed(dimensions))]
+    )
     blank, null = ("",) * len(dimensions), (None,) * len(dimensions)
-    summary = summarize(frame(spark, schema, [(None, 1, *blank), (None, 2, *blank), (RUN_DATE, 3, *null)]))
+    summary = summarize(
+        frame(spark, schema, [(None, 1, *blank), (None, 2, *blank), (RUN_DATE, 3, *null)])
+    )
     assert summary.columns == ["dt", *dimensions, "row_count"]
     assert_same_rows(summary, [(None, *blank, 2), (RUN_DATE, *null, 1)])
 
@@ -88,6 +99,10 @@ def test_the_summary_groups_by_the_dimensions_present(spark, dimensions):
     ],
 )
 def test_one_id_column_is_counted_without_its_nulls(spark, present, counts):
-    rows = frame(spark, "dt date, event_id string, id string", [(RUN_DATE, None, i) for i in ("a", "a", "", None)])
+    rows = frame(
+        spark,
+        "dt date, event_id string, id string",
+        [(RUN_DATE, None, i) for i in ("a", "a", "", None)],
+    )
     [summary] = summarize(rows.select("dt", *present)).collect()
     assert summary.asDict() == {"dt": RUN_DATE, "row_count": 4, **counts}

@@ -36,7 +36,9 @@ def deliver(spark, lake, monkeypatch):
         batch.write.mode("append").parquet(lake.folder("inbox"))
 
         def work_off():
-            run_to_end(start(watch_parquet(spark, lake.folder("inbox"), schema), lake.folder("checkpoint")))
+            run_to_end(
+                start(watch_parquet(spark, lake.folder("inbox"), schema), lake.folder("checkpoint"))
+            )
 
         if fail_after:
             with interrupted_after(monkeypatch, fail_after), pytest.raises(StreamingQueryException):
@@ -48,7 +50,11 @@ def deliver(spark, lake, monkeypatch):
 
 def test_arrivals_end_as_a_full_refresh_would(spark, lake, monkeypatch):
     def work_off():
-        run_to_end(arrivals.stage_arrivals(spark, lake.raw, lake.staging, lake.folder("checkpoint"), files_per_batch=1))
+        run_to_end(
+            arrivals.stage_arrivals(
+                spark, lake.raw, lake.staging, lake.folder("checkpoint"), files_per_batch=1
+            )
+        )
 
     write_file(f"{lake.raw}/a.jsonl", {"timestamp": "2025-03-01", "n": 1.5}, "cut off")
     write_file(f"{lake.raw}/deep/er/b.jsonl", {"new_key": True})
@@ -71,13 +77,17 @@ def test_arrivals_end_as_a_full_refresh_would(spark, lake, monkeypatch):
 def test_a_new_checkpoint_is_not_mistaken_for_the_old_one(spark, lake):
     for name in ("a", "b"):
         write_file(f"{lake.raw_key(name)}/file.jsonl", {"name": name})
-        run_to_end(arrivals.stage_arrivals(spark, lake.raw_key(name), lake.staging, lake.folder(name)))
+        run_to_end(
+            arrivals.stage_arrivals(spark, lake.raw_key(name), lake.staging, lake.folder(name))
+        )
     assert_same_rows(read_zone(spark, lake.staging).select("name"), [("a",), ("b",)])
 
 
 def test_a_running_stream_picks_up_new_files(spark, lake):
     write_file(f"{lake.raw}/a.jsonl", {"n": 1})
-    query = arrivals.stage_arrivals(spark, lake.raw, lake.staging, lake.folder("checkpoint"), every="100 milliseconds")
+    query = arrivals.stage_arrivals(
+        spark, lake.raw, lake.staging, lake.folder("checkpoint"), every="100 milliseconds"
+    )
     try:
         query.processAllAvailable()
         write_file(f"{lake.root}/b.jsonl", {"n": 2, "later": "x"})
@@ -89,12 +99,19 @@ def test_a_running_stream_picks_up_new_files(spark, lake):
 
 
 def upload_lines(spark):
-    rows = [(upload_id, f'{{"timestamp": "{date}"}}') for upload_id, date in ((1, "2001-01-01"), (2, "2025-01-01"), (2, "junk"), (3, "2025-01-01"), (4, "2002-01-01"))]
+    rows = [
+        (upload_id, f'{{"timestamp": "{date}"}}')
+        for upload_id, date in (
+            (1, "2001-01-01"), (2, "2025-01-01"), (2, "junk"), (3, "2025-01-01"), (4, "2002-01-01")
+        )
+    ]
     return frame(spark, "upload_id long, line string", rows)
 
 
 @pytest.mark.parametrize("fail_after", [2, 8])
-def test_a_reupload_replaces_its_rows_and_a_late_older_one_is_ignored(spark, lake, deliver, fail_after):
+def test_a_reupload_replaces_its_rows_and_a_late_older_one_is_ignored(
+    spark, lake, deliver, fail_after
+):
     def start(uploads, checkpoint):
         return arrivals.restage_reuploads(uploads, upload_lines(spark), lake.staging, checkpoint)
 
@@ -103,19 +120,28 @@ def test_a_reupload_replaces_its_rows_and_a_late_older_one_is_ignored(spark, lak
     deliver(start, schema, [(1, "a", early), (3, "emptied", early)])
     deliver(start, schema, [(2, "a", late), (5, "emptied", early)], fail_after)
     deliver(start, schema, [(4, "a", early), (2, "a", late), (3, "emptied", early)])
-    assert_same_rows(read_zone(spark, lake.staging).select("object_key", "upload_id", "dt"), [("a", 2, JANUARY), ("a", 2, None)])
+    assert_same_rows(
+        read_zone(spark, lake.staging).select("object_key", "upload_id", "dt"),
+        [("a", 2, JANUARY), ("a", 2, None)],
+    )
 
 
 def test_an_upload_is_loaded_once_however_often_it_is_announced(spark, lake, deliver):
     def start(notices, checkpoint):
-        return arrivals.stage_announced(notices, upload_lines(spark), "lake", lake.staging, checkpoint)
+        return arrivals.stage_announced(
+            notices, upload_lines(spark), "lake", lake.staging, checkpoint
+        )
 
     def notice(upload_id, kind="Object Created", bucket="lake", key="raw/x"):
         return (kind, bucket, key, upload_id)
 
     schema = "detail_type string, bucket string, object_key string, upload_id long"
-    deliver(start, schema, [notice(1, kind="Object Deleted"), notice(4, bucket="mirror"), notice(None)])
-    deliver(start, schema, [notice(2), notice(2), notice(99), notice(1, key="raw_old/x")], fail_after=3)
+    deliver(
+        start, schema, [notice(1, kind="Object Deleted"), notice(4, bucket="mirror"), notice(None)]
+    )
+    deliver(
+        start, schema, [notice(2), notice(2), notice(99), notice(1, key="raw_old/x")], fail_after=3
+    )
     deliver(start, schema, [notice(2), notice(3)])
     assert_same_rows(read_zone(spark, lake.staging).select("upload_id"), [(2,), (2,), (3,)])
 
@@ -147,10 +173,14 @@ def test_a_late_warning_joins_two_bursts_across_months(spark, lake, deliver):
     def warnings(*times):
         return [event(1, time, "rate_limit_near") for time in times]
 
-    deliver(start, EVENTS, warnings("2025-01-31 23:55:00", "2025-02-01 00:05:00", "2025-03-01 00:00:00"))
+    deliver(
+        start, EVENTS, warnings("2025-01-31 23:55:00", "2025-02-01 00:05:00", "2025-03-01 00:00:00")
+    )
     assert read_zone(spark, lake.curated).count() == 3
     deliver(start, EVENTS, warnings("2025-02-01 00:00:00", "2025-03-01 00:05:00.001"), fail_after=2)
-    bursts = read_zone(spark, lake.curated).select(F.unix_seconds("burst_end") - F.unix_seconds("burst_start"), "row_count")
+    bursts = read_zone(spark, lake.curated).select(
+        F.unix_seconds("burst_end") - F.unix_seconds("burst_start"), "row_count"
+    )
     assert_same_rows(bursts, [(600, 3), (0, 1), (0, 1)])
 
 
@@ -159,9 +189,18 @@ def test_a_late_order_takes_over_a_match_across_midnight(spark, lake, deliver):
         return tables.match_payments(events, lake.staging, lake.curated, checkpoint)
 
     def matches():
-        return rows_of(read_zone(spark, lake.curated).select("ingest_no", "order_ingest_no", "wait_seconds"))
-
-    deliver(start, EVENTS, [event(1, "2025-01-02 00:10:00", "payment_failed"), event(2, "2025-01-01 23:09:59", "order_created")])
+        return rows_of(
+            read_zone(spark, lake.curated).select("ingest_no", "order_ingest_no", "wait_seconds")
+        )
+
+    deliver(
+        start,
+        EVENTS,
+        [
+            event(1, "2025-01-02 00:10:00", "payment_failed"),
+            event(2, "2025-01-01 23:09:59", "order_created"),
+        ],
+    )
     assert matches() == [(1, None, None)]
     deliver(start, EVENTS, [event(3, "2025-01-01 23:10:00", "order_created")], fail_after=4)
     assert matches() == [(1, 3, 3600)]
@@ -169,15 +208,31 @@ def test_a_late_order_takes_over_a_match_across_midnight(spark, lake, deliver):
 
 def test_windows_keep_the_latest_on_time_row_and_set_wrong_clocks_aside(spark, lake, deliver):
     def start(events, checkpoint):
-        return monitors.count_message_windows(events, lake.curated, lake.folder("aside"), checkpoint)
+        return monitors.count_message_windows(
+            events, lake.curated, lake.folder("aside"), checkpoint
+        )
 
     arrived = "2025-01-02 00:29:59"
-    first = [event(1, "2025-01-02 01:29:59", arrived=arrived), event(2, "2036-01-01", arrived=arrived), event(3, "2025-01-01 00:29:59", arrived=arrived)]
+    first = [
+        event(1, "2025-01-02 01:29:59", arrived=arrived),
+        event(2, "2036-01-01", arrived=arrived),
+        event(3, "2025-01-01 00:29:59", arrived=arrived),
+    ]
     deliver(start, EVENTS, first)
     deliver(start, EVENTS, [event(4, None, arrived=arrived)])
     deliver(start, EVENTS, [event(5, "2025-01-01 00:29:59", arrived=arrived)], fail_after=2)
-    counts = [(str(start), rows) for start, rows in rows_of(read_zone(spark, lake.curated).select("window_start", "row_count"))]
-    assert sorted(counts) == [("2024-12-31 23:30:00", 2), ("2025-01-01 00:00:00", 2), ("2025-01-02 00:30:00", 1), ("2025-01-02 01:00:00", 1)]
+    counts = [
+        (str(start), rows)
+        for start, rows in rows_of(
+            read_zone(spark, lake.curated).select("window_start", "row_count")
+        )
+    ]
+    assert sorted(counts) == [
+        ("2024-12-31 23:30:00", 2),
+        ("2025-01-01 00:00:00", 2),
+        ("2025-01-02 00:30:00", 1),
+        ("2025-01-02 01:00:00", 1),
+    ]
     assert_same_rows(spark.read.parquet(lake.folder("aside")).select("ingest_no"), [(2,), (4,)])
 
 
@@ -187,8 +242,17 @@ def test_the_key_register_takes_an_earlier_line_that_comes_later(spark, lake, de
 
     schema = "line_id long, feed string, landed_at timestamp, line string"
     deliver(start, schema, [(1, "f", instant("2025-01-02"), '{"\\u00e4": "1"}')])
-    deliver(start, schema, [(2, "f", instant("2025-01-01"), '{"ä": "x", "n": null}'), (3, "f", instant("2025-01-01"), "[]")])
-    register = spark.read.parquet(lake.curated).select("json_key", "kind", "line_count", "first_line_id")
+    deliver(
+        start,
+        schema,
+        [
+            (2, "f", instant("2025-01-01"), '{"ä": "x", "n": null}'),
+            (3, "f", instant("2025-01-01"), "[]"),
+        ],
+    )
+    register = spark.read.parquet(lake.curated).select(
+        "json_key", "kind", "line_count", "first_line_id"
+    )
     assert_same_rows(register, [("ä", "string", 2, 2), ("n", "null", 1, 2)])
 
 

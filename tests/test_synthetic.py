@@ -23,7 +23,9 @@ END = instant("2025-02-01")
 
 
 def assert_share(count: int, total: int, probability: float) -> None:
-    assert abs(count - total * probability) <= 5 * math.sqrt(total * probability * (1 - probability))
+    assert abs(count - total * probability) <= 5 * math.sqrt(
+        total * probability * (1 - probability)
+    )
 
 
 def assert_uniform(values: list, expected) -> None:
@@ -91,14 +93,17 @@ def test_drift_removes_keys_rather_than_nulling_them(spark):
     ]
     with_payload, without = drifted(1)
     assert with_payload["payload"].pop("nested")["note"] in ("a", "b", None)
-    assert (with_payload, without) == ({"event_id": "a", "payload": {"sku": "s"}}, {"event_id": "b", "payload": None})
+    assert (with_payload, without) == (
+        {"event_id": "a", "payload": {"sku": "s"}}, {"event_id": "b", "payload": None}
+    )
 
 
 def test_drift_is_drawn_independently_and_changes_nothing_else(spark):
     folder = data_dir("sf0.01")
     rows = inject_schema_drift(spark, folder).collect()
     before = connect(folder).execute(
-        "SELECT ingest_no, payload IS NULL, payload.region, payload.nested.note, message FROM app_events"
+        """SELECT ingest_no, payload IS NULL, payload.region, payload.nested.note, message
+        FROM app_events"""
     ).fetchall()
     assert Counter(row.ingest_no for row in rows) == Counter(row[0] for row in before)
 
@@ -124,7 +129,11 @@ def test_drift_is_drawn_independently_and_changes_nothing_else(spark):
 def test_a_sample_has_all_rows_of_one_id_in_a_hundred(spark):
     folder = data_dir("sf0.01")
     sample = rows_of(sample_staging_events(spark, folder))
-    everything = connect(folder).execute("SELECT ingest_no, event_id, event_ts, source, message FROM app_events").fetchall()
+    everything = (
+        connect(folder)
+        .execute("SELECT ingest_no, event_id, event_ts, source, message FROM app_events")
+        .fetchall()
+    )
     chosen = {row[1] for row in sample}
     assert None not in chosen
     assert_same_rows(sample, [row for row in everything if row[1] in chosen])
