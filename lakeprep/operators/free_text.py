@@ -77,8 +77,7 @@ def mine_patterns(events: DataFrame, min_support: int = 3, min_variants: int = 5
 
 def _words(shapes: DataFrame, *carried: Column | str) -> DataFrame:
     """Each word of each shape with its ``position`` among the tokens."""
-    shape = F.unhex(F.sha2("shape", 256)).alias("digest")
-    tokens = shapes.select(shape, *carried, "tokens").select(
+    tokens = shapes.select(_digest().alias("digest"), *carried, "tokens").select(
         "*", F.posexplode("tokens").alias("position", "word")
     )
     word = F.col("word")
@@ -104,15 +103,20 @@ def _varying_words(shapes: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _blank_out(shapes: DataFrame, words: DataFrame) -> DataFrame:
-    """Replace the given words of each shape by the wildcard."""
-    places = words.groupBy("digest").agg(F.collect_list("position").alias("places"))
-    tokens = F.transform(
-        "tokens",
-        lambda token, position: F.when(
-            F.array_contains("places", position), WILDCARD
-        ).otherwise(token),
-    )
-    marked = shapes.withColumn("digest", F.unhex(F.sha2("shape", 256))).join(
-        places, "digest", "left"
+    """Replace the given words of each shape by the wildcard, in time linear in its length."""
+    places = words.groupBy("digest").agg(F.sort_array(F.collect_list("position")).alias("places"))
+    marked = shapes.withColumn("digest", _digest()).join(places, "digest", "left")
+    places = F.coalesce("places", F.array())
+    # Each stretch runs from a replaced word, or from before the start, up to the next such word.
+    stretches = F.zip_with(
+        F.array_prepend(places, -1),
+        F.array_append(places, F.size("tokens")),
+        lambda start, end: F.array_prepend(F.slice("tokens", start + 2, end - start - 1), WILDCARD),
     )
+    tokens = F.slice(F.flatten(stretches), 2, F.size("tokens"))
     return marked.withColumn("tokens", tokens).drop("digest", "places")
+
+
+def _digest() -> Column:
+    """Stands for a shape next to each of its words, where its whole text would be too much."""
+    return F.unhex(F.sha2("shape", 256))

@@ -15,6 +15,9 @@ HASHED_FEATURES = 2**14
 # Small, because most hashed features never occur and would otherwise dilute the rarer labels.
 SMOOTHING = 0.01
 
+# A run of characters between spaces that has a letter in it.
+_WORD = r"(?<!\S)[^\s\p{L}]*+\p{L}\S*"
+
 
 @dataclass(frozen=True)
 class MessageModel:
@@ -59,7 +62,7 @@ def train_message_model(events: DataFrame) -> MessageModel:
 def _terms() -> Column:
     """The different words of the whole free text, with numbers masked, and some plain fields."""
     masked = F.regexp_replace(F.lower(F.coalesce("raw_blob", F.lit(""))), r"\d+", "0")
-    words = F.array_distinct(F.regexp_extract_all(masked, F.lit(r"\S*\p{L}\S*"), 0))
+    words = F.array_distinct(F.regexp_extract_all(masked, F.lit(_WORD), 0))
     fields = ("source", "payload.region", "payload.nested.note")
     facts = [F.concat(F.lit(f"{name} "), F.col(name)) for name in fields]
     return F.concat(words, F.array_compact(F.array(*facts)))

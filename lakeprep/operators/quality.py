@@ -82,7 +82,9 @@ def profile_fields(rows: DataFrame, fields: Sequence[str] = EVENT_TEXT_FIELDS) -
     pairs = F.create_map(*(part for name in fields for part in (F.lit(name), F.col(name))))
     counts = rows.select(F.explode(pairs).alias("field", "value")).groupBy("field", "value").count()
     # A field keeps its line in the profile even if there are no rows at all.
-    listed = rows.limit(0).groupBy().count().withColumn("field", F.explode(F.lit(list(fields))))
+    listed = rows.sparkSession.range(1).select(
+        F.explode(F.lit(list(fields))).alias("field"), F.lit(0).alias("count")
+    )
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value)))
     return (

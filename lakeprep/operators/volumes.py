@@ -22,12 +22,14 @@ def rollup_volumes(staged: DataFrame) -> DataFrame:
         F.count_distinct("event_id").alias("distinct_event_id"),
     )
     # A cube of no rows has no total, so a total of zero is always added in.
-    zero = staged.limit(0).agg(F.count("*").alias("row_count"))
-    zero = zero.withColumns({"level": F.lit("total"), "distinct_event_id": F.col("row_count")})
+    counts = ("row_count", "distinct_event_id")
+    zero = staged.sparkSession.range(1).select(
+        F.lit("total").alias("level"), *(F.lit(0).alias(name) for name in counts)
+    )
     return (
         cube.unionByName(zero, allowMissingColumns=True)
         .groupBy("level", "month", "source")
-        .agg(*(F.sum(name).alias(name) for name in ("row_count", "distinct_event_id")))
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 

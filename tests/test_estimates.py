@@ -2,6 +2,8 @@
 
 import datetime
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -223,6 +225,14 @@ def test_planted_patterns_are_recovered(spark):
     )
 
 
+def test_a_very_long_line_is_mined_to_its_end(spark):
+    words = ["".join(letters) for letters in product(ascii_lowercase, repeat=3)]
+    blobs = [("api", " ".join([*words, "-" * 50_000, "end"])), ("api", "end end")]
+    found = mine_patterns(frame(spark, "source string, raw_blob string", blobs))
+    long_pattern = " ".join([*(w if w == "end" else "<*>" for w in words), "-" * 50_000, "end"])
+    assert_same_rows(found.select("pattern"), [(long_pattern,), ("end end",)])
+
+
 def test_every_line_of_free_text_is_counted_under_one_pattern(spark, folder):
     expected = query(
         folder,
