@@ -5,14 +5,13 @@ import datetime
 import logging
 from collections.abc import Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators.drift import inject_drift
 from lakeprep.operators.staging import EVENT_TIME_FIELD
 from lakeprep.plans import maintenance, refresh, serving, validation
 from lakeprep.plans.lake import Lake
-from lakeprep.session import build_session
+from lakeprep.session import SPARK_ERRORS, build_session
 from lakeprep.sources import files, raw
 from lakeprep.sources.exports import read_csv, write_csv
 from lakeprep.sources.synthetic import DEFAULT_ROWS, generate_events
@@ -28,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lakeprep").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (refresh.RefreshFailed, PySparkException, OSError, ValueError) as error:
+    except (refresh.RefreshFailed, OSError, ValueError, *SPARK_ERRORS) as error:
         log.error("%s", error)
         return 1
     return 0

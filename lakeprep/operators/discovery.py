@@ -21,9 +21,8 @@ def json_objects(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects, parsed into the variant column ``document``."""
     line = F.col("line")
     document = computed_once(parse_whole(line, T.VariantType()))
-    return (
-        lines.where(opens_object(line)).withColumn("document", document).dropna(subset="document")
-    )
+    parsed = lines.where(opens_object(line)).withColumn("document", document)
+    return parsed.dropna(subset="document")
 
 
 def infer_schemas(lines: DataFrame, dataset: str = "feed") -> DataFrame:
@@ -94,9 +93,8 @@ def field_drift(lines: DataFrame, nested_key: str = "payload") -> DataFrame:
     # The list of dates with their numbers of lines is bounded by the calendar.
     dates = key_sets.groupBy(DATE).agg(F.sum(count).alias("lines"))
     dates = dates.agg(F.collect_list(F.struct(DATE, "lines"))).scalar()
-    grid = (
-        seen.select("path").distinct().withColumn("dates", dates).select("path", F.inline("dates"))
-    )
+    paths = seen.select("path").distinct()
+    grid = paths.withColumn("dates", dates).select("path", F.inline("dates"))
     values, nulls = (F.coalesce(F.sum(name), F.lit(0)) for name in ("values", "nulls"))
     return (
         grid.unionByName(seen, allowMissingColumns=True)

@@ -31,9 +31,8 @@ def forecast_volumes(
     source = Window.partitionBy("source")
 
     typical = F.percentile_approx(rows, 0.5).over(weekday)
-    usual = F.abs(
-        rows - typical
-    ) <= INCIDENT_SHARE * typical + INCIDENT_SIGMAS * F.sqrt(typical + 1)
+    tolerance = INCIDENT_SHARE * typical + INCIDENT_SIGMAS * F.sqrt(typical + 1)
+    usual = F.abs(rows - typical) <= tolerance
     weighted = history.withColumn("weight", F.when(usual, F.pow(F.lit(WEEKLY_DECAY), -week)))
 
     def mean(value: Column) -> Column:

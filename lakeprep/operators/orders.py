@@ -68,9 +68,8 @@ def payment_failure_rates(staged: DataFrame) -> DataFrame:
         F.count(F.when(F.col("failed"), F.col("event_id"))).alias("failure_count"),
     )
     weeks = Window.partitionBy("source", "region").orderBy(F.unix_date("week_start"))
-    return counts.withColumn(
-        "failure_rate", F.try_divide("failure_count", "order_count")
-    ).withColumn("previous_rate", F.max("failure_rate").over(weeks.rangeBetween(-7, -7)))
+    rates = counts.withColumn("failure_rate", F.try_divide("failure_count", "order_count"))
+    return rates.withColumn("previous_rate", F.max("failure_rate").over(weeks.rangeBetween(-7, -7)))
 
 
 def top_skus(staged: DataFrame, limit: int = 10) -> DataFrame:

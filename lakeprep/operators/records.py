@@ -73,9 +73,8 @@ def extend_history(current: DataFrame | None, fetches: DataFrame) -> DataFrame:
     start, values = F.col("valid_from"), F.struct(*TRACKED)
     hour = time_slot(start, SECONDS_PER_HOUR)
     compared = with_previous(rows, ["id"], [start], hour, values, "before")
-    changes = materialize(
-        compared.where(~values.eqNullSafe(F.col("before"))).drop("before"), "changes"
-    )
+    changed = ~values.eqNullSafe(F.col("before"))
+    changes = materialize(compared.where(changed).drop("before"), "changes")
     numbered = with_running_total(changes, ["id"], "valid_from", hour, "step")
     return with_previous(numbered, ["id"], [start.desc()], hour, start, "valid_to").select(
         "id", F.col("running_total").cast("int").alias("version_no"), *TRACKED, start, "valid_to"
@@ -96,9 +95,8 @@ def link_records(records: DataFrame) -> DataFrame:
     ).distinct()
     labelled = deliveries
     for key in ("id", "name"):
-        firsts = (
-            deliveries.dropna(subset=key).groupBy(key).agg(F.min("ingest_no").alias(f"by_{key}"))
-        )
+        first = F.min("ingest_no").alias(f"by_{key}")
+        firsts = deliveries.dropna(subset=key).groupBy(key).agg(first)
         labelled = join_lookup(labelled, firsts, [key], "left")
     labelled = materialize(labelled.drop("id", "name"), "deliveries")
 

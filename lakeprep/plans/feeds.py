@@ -49,7 +49,6 @@ def refresh_feeds(
 
     largest_first = sorted(sizes.collect(), key=lambda feed: -feed["count"])
     # Held for the whole run, so that no job takes a setting back while another relies on it.
-    with settings(
-        spark, {**INFERENCE_SETTINGS, **zones.WRITE_SETTINGS, **zones.listing_settings(spark)}
-    ):
+    shared = INFERENCE_SETTINGS | zones.WRITE_SETTINGS | zones.listing_settings(spark)
+    with settings(spark, shared):
         return side_by_side(spark, refresh, largest_first)

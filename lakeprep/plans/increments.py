@@ -53,22 +53,24 @@ def recurate_dates(spark: SparkSession, staging: str, curated: str, dates: Dates
     layout = {field.name: field.dataType for field in summary.schema}
     if stored is None or layout != {field.name: field.dataType for field in stored}:
         curate(spark, staging, curated)
-    else:
-        zones.overwrite_dates(zones.spread_by_date(summary), curated)
+        return
+    zones.overwrite_dates(zones.spread_by_date(summary), curated)
+    for date in set(dates) & _emptied_in_staging_only(spark, staging, curated):
+        zones.overwrite_date_as_empty(spark, curated, date)
 
 
 def recurate_lagging(spark: SparkSession, staging: str, curated: str) -> Dates:
     """Curate again the dates whose row count in staging differs from curated's, and return them.
 
     Counting needs only the footers of staging's files, so this catches up after any number of
-    appends without being told which dates they touched. Dates that staging no longer has keep
-    their curated history. A change that leaves a date's row count as it was goes unnoticed.
+    appends without being told which dates they touched. Dates that have expired from staging
+    keep their curated history. A change that leaves a date's row count as it was goes unnoticed.
     """
     counts = zones.read_zone(spark, staging).groupBy(DATE).count()
     if zones.zone_schema(spark, curated) is not None:
         summed = zones.read_zone(spark, curated).groupBy(DATE).agg(F.sum("row_count"))
         counts = counts.subtract(summed)
-    dates = zones.dates_of(counts)
+    dates = [*zones.dates_of(counts), *_emptied_in_staging_only(spark, staging, curated)]
     if dates:
         recurate_dates(spark, staging, curated, dates)
     return dates
@@ -151,6 +153,11 @@ def merge_history(fetches: DataFrame, path: str, load_id: str) -> None:
     loads.rewrite_dates(versions.unionByName(closed_before), path, [*days, None], load_id)
 
 
+def _emptied_in_staging_only(spark: SparkSession, staging: str, curated: str) -> set[str | None]:
+    emptied = set(zones.empty_dates(spark, staging))
+    return emptied & set(zones.stored_dates(spark, curated)) if emptied else emptied
+
+
 def _require_later(fetches: DataFrame, current: DataFrame, load_id: str) -> None:
     newest_version = current.agg(F.max("valid_from")).scalar()
     if not identified(fetches).where(F.col("fetched_at") <= newest_version).isEmpty():

@@ -1,12 +1,14 @@
 """Keeping a zone fit: few files, few undated rows, and no dates past their retention."""
 
 import datetime
-import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeprep.functions.columns import column
+from lakeprep.operators.skew import join_lookup
 from lakeprep.sources import catalog, loads, zones
+from lakeprep.sources.scratch import materialized
 from lakeprep.sources.zones import Dates
 from lakeprep.vocabulary import DATE
 
@@ -32,28 +34,30 @@ def compact_zone(
     unless it is the only one. Rows, schema and partitioning stay as they are.
     """
     loads.finish_rewrite(spark, path)
-    per_date = data_files(spark, path).groupBy(F.col(DATE).cast("string"))
-    wanted = {}
-    for date, present, size, rows in per_date.agg(
-        F.count("*"), F.sum("bytes"), F.sum("rows")
-    ).collect():
-        needed = max(1, min(math.ceil(size / target_bytes), rows // min_rows))
-        if needed < present:
-            wanted[date] = needed
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        large = {date or zones.UNDATED: count for date, count in wanted.items() if count > 1}
-        file = F.lit(0)
-        if large:
-            counts = F.create_map(*(F.lit(part) for entry in large.items() for part in entry))
+    by_size = F.ceil(F.sum("bytes") / target_bytes)
+    needed = F.greatest(F.least(by_size, F.floor(F.sum("rows") / min_rows)), F.lit(1))
+    # One row per date, numbering the files to be written across all dates.
+    plan = (
+        data_files(spark, path)
+        .groupBy(DATE)
+        .agg(F.count("*").alias("present"), needed.alias("_files"))
+        .where("_files < present")
+        .select(DATE, "_files", F.sum("_files").over(Window.orderBy(DATE)).alias("_end"))
+    )
+    with materialized(plan, "compaction") as plan:
+        per_date = dict(plan.select(F.col(DATE).cast("string"), "_files").collect())
+
+        def arrange(rows: DataFrame) -> DataFrame:
             # A row's place in its file spreads even identical rows evenly, and survives a retry.
             place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-            file = F.pmod(place, F.try_element_at(counts, zones.date_name()))
-        tasks = max(spark.sparkContext.defaultParallelism, 2 * sum(large.values()))
-        return rows.repartition(tasks, F.col(DATE), file)
-
-    dates = list(wanted)
-    loads.rewrite_dates(zones.read_dates(spark, path, dates), path, dates, arrange=arrange)
+            placed = join_lookup(rows.withColumn("_place", place), plan, [DATE])
+            file = (F.col("_end") - 1 - F.pmod("_place", "_files")).cast("int")
+            return placed.repartitionById(sum(per_date.values()), file).select(
+                *map(column, rows.columns)
+            )
+
+        dates = list(per_date)
+        loads.rewrite_dates(zones.read_dates(spark, path, dates), path, dates, arrange=arrange)
     return dates
 
 

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import quote
 from lakeprep.functions.schemas import conform
 from lakeprep.plans.lake import Lake
+from lakeprep.session import SPARK_ERRORS
 from lakeprep.sources.exports import read_csv, write_csv
 from lakeprep.sources.zones import no_rows
 
@@ -49,19 +50,19 @@ def run_statements(
     """
     reports = []
     for name, sql in statements.items():
-        try:
-            saved = export_query(spark, sql, lake.result(name), database)
-        except PySparkException as error:
-            report = spark.range(1).select(
-                F.lit(str(error).strip().partition("\n")[0]).alias("error")
-            )
-            status = "failed"
-        else:
-            report = saved.agg(F.count("*").alias("row_count"))
-            report, status = report.withColumn(
-                "columns", F.lit(", ".join(saved.columns))
-            ), "succeeded"
-        reports.append(
-            conform(report.withColumns({"name": F.lit(name), "status": F.lit(status)}), _REPORT)
-        )
+        outcome = _run(spark, sql, lake.result(name), database)
+        reports.append(conform(outcome.withColumn("name", F.lit(name)), _REPORT))
     return reduce(DataFrame.union, reports, no_rows(spark, _REPORT))
+
+
+def _run(spark: SparkSession, sql: str, path: str, database: str) -> DataFrame:
+    try:
+        saved = export_query(spark, sql, path, database)
+    except SPARK_ERRORS as error:
+        cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+        outcome = {"status": "failed", "error": str(cause).strip().partition("\n")[0]}
+        report = spark.range(1)
+    else:
+        outcome = {"status": "succeeded", "columns": ", ".join(saved.columns)}
+        report = saved.agg(F.count("*").alias("row_count"))
+    return report.withColumns({name: F.lit(value) for name, value in outcome.items()})

@@ -4,11 +4,16 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 JOBS_AT_ONCE = 8
 
+# What a failed job raises. PySpark translates only some of the JVM's exceptions.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -141,11 +141,9 @@ def read_side_output(
 def _publish(spark: SparkSession, path: str, plan: dict, arrange: Arrange) -> None:
     schema = T.StructType.fromJson(plan["schema"])
     rows = spark.read.schema(schema).parquet(files.join(path, _COPIES, plan["copy"]))
-    emptied = (set(plan["dates"]) & set(zones.stored_dates(spark, path))) - set(
-        zones.dates_of(rows)
-    )
+    replaced = set(plan["dates"]) & set(zones.stored_dates(spark, path))
     zones.overwrite_dates(arrange(rows), path)
-    for date in emptied:
+    for date in replaced - set(zones.dates_of(rows)):
         zones.overwrite_date_as_empty(spark, path, date)
     zones.record_schema(spark, path, schema)
     if plan["load_id"] is not None:

@@ -34,6 +34,7 @@ def generate_events(
     tasks = partitions or max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
     draw = Draws(seed, F.col("id"))
     cents = draw.integer("amount", *(round(100 * bound) for bound in V.AMOUNT_RANGE))
+    blob_number = draw.integer("blob", *V.BLOB_NUMBER_RANGE)
     payload = F.struct(
         draw.choice("region", (*V.REGIONS, None)).alias("region"),
         F.format_string(V.SKU_FORMAT, draw.integer("sku", *V.SKU_RANGE)).alias("sku"),
@@ -46,9 +47,7 @@ def generate_events(
         draw.choice("source", V.SOURCES).alias("source"),
         draw.choice("message", V.MESSAGES).alias("message"),
         payload.alias("payload"),
-        F.format_string(
-            V.BLOB_FORMAT, draw.integer("blob", *V.BLOB_NUMBER_RANGE)
-        ).alias("raw_blob"),
+        F.format_string(V.BLOB_FORMAT, blob_number).alias("raw_blob"),
     )
 
 

@@ -19,7 +19,7 @@ from lakeprep.session import settings
 from lakeprep.sources import files
 from lakeprep.vocabulary import DATE
 
-UNDATED = "__HIVE_DEFAULT_PARTITION__"
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE = "_schema.json"
 _EMPTIED = "_emptied"
 
@@ -115,12 +115,8 @@ def dates_of(rows: DataFrame, date: Column | None = None) -> Dates:
 
 def on_dates(dates: Iterable[str | None]) -> Column:
     """Whether a row's ``dt`` is one of ``dates``."""
-    return date_name().isin([date or UNDATED for date in dates])
-
-
-def date_name() -> Column:
-    """A row's ``dt`` as it stands in the name of its folder."""
-    return F.coalesce(F.col(DATE).cast("string"), F.lit(UNDATED))
+    name = F.coalesce(F.col(DATE).cast("string"), F.lit(_UNDATED))
+    return name.isin([date or _UNDATED for date in dates])
 
 
 def discover_schema(spark: SparkSession, path: str) -> T.StructType:
@@ -158,11 +154,11 @@ def _date_last(schema: T.StructType) -> T.StructType:
 
 def _dates_in(spark: SparkSession, path: str) -> Dates:
     names = (name.partition("=") for name in files.child_names(spark, path))
-    return [None if value == UNDATED else value for key, _, value in names if key == DATE]
+    return [None if value == _UNDATED else value for key, _, value in names if key == DATE]
 
 
 def _folder(date: str | None) -> str:
-    return f"{DATE}={date or UNDATED}"
+    return f"{DATE}={date or _UNDATED}"
 
 
 def _read(

@@ -11,13 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeprep.functions.dates import (
-    SECONDS_PER_DAY,
-    SECONDS_PER_HOUR,
-    epoch_date,
-    month_start,
-    utc_date,
-)
+from lakeprep.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, month_start, utc_date
 from lakeprep.operators.bursts import (
     MAX_PAUSE_SECONDS,
     burst_pieces,
@@ -119,7 +113,8 @@ def match_payments(
     """
     days = math.ceil(seconds / SECONDS_PER_DAY)
     # A failure changes only its own match; an order may win failures up to ``seconds`` later.
-    last_date = epoch_date(F.unix_seconds("time") + F.when(F.col("failed"), 0).otherwise(seconds))
+    reach = F.unix_seconds("time") + F.when(F.col("failed"), 0).otherwise(seconds)
+    last_date = utc_date(F.timestamp_seconds(reach))
 
     def load(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession

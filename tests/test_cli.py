@@ -19,9 +19,8 @@ def test_generated_events_go_from_nothing_to_a_saved_answer(spark, lake):
 def test_arrays_are_landed_and_bad_files_reported(spark, lake, tmp_path):
     write_file(tmp_path / "downloads/good.json", json.dumps([{"id": 1, "year": 1984}], indent=1))
     write_file(tmp_path / "downloads/bad.json", {"error": True})
-    assert main(
-        ["refresh", lake.root, "--arrays", str(tmp_path / "downloads"), "--key", "records"]
-    ) == 0
+    downloads = str(tmp_path / "downloads")
+    assert main(["refresh", lake.root, "--arrays", downloads, "--key", "records"]) == 0
     assert rows_of(read_zone(spark, lake.curated)) == [(1, 1, day("1984-01-01"))]
     [rejected] = spark.read.parquet(lake.folder("quarantine", "records")).collect()
     assert rejected.file.endswith("bad.json")

@@ -168,9 +168,8 @@ def test_predicted_messages_beat_the_commonest_label(spark, scale):
     assert {row[2] for row in found} <= set(MESSAGES)
     labelled = [(message, predicted) for _, message, predicted in found if message in MESSAGES]
     commonest = max(Counter(message for message, _ in labelled).values())
-    assert sum(
-        message == predicted for message, predicted in labelled
-    ) >= commonest + 0.3 * len(labelled)
+    correct = sum(message == predicted for message, predicted in labelled)
+    assert correct >= commonest + 0.3 * len(labelled)
 
 
 def test_the_model_reads_whole_texts_and_copes_with_nulls_and_missing_labels(spark):

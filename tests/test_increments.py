@@ -4,6 +4,7 @@ import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeprep.plans import increments, maintenance
 from lakeprep.queries import sql
@@ -74,6 +75,14 @@ def test_catching_up_redoes_only_lagging_dates_and_keeps_expired_history(spark,
     )
 
 
+def test_curated_follows_undated_rows_to_their_recovered_date(spark, lake):
+    write_zone(frame(spark, EVENTS, [(ONE, "api", "a"), (None, "api", "b")]), lake.staging)
+    increments.recurate_lagging(spark, lake.staging, lake.curated)
+    assert maintenance.redate_undated(spark, lake.staging, F.lit(ONE)) == ["2025-01-01"]
+    assert increments.recurate_lagging(spark, lake.staging, lake.curated) == ["2025-01-01", None]
+    assert rows_of(read_zone(spark, lake.curated)) == [("api", 2, 2, ONE)]
+
+
 EARLY = [
     ("moves", 1, 1, "old", ONE),
     ("stays", 5, 2, "new", TWO),
@@ -136,6 +145,16 @@ def test_history_is_merged_load_by_load_within_one_day(spark, lake):
         increments.merge_history(fetches(spark, (8, "02:30", "C")), lake.curated, "out-of-order")
 
 
+def test_a_history_merge_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
+    def merge(row, load_id):
+        return lambda path: increments.merge_history(fetches(spark, row), path, load_id)
+
+    first, second = merge((1, "01:00", "A"), "first"), merge((2, "02:00", "B"), "second")
+    for path in each_interruption(monkeypatch, tmp_path, first, second):
+        history = read_zone(spark, path).select("version_no", "name", "dt")
+        assert_same_rows(history, [(1, "A", ONE), (2, "B", None)])
+
+
 def fill(spark, path):
     for load in range(3):
         rows = [(n, date) for date, size in ((ONE, 40), (None, 2)) for n in [7] * size]

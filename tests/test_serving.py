@@ -136,16 +136,18 @@ def test_a_failing_statement_does_not_stop_the_others(spark, lake, database):
     statements = {
         "typo": "SELEC 1",
         "zero": "SELECT 1 / n AS x FROM staging",
+        "crash": "SELECT reflect('java.lang.Integer', 'parseInt', concat('x', n)) FROM staging",
         "fine": "SELECT * FROM staging",
     }
     report = run_statements(spark, statements, lake, database)
     expected = [
         ("typo", "failed", None, None),
         ("zero", "failed", None, None),
+        ("crash", "failed", None, None),
         ("fine", "succeeded", "n, dt", 2),
     ]
     assert_same_rows(report.drop("error"), expected)
-    assert report.where(F.col("error").isNotNull()).count() == 2
+    assert report.where(F.col("error").isNotNull()).count() == 3
     assert spark.catalog.currentDatabase() == "default"
 
 
