@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column
 from lakeprep.operators.skew import join_lookup
-from lakeprep.sources import catalog, loads, zones
+from lakeprep.sources import catalog, files, loads, zones
 from lakeprep.sources.scratch import materialized
 from lakeprep.sources.zones import Dates
 from lakeprep.vocabulary import DATE
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 MIN_ROWS_PER_FILE = 100_000
+# Copies of a row take almost no space, so bytes alone wouldn't bound the work of a file's task.
+MAX_ROWS_PER_FILE = 5_000_000
+
+_REDATED = "_redated"
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
@@ -27,14 +31,15 @@ def compact_zone(
     path: str,
     target_bytes: int = TARGET_FILE_BYTES,
     min_rows: int = MIN_ROWS_PER_FILE,
+    max_rows: int = MAX_ROWS_PER_FILE,
 ) -> Dates:
     """Rewrite each date that has more files than its size calls for, and return those dates.
 
-    A date gets as many files as it fills at ``target_bytes``, but none of under ``min_rows`` rows
-    unless it is the only one. Rows, schema and partitioning stay as they are.
+    A date gets as many files as it fills at ``target_bytes`` or ``max_rows``, but none of under
+    ``min_rows`` rows unless it is the only one. Rows, schema and partitioning stay as they are.
     """
     loads.finish_rewrite(spark, path)
-    by_size = F.ceil(F.sum("bytes") / target_bytes)
+    by_size = F.ceil(F.greatest(F.sum("bytes") / target_bytes, F.sum("rows") / max_rows))
     needed = F.greatest(F.least(by_size, F.floor(F.sum("rows") / min_rows)), F.lit(1))
     # One row per date, numbering the files to be written across all dates.
     plan = (
@@ -61,19 +66,19 @@ def compact_zone(
     return dates
 
 
-def redate_undated(spark: SparkSession, path: str, date: Column) -> Dates:
-    """Move the undated rows for which ``date`` gives one to that date, and return those dates.
+def redate_undated(spark: SparkSession, path: str, date: Column, load_id: str) -> None:
+    """Move the undated rows for which ``date`` gives one to that date, once per ``load_id``.
 
-    The other undated rows stay where they are, and no other value changes. A full refresh would
-    undo the move, so this belongs after each one.
+    Only the undated partition is rewritten. The rows that leave it are stored aside first and then
+    appended, so a run that is stopped in between finds them again. A full refresh undoes the move.
     """
-    loads.finish_rewrite(spark, path)
-    undated = zones.read_dates(spark, path, [None]).withColumn(DATE, date)
-    found = [day for day in zones.dates_of(undated) if day is not None]
-    if found:
-        rows = undated.unionByName(zones.read_dates(spark, path, found))
-        loads.rewrite_dates(rows, path, [*found, None])
-    return found
+    taken, moving = f"{load_id}.taken", files.join(path, _REDATED)
+    if loads.open_load(spark, path, taken):
+        undated = zones.read_dates(spark, path, [None]).withColumn(DATE, date)
+        loads.write_side_output(undated.where(F.col(DATE).isNotNull()), moving, load_id)
+        loads.rewrite_dates(undated.where(F.col(DATE).isNull()), path, [None], taken)
+    moved = spark.read.parquet(loads.side_output_folder(moving, load_id))
+    loads.append_load(moved, path, load_id)
 
 
 def expire_dates(

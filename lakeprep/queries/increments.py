@@ -147,7 +147,7 @@ def recover_undated_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     write_zone(staged(spark, data_dir), lake.staging)
     time = F.col("event_ts")
-    maintenance.redate_undated(spark, lake.staging, salvaged_date(time))
+    maintenance.redate_undated(spark, lake.staging, salvaged_date(time), "recovery")
     recovered = F.col("dt").isNotNull() & iso_date(time).isNull()
     return (
         read_zone(spark, lake.staging)

@@ -2,11 +2,12 @@
 
 Parquet folders have no transactions, so two kinds of marker file stand in for them:
 
-* ``_loads/<id>`` says whether a load has started or finished. A finished load is skipped, and the
-  rows of an unfinished one are taken back before it runs again.
+* ``_loads/started/<id>`` and ``_loads/finished/<id>`` follow each load. A finished load is skipped,
+  and the rows of an unfinished one are taken back before it runs again.
 * ``_rewrite.json`` points to a complete copy of the dates that are being replaced. If the
   replacement is interrupted, the next job on the zone repeats it from that copy.
 
+A kill while a marker is being written leaves it empty, so each is safe to find empty at that point.
 A zone must have one writer at a time.
 """
 
@@ -38,18 +39,20 @@ def open_load(spark: SparkSession, path: str, load_id: str) -> bool:
     A job that reads the zone to work out its load must call this before it reads.
     """
     finish_rewrite(spark, path)
-    state = files.read_marker(spark, _load_marker(path, load_id))
-    if state == _STARTED:
+    if files.exists(spark, _marker(path, _FINISHED, load_id)):
+        return False
+    started = _marker(path, _STARTED, load_id)
+    if files.read_marker(spark, started):
         own = F.col(LOAD_ID).eqNullSafe(load_id)
         dates = zones.dates_of(zones.read_zone(spark, path).where(own))
         rewrite_dates(zones.read_dates(spark, path, dates).where(~own), path, dates)
-        files.write_marker(spark, _load_marker(path, load_id), "")
-    return state != _FINISHED
+        files.write_marker(spark, started, "")
+    return True
 
 
 def close_load(spark: SparkSession, path: str, load_id: str) -> None:
     """Note that a load is finished, so that it is skipped from now on."""
-    files.write_marker(spark, _load_marker(path, load_id), _FINISHED)
+    files.write_marker(spark, _marker(path, _FINISHED, load_id), "")
 
 
 def append_load(rows: DataFrame, path: str, load_id: str) -> None:
@@ -62,7 +65,7 @@ def append_load(rows: DataFrame, path: str, load_id: str) -> None:
         return
     rows = rows.withColumn(LOAD_ID, F.lit(load_id))
     schema = widen_zone(spark, path, rows.schema)
-    files.write_marker(spark, _load_marker(path, load_id), _STARTED)
+    files.write_marker(spark, _marker(path, _STARTED, load_id), load_id)
     zones.append_rows(conform(rows, schema), path)
     close_load(spark, path, load_id)
 
@@ -118,12 +121,17 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
         _publish(spark, path, json.loads(plan), zones.spread_by_date)
 
 
+def side_output_folder(path: str, load_id: str) -> str:
+    """The folder of one load below ``path``."""
+    return files.join(path, f"load={_checked(load_id)}")
+
+
 def write_side_output(rows: DataFrame, path: str, load_id: str) -> DataFrame:
     """Store a load's rows in a folder of their own, which a repeated load replaces.
 
     Returns the rows as stored.
     """
-    folder = files.join(path, f"load={_checked(load_id)}")
+    folder = side_output_folder(path, load_id)
     rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -151,8 +159,8 @@ def _publish(spark: SparkSession, path: str, plan: dict, arrange: Arrange) -> No
     files.write_marker(spark, files.join(path, _REWRITE), "")
 
 
-def _load_marker(path: str, load_id: str) -> str:
-    return files.join(path, _LOADS, _checked(load_id))
+def _marker(path: str, state: str, load_id: str) -> str:
+    return files.join(path, _LOADS, state, _checked(load_id))
 
 
 def _checked(load_id: str) -> str:

@@ -14,14 +14,19 @@ class Interrupted(Exception):
 
 
 @contextmanager
-def interrupted_after(monkeypatch, writes: int) -> Iterator[None]:
-    """Raise ``Interrupted`` once that many marker files and zone writes have been completed."""
+def interrupted_after(monkeypatch, writes: int, torn: bool = False) -> Iterator[None]:
+    """Raise ``Interrupted`` once that many marker files and zone writes have been completed.
+
+    With ``torn``, a marker that is the last of them is left empty, as after a kill in mid-write.
+    """
     done = count(1)
 
     def stopping(write):
         def wrapper(*args, **kwargs):
             write(*args, **kwargs)
             if next(done) == writes:
+                if torn and write.__name__ == "write_marker":
+                    write(*args[:2], "")
                 raise Interrupted
 
         return wrapper
@@ -33,14 +38,18 @@ def interrupted_after(monkeypatch, writes: int) -> Iterator[None]:
 
 
 def each_interruption(
-    monkeypatch, folder: Path, prepare: Callable[[str], None], job: Callable[[str], None]
+    monkeypatch,
+    folder: Path,
+    prepare: Callable[[str], None],
+    job: Callable[[str], None],
+    torn: bool = False,
 ) -> Iterator[str]:
     """For each write of the job, a copy of the prepared folder where it stopped there and reran."""
     prepare(str(folder / "prepared"))
     for writes in count(1):
         path = str(shutil.copytree(folder / "prepared", folder / f"stopped-{writes}"))
         try:
-            with interrupted_after(monkeypatch, writes):
+            with interrupted_after(monkeypatch, writes, torn):
                 job(path)
         except Interrupted:
             job(path)

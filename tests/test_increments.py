@@ -78,11 +78,26 @@ def test_catching_up_redoes_only_lagging_dates_and_keeps_expired_history(spark,
 def test_curated_follows_undated_rows_to_their_recovered_date(spark, lake):
     write_zone(frame(spark, EVENTS, [(ONE, "api", "a"), (None, "api", "b")]), lake.staging)
     increments.recurate_lagging(spark, lake.staging, lake.curated)
-    assert maintenance.redate_undated(spark, lake.staging, F.lit(ONE)) == ["2025-01-01"]
+    before = {file for file in parquet_files(lake.staging) if "2025-01-01" in file}
+    maintenance.redate_undated(spark, lake.staging, F.lit(ONE), "recovery")
+    assert before < parquet_files(lake.staging)
     assert increments.recurate_lagging(spark, lake.staging, lake.curated) == ["2025-01-01", None]
     assert rows_of(read_zone(spark, lake.curated)) == [("api", 2, 2, ONE)]
 
 
+def test_redating_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
+    def prepare(path):
+        rows = [(ONE, "api", "a"), (None, "api", "b"), (None, "api", "b"), (None, "api", "c")]
+        write_zone(frame(spark, EVENTS, rows), path)
+
+    def redate(path):
+        maintenance.redate_undated(spark, path, F.when(F.col("event_id") == "b", ONE), "recovery")
+
+    for path in each_interruption(monkeypatch, tmp_path, prepare, redate):
+        expected = [("a", ONE), ("b", ONE), ("b", ONE), ("c", None)]
+        assert_same_rows(read_zone(spark, path).select("event_id", "dt"), expected)
+
+
 EARLY = [
     ("moves", 1, 1, "old", ONE),
     ("stays", 5, 2, "new", TWO),
@@ -176,9 +191,12 @@ def test_compaction_keeps_all_rows_and_survives_a_stop_at_any_point(spark, tmp_p
         assert maintenance.compact_zone(spark, path) == []
 
 
-def test_compaction_splits_a_large_date_of_identical_rows(spark, lake):
+@pytest.mark.parametrize(
+    "limits", [{"target_bytes": 1, "min_rows": 60}, {"min_rows": 1, "max_rows": 60}], ids=str
+)
+def test_compaction_splits_a_large_date_of_identical_rows(spark, lake, limits):
     fill(spark, lake.staging)
-    maintenance.compact_zone(spark, lake.staging, target_bytes=1, min_rows=60)
+    maintenance.compact_zone(spark, lake.staging, **limits)
     sizes = rows_of(maintenance.data_files(spark, lake.staging).select("dt", "rows"))
     large = [rows for date, rows in sizes if date == ONE]
     assert len(large) == 2 and sum(large) == 120 and min(large) > 30

@@ -31,15 +31,17 @@ def test_a_load_is_added_once_and_leaves_present_files_alone(spark, lake):
     )
 
 
-def test_an_append_that_widens_a_type_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("torn", [False, True], ids=["after a write", "in mid-write"])
+def test_a_widening_append_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch, torn):
     load = frame(spark, "n string, dt date", [("x", TWO), ("x", TWO), ("y", THREE)])
 
     def prepare(path):
         loads.append_load(frame(spark, SCHEMA, [(1, ONE), (2, TWO)]), path, "first")
 
-    for path in each_interruption(
-        monkeypatch, tmp_path, prepare, lambda path: loads.append_load(load, path, "second")
-    ):
+    def append(path):
+        loads.append_load(load, path, "second")
+
+    for path in each_interruption(monkeypatch, tmp_path, prepare, append, torn):
         assert_same_rows(contents(spark, path), [("1", ONE), ("2", TWO), *rows_of(load)])
 
 
