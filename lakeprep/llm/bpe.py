@@ -7,8 +7,8 @@ are remembered, and a piece of any length takes near-linear time.
 
 The join is exact. A sequence is the encoding of its bytes if and only if every two neighbouring
 tokens are the encoding of theirs (Berglund and van der Merwe, "Formalizing BPE Tokenization",
-2023). If a window comes back with its first and last token unchanged, each pair of neighbours in
-the joined sequence stems from some valid encoding, so no token outside the window can change.
+2023). The pairs inside a window and outside it already are. So the window grows until the two
+pairs across its edges encode to themselves, and then no token outside it can change.
 
 Both directions are a single pass without a shuffle.
 """
@@ -33,10 +33,11 @@ from lakeprep.llm.batches import Compute, Memo, utf8, with_computed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_BYTES = 4
-_REMEMBERED_BYTES = 64
+# Halves of up to so many bytes, and windows of up to so many tokens, are remembered.
+_REMEMBERED = 16
 _FAN_IN = 1024
 
-Tokens = tuple[bytes, ...]
+Tokens = tuple[int, ...]
 
 
 @dataclass(frozen=True)
@@ -118,39 +119,42 @@ class TreeEncoder:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.packed_ids = Memo(self._packed_ids).__getitem__
-        self._short_trees = Memo(self._tree, 100_000)
-        self._short_windows = Memo(self._merged, 100_000)
+        self.packed_ids = Memo(self._packed_ids, 500_000).__getitem__
+        self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
+        self._halves = Memo(self.tokens, 250_000)
+        self._windows = Memo(self._encoded_again, 250_000)
 
     def tokens(self, data: bytes) -> Tokens:
         """What merging the bytes in order of rank would give."""
-        return self._short_trees[data] if len(data) <= _REMEMBERED_BYTES else self._tree(data)
+        if len(data) <= _LEAF_BYTES:
+            return self._merged(data)
+        middle = len(data) // 2
+        half = self._halves.__getitem__ if middle <= _REMEMBERED else self.tokens
+        return self.join(half(data[:middle]), half(data[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The tokens of two encoded byte strings put end to end."""
-        back = ahead = 1
-        while left and right:
-            data = b"".join(left[-back:] + right[:ahead])
-            short = len(data) <= _REMEMBERED_BYTES
-            window = self._short_windows[data] if short else self._merged(data)
-            left_holds = back >= len(left) or window[0] == left[-back]
-            right_holds = ahead >= len(right) or window[-1] == right[ahead - 1]
+        windows, back, ahead = self._windows, 1, 1
+        while True:
+            seam = left[-back:] + right[:ahead]
+            window = windows[seam] if len(seam) <= _REMEMBERED else self._encoded_again(seam)
+            if window == seam:
+                return left + right
+            before, after = left[:-back], right[ahead:]
+            left_holds = not before or windows[pair := (before[-1], window[0])] == pair
+            right_holds = not after or windows[pair := (window[-1], after[0])] == pair
             if left_holds and right_holds:
-                return left[:-back] + window + right[ahead:]
+                return before + window + after
             back, ahead = back if left_holds else 2 * back, ahead if right_holds else 2 * ahead
-        return left + right
 
     def _packed_ids(self, piece: str) -> bytes:
         data = piece.encode()
         # A piece that is a token stands for itself, even if no series of merges leads to it.
-        tokens = (data,) if data in self.ranks else self._tree(data)
-        return array("i", map(self.ranks.__getitem__, tokens)).tobytes()
+        tokens = (self.ranks[data],) if data in self.ranks else self.tokens(data)
+        return array("i", tokens).tobytes()
 
-    def _tree(self, data: bytes) -> Tokens:
-        if len(data) <= _LEAF_BYTES:
-            return self._merged(data)
-        middle = len(data) // 2
-        return self.join(self.tokens(data[:middle]), self.tokens(data[middle:]))
+    def _encoded_again(self, tokens: Tokens) -> Tokens:
+        return self._merged(b"".join(map(self._bytes_of, tokens)))
 
     def _merged(self, data: bytes) -> Tokens:
         """Merge the neighbours of lowest rank, the leftmost first, until none can be merged."""
@@ -169,4 +173,4 @@ class TreeEncoder:
                 heapq.heappush(queue, (rank, before, end))
             if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
                 heapq.heappush(queue, (rank, start, end_of[end]))
-        return tuple([data[start:end] for start, end in enumerate(end_of) if end])
+        return tuple([rank_of(data[start:end]) for start, end in enumerate(end_of) if end])
