@@ -24,7 +24,7 @@ from lakeprep.sources.scratch import materialize
 Keys = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 HEAD_KEYS = 500_000
-_PENDING_KEYS = 2_000_000
+_PENDING_KEYS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -38,24 +38,21 @@ class KeyTable:
 def count_keys(docs: DataFrame, keys_of: Keys, is_training: Column, text_col: str) -> DataFrame:
     """Each ``key`` with its ``total`` count and its count in training rows, ``trained``."""
 
-    def summed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        keys, totals, trained = map(np.concatenate, zip(*parts))
-        slots, distinct = pd.factorize(keys)
-        sums = (np.bincount(slots, counts).astype(np.int64) for counts in (totals, trained))
-        return pa.RecordBatch.from_arrays([distinct, *sums], ["key", "total", "trained"])
+    def counted(parts: list[np.ndarray], learns: bool) -> pa.RecordBatch:
+        keys, counts = np.unique(np.concatenate(parts), return_counts=True)
+        parts.clear()
+        return pa.record_batch([keys, counts, counts * learns], ["key", "total", "trained"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        pending = {True: [], False: []}
         for batch in slices(batches):
             keys, lengths = keys_of(batch["text"].to_pylist())
-            slots, distinct = pd.factorize(keys)
-            learns = np.repeat(batch["learns"].to_numpy(zero_copy_only=False), lengths)
-            parts.append((distinct, np.bincount(slots), np.bincount(slots, learns)))
-            if sum(len(part[0]) for part in parts) >= _PENDING_KEYS:
-                yield summed(parts)
-                parts = []
-        if parts:
-            yield summed(parts)
+            flags = np.repeat(batch["learns"].to_numpy(zero_copy_only=False), lengths)
+            for learns, parts in pending.items():
+                parts.append(keys[flags == learns])
+                if sum(map(len, parts)) >= _PENDING_KEYS:
+                    yield counted(parts, learns)
+        yield from (counted(parts, learns) for learns, parts in pending.items() if parts)
 
     texts = docs.select(is_training.eqNullSafe(True).alias("learns"), utf8(text_col).alias("text"))
     partial = texts.mapInArrow(run, "key long, total long, trained long")
@@ -75,8 +72,8 @@ def sum_over_keys(
     It holds the text's number of ``keys``, how many of them were ``known`` in training, and the
     ``sum`` of their values. The tables must have every key of these texts.
     """
-    context = docs.sparkSession.sparkContext
-    heads = [(entry.keys_of, context.broadcast(_head(entry, head_keys))) for entry in tables.values()]
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    heads = [(entry.keys_of, broadcast(_head(entry, head_keys))) for entry in tables.values()]
 
     def setup() -> Compute:
         adders = [_adder(keys_of, *head.value) for keys_of, head in heads]
@@ -93,8 +90,9 @@ def sum_over_keys(
     for name, entry in tables.items():
         own = column(name)
         tail = partial.select("n", F.explode(own["tail"]).alias("key"))
-        totals = F.struct(F.count_if(F.col("trained") > 0).alias("known"), F.sum("value").alias("sum"))
-        rest = join_lookup(tail, entry.table, ["key"]).groupBy("n").agg(totals.alias(f"{name}_rest"))
+        totals = F.count_if(F.col("trained") > 0).alias("known"), F.sum("value").alias("sum")
+        rest = join_lookup(tail, entry.table, ["key"]).groupBy("n")
+        rest = rest.agg(F.struct(*totals).alias(f"{name}_rest"))
         result = result.join(rest, "n", "left")
         added = (
             (own[part] + F.coalesce(F.col(f"{name}_rest")[part], F.lit(0))).alias(part)

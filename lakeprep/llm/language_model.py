@@ -1,12 +1,9 @@
-"""Language-model scores by context-tree weighting (Willems, Shtarkov and Tjalkens, 1995).
+"""Scoring texts by a byte-level language model that is learned from the corpus itself.
 
-Each byte is split into eight binary decisions. Each decision has a tree of contexts, from no byte
-up to ``depth`` preceding bytes, with a Krichevsky-Trofimov estimate at each node. Weighting mixes
-all prunings of that tree by how well they explain the training text. A text is scored by the
-mixture's prediction after training; scoring doesn't update the counts.
+The byte grams of all documents are counted, ``context_tree`` turns the counts into probabilities,
+and those are summed over each text. Scoring uses the mixture as it stands after training, and
+doesn't update it.
 
-Spark builds the trees level by level from the counts of all documents: aggregations from the
-leaves up, then joins from the root down. No node is pruned, and the model is never in one place.
 A unigram model over words, with one added to each count, is scored alongside as a baseline.
 
 Both models see a text's words, with A to Z lower-cased, and then an end. A null or empty text is
@@ -20,9 +17,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.llm.context_tree import weigh_contexts
 from lakeprep.llm.key_tables import HEAD_KEYS, KeyTable, count_keys, sum_over_keys
 from lakeprep.llm.text import word_hashes
-from lakeprep.operators.skew import join_lookup
 from lakeprep.sources.scratch import materialize
 
 # No word holds a line break, so it can stand for the end, and for what precedes the start.
@@ -68,76 +65,6 @@ def score_texts(
     return scored.drop(*tables)
 
 
-def weigh_contexts(grams: DataFrame, depth: int) -> DataFrame:
-    """Add ``value``, the log10 probability of each gram's last byte after its context.
-
-    A ``key`` holds the byte in its lowest eight bits and ever older context bytes above. A node is
-    the same with the byte replaced by a 1 and the bits decided so far, so a node's parent is its
-    lower bytes. Grams that training lacks bring nodes without counts, which change no weight.
-    """
-    place = F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place")
-    decisions = grams.select("*", place).select(
-        *grams.columns,
-        F.expr("(key & ~255L) | shiftright((key & 255) | 256, place + 1)").alias("node"),
-        F.expr("shiftright(key, place) & 1").alias("bit"),
-    )
-    leaves = decisions.groupBy("node").agg(
-        F.sum(F.col("trained") * (1 - F.col("bit"))).alias("zeros"),
-        F.sum(F.col("trained") * F.col("bit")).alias("ones"),
-    )
-
-    # Upwards: a node's weighted probability is half its own estimate's, half its children's.
-    own = _log_kt(F.col("zeros"), F.col("ones"))
-    levels = {depth: materialize(leaves, "level").withColumns({"weighted": own, "trust": F.lit(1.0)})}
-    for order in reversed(range(depth)):
-        sums = levels[order + 1].groupBy(_ancestor(order).alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("split")
-        )
-        sums = sums.withColumn("own", own)
-        gap = F.col("own") - F.col("split")
-        weighted = F.greatest("own", "split") + F.log1p(F.exp(-F.abs(gap))) - math.log(2)
-        level = sums.withColumns({"weighted": weighted, "trust": 1 / (1 + F.exp(-gap))})
-        levels[order] = materialize(level.drop("own", "split"), "level")
-
-    # Downwards: each node gives its estimate its trusted share of the weight that is left.
-    mixed = None
-    for order in range(depth + 1):
-        level = levels[order]
-        if mixed is None:
-            level = level.withColumns({"p_one": F.lit(0.0), "left": F.lit(1.0)})
-        else:
-            parents = mixed.withColumnRenamed("node", "parent")
-            level = join_lookup(level.withColumn("parent", _ancestor(order - 1)), parents, ["parent"])
-        estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
-        mixed = level.select(
-            "node",
-            (F.col("p_one") + F.col("left") * F.col("trust") * estimate).alias("p_one"),
-            (F.col("left") * (1 - F.col("trust"))).alias("left"),
-        )
-
-    chance = F.when(F.col("bit") == 1, F.col("p_one")).otherwise(1 - F.col("p_one"))
-    predicted = join_lookup(decisions, mixed, ["node"]).groupBy(*grams.columns)
-    return predicted.agg(F.sum(F.log10(F.greatest(chance, F.lit(1e-16)))).alias("value"))
-
-
-def _ancestor(order: int) -> Column:
-    return F.col("node").bitwiseAND((1 << 8 * (order + 1)) - 1)
-
-
-def _log_kt(zeros: Column, ones: Column) -> Column:
-    """The log of the probability that the Krichevsky-Trofimov estimator gives these counts."""
-    log = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0)
-    return F.when(zeros + ones == 0, 0.0).otherwise(log - math.log(math.pi))
-
-
-def _log_gamma(x: Column) -> Column:
-    """Stirling's series, taken six steps further up, where it is good to nine places."""
-    z = x + 6
-    series = (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
-    steps = F.log(math.prod((x + step for step in range(1, 6)), start=x))
-    return (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + series - steps
-
-
 def _word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     hashes = [word_hashes([*text.lower().split(), END]) for text in texts]
     return np.concatenate(hashes).view(np.int64), np.array([*map(len, hashes)], np.int64)

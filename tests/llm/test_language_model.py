@@ -1,5 +1,6 @@
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ DEPTH = 3
 
 
 def decisions(text: str | None) -> Counter:
-    """How often each bit follows its bytes of context, newest first, and its byte's earlier bits."""
+    """How often each bit follows its context, newest byte first, and its byte's earlier bits."""
     stream = b"\n" * DEPTH + " ".join(words_of(text)).encode() + b"\n"
     grams = Counter(stream[at - DEPTH : at + 1] for at in range(DEPTH, len(stream)))
     found = Counter()
@@ -46,20 +47,21 @@ def test_scores_equal_ratios_of_weighted_probabilities_with_any_head(spark):
         trees[prefix][context, bit] += count
     words = Counter(word for text in training for word in [*words_of(text), None])
 
+    @cache
+    def log_chance(context: bytes, prefix: str, bit: int) -> float:
+        return log_weighted(trees[prefix] + Counter([(context, bit)])) - log_weighted(trees[prefix])
+
     def expected(text: str | None) -> tuple:
-        score = sum(
-            count * (log_weighted(trees[prefix] + Counter([(context, bit)])) - log_weighted(trees[prefix]))
-            for (context, prefix, bit), count in decisions(text).items()
-        )
+        score = sum(count * log_chance(*decision) for decision, count in decisions(text).items())
         tokens = [*words_of(text), None]
         base = sum(math.log10((words[t] + 1) / (words.total() + len(words) + 1)) for t in tokens)
         known = sum(token in words for token in tokens)
         return len(tokens), known, words.total(), base, score / math.log(10)
 
     docs = with_clutter(texts(spark, rows), "score", "key")
+    learns = F.col("doc_id") % 3 > 0
     for head_keys in (20, 100_000):
-        scored = score_texts(docs, F.col("doc_id") % 3 > 0, ["text", "n"], DEPTH, head_keys=head_keys)
-        found = rows_of(scored)
+        found = rows_of(score_texts(docs, learns, ["text", "n"], DEPTH, head_keys=head_keys))
         assert Counter(row[0] for row in found) == Counter(text for _, text in rows)
         for text, clutter, *figures, _ in found:
             assert clutter == "clutter"
