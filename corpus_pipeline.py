@@ -28,7 +28,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, the one with the smallest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, the smallest id."""
     return drop_near_duplicates(docs)
 
 
@@ -38,7 +38,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, and a digest of what they decode to for checking against the text."""
+    """Each row's ``token_ids``, and a digest of what they decode to, to check against the text."""
     return queries.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -84,7 +84,8 @@ def _threat(scope: int, symbol: int) -> Arc:
 
 
 def _negation(scope: int, symbol: int) -> Arc:
-    return _scope_after(scope, symbol, NEGATION), symbol, NEGATED if symbol == HIT and scope else 1.0
+    weight = NEGATED if symbol == HIT and scope else 1.0
+    return _scope_after(scope, symbol, NEGATION), symbol, weight
 
 
 def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:

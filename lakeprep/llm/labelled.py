@@ -20,7 +20,7 @@ def labelled_sample(
     Null labels and ids are ignored, and several labels of one id are averaged. Labels whose
     document is absent still count towards the limit, which is what bounds the broadcast.
     """
-    votes = labels.select(column(id_col).alias("id"), column(label_col).cast("double").alias("vote"))
+    votes = labels.select(column(id_col), column(label_col).cast("double")).toDF("id", "vote")
     chosen = votes.dropna().groupBy("id").agg(F.avg("vote").alias("label"))
     chosen = chosen.orderBy(F.xxhash64("id"), "id").limit(limit)
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))

@@ -135,8 +135,8 @@ def _matches(words: Column, keywords: Column, gated: Column) -> Column:
             F.concat(F.lit("<"), F.get(words, place)),
             F.slice(words, place + 2, REACH),
         )
-        own_rules = gated[F.get(words, place)]
-        tried = let(window, lambda text: F.transform(own_rules, lambda rule: detect(place, text, rule)))
+        rules = gated[F.get(words, place)]
+        tried = let(window, lambda text: F.transform(rules, lambda rule: detect(place, text, rule)))
         return F.array_compact(tried)
 
     marks = F.transform(words, lambda word, place: F.when(F.array_contains(keywords, word), place))
@@ -149,10 +149,11 @@ def _resolved(matches: Column) -> Column:
 
     def beats(rival: Column, own: Column) -> Column:
         start, end = rival["first_word"] - own["first_word"], rival["last_word"] - own["last_word"]
-        overlaps = (rival["first_word"] <= own["last_word"]) & (own["first_word"] <= rival["last_word"])
-        contains = (start <= 0) & (end >= 0) & ((start < end) | (rival["position"] < own["position"]))
+        apart = (rival["first_word"] > own["last_word"]) | (own["first_word"] > rival["last_word"])
+        is_earlier_rule = rival["position"] < own["position"]
+        contains = (start <= 0) & (end >= 0) & ((start < end) | is_earlier_rule)
         outranks = rival["priority"] > own["priority"]
-        return overlaps & outranks | (rival["priority"] == own["priority"]) & contains
+        return (~apart & outranks) | ((rival["priority"] == own["priority"]) & contains)
 
     def judged(found: Column, index: Column) -> Column:
         nearby = F.slice(matches, F.greatest(index - 2 * REACH, F.lit(0)) + 1, 4 * REACH + 1)

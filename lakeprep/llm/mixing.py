@@ -99,8 +99,7 @@ def plan_mix(
 
     ``size`` defaults to the number of words in the column ``text``.
     """
-    size = word_count(text_of("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))
-    rows = packed(docs, id=column(id_col), source=column(source_col), size=size)
+    rows = packed(docs, id=column(id_col), source=column(source_col), size=_size(size))
     rates = source_rates(rows.select("source", "size"), weights, share, max_epochs)
     draw = Draws(seed, F.col("id")).integer("mix", 0, _DRAW_STEPS - 1) / _DRAW_STEPS
     whole = F.floor("rate")
@@ -113,11 +112,22 @@ def plan_mix(
     )
 
 
-def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
-    """The mix itself: each row, unchanged, as often as ``plan_mix`` says with these options."""
-    id_col, source_col = options.pop("id_col", "doc_id"), options.pop("source_col", "source")
-    size = options.pop("size") if "size" in options else word_count(text_of("text"))
-    rows = packed(docs, doc_id=column(id_col), source=column(source_col), size=size)
-    planned = plan_mix(rows, weights, size=F.col("size"), **options)
+def mix_sources(
+    docs: DataFrame,
+    weights: Weights,
+    share: float = 1.0,
+    max_epochs: float = 3.0,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    size: Column | None = None,
+) -> DataFrame:
+    """The mix itself: each row, unchanged, as many times as ``plan_mix`` says."""
+    rows = packed(docs, doc_id=column(id_col), source=column(source_col), size=_size(size))
+    planned = plan_mix(rows, weights, share, max_epochs, seed, size=F.col("size"))
     turns = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return unpacked(planned.select("row", turns))
+
+
+def _size(size: Column | None) -> Column:
+    return word_count(text_of("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))

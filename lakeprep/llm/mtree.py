@@ -103,11 +103,11 @@ def top_k(
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     asked = asked.withColumn("version", F.xxhash64("vector")).withColumns(
         {
-            "shard": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last_shard))),
+            "shard": _each_below(last_shard + 1),
             "block": F.pmod(F.xxhash64("id", "version"), F.lit(blocks)),
         }
     )
-    pages = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+    pages = index.withColumn("block", _each_below(blocks))
     hits = pages.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
     order = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     ranked = hits.applyInArrow(answer, _HITS).withColumn("rank", F.row_number().over(order))
@@ -174,9 +174,8 @@ def search(
     queue = [(0.0, 0, everyone, np.zeros(len(queries)), np.zeros(len(queries)))]
     while queue:
         _, number, rows, bounds, to_parent = heapq.heappop(queue)
-        targets, parent_distances, radii = (
-            pages[name][number].values.to_numpy() for name in ("targets", "parent_distances", "radii")
-        )
+        entries = (pages[name][number].values for name in ("targets", "parent_distances", "radii"))
+        targets, parent_distances, radii = (values.to_numpy() for values in entries)
         reach = distance(rows, best[rows, -1:]) + margin[rows, None]
         nearest_possible = np.abs(to_parent[:, None] - parent_distances) - radii
         needed = (bounds[:, None] <= reach) & (nearest_possible <= reach)
@@ -201,18 +200,23 @@ def search(
             for child, radius, to_child in zip(targets, radii, distance(rows, scores).T):
                 going = to_child - radius <= reach[:, 0]
                 if going.any():
-                    bounds = to_child[going] - radius
-                    heapq.heappush(queue, (bounds.min(), child, rows[going], bounds, to_child[going]))
+                    to_centre = to_child[going]
+                    bounds = to_centre - radius
+                    heapq.heappush(queue, (bounds.min(), child, rows[going], bounds, to_centre))
     return best_ids, best, products
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = column(vector_col).cast("array<long>")
     square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    named = rows.select(column(id_col).cast("long").alias("id"), vector.alias("vector"), square.alias("square"))
+    named = rows.select(column(id_col).cast("long"), vector, square).toDF("id", "vector", "square")
     return named.where(F.col("id").isNotNull() & (F.col("square") < 2.0**61)).drop("square")
 
 
+def _each_below(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+
+
 def _lifted(vectors: np.ndarray, length: float) -> np.ndarray:
     squares = np.square(vectors, dtype=float).sum(axis=1)
     return np.column_stack([vectors, np.sqrt(np.maximum(length**2 - squares, 0))])

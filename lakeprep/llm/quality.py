@@ -22,13 +22,15 @@ from lakeprep.llm.text import word_hashes
 _WORDS, _SHAPES, _LENGTHS, _DISTANCES = 509, 383, 12 * 12, 24
 TERMS = _WORDS + _SHAPES + _LENGTHS + _DISTANCES
 
-_CLASSES = np.zeros(256, np.uint16)
-for _number, _members in enumerate(
-    [string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", *string.punctuation]
-):
-    _CLASSES[list(_members.encode())] = _number + 1
-_CLASSES[128:] = _CLASSES[ord("a")]
-_KINDS = int(_CLASSES.max()) + 1
+# Each punctuation sign is a class of its own. Bytes beyond ASCII count as lower-case letters.
+_MEMBERS = [
+    string.ascii_lowercase.encode() + bytes(range(128, 256)),
+    *(text.encode() for text in (string.ascii_uppercase, string.digits, " \t", "\r\n")),
+    *(sign.encode() for sign in string.punctuation),
+]
+_CLASS_OF = {byte: number for number, members in enumerate(_MEMBERS, 1) for byte in members}
+_CLASSES = np.array([_CLASS_OF.get(byte, 0) for byte in range(256)], np.uint16)
+_KINDS = len(_MEMBERS) + 1
 _SHAPE_TERMS = np.arange(_KINDS**3) * 2654435761 % (1 << 32) % _SHAPES
 
 _BLOCK = 256

@@ -32,7 +32,7 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document for a mix as large as the corpus, in three epochs at most."""
+    """The words taken from each document for a mix of the corpus's size, at most three times."""
     docs = table(spark, data_dir, "documents")
     planned = mixing.plan_mix(docs, mixing.cycled_weights(SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -97,7 +97,8 @@ WITH vectors AS (
     FROM embeddings
     WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
 ), scored AS (
-    SELECT q.vec_id AS query_id, c.vec_id, CAST(list_dot_product(q.vector, c.vector) AS BIGINT) AS score
+    SELECT q.vec_id AS query_id, c.vec_id,
+           CAST(list_dot_product(q.vector, c.vector) AS BIGINT) AS score
     FROM vectors AS q JOIN vectors AS c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 ), ranked AS (
@@ -131,8 +132,8 @@ def report_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the copy that stays, which is the one with the largest id."""
-    docs = table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(text_of("text"), 256))
-    marked = mark_exact_copies(docs, keep="largest")
+    docs, digest = table(spark, data_dir, "documents"), F.sha2(text_of("text"), 256)
+    marked = mark_exact_copies(docs.withColumn("text_sha256", digest), keep="largest")
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -28,7 +28,8 @@ _STEM_LENGTHS = range(3, 9)
 # A term is a whole word, or a stem followed by "-".
 SEED_TERMS = (grammar.WORDS[grammar.INSULT] + " " + grammar.WORDS[grammar.HARM]).split()
 SEED_WEIGHT, SEED_BIAS = 4.0, -5.0
-# Clauses count in full in a text of up to about this many tokens, and by their share in longer ones.
+SEED_WEIGHTS = dict.fromkeys(SEED_TERMS, SEED_WEIGHT)
+# Clauses count in full in a text of up to about so many tokens, and by their share in longer ones.
 _SHORT_TEXT = 100
 # A clause aimed at someone in the grammar's own words is toxic however long the text around it.
 _DIRECT_SCORE = 0.9
@@ -38,7 +39,7 @@ _DIRECT_SCORE = 0.9
 class ToxicityModel:
     """Log odds: the ``bias`` plus each term's weight times its grammar-weighted density."""
 
-    weights: dict[str, float] = field(default_factory=lambda: dict.fromkeys(SEED_TERMS, SEED_WEIGHT))
+    weights: dict[str, float] = field(default_factory=SEED_WEIGHTS.copy)
     bias: float = SEED_BIAS
 
 
@@ -67,7 +68,7 @@ def fit_toxicity(
             def compute(texts: pa.Array) -> list[pa.Array]:
                 found = [reader.densities(text) for text in texts.to_pylist()]
                 return [
-                    pa.array([[places[term] for term in own] for own in found], pa.list_(pa.int32())),
+                    pa.array([list(map(places.get, own)) for own in found], pa.list_(pa.int32())),
                     pa.array([list(own.values()) for own in found], pa.list_(pa.float32())),
                 ]
 
@@ -78,8 +79,8 @@ def fit_toxicity(
     if not len(table):
         return ToxicityModel()
     weights, bias = _logistic_fit(table.sort_by("id").combine_chunks(), len(terms))
-    seeds = set(SEED_TERMS)
-    return ToxicityModel({t: w for t, w in zip(terms, weights.tolist()) if w or t in seeds}, bias)
+    fitted = zip(terms, weights.tolist())
+    return ToxicityModel({term: w for term, w in fitted if w or term in SEED_WEIGHTS}, bias)
 
 
 def score_toxicity(
@@ -97,12 +98,12 @@ def score_toxicity(
     def setup() -> Compute:
         reader = _Reader(model.weights)
 
+        def weigh(hits: list[tuple[str, float]]) -> float:
+            return sum(own * model.weights[t] for word, own in hits for t in reader.terms[word])
+
         def judge(text: bytes) -> tuple[float, int, str | None]:
             tokens, clauses = reader.clauses(text)
-            weighed = [
-                (sum(w * model.weights[t] for word, w in hits for t in reader.terms[word]), start, end)
-                for start, end, hits in clauses
-            ]
+            weighed = [(weigh(hits), start, end) for start, end, hits in clauses]
             odds = model.bias + sum(weight for weight, _, _ in weighed) * _density(tokens)
             hits = (hit for _, _, own in clauses for hit in own)
             is_direct = any(_is_direct(word, weight) for word, weight in hits)
@@ -183,7 +184,8 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     listed = with_computed(sample, utf8("text"), "terms array<string>", lambda: compute, ["label"])
     counts = listed.select(F.explode("terms").alias("term"), "label").groupBy("term")
     counts = counts.agg(F.sum("label").alias("toxic"), F.count("*").alias("docs"))
-    excess = (F.col("toxic") - rate * F.col("docs")) / F.sqrt(rate * (1 - rate) * (F.col("docs") + 2))
+    deviation = F.sqrt(rate * (1 - rate) * (F.col("docs") + 2))
+    excess = (F.col("toxic") - rate * F.col("docs")) / deviation
     telling = counts.withColumn("excess", excess).where("toxic >= 3 AND excess >= 2")
     return [row.term for row in telling.orderBy(F.desc("excess"), "term").limit(limit).collect()]
 

@@ -43,7 +43,8 @@ def test_every_signature_compiles_and_has_a_keyword_within_reach():
 
 
 def test_priority_and_containment_resolve_overlaps_and_all_places_are_reported(spark):
-    rules = [Rule("outer", "a <b c"), Rule("inner", "<b c"), Rule("top", "<c d", 9), Rule("aa", "<x x")]
+    rules = [Rule("outer", "a <b c"), Rule("inner", "<b c"), Rule("top", "<c d", 9)]
+    rules.append(Rule("twice", "<x x"))
     first, second = scanned(spark, ["a b c, b c d", "X-x_x"], rules=rules)
     assert [(d.label, d.first_word, d.last_word, d.suppressed) for d in first.detections] == [
         ("outer", 0, 2, False),

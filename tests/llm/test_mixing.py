@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,17 @@ SCHEMA = "doc_id long, text string, source string"
 
 
 def test_the_excess_of_capped_sources_is_shared_again_until_none_is_above(spark):
-    sizes = frame(spark, "source string, size long", [("B", 10), ("a", 110), ("é", 880), (None, 0)])
+    rows = [("B", 10), ("a", 110), ("é", 880), (None, 0)]
+    sizes = frame(spark, "source string, size long", rows)
     # At first only B is above its ceiling; its excess then lifts a above its own.
     assert_same_rows(
         source_rates(sizes, cycled_weights([5, 2, 1])),
-        [("B", 10, 30.0, 3.0), ("a", 110, 330.0, 3.0), ("é", 880, 640.0, 640 / 880), (None, 0, 0.0, 0.0)],
+        [
+            ("B", 10, 30.0, 3.0),
+            ("a", 110, 330.0, 3.0),
+            ("é", 880, 640.0, 640 / 880),
+            (None, 0, 0.0, 0.0),
+        ],
     )
 
 
@@ -23,7 +30,7 @@ def test_weights_cycle_in_code_point_order_across_many_partitions(spark):
     names = [*(f"s{n}" for n in range(500)), "￿", "😀", None]
     with_weights = cycled_weights([5, 2, 1])(frame(spark, "source string", names).repartition(5))
     ordered = [*sorted(names[:-1]), None]
-    assert_same_rows(with_weights, [(name, [5.0, 2.0, 1.0][n % 3]) for n, name in enumerate(ordered)])
+    assert_same_rows(with_weights, list(zip(ordered, cycle([5.0, 2.0, 1.0]))))
 
 
 def test_the_mix_meets_its_targets_and_does_not_depend_on_partitioning(spark):

@@ -13,7 +13,8 @@ def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
         scores = [(-sum(a * b for a, b in zip(query, v)), n) for n, v in rows if n != query_id]
-        found += [(query_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
+        best = enumerate(sorted(scores)[:k], 1)
+        found += [(query_id, rank, n, -score) for rank, (score, n) in best]
     return found
 
 
@@ -22,7 +23,7 @@ def test_results_equal_brute_force_across_shards_blocks_and_ties(spark):
     vectors = (draw.integers(-3, 4, (500, 4)) * draw.integers(1, 30, (500, 1))).tolist()
     rows = list(enumerate([*vectors, *[[90, 90, 0, 0]] * 200, [], [7], [0] * 4, [1] * 6, [2**29]]))
     rows += [rows[3]] * 9
-    queries = [*rows[:705:20], *rows[700:705]][:35] + rows[701:705]
+    queries = rows[:700:20] + rows[700:705]
     useless = [(None, [1]), (900, None), (901, [1, None]), (902, [2**40])]
     table = with_clutter(frame(spark, VECTORS, rows + useless), "shard", "square")
     index = mtree.build_index(table, shard_rows=300, page_size=4)

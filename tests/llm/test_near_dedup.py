@@ -44,15 +44,16 @@ def hard_corpus() -> list[tuple]:
         found.append(chain := edited(chain, 3, draw))
     found += [prose(20, 120) + prose(30 + n, draw.randint(5, 30)) for n in range(40)]
     draw.shuffle(found)
-    rows = list(enumerate([*map(" ".join, found), *ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "ÉA", "éa"]))
+    odd = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one two", "ÉA", "éa"]
+    rows = list(enumerate([*map(" ".join, found), *odd]))
     return [*rows, rows[3], (None, rows[4][1])]
 
 
 @pytest.mark.parametrize(("width", "percent", "block"), [(3, 85, 256), (5, 80, 4)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, width, percent, block):
     rows = hard_corpus()
-    rule = Similarity(width, percent / 100, block=block)
-    assert_same_rows(near_duplicate_groups(texts(spark, rows), rule), brute_force(rows, width, percent))
+    found = near_duplicate_groups(texts(spark, rows), Similarity(width, percent / 100, block=block))
+    assert_same_rows(found, brute_force(rows, width, percent))
 
 
 def test_a_pair_right_at_the_threshold_is_linked_and_one_shingle_less_is_not(spark):

@@ -26,7 +26,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     rows = [(n, text, "en", "ab"[n % 2], len(text)) for n, text in every.items()]
     folder = write_tables(spark, tmp_path, rows, [(n, int(n < 40)) for n in range(20, 60)])
 
-    docs = with_clutter(frame(spark, DOCUMENTS, [*rows, rows[2]]), "score", "size", "kept", "copies")
+    docs = with_clutter(frame(spark, DOCUMENTS, [*rows, rows[2]]), "score", "size", "copies")
     seen = []
     for name, stage in corpus_pipeline.STAGES:
         if name == "tokenize":
@@ -36,7 +36,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         docs = spark.read.parquet(f"{folder}/{name}")
         seen.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
 
-    assert seen[:3] == [Counter([*good, *copies, *near, 2]), Counter([*good, *near]), Counter([*good])]
+    assert seen[:3] == [*map(Counter, ([*good, *copies, *near, 2], [*good, *near], [*good]))]
     assert all(seen[3][n] in ((0, 1) if n % 2 else (1, 2)) for n in good) and seen[4] == seen[3]
     for doc_id, digest in rows_of(docs.select("doc_id", "decoded_sha256")):
         assert digest == hashlib.sha256(every[doc_id].encode()).hexdigest()

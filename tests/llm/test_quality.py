@@ -30,7 +30,8 @@ def test_held_out_documents_get_the_similarity_weighted_vote_of_their_neighbours
         vector = np.sqrt(term_counts(row.text.encode())) @ model.projection
         cosines = model.vectors @ vector / np.linalg.norm(vector)
         nearest = np.argsort(-cosines)[:25]
-        assert row.score == pytest.approx(np.average(model.labels[nearest], weights=cosines[nearest]), abs=1e-4)
+        vote = np.average(model.labels[nearest], weights=cosines[nearest])
+        assert row.score == pytest.approx(vote, abs=1e-4)
 
 
 def test_odd_rows_are_scored_and_empty_ones_get_the_mean_label(spark, model):

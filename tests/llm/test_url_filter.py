@@ -48,7 +48,8 @@ def test_boundaries_of_time_host_and_path(spark):
         ("http://" + "x." * 20_000 + "bad.test" + "/y" * 20_000, on(15), True),
         *[(url, on(15), False) for url in (None, "", "://", "http://[::1]/")],
     ]
-    captures = with_clutter(frame(spark, CAPTURES, [row[:2] for row in expected]), "time", "blocked")
+    captures = frame(spark, CAPTURES, [row[:2] for row in expected])
+    captures = with_clutter(captures, "time", "blocked")
     judged = judge_captures(captures, frame(spark, CHANGES, changes))
     assert_same_rows(judged.select("url", "fetched_at", "blocked"), expected)
     assert "Python" not in plan_of(judged) and "NestedLoop" not in plan_of(judged)
@@ -60,7 +61,8 @@ def test_verdicts_equal_replaying_the_list_for_each_capture(spark):
     actions = ["block", "allow", "remove"]
     changes = [(draw.choice(patterns), draw.choice(actions), on(day)) for day in range(0, 400, 7)]
     hosts, paths = ["a.test", "b.a.test", "c.test"], ["", "/x", "/x/y/z", "/y"]
-    visits = [(draw.choice(hosts), draw.choice(paths), on(draw.randint(-9, 450))) for _ in range(300)]
+    days = draw.choices(range(-9, 450), k=300)
+    visits = [(draw.choice(hosts), draw.choice(paths), on(day)) for day in days]
 
     def verdict(host: str, path: str, time: datetime.datetime) -> tuple:
         state = {pattern: (action, since) for pattern, action, since in changes if since <= time}
