@@ -1,8 +1,9 @@
 """Strict reading of JSON text, and writing it with some keys left out."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,17 @@ LOSSLESS_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Keys that no producer can know, so that no text can imitate the wrapper it is parsed in.
+_VALUE_KEY, _END_KEY = uuid.uuid4().hex[:16], uuid.uuid4().hex[:16]
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key win in variants too, as it does in structs.
+
+    Spark reads this setting only when a plan runs, so it has to stay set for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or has only spaces and tabs."""
@@ -31,18 +43,21 @@ def parse_whole(text: Column, data_type: T.DataType) -> Column:
     """The value of a text that is exactly one JSON value of ``data_type``; else null.
 
     ``from_json`` alone stops after the first value, returns half-read rows and lets an object pass
-    for an array. Parsing the text as one member of a larger object rules out all three.
+    for an array. So the text is parsed as the first of exactly two members of a larger object,
+    where anything after its value would be an error or a member too many.
     """
-    envelope = (
-        T.StructType().add("value", data_type).add("closed", "boolean").add("problem", "string")
-    )
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    envelope = T.StructType().add("members", T.MapType(T.StringType(), data_type))
+    envelope = envelope.add("problem", "string")
+    before, after = f'{{"members":{{"{_VALUE_KEY}":', f',"{_END_KEY}":null}}}}'
+    wrapped = F.concat(F.lit(before), text, F.lit(after))
     parsed = F.from_json(wrapped, envelope, {**STRICT_JSON, "columnNameOfCorruptRecord": "problem"})
+
+    def value(parts: Column) -> Column:
+        is_alone = F.map_keys(parts["members"]) == F.array(F.lit(_VALUE_KEY), F.lit(_END_KEY))
+        return F.when(is_alone & parts["problem"].isNull(), parts["members"][_VALUE_KEY])
+
     # The one-element array lets the condition and the result share a single parse.
-    checked = F.transform(
-        F.array(parsed), lambda p: F.when(p["closed"] & p["problem"].isNull(), p["value"])
-    )
-    return checked[0]
+    return F.transform(F.array(parsed), value)[0]
 
 
 def json_fields(value: Column) -> Column:

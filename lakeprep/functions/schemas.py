@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.columns import column
+from lakeprep.vocabulary import KNOWN_KEYS
 
 NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
@@ -21,19 +22,14 @@ def widen(stored: T.DataType, incoming: T.DataType) -> T.DataType:
     """The narrowest type that holds both, as JSON inference would choose for the mixed data.
 
     Structs get the fields of both, mixed numbers become double and any other mix becomes text.
-    Field names match without regard to case, as they do in Spark.
+    Fields match by their exact spelling, as JSON keys do.
     """
     if isinstance(incoming, T.NullType) or stored.simpleString() == incoming.simpleString():
         return stored
     if isinstance(stored, T.NullType):
         return incoming
     if _both(T.StructType, stored, incoming):
-        new = _by_name(incoming)
-        fields = []
-        for field in stored:
-            match = new.pop(field.name.lower(), field)
-            fields.append(T.StructField(field.name, widen(field.dataType, match.dataType)))
-        return T.StructType([*fields, *new.values()])
+        return merge_repeated_fields(T.StructType([*stored, *incoming]))
     if _both(T.ArrayType, stored, incoming):
         return T.ArrayType(widen(stored.elementType, incoming.elementType))
     if _both(T.IntegralType, stored, incoming):
@@ -43,14 +39,17 @@ def widen(stored: T.DataType, incoming: T.DataType) -> T.DataType:
     return T.StringType()
 
 
-def only_adds_fields(stored: T.DataType, widened: T.DataType) -> bool:
-    """Whether Parquet files written as ``stored`` can be read as ``widened``."""
-    if _both(T.StructType, stored, widened):
-        fields = _by_name(widened)
-        return all(only_adds_fields(f.dataType, fields[f.name.lower()].dataType) for f in stored)
-    if _both(T.ArrayType, stored, widened):
-        return only_adds_fields(stored.elementType, widened.elementType)
-    return stored.simpleString() == widened.simpleString()
+def merge_repeated_fields(data_type: T.DataType) -> T.DataType:
+    """The same type with fields of one name, at any depth, merged into one that holds them all."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(merge_repeated_fields(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    types: dict[str, T.DataType] = {}
+    for field in data_type:
+        own = merge_repeated_fields(field.dataType)
+        types[field.name] = widen(types.get(field.name, own), own)
+    return T.StructType([T.StructField(name, own) for name, own in types.items()])
 
 
 def conform(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
@@ -67,7 +66,8 @@ def with_distinct_names(data_type: T.DataType, taken: Iterable[str] = ()) -> T.D
     """The same type, with fields renamed where they clash with ``taken`` or with each other.
 
     JSON keys are case-sensitive and Spark's columns are not. Of ``source`` and ``Source`` the
-    lower-case one keeps its name.
+    lower-case one keeps its name. Another spelling of a known key is renamed even if it is alone,
+    so its name doesn't depend on the lines that it is loaded with.
     """
     if isinstance(data_type, T.ArrayType):
         return T.ArrayType(with_distinct_names(data_type.elementType))
@@ -76,32 +76,60 @@ def with_distinct_names(data_type: T.DataType, taken: Iterable[str] = ()) -> T.D
     used = {name.lower() for name in taken}
     names = {}
     for name in sorted(data_type.names, key=lambda name: (name != name.lower(), name)):
-        names[name] = spelled_apart(name) if name.lower() in used else name
+        clashes = name.lower() in used or name != name.lower() and name.lower() in KNOWN_KEYS
+        names[name] = spelled_apart(name) if clashes else name
         used.add(name.lower())
     return T.StructType(
         [T.StructField(names[f.name], with_distinct_names(f.dataType)) for f in data_type]
     )
 
 
+def named_as_stored(incoming: T.DataType, stored: T.DataType | None) -> T.DataType:
+    """The ``incoming`` type with each key under the name that the ``stored`` type has for it.
+
+    A new key that differs from a stored one only in case is spelled apart from it.
+    """
+    if _both(T.ArrayType, incoming, stored):
+        return T.ArrayType(named_as_stored(incoming.elementType, stored.elementType))
+    if not _both(T.StructType, incoming, stored):
+        return incoming
+    types = _types(stored)
+    taken, renamed = {name.lower() for name in types}, {spelled_apart(name): name for name in types}
+    fields = []
+    for field in incoming:
+        name = field.name if field.name in types else renamed.get(field.name, field.name)
+        if name not in types and (name.lower() in taken or spelled_apart(name) in types):
+            name = spelled_apart(name)
+        fields.append(T.StructField(name, named_as_stored(field.dataType, types.get(name))))
+    return T.StructType(fields)
+
+
+def retyped(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows under a schema that differs from theirs only in names, at any depth."""
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
+    pairs = zip(rows.columns, schema, strict=True)
+    return rows.select(*(column(name).cast(new.dataType).alias(new.name) for name, new in pairs))
+
+
 def _both(kind: type, first: T.DataType, second: T.DataType) -> bool:
     return isinstance(first, kind) and isinstance(second, kind)
 
 
-def _by_name(struct: T.StructType) -> dict[str, T.StructField]:
-    return {field.name.lower(): field for field in struct}
+def _types(struct: T.StructType) -> dict[str, T.DataType]:
+    return {field.name: field.dataType for field in struct}
 
 
 def _conform_fields(
     get: Callable[[str], Column], have: T.StructType, want: T.StructType
 ) -> list[Column]:
-    present = _by_name(have)
+    present = _types(have)
     fields = []
     for field in want:
-        found = present.get(field.name.lower())
-        if found is None:
-            value = F.lit(None).cast(field.dataType)
+        if field.name in present:
+            value = _conform(get(field.name), present[field.name], field.dataType)
         else:
-            value = _conform(get(found.name), found.dataType, field.dataType)
+            value = F.lit(None).cast(field.dataType)
         fields.append(value.alias(field.name))
     return fields
 

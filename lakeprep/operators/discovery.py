@@ -8,7 +8,13 @@ from pyspark.sql import types as T
 
 from lakeprep.functions.columns import computed_once
 from lakeprep.functions.dates import iso_date
-from lakeprep.functions.json_text import json_fields, json_kind, opens_object, parse_whole
+from lakeprep.functions.json_text import (
+    allow_repeated_keys,
+    json_fields,
+    json_kind,
+    opens_object,
+    parse_whole,
+)
 from lakeprep.operators.skew import join_lookup
 from lakeprep.sources.scratch import materialize
 from lakeprep.vocabulary import DATE, EVENT_TIME_ALIAS
@@ -19,6 +25,7 @@ _LEVELS_PER_JOB = 4
 
 def json_objects(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects, parsed into the variant column ``document``."""
+    allow_repeated_keys(lines.sparkSession)
     line = F.col("line")
     document = computed_once(parse_whole(line, T.VariantType()))
     parsed = lines.where(opens_object(line)).withColumn("document", document)

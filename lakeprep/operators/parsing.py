@@ -8,18 +8,32 @@ from pyspark.sql import types as T
 
 from lakeprep.functions.columns import column
 from lakeprep.functions.json_text import STRICT_JSON, is_blank, opens_object, parse_whole
-from lakeprep.functions.schemas import as_schema, with_distinct_names
+from lakeprep.functions.schemas import as_schema, merge_repeated_fields, with_distinct_names
 from lakeprep.session import settings
-from lakeprep.vocabulary import CORRUPT_RECORD
+from lakeprep.vocabulary import (
+    CORRUPT_RECORD,
+    DIMENSIONS,
+    EVENT_TIME,
+    EVENT_TIME_ALIAS,
+    ID_COLUMNS,
+    YEAR,
+)
 
 # Without this, inference may fold keys that differ in case into one field and lose the other.
 INFERENCE_SETTINGS = {"spark.sql.caseSensitive": "true"}
 
+# Labels rather than quantities: as doubles, 1984 would become "1984.0" next to a 1990.5.
+_LABELS = (YEAR, *ID_COLUMNS)
+# Inference drops a key that is always {}, but for these keys it matters that they exist.
+_RULE_KEYS = "|".join((EVENT_TIME, EVENT_TIME_ALIAS, YEAR, *DIMENSIONS, *ID_COLUMNS))
+_EMPTY_RULE_KEY = rf'("(?:{_RULE_KEYS})")\s*:\s*\{{\s*\}}'
+
 
 def infer_schema(lines: DataFrame) -> T.StructType:
     """The union of the fields of all JSON objects in the column ``line``, by Spark's inference.
 
     Mixed numbers give double and any other mix gives text, as does a field that is always null.
+    Years and ids are integers or text, never double.
     """
     return _inferred(lines, dropFieldIfAllNull=False)
 
@@ -34,11 +48,17 @@ def infer_load_schema(lines: DataFrame) -> T.StructType:
     return _void_where_untyped(infer_schema(lines), typed)
 
 
+def with_declared(schema: T.StructType, declared: T.StructType | str | None) -> T.StructType:
+    """An inferred schema with the ``declared`` fields, which exist even if no line has them."""
+    fields = {field.name: field for field in [*schema, *(as_schema(declared) if declared else [])]}
+    return T.StructType(list(fields.values()))
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType | str | None = None) -> DataFrame:
     """One row per non-blank ``line``, with a column per top-level key; other columns are kept.
 
     A line that isn't one JSON object fitting the schema is never dropped. Its text goes to
-    ``_corrupt_record`` and its fields are null.
+    ``_corrupt_record`` and its fields are null. Of a key that comes twice, the last value wins.
     """
     schema = infer_schema(lines) if schema is None else as_schema(schema)
     kept = [name for name in lines.columns if name != "line"]
@@ -56,12 +76,16 @@ def parse_lines(lines: DataFrame, schema: T.StructType | str | None = None) -> D
 def _inferred(lines: DataFrame, **options: bool) -> T.StructType:
     spark = lines.sparkSession
     reader = spark.read.options(mode="DROPMALFORMED", **STRICT_JSON, **options)
-    objects = lines.select("line").where(opens_object(F.col("line")))
+    objects = lines.where(opens_object(F.col("line")))
+    objects = objects.select(F.regexp_replace("line", _EMPTY_RULE_KEY, "$1:null"))
     # Python's reader takes paths or an RDD, which would send every line through Python workers.
     encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     with settings(spark, INFERENCE_SETTINGS):
         schema = reader._jreader.json(getattr(objects._jdf, "as")(encoder)).schema()
-    return T.StructType.fromJson(json.loads(schema.json()))
+    merged = merge_repeated_fields(T.StructType.fromJson(json.loads(schema.json())))
+    fractional = [field.name for field in merged if isinstance(field.dataType, T.FractionalType)]
+    labels = [T.StructField(name, T.StringType()) for name in fractional if name in _LABELS]
+    return with_declared(merged, T.StructType(labels))
 
 
 def _void_where_untyped(found: T.DataType, typed: T.DataType | None) -> T.DataType:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from lakeprep import vocabulary as V
 from lakeprep.functions.columns import QUOTED_DECIMAL, computed_once, matches
 from lakeprep.functions.dates import iso_date, utc_date
-from lakeprep.functions.json_text import is_blank, json_kind, parse_whole
+from lakeprep.functions.json_text import allow_repeated_keys, is_blank, json_kind, parse_whole
 from lakeprep.operators.skew import join_lookup
 
 EVENT_TEXT_FIELDS = (
@@ -22,6 +22,8 @@ EVENT_TEXT_FIELDS = (
     "payload.sku",
     "payload.nested.note",
 )
+# What keeps a JSON object out of staging, in the order of checking.
+LINE_RULES = ("missing_id", "bad_time", "bad_amount")
 _CHECKED_KEYS = T.StructType(
     [T.StructField(key, T.VariantType()) for key in ("event_id", V.EVENT_TIME_ALIAS, "payload")]
 )
@@ -57,8 +59,14 @@ def check_rules(events: DataFrame, rules: Mapping[str, Column] | None = None) ->
     )
 
 
-def with_rejection_reason(lines: DataFrame) -> DataFrame:
-    """The non-blank event lines, with the first ``reason`` not to stage each; null if usable."""
+def with_rejection_reason(lines: DataFrame, rules: Sequence[str] = LINE_RULES) -> DataFrame:
+    """The non-blank event lines, with the first ``reason`` not to stage each; null if usable.
+
+    A line that isn't a JSON object is ``malformed``, whichever of the ``rules`` are in force.
+    """
+    if unknown := set(rules) - set(LINE_RULES):
+        raise ValueError(f"unknown rules {sorted(unknown)}; choose from {LINE_RULES}")
+    allow_repeated_keys(lines.sparkSession)
     event = F.col("_event")
     event_id = event["event_id"].try_cast("string")
     time = event[V.EVENT_TIME_ALIAS]
@@ -66,12 +74,14 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
     amount = F.try_variant_get(event["payload"], "$.amount", "variant")
     kind = F.coalesce(json_kind(amount), F.lit("null"))
     quoted_decimal = (kind == "string") & matches(amount.try_cast("string"), QUOTED_DECIMAL)
-    reason = (
-        F.when(event.isNull(), "malformed")
-        .when(event_id.isNull() | (event_id == ""), "missing_id")
-        .when(iso_date(time_text).isNull(), "bad_time")
-        .when(~(kind.isin("null", "number") | quoted_decimal), "bad_amount")
-    )
+    broken = {
+        "missing_id": event_id.isNull() | (event_id == ""),
+        "bad_time": iso_date(time_text).isNull(),
+        "bad_amount": ~(kind.isin("null", "number") | quoted_decimal),
+    }
+    reason = F.when(event.isNull(), "malformed")
+    for rule in sorted(rules, key=LINE_RULES.index):
+        reason = reason.when(broken[rule], rule)
     line = F.col("line")
     parsed = lines.where(~is_blank(line)).withColumn("_event", parse_whole(line, _CHECKED_KEYS))
     return parsed.withColumn("reason", computed_once(reason)).drop("_event")

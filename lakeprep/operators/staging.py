@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from lakeprep.functions.columns import column, computed_once
 from lakeprep.functions.dates import epoch_date, iso_date, iso_instant, utc_date, year_date
-from lakeprep.functions.schemas import as_schema, spelled_apart
-from lakeprep.operators.parsing import infer_load_schema, parse_lines
+from lakeprep.functions.schemas import spelled_apart
+from lakeprep.operators.parsing import infer_load_schema, parse_lines, with_declared
 from lakeprep.vocabulary import DATE, EVENT_TIME, EVENT_TIME_ALIAS, YEAR
 
 RUN_DATE = "run_date"
@@ -67,9 +67,8 @@ def stage_lines(
     All fields with a value are kept. ``declared`` gives the fields that the dataset is known to
     have, above all its time key, so that a load which happens to lack it isn't dated another way.
     """
-    fields = {field.name: field for field in infer_load_schema(lines)}
-    fields.update({field.name: field for field in as_schema(declared)})
-    return to_staging(parse_lines(lines, T.StructType(list(fields.values()))), run_date)
+    schema = with_declared(infer_load_schema(lines), declared)
+    return to_staging(parse_lines(lines, schema), run_date)
 
 
 def _event_date(value: Column, data_type: T.DataType) -> Column:

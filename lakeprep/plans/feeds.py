@@ -3,17 +3,23 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.functions.columns import folder_name
+from lakeprep.functions.columns import column, folder_name
 from lakeprep.functions.json_text import is_blank
+from lakeprep.functions.schemas import conform
 from lakeprep.operators.parsing import INFERENCE_SETTINGS
 from lakeprep.operators.staging import time_rule, to_staging
 from lakeprep.plans.lake import Lake
 from lakeprep.plans.refresh import curate
 from lakeprep.session import settings, side_by_side
-from lakeprep.sources import raw, zones
+from lakeprep.sources import files, raw, zones
+from lakeprep.vocabulary import DATE, DIMENSIONS, ID_COLUMNS
+
+SUMMARY = """feed string, time_rule string, dt date, source string, name string, fall string,
+    row_count bigint, distinct_count bigint"""
+_SUMMARIES = "summaries"
 
 
 @dataclass(frozen=True)
@@ -32,7 +38,8 @@ def refresh_feeds(
     """Land, stage and curate each ``feed`` among the lines into zones of its own.
 
     The lines are split by feed in one pass, so no feed's job reads another's data. Each job can
-    use the whole cluster, and the largest starts first.
+    use the whole cluster, and the largest starts first. Each also stores its curated rows in the
+    layout that all feeds share, for ``feed_summaries``.
     """
     spark = lines.sparkSession
     run_date = run_date or datetime.datetime.now(datetime.UTC).date()
@@ -45,10 +52,37 @@ def refresh_feeds(
         staging, curated = lake.folder("staging", feed.folder), lake.folder("curated", feed.folder)
         zones.write_zone(to_staging(rows, run_date), staging)
         curate(spark, staging, curated)
-        return FeedZones(feed.feed, time_rule(rows.columns), staging, curated)
+        done = FeedZones(feed.feed, time_rule(rows.columns), staging, curated)
+        _summary(spark, done).write.parquet(lake.folder(_SUMMARIES, feed.folder), mode="overwrite")
+        return done
 
     largest_first = sorted(sizes.collect(), key=lambda feed: -feed["count"])
     # Held for the whole run, so that no job takes a setting back while another relies on it.
     shared = INFERENCE_SETTINGS | zones.WRITE_SETTINGS | zones.listing_settings(spark)
     with settings(spark, shared):
         return side_by_side(spark, refresh, largest_first)
+
+
+def feed_summaries(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The curated rows of all refreshed feeds, in one scan however many feeds there are."""
+    path = lake.folder(_SUMMARIES)
+    if not files.exists(spark, path):
+        return zones.no_rows(spark, SUMMARY)
+    return spark.read.schema(SUMMARY).parquet(path, recursiveFileLookup=True)
+
+
+def _summary(spark: SparkSession, feed: FeedZones) -> DataFrame:
+    curated = zones.read_zone(spark, feed.curated)
+
+    def first_present(*names: str) -> Column:
+        return next((column(name) for name in names if name in curated.columns), F.lit(None))
+
+    summary = curated.select(
+        F.lit(feed.feed).alias("feed"),
+        F.lit(feed.time_rule).alias("time_rule"),
+        DATE,
+        *(first_present(name).alias(name) for name in DIMENSIONS),
+        "row_count",
+        first_present(*(f"distinct_{name}" for name in ID_COLUMNS)).alias("distinct_count"),
+    )
+    return conform(summary, SUMMARY)

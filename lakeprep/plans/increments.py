@@ -13,14 +13,16 @@ from lakeprep.functions.dates import utc_date
 from lakeprep.operators.curation import summarize
 from lakeprep.operators.orders import ARRIVAL_ORDER
 from lakeprep.operators.records import extend_history, identified
-from lakeprep.operators.skew import latest_per_key
+from lakeprep.operators.skew import join_lookup, latest_per_key, narrowed_to
 from lakeprep.operators.staging import stage_lines
 from lakeprep.operators.uploads import lines_of
 from lakeprep.plans.refresh import curate
 from lakeprep.sources import files, loads, zones
 from lakeprep.sources.scratch import materialized
 from lakeprep.sources.zones import Dates
-from lakeprep.vocabulary import DATE
+from lakeprep.vocabulary import DATE, LOAD_ID
+
+_REBUILDING = "_curated_rebuilt_for"
 
 
 @contextmanager
@@ -49,9 +51,7 @@ def recurate_dates(spark: SparkSession, staging: str, curated: str, dates: Dates
     """
     files.require_apart(spark, staging, curated)
     summary = summarize(zones.read_dates(spark, staging, dates))
-    stored = zones.zone_schema(spark, curated)
-    layout = {field.name: field.dataType for field in summary.schema}
-    if stored is None or layout != {field.name: field.dataType for field in stored}:
+    if not _has_layout(summary, curated):
         curate(spark, staging, curated)
         return
     zones.overwrite_dates(zones.spread_by_date(summary), curated)
@@ -89,6 +89,43 @@ def merge_increment(staged: DataFrame, staging: str, curated: str, load_id: str)
         loads.close_load(spark, curated, load_id)
 
 
+def add_increment(staged: DataFrame, staging: str, curated: str, load_id: str) -> None:
+    """Like ``merge_increment``, for a load that is small next to the dates it touches.
+
+    Only the change is computed: the load's rows, and those of its ids that their group didn't have.
+    Curated must be in step with staging, so a stopped load must be finished before the next.
+    """
+    spark = staged.sparkSession
+    if not loads.open_load(spark, curated, load_id):
+        return
+    loads.append_load(staged, staging, load_id)
+    dates = zones.dates_of(staged)
+    stored = zones.read_dates(spark, staging, dates)
+    layout = summarize(stored)
+    # A rebuild already counts the load, so a retry after one must rebuild again and not add it.
+    rebuilding = files.join(staging, _REBUILDING)
+    if not _has_layout(layout, curated) or files.read_marker(spark, rebuilding) == load_id:
+        files.write_marker(spark, rebuilding, load_id)
+        curate(spark, staging, curated)
+        loads.close_load(spark, curated, load_id)
+        return
+    first_count = layout.columns.index("row_count")
+    groups, counts = layout.columns[:first_count], layout.columns[first_count:]
+    ids = [name.removeprefix("distinct_") for name in counts[1:]]
+
+    is_own = F.col(LOAD_ID).eqNullSafe(load_id)
+    own = stored.where(is_own).select(*groups, *ids)
+    earlier = narrowed_to(stored.where(~is_own).select(*own.columns), own, own.columns)
+    sides = own.withColumn("_own", F.lit(1)).union(earlier.withColumn("_own", F.lit(0)))
+    per_id = sides.groupBy(*own.columns)
+    per_id = per_id.agg(F.sum("_own").alias("_rows"), F.min("_own").alias("_new"))
+    new_ids = [F.when(F.col(name).isNotNull(), F.col("_new")).otherwise(0) for name in ids]
+    changes = per_id.where("_rows > 0").select(*groups, "_rows", *new_ids).toDF(*groups, *counts)
+    totals = changes.unionByName(zones.read_dates(spark, curated, dates)).groupBy(*groups)
+    totals = totals.agg(*(F.sum(name).alias(name) for name in counts))
+    loads.rewrite_dates(totals, curated, dates, load_id)
+
+
 def upsert_groups(updates: DataFrame, path: str, keys: Sequence[str]) -> None:
     """Insert or replace rows by ``keys``, in a table where a key always has the same date."""
     spark = updates.sparkSession
@@ -96,8 +133,7 @@ def upsert_groups(updates: DataFrame, path: str, keys: Sequence[str]) -> None:
     with materialized(updates, "updates") as updates:
         dates = zones.dates_of(updates)
         stored = zones.read_dates(spark, path, dates, if_missing=updates.schema)
-        key = F.struct(*keys).alias("_key")
-        kept = stored.select("*", key).join(updates.select(key), "_key", "left_anti").drop("_key")
+        kept = join_lookup(stored, updates.select(*keys), keys, "left_anti")
         loads.rewrite_dates(kept.unionByName(updates), path, dates)
 
 
@@ -111,9 +147,9 @@ def upsert_latest(
 ) -> None:
     """Keep one row per ``key`` in the table: the greatest by ``order`` of all loads so far.
 
-    A correction may move a row to another date, so the stored keys of all dates are compared. Only
-    dates that lose a row are rewritten, and the winners are appended. Loads may come in any order.
-    Rows without a key go to ``set_aside``.
+    A correction may move a row to another date, so the keys of all dates are scanned, though only
+    the load's are shuffled. Dates that lose a row are rewritten, and the winners are appended.
+    Loads may come in any order. Rows without a key go to ``set_aside``.
     """
     spark = staged.sparkSession
     if not loads.open_load(spark, path, load_id):
@@ -122,6 +158,7 @@ def upsert_latest(
 
     keyed, version = staged.where(F.col(key).isNotNull()), F.struct(*order)
     stored = zones.read_zone(spark, path, if_missing=staged.schema)
+    stored = narrowed_to(stored.select(key, DATE, *order), keyed, [key])
     known = stored.join(keyed.groupBy(key).agg(F.max(version).alias("_offered")), key)
     known = known.select(key, DATE, (F.col("_offered") > version).alias("replaced"))
     with materialized(known, "known-keys") as known:
@@ -153,6 +190,12 @@ def merge_history(fetches: DataFrame, path: str, load_id: str) -> None:
     loads.rewrite_dates(versions.unionByName(closed_before), path, [*days, None], load_id)
 
 
+def _has_layout(summary: DataFrame, curated: str) -> bool:
+    stored = zones.zone_schema(summary.sparkSession, curated)
+    layout = {field.name: field.dataType for field in summary.schema}
+    return stored is not None and layout == {field.name: field.dataType for field in stored}
+
+
 def _emptied_in_staging_only(spark: SparkSession, staging: str, curated: str) -> set[str | None]:
     emptied = set(zones.empty_dates(spark, staging))
     return emptied & set(zones.stored_dates(spark, curated)) if emptied else emptied

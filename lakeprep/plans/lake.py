@@ -7,9 +7,14 @@ from lakeprep.sources import files
 
 @dataclass(frozen=True)
 class Lake:
-    """One root, on any Hadoop-compatible file system, with a folder for each zone."""
+    """One root, on any Hadoop-compatible file system, with a folder for each zone.
+
+    With ``managed_staging``, staging is a table whose files the lake's database owns, so that the
+    catalog can expire its dates. That takes a catalog which outlives the session.
+    """
 
     root: str
+    managed_staging: bool = False
 
     @property
     def raw(self) -> str:
@@ -19,7 +24,7 @@ class Lake:
     @property
     def staging(self) -> str:
         """Every raw row as Parquet, partitioned by date."""
-        return self.folder("staging")
+        return self.folder("warehouse/staging" if self.managed_staging else "staging")
 
     @property
     def curated(self) -> str:
@@ -28,7 +33,7 @@ class Lake:
 
     @property
     def warehouse(self) -> str:
-        """The home of the lake's database. Dropping a database removes it, so it holds no zone."""
+        """The home of the lake's database. Dropping the database removes it and any zone in it."""
         return self.folder("warehouse")
 
     def raw_key(self, key: str) -> str:

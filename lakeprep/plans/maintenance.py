@@ -1,4 +1,4 @@
-"""Keeping a zone fit: few files, few undated rows, and no dates past their retention."""
+"""Keeping a zone fit: few files, few undated rows, and no rows that must not be kept."""
 
 import datetime
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column
+from lakeprep.operators.curation import summarize
 from lakeprep.operators.skew import join_lookup
 from lakeprep.sources import catalog, files, loads, zones
 from lakeprep.sources.scratch import materialized
@@ -81,13 +82,32 @@ def redate_undated(spark: SparkSession, path: str, date: Column, load_id: str) -
     loads.append_load(moved, path, load_id)
 
 
+def erase_events(requests: DataFrame, staging: str, curated: str, key: str = "event_id") -> Dates:
+    """Remove the rows whose ``key`` a request names, correct curated, and return the dates changed.
+
+    Null, empty and unknown ids erase nothing. Files of other dates stay as they are. Curated goes
+    first: until staging has lost the rows, a repeated run still finds their dates.
+    """
+    spark = requests.sparkSession
+    files.require_apart(spark, staging, curated)
+    for path in (curated, staging):
+        loads.finish_rewrite(spark, path)
+    with materialized(requests.select(key).where(F.col(key) != "").distinct(), "ids") as ids:
+        named = join_lookup(zones.read_zone(spark, staging), ids, [key], "left_semi")
+        dates = zones.dates_of(named)
+        kept = join_lookup(zones.read_dates(spark, staging, dates), ids, [key], "left_anti")
+        loads.rewrite_dates(summarize(kept), curated, dates)
+        loads.rewrite_dates(kept, staging, dates)
+    return dates
+
+
 def expire_dates(
     spark: SparkSession, table: str, retention_days: int, run_date: datetime.date | None = None
 ) -> Dates:
     """Drop the partitions more than ``retention_days`` before the run date, and return their dates.
 
-    Undated rows stay. The table must be managed: the catalog then removes the files that it owns,
-    and this job never has to delete a path that someone handed to it.
+    Undated rows stay. The table must be managed, as staging is in a lake with ``managed_staging``:
+    the catalog then removes the files that it owns, and this job never deletes a path given to it.
     """
     if retention_days < 0:
         raise ValueError("the retention must not be negative")

@@ -3,19 +3,19 @@
 import datetime
 import logging
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.functions.columns import quote
 from lakeprep.operators.arrays import rejected_bodies, split_arrays
 from lakeprep.operators.curation import summarize
-from lakeprep.operators.skew import join_lookup
 from lakeprep.operators.staging import to_staging
 from lakeprep.operators.uploads import lines_of
 from lakeprep.plans.lake import Lake
 from lakeprep.sources import files
-from lakeprep.sources.catalog import create_database, register_table
+from lakeprep.sources.catalog import create_database, register_table, write_managed_table
 from lakeprep.sources.raw import read_raw, require_lines, write_lines, write_lines_by_key
 from lakeprep.sources.zones import read_zone, write_zone
 from lakeprep.vocabulary import INGEST_ID_PREFIX
@@ -39,14 +39,16 @@ def stage(
     staging: str,
     run_date: datetime.date | None = None,
     schema: T.StructType | str | None = None,
+    declared: T.StructType | str | None = None,
 ) -> None:
     """Replace staging with every row of the JSON lines below ``raw``, partitioned by date.
 
     If raw has no lines, ``NoInput`` is raised and staging stays as it is. Giving the ``schema``
-    saves the pass that infers it.
+    saves the pass that infers it. A time key among the ``declared`` fields dates the rows even if
+    no line has it, which leaves them undated instead of filing them under the run date.
     """
     files.require_apart(spark, raw, staging)
-    write_zone(to_staging(read_raw(spark, raw, schema), run_date), staging)
+    write_zone(to_staging(read_raw(spark, raw, schema, declared), run_date), staging)
 
 
 def curate(spark: SparkSession, staging: str, curated: str) -> None:
@@ -59,7 +61,8 @@ def register(spark: SparkSession, lake: Lake, database: str, dataset: str | None
     """Register the lake's zones as ``staging`` and ``curated``, or with ``_<dataset>`` added."""
     create_database(spark, database, lake.warehouse)
     suffix = f"_{dataset}" if dataset else ""
-    register_table(spark, f"{database}.staging{suffix}", lake.staging)
+    if not lake.managed_staging:
+        register_table(spark, f"{database}.staging{suffix}", lake.staging)
     register_table(spark, f"{database}.curated{suffix}", lake.curated)
 
 
@@ -73,6 +76,7 @@ def refresh_lake(
     steps: Sequence[str] = STEPS,
     run_date: datetime.date | None = None,
     schema: T.StructType | str | None = None,
+    declared: T.StructType | str | None = None,
     should_stop: Callable[[str], bool] = lambda step: False,
 ) -> list[str]:
     """Land, stage, curate and register, and return the names of the steps that ran.
@@ -86,9 +90,19 @@ def refresh_lake(
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; choose from {STEPS}")
+    if lake.managed_staging and database is None:
+        raise ValueError("managed staging needs the database that is to own it")
+
+    def stage_step() -> None:
+        if lake.managed_staging:
+            rows = to_staging(read_raw(spark, lake.raw, schema, declared), run_date)
+            _write_managed_staging(rows, lake, database)
+        else:
+            stage(spark, lake.raw, lake.staging, run_date, schema, declared)
+
     actions = {
         "land": lambda: _land(source, lake.raw_key(key)),
-        "stage": lambda: stage(spark, lake.raw, lake.staging, run_date, schema),
+        "stage": stage_step,
         "curate": lambda: curate(spark, lake.staging, lake.curated),
         "register": lambda: register(spark, lake, database),
     }
@@ -116,22 +130,21 @@ def lines_from_arrays(
     return split_arrays(bodies, id_prefix)
 
 
-def land_uploads(
-    lines: DataFrame, current: DataFrame, changed: DataFrame, raw: str, bundles: int | None = None
-) -> None:
-    """Replace the raw file of each object key in ``changed`` by its version in ``current``.
+def land_uploads(lines: DataFrame, uploads: DataFrame, raw: str) -> None:
+    """Make each of the ``uploads`` the raw file of its object key, and leave other keys alone."""
+    keys = uploads.select("upload_id", "object_key")
+    # Each key also gets a null line, so that an upload without lines still replaces the old one.
+    contents = lines_of(lines, keys).unionByName(keys, allowMissingColumns=True)
+    write_lines_by_key(contents, raw, "object_key")
 
-    Each key has a folder of its own. Where that would mean a flood of tiny files, set ``bundles``
-    for the life of the zone: the keys then share that many folders, and a changed key has its
-    folder rewritten from the current versions of the keys in it.
-    """
-    key = F.col("object_key")
-    folder = key if bundles is None else F.pmod(F.xxhash64(key), F.lit(bundles)).cast("string")
-    folders = changed.select(folder.alias("folder")).distinct()
-    uploads = current.select("upload_id", folder.alias("folder"))
-    contents = lines_of(lines, join_lookup(uploads, folders, ["folder"], "left_semi"))
-    # Each folder also gets a null line, so that an upload without lines still replaces the old one.
-    write_lines_by_key(contents.unionByName(folders, allowMissingColumns=True), raw, "folder")
+
+def _write_managed_staging(rows: DataFrame, lake: Lake, database: str) -> None:
+    spark, name = rows.sparkSession, f"{database}.staging"
+    create_database(spark, database, lake.warehouse)
+    home = spark.catalog.getDatabase(quote(database)).locationUri
+    if files.qualified(spark, unquote(home)) != files.qualified(spark, lake.warehouse):
+        raise ValueError(f"the database {database} keeps its tables outside the lake, in {home}")
+    write_managed_table(rows, name)
 
 
 def _land(source: DataFrame, path: str) -> None:

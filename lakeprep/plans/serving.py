@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,24 @@ from lakeprep.sources.zones import no_rows
 
 _REPORT = "name string, status string, columns string, row_count bigint, error string"
 
+# How Spark's names start for the commands that only report on the catalog or on a plan.
+_REPORTING_COMMANDS = ("Show", "Describe", "Explain")
+
+
+class NotReadOnly(PermissionError):
+    """A statement could change tables or settings, and the caller didn't allow that."""
+
+
+def require_read_only(spark: SparkSession, sql: str) -> None:
+    """Raise ``NotReadOnly`` unless Spark's parser takes the statement for a query or a report."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    try:
+        parser.parseQuery(sql.rstrip("; \t\r\n"))
+    except ParseException:
+        command = parser.parsePlan(sql).nodeName()
+        if not command.startswith(_REPORTING_COMMANDS):
+            raise NotReadOnly(f"only queries are allowed, not {command}") from None
+
 
 def export_query(
     spark: SparkSession,
@@ -23,11 +42,15 @@ def export_query(
     path: str,
     database: str | None = None,
     args: Mapping[str, object] | None = None,
+    allow_changes: bool = False,
 ) -> DataFrame:
     """Run SQL, save its result at ``path`` as CSV with a header, and return it as saved.
 
-    Bare table names refer to ``database``, and ``args`` fills markers such as ``:since``.
+    Bare table names refer to ``database``, and ``args`` fills markers such as ``:since``. A
+    statement that changes anything is refused, unless ``allow_changes`` is set.
     """
+    if not allow_changes:
+        require_read_only(spark, sql)
     previous = spark.catalog.currentDatabase()
     if database is not None:
         spark.catalog.setCurrentDatabase(quote(database))
@@ -41,7 +64,11 @@ def export_query(
 
 
 def run_statements(
-    spark: SparkSession, statements: Mapping[str, str], lake: Lake, database: str
+    spark: SparkSession,
+    statements: Mapping[str, str],
+    lake: Lake,
+    database: str,
+    allow_changes: bool = False,
 ) -> DataFrame:
     """Run named statements and save each result under its name in the lake's results folder.
 
@@ -50,15 +77,15 @@ def run_statements(
     """
     reports = []
     for name, sql in statements.items():
-        outcome = _run(spark, sql, lake.result(name), database)
+        outcome = _run(spark, sql, lake.result(name), database, allow_changes)
         reports.append(conform(outcome.withColumn("name", F.lit(name)), _REPORT))
     return reduce(DataFrame.union, reports, no_rows(spark, _REPORT))
 
 
-def _run(spark: SparkSession, sql: str, path: str, database: str) -> DataFrame:
+def _run(spark: SparkSession, sql: str, path: str, database: str, allow_changes: bool) -> DataFrame:
     try:
-        saved = export_query(spark, sql, path, database)
-    except SPARK_ERRORS as error:
+        saved = export_query(spark, sql, path, database, allow_changes=allow_changes)
+    except (*SPARK_ERRORS, NotReadOnly) as error:
         cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
         outcome = {"status": "failed", "error": str(cause).strip().partition("\n")[0]}
         report = spark.range(1)

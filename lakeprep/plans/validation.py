@@ -1,45 +1,79 @@
 """Jobs that keep bad lines out of staging, and that compare the zones with each other."""
 
+import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeprep.functions.schemas import conform
-from lakeprep.operators.quality import with_rejection_reason
+from lakeprep.operators.quality import LINE_RULES, with_rejection_reason
 from lakeprep.operators.staging import stage_lines, to_staging
 from lakeprep.plans.lake import Lake
-from lakeprep.sources import files
+from lakeprep.sources import files, loads
 from lakeprep.sources.raw import read_raw
-from lakeprep.sources.scratch import cached
+from lakeprep.sources.scratch import cached, materialized
 from lakeprep.sources.zones import read_zone, write_zone
 from lakeprep.vocabulary import DATE
 
+_RELEASED = "_released"
 
-def stage_with_quarantine(lines: DataFrame, staging: str, quarantine: str) -> DataFrame:
-    """Replace staging with the usable event lines, and the quarantine with the rest.
+
+def stage_with_quarantine(
+    lines: DataFrame, staging: str, quarantine: str, rules: Sequence[str] = LINE_RULES
+) -> DataFrame:
+    """Replace staging with the lines that pass the ``rules``, and the quarantine with the rest.
 
     A rejected line keeps its text and its other columns, which say where it came from, and gets a
-    ``reason``. The quarantine is returned as stored.
+    ``reason``. The quarantine, a zone of undated rows, is returned as stored.
     """
     spark = lines.sparkSession
     files.require_apart(spark, staging, quarantine)
     usable = F.col("reason").isNull()
-    with cached(with_rejection_reason(lines)) as judged:
-        judged.where(~usable).write.mode("overwrite").parquet(quarantine)
+    with cached(with_rejection_reason(lines, rules)) as judged:
+        write_zone(judged.where(~usable).withColumn(DATE, F.lit(None).cast("date")), quarantine)
         write_zone(stage_lines(judged.where(usable).drop("reason")), staging)
-    return spark.read.schema(judged.schema).parquet(quarantine)
+    return read_zone(spark, quarantine).drop(DATE)
+
+
+def release_lines(spark: SparkSession, quarantine: str, staging: str, rules: Sequence[str]) -> None:
+    """Check the quarantine under the ``rules`` now in force, and append what passes to staging.
+
+    Passing lines are stored aside, and belong to staging from the moment that the quarantine is
+    rewritten without them. Every run appends all that are due, so one that is stopped or repeated,
+    even under other rules, loses and doubles no line.
+    """
+    loads.finish_rewrite(spark, quarantine)
+    aside, release = files.join(quarantine, _RELEASED), f"release-{uuid.uuid4().hex}"
+    held = read_zone(spark, quarantine).withColumnRenamed("reason", "_earlier")
+    with materialized(with_rejection_reason(held, rules), "judged") as judged:
+        if not judged.where(~F.col("reason").eqNullSafe(F.col("_earlier"))).isEmpty():
+            passing = judged.where("reason IS NULL").drop("reason", "_earlier", DATE)
+            loads.write_side_output(passing, aside, release)
+            remaining = judged.where("reason IS NOT NULL").drop("_earlier")
+            loads.rewrite_dates(remaining, quarantine, [None], release)
+    for load_id in loads.side_outputs(spark, aside):
+        is_due = not loads.open_load(spark, quarantine, load_id)
+        if is_due and loads.open_load(spark, staging, load_id):
+            released = spark.read.parquet(loads.side_output_folder(aside, load_id))
+            loads.append_load(stage_lines(released), staging, load_id)
 
 
-def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
+def reconcile(
+    spark: SparkSession, lake: Lake, declared: T.StructType | str | None = None
+) -> DataFrame:
     """Rows per date and source in raw, staging and curated, and which zone has fallen behind.
 
     Each count comes from its own zone, and nothing is written. A later zone may still be missing.
+    ``declared`` must be what staging was given.
     """
     keys = f"{DATE} date, source string"
     summary = f"{keys}, row_count bigint"
+    landed = read_raw(spark, lake.raw, declared=declared)
     counts = [
-        conform(to_staging(read_raw(spark, lake.raw)), keys).withColumn("raw", F.lit(1)),
+        conform(to_staging(landed), keys).withColumn("raw", F.lit(1)),
         conform(read_zone(spark, lake.staging, keys), keys).withColumn("staging", F.lit(1)),
         conform(read_zone(spark, lake.curated, summary), summary).toDF(DATE, "source", "curated"),
     ]

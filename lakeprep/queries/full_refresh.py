@@ -1,16 +1,16 @@
 """Full refreshes of staging and curated, for each kind of dataset."""
 
 import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.functions.columns import column, decimal_number
+from lakeprep.functions.columns import decimal_number
 from lakeprep.functions.schemas import conform
+from lakeprep.operators.staging import EVENT_TIME_FIELD
 from lakeprep.operators.uploads import first_uploads, last_uploads
 from lakeprep.plans import refresh
-from lakeprep.plans.feeds import FeedZones, refresh_feeds
+from lakeprep.plans.feeds import feed_summaries, refresh_feeds
 from lakeprep.plans.lake import Lake
 from lakeprep.queries import sql
 from lakeprep.queries.ingestion import ARRAY_OBJECTS_SQL
@@ -24,16 +24,11 @@ from lakeprep.queries.inputs import (
 )
 from lakeprep.sources.raw import as_lines, write_lines, write_raw
 from lakeprep.sources.scratch import materialize
-from lakeprep.sources.zones import no_rows, read_zone, write_zone
-from lakeprep.vocabulary import CORRUPT_RECORD, DIMENSIONS, ID_COLUMNS
-
-# With more object keys than this, the keys share raw folders.
-MAX_RAW_FOLDERS = 128
+from lakeprep.sources.zones import read_zone, write_zone
+from lakeprep.vocabulary import CORRUPT_RECORD
 
 CURATED_EVENTS = "dt date, source string, row_count bigint, distinct_event_id bigint"
 CURATED_RECORDS = "dt date, name string, fall string, row_count bigint, distinct_id bigint"
-CURATED_FEEDS = """feed string, time_rule string, dt date, source string, name string, fall string,
-    row_count bigint, distinct_count bigint"""
 STAGED_EVENT_LINES = f"""event_id string, event_ts string, source string, message string,
     payload struct<region: string, sku: string, amount: string, tags: array<string>,
                    nested: struct<note: string>>,
@@ -44,7 +39,7 @@ def stage_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage raw event lines by the date of their ``timestamp``, keeping the malformed ones."""
     lake = scratch_lake(spark)
     write_lines(table(spark, data_dir, "event_lines"), lake.raw_key("events"))
-    refresh.stage(spark, lake.raw, lake.staging)
+    refresh.stage(spark, lake.raw, lake.staging, declared=EVENT_TIME_FIELD)
     return conform(read_zone(spark, lake.staging), STAGED_EVENT_LINES).select(
         "event_id",
         "event_ts",
@@ -142,7 +137,8 @@ def refresh_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land, stage, curate and register the event lines, and read the curated table by name."""
     lake = scratch_lake(spark)
     database = scratch_database(spark, lake)
-    refresh.refresh_lake(spark, lake, table(spark, data_dir, "event_lines"), database=database)
+    lines = table(spark, data_dir, "event_lines")
+    refresh.refresh_lake(spark, lake, lines, database=database, declared=EVENT_TIME_FIELD)
     return _curated_as(spark.table(f"{database}.curated"), CURATED_EVENTS)
 
 
@@ -194,10 +190,9 @@ def refresh_after_reupload(spark: SparkSession, data_dir: str) -> DataFrame:
     database = scratch_database(spark, lake)
     uploads, lines = table(spark, data_dir, "uploads"), table(spark, data_dir, "event_lines")
     first, last = first_uploads(uploads), last_uploads(uploads)
-    bundles = None if first.count() <= MAX_RAW_FOLDERS else MAX_RAW_FOLDERS
-    for current, changed in ((first, first), (last, last.join(first, "upload_id", "left_anti"))):
-        refresh.land_uploads(lines, current, changed, lake.raw, bundles)
-        refresh.refresh_lake(spark, lake, database=database)
+    for arrived in (first, last.join(first, "upload_id", "left_anti")):
+        refresh.land_uploads(lines, arrived, lake.raw)
+        refresh.refresh_lake(spark, lake, database=database, declared=EVENT_TIME_FIELD)
     return _curated_as(spark.table(f"{database}.curated"), CURATED_EVENTS)
 
 
@@ -240,9 +235,9 @@ GROUP BY phase, dt
 
 def refresh_each_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and curate every feed by the rules of its own schema, and list all the summaries."""
-    feeds = refresh_feeds(table(spark, data_dir, "feed_lines"), scratch_lake(spark), RUN_DATE)
-    summaries = [_feed_summary(spark, feed) for feed in feeds]
-    return reduce(DataFrame.union, summaries, no_rows(spark, CURATED_FEEDS))
+    lake = scratch_lake(spark)
+    refresh_feeds(table(spark, data_dir, "feed_lines"), lake, RUN_DATE)
+    return feed_summaries(spark, lake)
 
 
 REFRESH_EACH_FEED_SQL = f"""
@@ -313,20 +308,3 @@ def _rows_per_date(spark: SparkSession, lake: Lake, phase: str) -> DataFrame:
             F.coalesce(F.sum("row_count"), F.lit(0)).alias("curated_rows"),
         )
     )
-
-
-def _feed_summary(spark: SparkSession, feed: FeedZones) -> DataFrame:
-    curated = read_zone(spark, feed.curated)
-
-    def first_present(*names: str) -> Column:
-        return next((column(name) for name in names if name in curated.columns), F.lit(None))
-
-    summary = curated.select(
-        F.lit(feed.feed).alias("feed"),
-        F.lit(feed.time_rule).alias("time_rule"),
-        "dt",
-        *(first_present(name).alias(name) for name in DIMENSIONS),
-        "row_count",
-        first_present(*(f"distinct_{name}" for name in ID_COLUMNS)).alias("distinct_count"),
-    )
-    return conform(summary, CURATED_FEEDS)

@@ -10,6 +10,7 @@ from lakeprep.functions.dates import iso_date, salvaged_date
 from lakeprep.functions.schemas import conform
 from lakeprep.operators.skew import join_lookup
 from lakeprep.plans import increments, maintenance, refresh
+from lakeprep.plans.lake import Lake
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import (
     LAST_DAY,
@@ -21,13 +22,15 @@ from lakeprep.queries.inputs import (
     staged,
     table,
 )
-from lakeprep.sources.catalog import table_location, write_managed_table
 from lakeprep.sources.loads import append_load
+from lakeprep.sources.raw import as_lines
 from lakeprep.sources.scratch import materialize
-from lakeprep.sources.zones import on_dates, read_zone, write_zone
+from lakeprep.sources.zones import no_rows, on_dates, read_zone, write_zone
 from lakeprep.vocabulary import LOAD_ID
 
 RETENTION_DAYS = 60
+EXPIRY_REPORT = """dt date, expired boolean, rows_before bigint, rows_after bigint,
+    curated_rows bigint"""
 
 
 def append_drifted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,12 +249,62 @@ def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return join_lookup(with_before, files_after.withColumnRenamed("count", "files_after"), ["dt"])
 
 
+def erase_requested_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the events that requests name, and report what each date and source has left."""
+    lake, groups = scratch_lake(spark), ["dt", "source"]
+    write_zone(staged(spark, data_dir), lake.staging)
+    refresh.curate(spark, lake.staging, lake.curated)
+
+    def rows_per_group(name: str) -> DataFrame:
+        return read_zone(spark, lake.staging).groupBy(*groups).agg(F.count("*").alias(name))
+
+    def stored_files() -> DataFrame:
+        staging, curated = (maintenance.data_files(spark, z) for z in (lake.staging, lake.curated))
+        return staging.union(curated).select("dt", "file")
+
+    before = materialize(rows_per_group("rows_before"), "groups")
+    files_before = materialize(stored_files(), "files")
+
+    maintenance.erase_events(table(spark, data_dir, "erasure_requests"), lake.staging, lake.curated)
+
+    changed = files_before.union(stored_files()).groupBy("dt", "file").count().where("count = 1")
+    touched = changed.select("dt", F.lit(True).alias("touched")).distinct()
+    report = join_lookup(before, rows_per_group("staging_rows"), groups, "left")
+    report = join_lookup(report, read_zone(spark, lake.curated), groups, "left")
+    report = join_lookup(report, touched, ["dt"], "left")
+    erased = (F.col("rows_before") - F.col("staging_rows")).alias("rows_erased")
+    return report.fillna({"staging_rows": 0, "touched": False}).select(
+        *groups, erased, "staging_rows", "row_count", "distinct_event_id", "touched"
+    )
+
+
+ERASE_REQUESTED_EVENTS_SQL = f"""
+WITH marked AS (
+    SELECT dt, source, event_id,
+           coalesce(event_id IN (SELECT event_id FROM erasure_requests WHERE event_id <> ''), false)
+               AS erased
+    FROM {sql.EVENTS}
+), groups AS (
+    SELECT dt, source, count(*) FILTER (erased) AS rows_erased,
+           count(*) FILTER (NOT erased) AS staging_rows,
+           count(DISTINCT event_id) FILTER (NOT erased) AS ids
+    FROM marked GROUP BY dt, source
+)
+SELECT dt, source, rows_erased, staging_rows, nullif(staging_rows, 0) AS row_count,
+       CASE WHEN staging_rows > 0 THEN ids END AS distinct_event_id,
+       max(rows_erased) OVER (PARTITION BY dt) > 0 AS touched
+FROM groups
+"""
+
+
 def expire_old_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop staging's dates past a retention of 60 days, while curated keeps their counts."""
-    lake = scratch_lake(spark)
-    name = f"{scratch_database(spark, lake)}.staging"
-    write_managed_table(staged(spark, data_dir), name)
-    refresh.curate(spark, table_location(spark, name), lake.curated)
+    lake = Lake(scratch_lake(spark).root, managed_staging=True)
+    database, events = scratch_database(spark, lake), table(spark, data_dir, "app_events")
+    if events.isEmpty():
+        return no_rows(spark, EXPIRY_REPORT)
+    refresh.refresh_lake(spark, lake, as_lines(events), database=database, schema=events.schema)
+    name = f"{database}.staging"
     before = spark.table(name).groupBy("dt").agg(F.count("*").alias("rows_before"))
     before = materialize(before, "dates")
 

@@ -6,11 +6,15 @@ from contextlib import suppress
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.functions.schemas import conform
 from lakeprep.operators import discovery, free_text, quality, uploads
+from lakeprep.operators.staging import EVENT_TIME_FIELD
 from lakeprep.plans import refresh, validation
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import BUCKET, CUTOFF, scratch_lake, staged, table
 from lakeprep.sources.raw import NoInput, write_lines
+from lakeprep.sources.zones import read_zone
+from lakeprep.vocabulary import LOAD_ID
 
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +104,45 @@ FROM {sql.EVENT_LINES} WHERE reason IS NOT NULL
 """
 
 
+def release_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop requiring an event id, release the lines that then pass, and say where each line is."""
+    lake = scratch_lake(spark)
+    lines, quarantine = table(spark, data_dir, "event_lines"), lake.folder("quarantine")
+    validation.stage_with_quarantine(lines, lake.staging, quarantine)
+    relaxed = [rule for rule in quality.LINE_RULES if rule != "missing_id"]
+    for _ in range(2):
+        validation.release_lines(spark, quarantine, lake.staging, relaxed)
+
+    fields = f"""upload_id bigint, line_no bigint, {LOAD_ID} string, dt date, source string,
+        payload struct<sku: string>"""
+    status = F.when(F.col(LOAD_ID).isNull(), "staged").otherwise("released").alias("status")
+    accepted = conform(read_zone(spark, lake.staging), fields).select(
+        "upload_id", "line_no", status, "dt", "source", "payload.sku"
+    )
+    held = read_zone(spark, quarantine).select(
+        "upload_id", "line_no", F.lit("quarantined").alias("status"), "reason"
+    )
+    return held.unionByName(accepted, allowMissingColumns=True)
+
+
+RELEASE_QUARANTINED_LINES_SQL = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN doc IS NULL THEN 'malformed'
+                   WHEN dt IS NULL OR json_type(doc, '$.timestamp') <> 'VARCHAR' THEN 'bad_time'
+                   WHEN json_type(doc, '$.payload.amount') <> 'NULL' AND amount IS NULL
+                   THEN 'bad_amount' END AS reason
+    FROM {sql.EVENT_LINES}
+)
+SELECT upload_id, line_no,
+       CASE WHEN reason IS NOT NULL THEN 'quarantined'
+            WHEN coalesce(event_id, '') = '' THEN 'released' ELSE 'staged' END AS status,
+       reason, CASE WHEN reason IS NULL THEN dt END AS dt,
+       CASE WHEN reason IS NULL THEN source END AS source,
+       CASE WHEN reason IS NULL THEN doc ->> '$.payload.sku' END AS sku
+FROM judged
+"""
+
+
 def check_event_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival, how many events break each rule of a well-formed event."""
     return quality.check_rules(table(spark, data_dir, "app_events"))
@@ -251,13 +294,13 @@ def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
     land("curated", time < CUTOFF)
     with suppress(NoInput):
-        refresh.stage(spark, lake.raw, lake.staging)
+        refresh.stage(spark, lake.raw, lake.staging, declared=EVENT_TIME_FIELD)
         refresh.curate(spark, lake.staging, lake.curated)
     land("staged", (time >= CUTOFF) & (time < week_later))
     with suppress(NoInput):
-        refresh.stage(spark, lake.raw, lake.staging)
+        refresh.stage(spark, lake.raw, lake.staging, declared=EVENT_TIME_FIELD)
     land("landed", time >= week_later)
-    return validation.reconcile(spark, lake)
+    return validation.reconcile(spark, lake, EVENT_TIME_FIELD)
 
 
 RECONCILE_ZONES_SQL = f"""

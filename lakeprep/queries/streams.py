@@ -14,7 +14,7 @@ from lakeprep.sources.raw import write_lines
 from lakeprep.sources.zones import read_zone
 from lakeprep.streaming import arrivals, monitors, tables
 from lakeprep.streaming.replay import Started, deliveries, replay, run_to_end
-from lakeprep.vocabulary import CORRUPT_RECORD, LOAD_ID
+from lakeprep.vocabulary import CORRUPT_RECORD
 
 
 def stage_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
             events, lake.staging, lake.folder("without_id"), checkpoint
         ),
     )
-    return read_zone(spark, lake.staging).drop(LOAD_ID)
+    return read_zone(spark, lake.staging).select(*tables.EVENT_IDENTITY, "dt")
 
 
 STREAM_DROP_RETRIES_SQL = f"""

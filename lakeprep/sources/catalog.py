@@ -6,7 +6,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakeprep.functions import versions
 from lakeprep.functions.columns import quote
 from lakeprep.session import settings
 from lakeprep.sources import files, zones
@@ -40,19 +42,42 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Make the zone at ``path`` a table, or bring the table in step with it. No data is touched.
 
     Schema and partitions come from the files. While the schema stays the same, so does the table,
-    and only its partitions are added and dropped.
+    and only its partitions are added and dropped. If a field has changed its type, the files are
+    the table ``<name>_files``, and ``name`` is a view that merges the field's versions.
     """
-    table = table_identifier(name)
+    stored = zones.stored_schema(spark, path)
+    if stored is None:
+        raise FileNotFoundError(f"there is no zone at {path}")
+    table, backing = table_identifier(name), f"{name}_files"
+    if versions.has_versions(stored):
+        _register_files(spark, backing, path, stored)
+        _drop(spark, name)
+        columns = ", ".join(versions.select_list(stored))
+        spark.sql(f"CREATE VIEW {table} AS SELECT {columns} FROM {table_identifier(backing)}")
+        return
+    if spark.catalog.tableExists(table) and not table_location(spark, name):
+        _drop(spark, name)
+        _drop(spark, backing)
     has_files = bool(zones.stored_dates(spark, path))
-    schema = (
-        zones.discover_schema(spark, path) if has_files else zones.read_zone(spark, path).schema
-    )
+    _register_files(spark, name, path, zones.discover_schema(spark, path) if has_files else stored)
+
+
+def _drop(spark: SparkSession, name: str) -> None:
+    """Drop a view or an external table, if there is one."""
+    table = table_identifier(name)
+    if not spark.catalog.tableExists(table):
+        return
+    if is_managed(spark, name):
+        raise ValueError(f"{name} is a managed table; replacing it would delete its data")
+    spark.sql(f"DROP {'TABLE' if table_location(spark, name) else 'VIEW'} {table}")
+
+
+def _register_files(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    table = table_identifier(name)
     if spark.catalog.tableExists(table):
         same_schema = spark.table(table).schema.simpleString() == schema.simpleString()
         if not same_schema or table_location(spark, name) != files.qualified(spark, path):
-            if is_managed(spark, name):
-                raise ValueError(f"{name} is a managed table; replacing it would delete its data")
-            spark.sql(f"DROP TABLE {table}")
+            _drop(spark, name)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet "
         f"PARTITIONED BY ({DATE}) LOCATION {_literal(spark, path)}"
@@ -76,11 +101,11 @@ def drop_partitions(spark: SparkSession, name: str, dates: zones.Dates) -> None:
 
 
 def write_managed_table(rows: DataFrame, name: str) -> None:
-    """Store dated rows as a new table whose files the catalog owns, laid out like any zone."""
+    """Make dated rows the whole content of a zone whose files the catalog owns."""
     with settings(rows.sparkSession, zones.WRITE_SETTINGS):
         writer = zones.spread_by_date(rows).write.format("parquet").partitionBy(DATE)
-        writer.saveAsTable(table_identifier(name))
-    zones.record_schema(rows.sparkSession, table_location(rows.sparkSession, name), rows.schema)
+        writer.saveAsTable(table_identifier(name), mode="overwrite")
+    zones.note_schema(rows.sparkSession, table_location(rows.sparkSession, name), rows.schema)
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.schemas import conform, only_adds_fields, widen
+from lakeprep.functions.schemas import conform, named_as_stored, retyped, widen
 from lakeprep.sources import files, zones
 from lakeprep.sources.zones import Dates
 from lakeprep.vocabulary import LOAD_ID
@@ -58,33 +58,22 @@ def close_load(spark: SparkSession, path: str, load_id: str) -> None:
 def append_load(rows: DataFrame, path: str, load_id: str) -> None:
     """Add dated rows to a zone exactly once per ``load_id``, widening its schema as needed.
 
-    Only new files are written, unless a stored field has to change its type.
+    Only new files are written, also when a field changes its type.
     """
     spark = rows.sparkSession
     if not open_load(spark, path, load_id):
         return
     rows = rows.withColumn(LOAD_ID, F.lit(load_id))
-    schema = widen_zone(spark, path, rows.schema)
+    stored = zones.zone_schema(spark, path)
+    if stored is not None:
+        rows = retyped(rows, named_as_stored(rows.schema, stored))
+        rows = conform(rows, widen(stored, rows.schema))
+    zones.record_schema(spark, path, rows.schema)
     files.write_marker(spark, _marker(path, _STARTED, load_id), load_id)
-    zones.append_rows(conform(rows, schema), path)
+    zones.append_rows(rows, path)
     close_load(spark, path, load_id)
 
 
-def widen_zone(spark: SparkSession, path: str, incoming: T.StructType) -> T.StructType:
-    """Make the zone able to hold rows of the ``incoming`` schema, and return its new schema.
-
-    A new field costs nothing: older files read it as null. Parquet can't read a number as text,
-    so a changed type rewrites the stored rows once, which keeps the zone open to any reader.
-    """
-    stored = zones.zone_schema(spark, path)
-    schema = incoming if stored is None else widen(stored, incoming)
-    if stored is not None and not only_adds_fields(stored, schema):
-        rows = conform(zones.read_zone(spark, path), schema)
-        rewrite_dates(rows, path, zones.stored_dates(spark, path))
-    zones.record_schema(spark, path, schema)
-    return schema
-
-
 def rewrite_dates(
     rows: DataFrame,
     path: str,
@@ -136,14 +125,10 @@ def write_side_output(rows: DataFrame, path: str, load_id: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def read_side_output(
-    spark: SparkSession, path: str, schema: T.StructType, other_than: str | None = None
-) -> DataFrame:
-    """The rows that ``write_side_output`` stored, optionally without those of one load."""
-    if not files.exists(spark, path):
-        return zones.no_rows(spark, schema)
-    stored = spark.read.schema(T.StructType(list(schema)).add("load", "string")).parquet(path)
-    return stored.where(~F.col("load").eqNullSafe(other_than)).drop("load")
+def side_outputs(spark: SparkSession, path: str) -> list[str]:
+    """The ids of the loads that have a folder below ``path``."""
+    names = files.child_names(spark, path)
+    return [name.removeprefix("load=") for name in names if name.startswith("load=")]
 
 
 def _publish(spark: SparkSession, path: str, plan: dict, arrange: Arrange) -> None:
@@ -153,7 +138,6 @@ def _publish(spark: SparkSession, path: str, plan: dict, arrange: Arrange) -> No
     zones.overwrite_dates(arrange(rows), path)
     for date in replaced - set(zones.dates_of(rows)):
         zones.overwrite_date_as_empty(spark, path, date)
-    zones.record_schema(spark, path, schema)
     if plan["load_id"] is not None:
         close_load(spark, path, plan["load_id"])
     files.write_marker(spark, files.join(path, _REWRITE), "")

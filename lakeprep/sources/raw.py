@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from lakeprep.functions.columns import column, folder_name
 from lakeprep.functions.json_text import is_blank, to_json_text
 from lakeprep.operators.arrays import split_arrays
-from lakeprep.operators.parsing import parse_lines
+from lakeprep.operators.parsing import infer_schema, parse_lines, with_declared
 from lakeprep.session import settings
 from lakeprep.sources import files
 from lakeprep.sources.zones import WRITE_SETTINGS, listing_settings
@@ -29,13 +29,21 @@ def require_lines(lines: DataFrame, origin: str) -> None:
         raise NoInput(f"{origin} has no lines")
 
 
-def read_raw(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_raw(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    declared: T.StructType | str | None = None,
+) -> DataFrame:
     """One row per non-blank line of all JSON-lines files at or below ``path``.
 
     Without ``schema``, an extra pass infers it from all lines; a sample would lose rare fields.
+    The ``declared`` fields are then added, such as the time key of a dataset known to have one.
     """
     lines = read_lines(spark, path)
     require_lines(lines, path)
+    if schema is None:
+        schema = with_declared(infer_schema(lines), declared)
     return parse_lines(lines, schema)
 
 
@@ -46,7 +54,10 @@ def read_bodies(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_array(spark: SparkSession, path: str, id_prefix: str = INGEST_ID_PREFIX) -> DataFrame:
-    """One row per object in files that each hold a JSON array. Files are read in parallel."""
+    """One row per object in files that each hold a JSON array.
+
+    Files are read in parallel, but each by one task as one value, so each must stay under 2 GB.
+    """
     return parse_lines(split_arrays(read_bodies(spark, path), id_prefix).select("line"))
 
 

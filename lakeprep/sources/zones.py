@@ -1,7 +1,8 @@
 """Zones: plain Parquet tables with one folder per value of the date column ``dt``.
 
 A zone also notes its schema in ``_schema.json``, which other Parquet readers ignore. That spares
-each read a pass over the file footers and keeps an empty zone readable.
+each read a pass over the file footers and keeps an empty zone readable. A field that has changed
+its type is stored in several columns, which reads merge; see ``functions.versions``.
 
 Lists of dates hold ISO texts, and ``None`` for the undated rows. The calendar bounds their length.
 """
@@ -14,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.schemas import as_schema
+from lakeprep.functions import versions
+from lakeprep.functions.schemas import as_schema, retyped
 from lakeprep.session import settings
 from lakeprep.sources import files
 from lakeprep.vocabulary import DATE
@@ -39,12 +41,12 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 def write_zone(rows: DataFrame, path: str) -> None:
     """Replace the whole zone with ``rows``. Dates that the rows lack vanish."""
     _write(spread_by_date(rows), path, "overwrite", partitionOverwriteMode="static")
-    record_schema(rows.sparkSession, path, rows.schema)
+    note_schema(rows.sparkSession, path, rows.schema)
 
 
 def overwrite_dates(arranged: DataFrame, path: str) -> None:
     """Replace the dates that occur in the rows, with one file for each task that has the date."""
-    _write(arranged, path, "overwrite", partitionOverwriteMode="dynamic")
+    _write(_as_stored(arranged, path), path, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def overwrite_date_as_empty(spark: SparkSession, path: str, date: str | None) -> None:
@@ -55,10 +57,10 @@ def overwrite_date_as_empty(spark: SparkSession, path: str, date: str | None) ->
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
-    """Add files to the zone and leave the present ones alone."""
+    """Add files to the zone and leave the present ones alone, even if the rows' types are wider."""
     # Under a shared attempt number, the commit would also publish what a killed job left behind.
     attempt = {"mapreduce.job.application.attempt.id": str(random.SystemRandom().getrandbits(30))}
-    _write(spread_by_date(rows), path, "append", **attempt)
+    _write(_as_stored(spread_by_date(rows), path), path, "append", **attempt)
 
 
 def spread_by_date(rows: DataFrame) -> DataFrame:
@@ -129,22 +131,36 @@ def discover_schema(spark: SparkSession, path: str) -> T.StructType:
 
 
 def zone_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The zone's schema, or ``None`` if nothing has been written there."""
-    schema = recorded_schema(spark, path)
-    if schema is None and stored_dates(spark, path):
-        return discover_schema(spark, path)
-    return schema
+    """The schema of the zone's rows, or ``None`` if nothing has been written there."""
+    stored = stored_schema(spark, path)
+    return None if stored is None else versions.as_read(stored)
 
 
-def recorded_schema(spark: SparkSession, path: str) -> T.StructType | None:
-    """The schema that the last writer noted, if any."""
+def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema under which all files of the zone can be read, if it has any."""
     text = files.read_marker(spark, files.join(path, _SCHEMA_FILE))
-    return T.StructType.fromJson(json.loads(text)) if text else None
+    if text:
+        return T.StructType.fromJson(json.loads(text))
+    return discover_schema(spark, path) if stored_dates(spark, path) else None
 
 
-def record_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Note the schema under which all files of the zone can be read."""
-    files.write_marker(spark, files.join(path, _SCHEMA_FILE), _date_last(schema).json())
+def record_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
+    """Note that the zone now has rows of ``schema``, and return the stored schema that results."""
+    before = stored_schema(spark, path)
+    stored = schema if before is None else _date_last(versions.evolved(before, schema))
+    if stored != before:
+        note_schema(spark, path, stored)
+    return stored
+
+
+def note_schema(spark: SparkSession, path: str, stored: T.StructType) -> None:
+    """Note the stored schema of a zone, forgetting any earlier one."""
+    files.write_marker(spark, files.join(path, _SCHEMA_FILE), _date_last(stored).json())
+
+
+def _as_stored(rows: DataFrame, path: str) -> DataFrame:
+    stored = record_schema(rows.sparkSession, path, rows.schema)
+    return retyped(rows, versions.as_written(stored, rows.schema))
 
 
 def _date_last(schema: T.StructType) -> T.StructType:
@@ -164,13 +180,14 @@ def _folder(date: str | None) -> str:
 def _read(
     spark: SparkSession, path: str, folders: list[str], if_missing: T.StructType | str | None
 ) -> DataFrame:
-    schema = zone_schema(spark, path)
-    if schema is None and if_missing is None:
+    stored = stored_schema(spark, path)
+    if stored is None and if_missing is None:
         raise FileNotFoundError(f"there is no zone at {path}")
-    if schema is None or not folders:
-        return no_rows(spark, schema or if_missing)
+    if stored is None or not folders:
+        return no_rows(spark, if_missing if stored is None else versions.as_read(stored))
     with settings(spark, listing_settings(spark)):
-        return spark.read.schema(schema).option("basePath", path).parquet(*folders)
+        rows = spark.read.schema(stored).option("basePath", path).parquet(*folders)
+    return rows.selectExpr(*versions.select_list(stored)) if versions.has_versions(stored) else rows
 
 
 def _write(rows: DataFrame, path: str, mode: str, **options: str) -> None:

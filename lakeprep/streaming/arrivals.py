@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeprep.operators.skew import join_lookup
+from lakeprep.operators.skew import join_lookup, narrowed_to
 from lakeprep.operators.staging import EVENT_TIME_FIELD, stage_lines
 from lakeprep.operators.uploads import UPLOAD_ORDER, announces_raw_file, last_uploads
 from lakeprep.plans.increments import append_uploads, fetched_lines
 from lakeprep.sources import files, loads, zones
 from lakeprep.sources.scratch import materialized
+from lakeprep.streaming.batch_log import BatchLog
 from lakeprep.streaming.runner import start_loads, watch
 from lakeprep.vocabulary import DATE
 
@@ -53,14 +54,15 @@ def stage_announced(
     every: str | None = None,
 ) -> StreamingQuery:
     """Stage the ``lines`` of each upload when the stream of ``notices`` first announces it."""
-    log = files.join(checkpoint, "announced")
+    announced = notices.where(announces_raw_file(bucket)).select("upload_id").dropna()
+    log = BatchLog(files.join(checkpoint, "announced"), announced.schema)
 
     def load(batch: DataFrame, load_id: str) -> None:
-        known = loads.read_side_output(batch.sparkSession, log, batch.schema, other_than=load_id)
-        new = batch.distinct().join(known, "upload_id", "left_anti")
-        append_uploads(lines, loads.write_side_output(new, log, load_id), staging, load_id)
+        known = narrowed_to(log.before(batch.sparkSession, load_id), batch, ["upload_id"])
+        with materialized(batch.distinct().join(known, "upload_id", "left_anti"), "uploads") as new:
+            log.add(new, load_id)
+            append_uploads(lines, new, staging, load_id)
 
-    announced = notices.where(announces_raw_file(bucket)).select("upload_id").dropna()
     return start_loads(announced, checkpoint, load, every)
 
 
@@ -72,22 +74,21 @@ def restage_reuploads(
     A log remembers each staged version and the dates of its rows. A replacement therefore rewrites
     only those dates, without searching staging, and an older version that comes late is ignored.
     """
-    log = files.join(checkpoint, "versions")
     versions = uploads.select("object_key", *UPLOAD_ORDER)
     log_schema = T.StructType(list(versions.schema)).add("dates", T.ArrayType(T.DateType()))
+    log = BatchLog(files.join(checkpoint, "versions"), log_schema)
 
     def load(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
         if not loads.open_load(spark, staging, load_id):
             return
-        logged = loads.read_side_output(spark, log, log_schema, other_than=load_id)
+        logged = narrowed_to(log.before(spark, load_id), batch, ["object_key"])
         with (
             materialized(_newer_versions(batch, logged), "uploads") as newer,
             fetched_lines(lines, newer.select("upload_id", "object_key")) as fetched,
         ):
             staged = stage_lines(fetched)
-            entries = newer.join(_dates_per_upload(staged), "upload_id", "left")
-            loads.write_side_output(entries.select(log_schema.names), log, load_id)
+            log.add(newer.join(_dates_per_upload(staged), "upload_id", "left"), load_id)
             _remove_replaced(newer, staging)
             loads.append_load(staged, staging, load_id)
 

@@ -54,6 +54,11 @@ def start_loads(
     return triggered(stream.writeStream.foreachBatch(apply_batch), checkpoint, every).start()
 
 
+def batch_number(load_id: str) -> int:
+    """The batch, counted from 0, that a load id of ``start_loads`` stands for."""
+    return int(load_id.rpartition("-")[2])
+
+
 def start_aggregate(
     totals: DataFrame,
     checkpoint: str,

@@ -1,8 +1,9 @@
 """Tables derived from the event stream that must stay exact however late a row comes.
 
 Exactness without a time limit means remembering everything, which is too much for a state store.
-These jobs use the lake's own date-partitioned tables as their memory instead, and each batch reads
-only the dates it concerns. The order and batching of rows never changes the result.
+These jobs use the lake's own date-partitioned tables as their memory instead. A batch picks the
+stored rows that concern it out of the scan, so what it shuffles follows the batch rather than the
+history. The order and batching of rows never changes the result.
 """
 
 import math
@@ -13,14 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, month_start, utc_date
 from lakeprep.operators.bursts import (
+    BURST_KEYS,
     MAX_PAUSE_SECONDS,
     burst_pieces,
     merge_bursts,
     rate_limit_warnings,
 )
-from lakeprep.operators.orders import match_failures, payment_events
+from lakeprep.operators.orders import ARRIVAL_ORDER, match_failures, payment_events
+from lakeprep.operators.skew import join_lookup, narrowed_to
 from lakeprep.operators.staging import to_staging
-from lakeprep.plans.increments import merge_increment
+from lakeprep.plans.increments import add_increment, upsert_groups
 from lakeprep.sources import loads, zones
 from lakeprep.sources.scratch import materialized
 from lakeprep.streaming.runner import start_loads
@@ -35,7 +38,7 @@ def keep_curated_current(
     """Append each batch to staging and update the curated groups of its dates."""
 
     def merge(staged: DataFrame, load_id: str) -> None:
-        merge_increment(staged, staging, curated, load_id)
+        add_increment(staged, staging, curated, load_id)
 
     return start_loads(to_staging(events), checkpoint, merge, every)
 
@@ -45,9 +48,11 @@ def drop_retries(
 ) -> StreamingQuery:
     """Append each different event to staging once; a correction differs and so gets through.
 
+    Events are compared by ``EVENT_IDENTITY``, and the copy that arrived first is stored whole.
     Copies share their time text and hence their date, so a batch is compared with its own dates
-    alone. Rows without an event id go whole to ``set_aside``.
+    alone. Rows without an event id go to ``set_aside``.
     """
+    identity = F.struct(*EVENT_IDENTITY).alias("identity")
 
     def load(staged: DataFrame, load_id: str) -> None:
         spark = staged.sparkSession
@@ -55,14 +60,12 @@ def drop_retries(
             return
         unidentified = F.col("event_id").isNull()
         loads.write_side_output(staged.where(unidentified), set_aside, load_id)
-        rows = staged.where(~unidentified).select(*EVENT_IDENTITY, DATE)
+        rows = staged.where(~unidentified)
         stored = zones.read_dates(spark, staging, zones.dates_of(rows), if_missing=rows.schema)
-        # Grouping both sides together merges copies before the shuffle, which ``subtract`` doesn't.
-        sides = rows.withColumn("stored", F.lit(False)).unionByName(
-            stored.select(*rows.columns, F.lit(True).alias("stored"))
-        )
-        new = sides.groupBy(*rows.columns).agg(F.max("stored").alias("stored")).where("NOT stored")
-        loads.append_load(new.drop("stored"), staging, load_id)
+        known = narrowed_to(stored, rows, ["event_id"]).select(identity)
+        first = F.min_by(F.struct("*"), F.struct(*ARRIVAL_ORDER)).alias("row")
+        new = join_lookup(rows.groupBy(identity).agg(first), known, ["identity"], "left_anti")
+        loads.append_load(new.select("row.*"), staging, load_id)
 
     return start_loads(to_staging(events), checkpoint, load, every)
 
@@ -77,23 +80,31 @@ def track_bursts(
     """Keep the table of rate-limit bursts current. A late row can join two of them into one.
 
     The table has at most one row per key and ``max_pause``, so it is filed by the month in which
-    a burst starts. Only the months of changed bursts are rewritten.
+    a burst starts. A batch is merged only with the bursts of its own keys that reach into its own
+    days, and only the months of changed bursts are rewritten.
     """
     first_month = month_start(utc_date(F.col("burst_start")))
     last_month = month_start(utc_date(F.col("burst_end")))
+    pause, starts = F.make_dt_interval(secs=F.lit(max_pause)), [*BURST_KEYS, "burst_start"]
+    first_day_reached = utc_date(F.col("burst_start") - pause)
+    last_day_reached = utc_date(F.col("burst_end") + pause)
 
     def merge(warnings: DataFrame, load_id: str) -> None:
         spark = warnings.sparkSession
         if not loads.open_load(spark, bursts, load_id):
             return
         pieces = burst_pieces(warnings, max_pause).withColumn(DATE, first_month)
-        stored = zones.read_zone(spark, bursts, if_missing=pieces.schema)
-        both = pieces.withColumn("new", F.lit(1)).unionByName(stored.withColumn("new", F.lit(0)))
+        stored = zones.read_zone(spark, bursts, if_missing=pieces.schema).select(pieces.columns)
+        days = F.lit(zones.dates_of(warnings, utc_date(F.col("time")))).cast("array<date>")
+        is_near = F.exists(days, lambda day: day.between(first_day_reached, last_day_reached))
+        near = narrowed_to(stored.where(is_near), warnings, BURST_KEYS)
+        both = pieces.withColumn("new", F.lit(1)).unionByName(near.withColumn("new", F.lit(0)))
         with materialized(merge_bursts(both.drop(DATE), max_pause), "bursts") as merged:
             spanned = F.explode(F.sequence(first_month, last_month, F.expr("INTERVAL 1 MONTH")))
             months = zones.dates_of(merged.where("new > 0"), spanned)
-            rows = merged.drop("new").withColumn(DATE, first_month).where(zones.on_dates(months))
-            loads.rewrite_dates(rows, bursts, months, load_id)
+            others = join_lookup(stored, near.select(*starts), starts, "left_anti")
+            rows = merged.drop("new").withColumn(DATE, first_month).unionByName(others)
+            loads.rewrite_dates(rows.where(zones.on_dates(months)), bursts, months, load_id)
 
     return start_loads(rate_limit_warnings(events), checkpoint, merge, every)
 
@@ -108,8 +119,8 @@ def match_payments(
 ) -> StreamingQuery:
     """Keep each failed payment matched to its likeliest order, whichever of the two comes first.
 
-    ``payments`` collects the orders and failures. After each batch, the dates on which it can
-    change a match are matched again from there.
+    ``payments`` collects the orders and failures. After each batch, its own pairs of SKU and amount
+    are matched again from there, on the dates where it can change a match.
     """
     days = math.ceil(seconds / SECONDS_PER_DAY)
     # A failure changes only its own match; an order may win failures up to ``seconds`` later.
@@ -121,8 +132,8 @@ def match_payments(
         loads.append_load(batch, payments, load_id)
         affected = zones.dates_of(batch, F.explode(F.sequence(DATE, last_date)))
         needed = zones.dates_of(batch, F.explode(F.sequence(F.date_sub(DATE, days), last_date)))
-        found = match_failures(zones.read_dates(spark, payments, needed), seconds)
-        zones.overwrite_dates(zones.spread_by_date(found.where(zones.on_dates(affected))), matches)
-        zones.record_schema(spark, matches, found.schema)
+        stored = narrowed_to(zones.read_dates(spark, payments, needed), batch, ["sku", "amount"])
+        found = match_failures(stored, seconds).where(zones.on_dates(affected))
+        upsert_groups(found, matches, ["ingest_no", "event_id"])
 
     return start_loads(payment_events(events), checkpoint, load, every)

@@ -13,6 +13,10 @@ CORRUPT_RECORD = "_corrupt_record"
 INGEST_ID = "_ingest_id"
 LOAD_ID = "_load_id"
 
+# Keys that jobs look up by name. Another spelling of one is never mistaken for it.
+EVENT_KEYS = ("message", "raw_blob", "payload", "region", "sku", "amount", "tags", "nested", "note")
+KNOWN_KEYS = (EVENT_TIME, EVENT_TIME_ALIAS, YEAR, *DIMENSIONS, *ID_COLUMNS, DATE, *EVENT_KEYS)
+
 # The values that a well-formed event may have.
 SOURCES = ("api", "mobile", "batch", "partner_feed", "syslog_bridge")
 MESSAGES = (

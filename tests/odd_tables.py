@@ -57,6 +57,7 @@ SCHEMAS = {
         "id": LONG, "event_ts": LONG, "timestamp": TEXT, "source": TEXT, "message": TEXT
     },
     "feed_lines": {"line_id": LONG, "feed": TEXT, "landed_at": INSTANT, "line": TEXT},
+    "erasure_requests": {"request_id": LONG, "requested_at": INSTANT, "event_id": TEXT},
 }
 
 # Midnights at the start of a month, a week, the retention and the second load.
@@ -128,6 +129,7 @@ def write_all(folder: Path, seed: int = 7) -> None:
         "stock_counts": _stock(draw),
         "gateway_pings": _pings(draw),
         "feed_lines": _feeds(draw),
+        "erasure_requests": [(n, _instant(draw), _event_id(draw)) for n in range(12)] * 2,
     }
     for name, rows in tables.items():
         write_table(folder, name, rows)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprep.operators.curation import summarize
 from lakeprep.plans import increments, maintenance
 from lakeprep.queries import sql
 from lakeprep.queries.increments import compact_staging
@@ -50,6 +51,43 @@ def test_a_merge_counts_known_ids_once_and_survives_a_stop_at_any_point(
         assert parquet_files(f"{path}/curated") == stored
 
 
+@pytest.mark.parametrize("column", ["note", "name"], ids=["same layout", "new dimension"])
+def test_adding_changes_equals_curating_anew_after_a_stop_at_any_point(
+    spark, tmp_path, monkeypatch, column
+):
+    def add(rows, load_id):
+        return lambda path: increments.add_increment(
+            rows, f"{path}/staging", f"{path}/curated", load_id
+        )
+
+    first = frame(spark, EVENTS, [(ONE, "api", "a"), (TWO, None, "b"), (None, "api", None)])
+    later = [(ONE, "api", "a"), *[(ONE, "api", "c")] * 2, (ONE, None, "a"), (None, "api", None)]
+    second = frame(spark, EVENTS, later).withColumn(column, F.lit("x"))
+    for path in each_interruption(monkeypatch, tmp_path, add(first, "one"), add(second, "two")):
+        anew = summarize(read_zone(spark, f"{path}/staging"))
+        assert_same_rows(read_zone(spark, f"{path}/curated").select(anew.columns), anew)
+
+
+def test_erasure_spares_other_dates_and_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
+    rows = [(ONE, "api", "a"), (ONE, "api", "A"), (TWO, "api", "a"), (THREE, "api", "")]
+    requests = frame(spark, "event_id string", ["a", "a", "", None, "unknown"])
+
+    def prepare(path):
+        increments.merge_increment(frame(spark, EVENTS, rows), f"{path}/s", f"{path}/c", "first")
+
+    def erase(path):
+        return maintenance.erase_events(requests, f"{path}/s", f"{path}/c")
+
+    for path in each_interruption(monkeypatch, tmp_path, prepare, erase):
+        assert_same_rows(read_zone(spark, f"{path}/s").select("event_id"), [("A",), ("",)])
+        assert_same_rows(read_zone(spark, f"{path}/c"), [("api", 1, 1, ONE), ("api", 1, 1, THREE)])
+        for zone in "sc":
+            before = parquet_files(f"{tmp_path}/prepared/{zone}")
+            untouched = before & parquet_files(f"{path}/{zone}")
+            assert {file.split("/")[0] for file in untouched} == {"dt=2025-01-03"}
+    assert erase(path) == []
+
+
 def test_a_new_dimension_rebuilds_the_whole_summary(spark, lake):
     increments.merge_increment(
         frame(spark, "dt date, n int", [(ONE, 1)]), lake.staging, lake.curated, "a"

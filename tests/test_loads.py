@@ -1,12 +1,14 @@
 """Appends and rewrites leave the same zone however often they are interrupted and repeated."""
 
 import shutil
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 
+from lakeprep.operators.curation import summarize
 from lakeprep.operators.staging import stage_lines
-from lakeprep.sources import loads, zones
+from lakeprep.sources import catalog, loads, zones
 from tests.interruptions import Interrupted, each_interruption, interrupted_after
 from tests.support import assert_same_rows, day, frame, lines, parquet_files, rows_of
 
@@ -91,20 +93,68 @@ def test_drifting_loads_end_as_one_load_of_all_lines_would(spark, lake):
         [time | {"payload": {"amount": None, "device": {"os": "a"}}, "retry": True}],
         [time | {"payload": {"amount": "n/a"}}, "broken"],
     ]
-    kept_files = []
     for number, batch in enumerate(batches):
         before = parquet_files(lake.staging)
         loads.append_load(stage_lines(lines(spark, *batch)), lake.staging, f"load-{number}")
-        kept_files.append(before <= parquet_files(lake.staging))
-    # Only giving the stored empty list a type, and turning amounts into text, rewrite any files.
-    assert kept_files == [True, False, True, True, True, False]
+        assert before < parquet_files(lake.staging)
 
     at_once = stage_lines(lines(spark, *(item for batch in batches for item in batch)))
-    for stored in (
-        zones.read_zone(spark, lake.staging), spark.read.parquet(lake.staging, mergeSchema=True)
-    ):
+    catalog.create_database(spark, "drifted", lake.warehouse)
+    for _ in range(2):
+        catalog.register_table(spark, "drifted.staging", lake.staging)
+    for stored in (zones.read_zone(spark, lake.staging), spark.table("drifted.staging")):
         assert stored.select(at_once.columns).dtypes == at_once.dtypes
         assert_same_rows(stored.select(at_once.columns), at_once)
+    plain = spark.read.parquet(lake.staging, mergeSchema=True)
+    amounts = plain.select("payload.amount", "payload.amount__v2").dropna(how="all")
+    assert_same_rows(amounts, [(1.5, None), (None, "n/a")])
+
+    loads.rewrite_dates(zones.read_zone(spark, lake.staging), lake.staging, ["2025-01-01", None])
+    assert_same_rows(zones.read_zone(spark, lake.staging).select(at_once.columns), at_once)
+    zones.write_zone(at_once, lake.staging)
+    catalog.register_table(spark, "drifted.staging", lake.staging)
+    assert rows_of(catalog.list_tables(spark, "drifted")) == [("staging",)]
+
+
+def test_lists_and_objects_that_turn_into_text_keep_their_content(spark, lake):
+    loaded = [
+        ("p array<struct<x: bigint>>, q struct<y: bigint>", ([{"x": 1}], {"y": 2})),
+        ("p array<struct<x: string>>, q struct<y: double>", ([{"x": "a"}], {"y": 2.5})),
+        ("p array<string>, q string", (["b"], "c")),
+    ]
+    for number, (schema, row) in enumerate(loaded):
+        rows = frame(spark, f"{schema}, dt date", [(*row, ONE)])
+        loads.append_load(rows, lake.staging, f"load-{number}")
+    assert_same_rows(
+        zones.read_zone(spark, lake.staging).select("p", "q"),
+        [(['{"x":"1"}'], '{"y":2.0}'), (['{"x":"a"}'], '{"y":2.5}'), (["b"], "c")],
+    )
+
+
+def test_the_order_of_loads_changes_neither_spellings_nor_ids(spark, tmp_path):
+    time = {"timestamp": "2025-01-01"}
+    batches = [
+        [time | {"Source": "X", "id": 7}],
+        [time | {"source": "api", "id": 1.5}, time | {"source": "api", "id": 7}],
+        [time | {"source": "api", "id": "x"}],
+    ]
+    at_once = stage_lines(lines(spark, *(item for batch in batches for item in batch)))
+    staged = [stage_lines(lines(spark, *batch)) for batch in batches]
+    for attempt, order in enumerate(permutations(staged)):
+        path = str(tmp_path / str(attempt))
+        for number, rows in enumerate(order):
+            loads.append_load(rows, path, f"load-{number}")
+        stored = zones.read_zone(spark, path)
+        assert_same_rows(stored.select(at_once.columns), at_once)
+        assert_same_rows(summarize(stored), [(ONE, None, 1, 1), (ONE, "api", 3, 3)])
+
+
+def test_unknown_keys_that_differ_in_case_never_share_a_column(spark, lake):
+    for number, item in enumerate([{"userId": 1}, {"userid": 2}, {"userId": 3, "userid": 4}]):
+        loads.append_load(stage_lines(lines(spark, item)), lake.staging, f"load-{number}")
+    stored = zones.read_zone(spark, lake.staging)
+    both = stored.select([name for name in stored.columns if name.startswith("user")])
+    assert_same_rows(both, [(1, None), (None, 2), (3, 4)])
 
 
 @pytest.mark.parametrize("load_id", ["", "..", "a/b", "_x"])

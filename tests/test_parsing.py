@@ -5,10 +5,13 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from lakeprep.functions import versions
 from lakeprep.functions.columns import decimal_number, folder_name
-from lakeprep.functions.schemas import as_schema, conform, only_adds_fields, widen
+from lakeprep.functions.schemas import as_schema, conform, widen
 from lakeprep.operators.arrays import rejected_bodies, split_arrays
+from lakeprep.operators.discovery import json_objects
 from lakeprep.operators.parsing import infer_load_schema, infer_schema, parse_lines
+from lakeprep.operators.quality import with_rejection_reason
 from lakeprep.sources.raw import read_json_array
 from tests.odd_tables import NOT_OBJECTS
 from tests.support import assert_same_rows, frame, lines, rows_of
@@ -123,7 +126,36 @@ def test_array_files_are_read_with_positions_of_their_own(spark, tmp_path):
 def test_widening(spark, stored, incoming, widened, readable):
     result = widen(as_schema(stored), as_schema(incoming))
     assert result == as_schema(widened)
-    assert only_adds_fields(as_schema(stored), result) == readable
+    evolved = versions.evolved(as_schema(stored), result)
+    assert versions.has_versions(evolved) != readable
+    assert versions.as_read(evolved) == result
+
+
+def test_of_a_repeated_key_the_last_value_wins_at_any_depth(spark):
+    start = '{"event_id":"e","timestamp":"2025-01-01",'
+    repeats = lines(
+        spark,
+        start + '"source":"api","source":"web"}',
+        start + '"payload":{"amount":"n/a","amount":2,"list":[{"x":1,"x":2}]}}',
+        start + '"payload":{"amount":1},"payload":{"amount":3}}',
+    )
+    rows = parse_lines(repeats).where("_corrupt_record IS NULL")
+    values = rows_of(rows.select("source", "payload.amount", "payload.list.x"))
+    assert values == [("web", None, None), (None, "2", (2,)), (None, "3", None)]
+    assert rows_of(with_rejection_reason(repeats).select("reason")) == [(None,)] * 3
+    sources = json_objects(repeats).select(F.variant_get("document", "$.source", "string"))
+    assert rows_of(sources) == [("web",), (None,), (None,)]
+
+
+def test_nothing_may_follow_the_value(spark):
+    tails = [',"source":"api"', ",{}", "}", "]", ",null]", '}},"members":{"value":{}', " x", ","]
+    objects = lines(spark, *('{"event_id":"b","timestamp":"2025-01-01"}' + tail for tail in tails))
+    assert parse_lines(objects).where("_corrupt_record IS NULL").isEmpty()
+    assert rows_of(with_rejection_reason(objects).select("reason").distinct()) == [("malformed",)]
+    assert json_objects(objects).isEmpty()
+    bodies = frame(spark, "body string", ['[{"id":3}]' + tail for tail in tails])
+    assert split_arrays(bodies).isEmpty()
+    assert rows_of(rejected_bodies(bodies).select("reason").distinct()) == [("malformed",)]
 
 
 def test_conforming_fills_converts_and_keeps_null_structs_null(spark):

@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 
 from lakeprep.plans import refresh
-from lakeprep.plans.feeds import refresh_feeds
-from lakeprep.plans.validation import reconcile, stage_with_quarantine
+from lakeprep.plans.feeds import feed_summaries, refresh_feeds
+from lakeprep.plans.lake import Lake
+from lakeprep.plans.maintenance import expire_dates
+from lakeprep.plans.validation import reconcile, release_lines, stage_with_quarantine
 from lakeprep.session import settings
 from lakeprep.sources import raw
 from lakeprep.sources.zones import read_zone, stored_dates, write_zone
+from tests.interruptions import each_interruption
 from tests.support import (
     assert_same_rows,
     day,
@@ -18,6 +21,7 @@ from tests.support import (
     instant,
     lines,
     parquet_files,
+    plan_of,
     rows_of,
     write_file,
 )
@@ -114,19 +118,47 @@ def test_landing_replaces_its_own_key_only_and_loses_nothing(spark, lake):
     )
 
 
-@pytest.mark.parametrize("bundles", [None, 1, 3])
-def test_a_new_upload_replaces_its_key_even_without_lines(spark, lake, bundles):
-    contents = frame(
-        spark, "upload_id long, line string", [(1, "a1"), (2, "b1"), (3, "c1"), (4, "a2")]
-    )
+def test_a_new_upload_replaces_its_own_key_only_even_without_lines(spark, lake):
+    contents = frame(spark, "upload_id long, line string", [(n, f"line {n}") for n in range(141)])
     schema = "object_key string, upload_id long"
-    first = frame(spark, schema, [("raw/a", 1), ("raw/b", 2), ("raw/c", 3)])
-    changed = frame(spark, schema, [("raw/a", 4), ("raw/b", 5)])
-    refresh.land_uploads(contents, first, first, lake.raw, bundles)
-    refresh.land_uploads(
-        contents, changed.union(first.where("upload_id = 3")), changed, lake.raw, bundles
-    )
-    assert_same_rows(raw.read_lines(spark, lake.raw).where("line != ''"), [("a2",), ("c1",)])
+    first = frame(spark, schema, [(f"k{n}", n) for n in range(140)])
+    refresh.land_uploads(contents, first, lake.raw)
+    before = set(Path(lake.raw).glob("*/part-*"))
+    refresh.land_uploads(contents, frame(spark, schema, [("k0", 140), ("k1", 999)]), lake.raw)
+    replaced = before - set(Path(lake.raw).glob("*/part-*"))
+    assert {file.parent.name for file in replaced} == {"key=k0", "key=k1"}
+    landed = raw.read_lines(spark, lake.raw).where("line != ''")
+    assert_same_rows(landed, [(f"line {n}",) for n in range(2, 141)])
+
+
+@pytest.mark.parametrize(
+    ("items", "declared", "dates"),
+    [
+        ([{"year": 1984}, {"year": 1990.5}], None, [day("1984-01-01"), None]),
+        ([{"event_ts": {}, "year": "1984"}], None, [None]),
+        ([{"event_id": "e"}], "timestamp string", [None]),
+        ([{"event_id": "e"}], None, [JANUARY]),
+    ],
+)
+def test_the_time_key_is_chosen_by_its_existence_and_read_as_written(
+    spark, lake, items, declared, dates
+):
+    write_file(f"{lake.raw}/a.jsonl", *items)
+    refresh.stage(spark, lake.raw, lake.staging, JANUARY, declared=declared)
+    assert_same_rows(read_zone(spark, lake.staging).select("dt"), [(date,) for date in dates])
+
+
+def test_a_refreshed_lake_can_expire_dates_and_be_refreshed_again(spark, tmp_path):
+    lake = Lake(str(tmp_path), managed_staging=True)
+    source = lines(spark, event(1), event(2) | {"timestamp": "2025-02-01"})
+    refresh.refresh_lake(spark, lake, source, database="retained")
+    assert expire_dates(spark, "retained.staging", 10, FEBRUARY) == ["2025-01-01"]
+    assert stored_dates(spark, lake.staging) == ["2025-02-01"]
+    assert [spark.table(f"retained.{name}").count() for name in ("staging", "curated")] == [1, 2]
+
+    refresh.refresh_lake(spark, lake, lines(spark, event(3)), database="retained")
+    assert rows_of(spark.table("retained.staging").select("event_id")) == [("e3",)]
+    assert spark.table("retained.curated").count() == 1
 
 
 def test_steps_are_optional(spark, lake):
@@ -163,6 +195,9 @@ def test_each_feed_gets_zones_of_its_own_and_settings_come_back(spark, lake):
     found = {f.feed: (f.time_rule, rows_of(read_zone(spark, f.curated))) for f in feeds}
     assert found == {"a": ("year", [(1, day("1984-01-01"))]), "b/c": ("run_date", [(2, JANUARY)])}
     assert all(Path(feed.staging).parent == Path(lake.staging) for feed in feeds)
+    summaries = feed_summaries(spark, lake)
+    assert_same_rows(summaries.select("feed", "row_count"), [("a", 1), ("b/c", 2)])
+    assert "Union" not in plan_of(summaries)
 
 
 def test_every_line_goes_to_staging_or_to_the_quarantine(spark, lake):
@@ -179,3 +214,20 @@ def test_every_line_goes_to_staging_or_to_the_quarantine(spark, lake):
     rejected = stage_with_quarantine(source, lake.staging, lake.folder("quarantine"))
     assert_same_rows(rejected.select("reason"), [(reason,) for _, reason in reasons if reason])
     assert_same_rows(read_zone(spark, lake.staging).select("event_id"), [("e1",), ("e2",), ("e3",)])
+
+
+def test_a_release_survives_a_stop_at_any_point(spark, tmp_path, monkeypatch):
+    without_id = {"timestamp": "2025-02-01", "extra": 1}
+    source = lines(spark, event(1), without_id, without_id, {"timestamp": "junk"}, "[]")
+
+    def prepare(path):
+        stage_with_quarantine(source, f"{path}/staging", f"{path}/quarantine")
+
+    def release(path):
+        release_lines(spark, f"{path}/quarantine", f"{path}/staging", ["bad_time"])
+
+    for path in each_interruption(monkeypatch, tmp_path, prepare, release):
+        staged = read_zone(spark, f"{path}/staging").select("event_id", "extra", "dt")
+        assert_same_rows(staged, [("e1", None, JANUARY), *[(None, 1, FEBRUARY)] * 2])
+        held = read_zone(spark, f"{path}/quarantine").select("line", "reason")
+        assert_same_rows(held, [('{"timestamp": "junk"}', "bad_time"), ("[]", "malformed")])

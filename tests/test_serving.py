@@ -151,6 +151,25 @@ def test_a_failing_statement_does_not_stop_the_others(spark, lake, database):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_statements_that_change_things_are_refused_unless_allowed(spark, lake, database):
+    write_zone(frame(spark, "n int, dt date", [(1, ONE)]), lake.curated)
+    catalog.register_table(spark, f"{database}.curated", lake.curated)
+    changes = {
+        "insert": "WITH one AS (SELECT * FROM curated) INSERT INTO curated SELECT * FROM one",
+        "from_insert": "FROM curated INSERT INTO curated SELECT *",
+        "script": "BEGIN DROP TABLE curated; END",
+        "indirect": "EXECUTE IMMEDIATE 'DROP TABLE curated'",
+        "drop": "/* SELECT */ DROP TABLE curated",
+    }
+    reads = {"show": "SHOW TABLES", "describe": "DESCRIBE curated", "all": "SELECT * FROM curated;"}
+    report = run_statements(spark, changes | reads, lake, database).select("name", "status")
+    expected = dict.fromkeys(changes, "failed") | dict.fromkeys(reads, "succeeded")
+    assert dict(rows_of(report)) == expected
+    assert spark.table(f"{database}.curated").count() == 1
+    export_query(spark, changes["drop"], lake.result("drop"), database, allow_changes=True)
+    assert not spark.catalog.tableExists(f"{database}.curated")
+
+
 def test_the_analyst_statements_all_succeed(spark, odd_dir):
     report = {row.name: row for row in serving.run_ad_hoc_sql(spark, odd_dir).collect()}
     assert {name: row.status for name, row in report.items()} == dict.fromkeys(

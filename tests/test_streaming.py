@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeprep.plans.refresh import stage
 from lakeprep.sources.zones import read_zone
 from lakeprep.streaming import arrivals, monitors, tables
+from lakeprep.streaming.batch_log import BatchLog
 from lakeprep.streaming.replay import deliveries, run_to_end
 from lakeprep.streaming.runner import watch_parquet
 from tests.interruptions import interrupted_after
@@ -159,10 +160,16 @@ def test_retries_are_dropped_and_corrections_kept(spark, lake, deliver):
     def start(events, checkpoint):
         return tables.drop_retries(events, lake.staging, lake.folder("aside"), checkpoint)
 
-    deliver(start, EVENTS, [event(1, None, amount=None), event(2, None, amount=None)])
+    def with_blobs(*rows):
+        return [(*row[:-1], row[-1] | {"region": "eu"}, f"blob {row[0]}") for row in rows]
+
+    schema = f"{EVENTS}, raw_blob string"
+    first = [event(1, None, amount=None), event(2, None, amount=None, arrived="2025-02-01")]
+    deliver(start, schema, with_blobs(*first))
     later = [event(3, None, amount=None), event(4, None, amount=2.0), event(5, None, event_id=None)]
-    deliver(start, EVENTS, later, fail_after=3)
-    assert_same_rows(read_zone(spark, lake.staging).select("amount"), [(None,), (2.0,)])
+    deliver(start, schema, with_blobs(*later), fail_after=3)
+    stored = read_zone(spark, lake.staging).select("payload.amount", "payload.region", "raw_blob")
+    assert_same_rows(stored, [(None, "eu", "blob 2"), (2.0, "eu", "blob 4")])
     assert rows_of(spark.read.parquet(lake.folder("aside")).select("ingest_no")) == [(5,)]
 
 
@@ -260,3 +267,11 @@ def test_the_key_register_takes_an_earlier_line_that_comes_later(spark, lake, de
 def test_deliveries_hold_every_row_once_and_in_order(spark, values):
     parts = deliveries(frame(spark, "n long", values), F.col("n"))
     assert [n for part in parts for (n,) in sorted(rows_of(part))] == values
+
+
+def test_the_batch_log_keeps_all_entries_in_few_folders_and_bears_repeats(spark, tmp_path):
+    log = BatchLog(str(tmp_path), spark.range(0).schema)
+    for batch in (0, 1, 1, 2, 3, 3, 4, 5, 6):
+        assert_same_rows(log.before(spark, f"q-{batch}"), [(n,) for n in range(batch)])
+        log.add(spark.range(batch, batch + 1), f"q-{batch}")
+    assert len(list(tmp_path.iterdir())) == 3
