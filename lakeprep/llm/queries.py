@@ -93,9 +93,9 @@ def find_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_NEIGHBOURS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * CAST(x AS DOUBLE))) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * CAST(x AS DOUBLE))) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
            CAST(list_dot_product(q.vector, c.vector) AS BIGINT) AS score
