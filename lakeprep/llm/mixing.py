@@ -2,8 +2,9 @@
 
 Sizes are summed per source, which gives each source a rate. A document is emitted ``floor(rate)``
 times, and once more with the probability of the rate's fraction. That draw is a hash of its id, so
-reruns and retried tasks agree. Documents are never grouped by source, the table of sources is
-never collected, and everything stays in the JVM.
+reruns and retried tasks agree. A few long documents can throw a small source far off its target,
+so each source tries ``SEED_TRIALS`` seeds and uses the one that comes nearest. Documents are never
+gathered by source, the table of sources is never collected, and everything stays in the JVM.
 
 A null text has size 0, and null is a source of its own. A source without size or without a
 positive weight gets no copies. Rows that share an id, or lack one, share their draw.
@@ -23,6 +24,8 @@ from lakeprep.sources.scratch import materialize
 # Adds the column ``weight`` to a table with one row for each ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
+SEED_TRIALS = 16
+
 _DRAW_STEPS = 1 << 40
 _ROW_BITS = 33
 
@@ -61,7 +64,7 @@ def source_rates(
     The sources divide ``share`` of the total ``size`` by weight. A target stops at ``max_epochs``
     times its source's size, and the excess goes to the others until none is above.
     """
-    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sizes")
+    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "sums")
     sources = materialize(weights(totals), "weights")
     size, weight = F.col("source_size"), F.greatest("weight", F.lit(0.0))
     ceiling = size * float(max_epochs)
@@ -100,15 +103,14 @@ def plan_mix(
     ``size`` defaults to the number of words in the column ``text``.
     """
     rows = packed(docs, id=column(id_col), source=column(source_col), size=_size(size))
-    rates = source_rates(rows.select("source", "size"), weights, share, max_epochs)
-    draw = Draws(seed, F.col("id")).integer("mix", 0, _DRAW_STEPS - 1) / _DRAW_STEPS
-    whole = F.floor("rate")
+    sizes = materialize(rows.select("id", "source", "size"), "sizes")
+    rates = _with_best_trial(sizes, source_rates(sizes, weights, share, max_epochs), seed)
     return unpacked(
         join_lookup(rows, rates, ["source"]),
         size=F.col("size"),
         source_size=F.col("source_size"),
         target=F.col("target"),
-        copies=whole + (draw < F.col("rate") - whole).cast("long"),
+        copies=F.floor("rate") + _wins_a_copy(seed, F.col("trial")).cast("long"),
     )
 
 
@@ -129,5 +131,20 @@ def mix_sources(
     return unpacked(planned.select("row", turns))
 
 
+def _wins_a_copy(seed: int, trial: Column) -> Column:
+    draw = Draws(seed, F.struct("id", trial)).integer("mix", 0, _DRAW_STEPS - 1)
+    return draw / _DRAW_STEPS < F.col("rate") % 1
+
+
+def _with_best_trial(sizes: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+    """The rates with the ``trial`` whose extra copies come nearest to what the fraction asks."""
+    wanted = F.col("rate") % 1 * F.col("source_size")
+    wins = (_wins_a_copy(seed, F.lit(number)).cast("long") for number in range(SEED_TRIALS))
+    misses = F.array(*(F.abs(F.sum(F.col("size") * won) - wanted) for won in wins))
+    trial = (F.array_position(misses, F.array_min(misses)) - 1).cast("int").alias("trial")
+    rated = join_lookup(sizes, rates, ["source"])
+    return materialize(rated.groupBy(rates.columns).agg(trial), "rates")
+
+
 def _size(size: Column | None) -> Column:
     return word_count(text_of("text")) if size is None else F.coalesce(size.cast("long"), F.lit(0))

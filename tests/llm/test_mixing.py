@@ -52,6 +52,13 @@ def test_the_mix_meets_its_targets_and_does_not_depend_on_partitioning(spark):
     assert "Python" not in plan_of(mixed)
 
 
+def test_small_sources_with_uneven_documents_come_near_their_targets(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "id % 20 AS source")
+    plan = plan_mix(docs, cycled_weights([5, 2, 1]), size=10 + F.pow(F.col("doc_id") % 37, 2))
+    taken = plan.groupBy("source", "target").agg(F.sum(F.col("size") * F.col("copies")))
+    assert all(words == pytest.approx(target, rel=0.08) for _, target, words in taken.collect())
+
+
 def test_odd_rows_have_their_sizes_and_keep_their_columns(spark):
     rows = [(n or None, text, None) for n, text in enumerate([*ODD_TEXTS, *ODD_TEXTS])]
     docs = with_clutter(frame(spark, SCHEMA, rows), "size", "copies", "rate", "weight")
