@@ -227,7 +227,7 @@ def _screen(rows: list[dict], rule: Similarity, width: int) -> Iterator[dict]:
     a, b = a[wanted], b[wanted]
 
     # A pair belongs to the first band that it shares.
-    bands = registers[:, : rows[0]["band"] * width].copy().view(f"V{width}")
+    bands = registers[:, : min(row["band"] for row in rows) * width].copy().view(f"V{width}")
     for values in bands.T:
         if len(a):
             apart = values[a] != values[b]
