@@ -154,6 +154,7 @@ def match_failures(payments: DataFrame, seconds: int = SECONDS_PER_HOUR) -> Data
             *keys,
             "time",
             F.col("last.order").alias("order_ingest_no"),
+            F.col("last.time").alias("order_time"),
             seconds_between(F.col("last.time"), time).alias("wait_seconds"),
         )
     )
@@ -161,7 +162,7 @@ def match_failures(payments: DataFrame, seconds: int = SECONDS_PER_HOUR) -> Data
         payments.where(failed).select("ingest_no", "event_id", *keys, "time", DATE).distinct()
     )
     return join_lookup(failures, found, [*keys, "time"], "left").select(
-        "ingest_no", "event_id", "order_ingest_no", "wait_seconds", DATE
+        "ingest_no", "event_id", "order_ingest_no", "order_time", "wait_seconds", DATE
     )
 
 

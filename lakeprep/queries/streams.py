@@ -193,7 +193,7 @@ def stream_match_failed_payments(spark: SparkSession, data_dir: str) -> DataFram
             events, lake.folder("payments"), matches, checkpoint
         ),
     )
-    return read_zone(spark, matches).drop("dt")
+    return tables.current_matches(spark, matches).drop("order_time", "dt")
 
 
 STREAM_MATCH_FAILED_PAYMENTS_SQL = f"""

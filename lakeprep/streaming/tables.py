@@ -8,7 +8,7 @@ history. The order and batching of rows never changes the result.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,13 +21,13 @@ from lakeprep.operators.bursts import (
     rate_limit_warnings,
 )
 from lakeprep.operators.orders import ARRIVAL_ORDER, match_failures, payment_events
-from lakeprep.operators.skew import join_lookup, narrowed_to
+from lakeprep.operators.skew import join_lookup, latest_per_key, narrowed_to
 from lakeprep.operators.staging import to_staging
-from lakeprep.plans.increments import add_increment, upsert_groups
+from lakeprep.plans.increments import add_increment
 from lakeprep.sources import loads, zones
 from lakeprep.sources.scratch import materialized
 from lakeprep.streaming.runner import start_loads
-from lakeprep.vocabulary import DATE, EVENT_TIME
+from lakeprep.vocabulary import DATE, EVENT_TIME, LOAD_ID
 
 EVENT_IDENTITY = ("event_id", EVENT_TIME, "source", "message", "payload.sku", "payload.amount")
 
@@ -120,7 +120,8 @@ def match_payments(
     """Keep each failed payment matched to its likeliest order, whichever of the two comes first.
 
     ``payments`` collects the orders and failures. After each batch, its own pairs of SKU and amount
-    are matched again from there, on the dates where it can change a match.
+    are matched again from there, on the dates where it can change a match. New and changed matches
+    are appended to ``matches``, and ``current_matches`` reads the outcome.
     """
     days = math.ceil(seconds / SECONDS_PER_DAY)
     # A failure changes only its own match; an order may win failures up to ``seconds`` later.
@@ -129,11 +130,22 @@ def match_payments(
 
     def load(batch: DataFrame, load_id: str) -> None:
         spark = batch.sparkSession
+        if not loads.open_load(spark, matches, load_id):
+            return
         loads.append_load(batch, payments, load_id)
         affected = zones.dates_of(batch, F.explode(F.sequence(DATE, last_date)))
         needed = zones.dates_of(batch, F.explode(F.sequence(F.date_sub(DATE, days), last_date)))
         stored = narrowed_to(zones.read_dates(spark, payments, needed), batch, ["sku", "amount"])
         found = match_failures(stored, seconds).where(zones.on_dates(affected))
-        upsert_groups(found, matches, ["ingest_no", "event_id"])
+        with materialized(found, "matches") as found:
+            earlier = zones.read_dates(spark, matches, affected, if_missing=found.schema)
+            known = narrowed_to(earlier.select(found.columns), found, ["ingest_no"])
+            loads.append_load(join_lookup(found, known, found.columns, "anti"), matches, load_id)
 
     return start_loads(payment_events(events), checkpoint, load, every)
+
+
+def current_matches(spark: SparkSession, matches: str) -> DataFrame:
+    """Each failed payment with its match. A match only ever gives way to a later order."""
+    versions = zones.read_zone(spark, matches).drop(LOAD_ID)
+    return latest_per_key(versions, ["ingest_no", "event_id"], ["order_time", "order_ingest_no"])

@@ -196,9 +196,8 @@ def test_a_late_order_takes_over_a_match_across_midnight(spark, lake, deliver):
         return tables.match_payments(events, lake.staging, lake.curated, checkpoint)
 
     def matches():
-        return rows_of(
-            read_zone(spark, lake.curated).select("ingest_no", "order_ingest_no", "wait_seconds")
-        )
+        current = tables.current_matches(spark, lake.curated)
+        return rows_of(current.select("ingest_no", "order_ingest_no", "wait_seconds"))
 
     deliver(
         start,
