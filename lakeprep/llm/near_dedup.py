@@ -99,7 +99,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, rule: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows, unchanged, whose id is the smallest of its group."""
+    """The rows, unchanged, whose id is the smallest of its group.
+
+    If that id has several rows, they all stay; ``drop_exact_copies`` removes repeats beforehand.
+    """
     groups = near_duplicate_groups(docs, rule, id_col, text_col)
     dropped = groups.where("NOT kept").select(column(id_col).alias("id"))
     return unpacked(packed(docs, id=column(id_col)).join(dropped, "id", "anti"))
