@@ -9,7 +9,7 @@ from lakeprep.functions.columns import decimal_number
 from lakeprep.functions.dates import iso_date, salvaged_date
 from lakeprep.functions.schemas import conform
 from lakeprep.operators.skew import join_lookup
-from lakeprep.plans import increments, maintenance, refresh
+from lakeprep.plans import increments, maintenance, refresh, warehouse
 from lakeprep.plans.lake import Lake
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import (
@@ -226,6 +226,24 @@ FROM changes WINDOW versions AS (PARTITION BY id ORDER BY valid_from)
 """
 
 
+def load_event_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a star schema month by month, the last twice, and join its facts to their members."""
+    lake = scratch_lake(spark)
+    star, database = warehouse.Warehouse(lake.folder("star")), scratch_database(spark, lake)
+    months = [rows for _, rows in monthly_loads(staged(spark, data_dir), "arrived_at")]
+    for rows in [*months, months[-1]]:
+        warehouse.load_events(rows, star)
+    warehouse.register_warehouse(spark, star, database)
+    return warehouse.described_facts(spark, database)
+
+
+DELIVERED_EVENTS_SQL = f"""
+SELECT DISTINCT ingest_no, event_id, dt, payload.amount AS amount, source, message,
+       payload.region, payload.sku
+FROM {sql.EVENTS}
+"""
+
+
 def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the small files that a load per month leaves, and measure each date afterwards."""
     lake = scratch_lake(spark)

@@ -62,6 +62,13 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     _register_files(spark, name, path, zones.discover_schema(spark, path) if has_files else stored)
 
 
+def register_folder(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    """Make a Parquet folder without dates a table, or let the table see the folder's new files."""
+    files.make_folder(spark, path)
+    _create_external(spark, name, path, schema)
+    spark.catalog.refreshTable(table_identifier(name))
+
+
 def _drop(spark: SparkSession, name: str) -> None:
     """Drop a view or an external table, if there is one."""
     table = table_identifier(name)
@@ -72,7 +79,9 @@ def _drop(spark: SparkSession, name: str) -> None:
     spark.sql(f"DROP {'TABLE' if table_location(spark, name) else 'VIEW'} {table}")
 
 
-def _register_files(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+def _create_external(
+    spark: SparkSession, name: str, path: str, schema: T.StructType, layout: str = ""
+) -> None:
     table = table_identifier(name)
     if spark.catalog.tableExists(table):
         same_schema = spark.table(table).schema.simpleString() == schema.simpleString()
@@ -80,8 +89,12 @@ def _register_files(spark: SparkSession, name: str, path: str, schema: T.StructT
             _drop(spark, name)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet "
-        f"PARTITIONED BY ({DATE}) LOCATION {_literal(spark, path)}"
+        f"{layout} LOCATION {_literal(spark, path)}"
     )
+
+
+def _register_files(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
+    _create_external(spark, name, path, schema, f"PARTITIONED BY ({DATE})")
     sync_partitions(spark, name)
     drop_partitions(spark, name, zones.empty_dates(spark, path))
 

@@ -58,9 +58,12 @@ def overwrite_date_as_empty(spark: SparkSession, path: str, date: str | None) ->
 
 def append_rows(rows: DataFrame, path: str) -> None:
     """Add files to the zone and leave the present ones alone, even if the rows' types are wider."""
-    # Under a shared attempt number, the commit would also publish what a killed job left behind.
-    attempt = {"mapreduce.job.application.attempt.id": str(random.SystemRandom().getrandbits(30))}
-    _write(_as_stored(spread_by_date(rows), path), path, "append", **attempt)
+    _write(_as_stored(spread_by_date(rows), path), path, "append", **_own_attempt())
+
+
+def append_undated(rows: DataFrame, path: str) -> None:
+    """Add files to a plain Parquet folder that has no dates, such as a dimension table."""
+    _write(rows.hint("rebalance"), path, "append", by=(), **_own_attempt())
 
 
 def spread_by_date(rows: DataFrame) -> DataFrame:
@@ -190,6 +193,13 @@ def _read(
     return rows.selectExpr(*versions.select_list(stored)) if versions.has_versions(stored) else rows
 
 
-def _write(rows: DataFrame, path: str, mode: str, **options: str) -> None:
+def _own_attempt() -> dict[str, str]:
+    """Under a shared attempt number, a commit would also publish what a killed job left behind."""
+    return {"mapreduce.job.application.attempt.id": str(random.SystemRandom().getrandbits(30))}
+
+
+def _write(
+    rows: DataFrame, path: str, mode: str, by: tuple[str, ...] = (DATE,), **options: str
+) -> None:
     with settings(rows.sparkSession, WRITE_SETTINGS):
-        rows.write.options(**options).parquet(path, mode=mode, partitionBy=DATE)
+        rows.write.options(**options).parquet(path, mode=mode, partitionBy=list(by) or None)
