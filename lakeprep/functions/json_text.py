@@ -65,6 +65,11 @@ def json_fields(value: Column) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def json_elements(value: Column) -> Column:
+    """The elements of a variant as an array of variants; null if it isn't an array."""
+    return F.try_variant_get(value, "$", "array<variant>")
+
+
 def json_kind(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object`` for a variant."""
     kinds = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}

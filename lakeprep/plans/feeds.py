@@ -1,4 +1,4 @@
-"""Refreshing many unrelated datasets in one run, each under its own schema."""
+"""Refreshing or flattening many unrelated datasets in one run, each under its own schema."""
 
 import datetime
 from dataclasses import dataclass
@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from lakeprep.functions.columns import column, folder_name
 from lakeprep.functions.json_text import is_blank
 from lakeprep.functions.schemas import conform
+from lakeprep.operators import unnesting
 from lakeprep.operators.parsing import INFERENCE_SETTINGS
 from lakeprep.operators.staging import time_rule, to_staging
 from lakeprep.plans.lake import Lake
 from lakeprep.plans.refresh import curate
 from lakeprep.session import settings, side_by_side
 from lakeprep.sources import files, raw, zones
+from lakeprep.sources.scratch import temporary_folder
 from lakeprep.vocabulary import DATE, DIMENSIONS, ID_COLUMNS
 
 SUMMARY = """feed string, time_rule string, dt date, source string, name string, fall string,
@@ -71,6 +73,46 @@ def feed_summaries(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.schema(SUMMARY).parquet(path, recursiveFileLookup=True)
 
 
+def unnest_feeds(lines: DataFrame, root: str, max_paths: int = unnesting.MAX_PATHS) -> list[str]:
+    """Write each feed's main and child tables as ``root/<feed>/<table>``, and return the folders.
+
+    The lines are split by feed in one pass, so a table's job reads only its own feed. A second run
+    replaces the tables that it finds; the table of an array that has vanished stays as it was.
+    """
+    spark = lines.sparkSession
+    lines = lines.select("line_id", "line", "feed", folder_name(F.col("feed")).alias("folder"))
+    tables = unnesting.plan_tables(lines, max_paths)
+    folders = dict(lines.select("feed", "folder").distinct().collect())
+
+    with temporary_folder(spark, "feeds") as split:
+        lines.drop("feed").write.parquet(split, mode="append", partitionBy="folder")
+
+        def write(table: unnesting.FlatTable) -> str:
+            source = files.join(split, f"folder={folders[table.feed]}")
+            own = spark.read.schema("line_id bigint, line string").parquet(source)
+            path = files.join(root, folders[table.feed], table.name)
+            unnesting.table_rows(own, table).write.parquet(path, mode="overwrite")
+            return path
+
+        return side_by_side(spark, write, tables)
+
+
+def export_cells(spark: SparkSession, tables: list[str], path: str) -> DataFrame:
+    """Store every value of some unnested tables in one long table, in a new folder, and return it.
+
+    This puts tables of any shapes under one schema, for searching or comparing them in one scan.
+    """
+
+    def export(numbered: tuple[int, str]) -> None:
+        number, table = numbered
+        unnesting.cells_of(spark.read.parquet(table)).write.parquet(files.join(path, str(number)))
+
+    if not tables:
+        return zones.no_rows(spark, unnesting.CELLS)
+    side_by_side(spark, export, enumerate(tables))
+    return spark.read.schema(unnesting.CELLS).parquet(path, recursiveFileLookup=True)
+
+
 def _summary(spark: SparkSession, feed: FeedZones) -> DataFrame:
     curated = zones.read_zone(spark, feed.curated)
 

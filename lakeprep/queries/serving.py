@@ -10,7 +10,7 @@ from lakeprep.operators import serving
 from lakeprep.operators.curation import summarize
 from lakeprep.operators.sampling import sample_by_key
 from lakeprep.operators.skew import join_lookup
-from lakeprep.plans import refresh
+from lakeprep.plans import feeds, refresh
 from lakeprep.plans.lake import Lake
 from lakeprep.plans.serving import export_query, run_statements
 from lakeprep.queries import sql
@@ -179,6 +179,42 @@ FROM {sql.EVENTS}
 """
 
 
+def unnest_feeds_to_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each feed as flat tables, one more for each array, and list every value they hold."""
+    lake = scratch_lake(spark)
+    tables = feeds.unnest_feeds(table(spark, data_dir, "feed_lines"), lake.folder("tables"))
+    return feeds.export_cells(spark, tables, lake.folder("cells"))
+
+
+UNNEST_FEEDS_TO_TABLES_SQL = f"""
+WITH RECURSIVE nodes AS (
+    SELECT feed, line_id, '' AS table_path, CAST(NULL AS VARCHAR) AS path,
+           CAST(NULL AS VARCHAR) AS positions, doc AS value
+    FROM {sql.json_lines("feed_lines")} WHERE doc IS NOT NULL
+    UNION ALL
+    SELECT feed, line_id, if(key IS NULL, path || '[]', table_path),
+           if(key IS NULL, path || '[]', concat_ws('.', path, key)),
+           if(key IS NULL, concat_ws('.', positions, place - 1), positions), child
+    FROM (
+        SELECT *, unnest(keys) AS key, unnest(children) AS child,
+               generate_subscripts(children, 1) AS place
+        FROM (
+            SELECT *, json_keys(value) AS keys,
+                   if(json_type(value) = 'OBJECT', json_extract(value, '$.*'),
+                      json_extract(value, '$[*]')) AS children
+            FROM nodes
+        )
+    )
+)
+SELECT feed, line_id, table_path, path, coalesce(positions, '') AS positions,
+       CASE WHEN kind = 'VARCHAR' THEN value ->> '$' END AS text_value,
+       CASE WHEN kind NOT IN ('VARCHAR', 'BOOLEAN') THEN CAST(value AS DOUBLE) END AS number_value,
+       CASE WHEN kind = 'BOOLEAN' THEN CAST(value AS BOOLEAN) END AS boolean_value
+FROM (SELECT *, json_type(value) AS kind FROM nodes)
+WHERE kind NOT IN ('NULL', 'OBJECT', 'ARRAY')
+"""
+
+
 def sample_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of a repeatable one percent of the event ids."""
     events = table(spark, data_dir, "app_events")

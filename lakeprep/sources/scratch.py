@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.session_folder(spark, _shared_folder(spark), label)
 
 
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like ``scratch_folder``, but the folder goes away at the end of the block."""
+    return files.work_folder(spark, _shared_folder(spark), label)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once, store them in a scratch folder and return the stored table.
 
@@ -28,8 +33,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like ``materialize``, but only for the block, so that a running stream piles up nothing."""
-    spark = rows.sparkSession
-    with files.work_folder(spark, _shared_folder(spark), label) as path:
+    with temporary_folder(rows.sparkSession, label) as path:
         yield _stored(rows, path)
 
 
