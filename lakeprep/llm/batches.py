@@ -1,5 +1,6 @@
 """Running numpy over a column in Arrow batches of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -66,6 +67,10 @@ def with_computed(
             compute = compute or setup()
             *passed, values = batch.columns
             yield pa.RecordBatch.from_arrays([*passed, *compute(values)], output)
+        # Workers outlive their tasks, and a ``Memo`` of a method is freed only by the collector.
+        del compute
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     inputs = rows.select(*map(column, kept.columns), source)
     return inputs.toDF(*(f"c{n}" for n in range(len(inputs.columns)))).mapInArrow(run, schema)

@@ -17,6 +17,7 @@ import base64
 import heapq
 import os
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -66,41 +67,63 @@ def encode(
 
     A null or empty text has no tokens. There are no special tokens.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks)
-    pattern = vocabulary.pattern
+    shared, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
 
     def setup() -> Compute:
-        split, ids_of = regex.compile(pattern).findall, TreeEncoder(shared.value).packed_ids
-
-        def compute(texts: pa.Array) -> list[pa.Array]:
-            pieces = (split(text.decode(errors="replace")) for text in texts.to_pylist())
-            encoded = [b"".join(map(ids_of, own)) for own in pieces]
-            offsets = (np.cumsum([0, *map(len, encoded)]) // 4).astype(np.int32)
-            return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))]
-
-        return compute
+        ids_of = _encoder(shared.value, pattern)
+        return lambda texts: [ids_of(texts)]
 
     return with_computed(docs, utf8(text_col), "token_ids array<int>", setup, keep)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
     """Every row with ``decoded``, the bytes of its ids; null if they are null or one is unknown."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    shared = rows.sparkSession.sparkContext.broadcast([*map(by_id.get, range(max(by_id) + 1))])
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.ranks)
 
     def setup() -> Compute:
-        tokens = pa.array(shared.value, pa.binary())
+        bytes_of = _decoder(shared.value)
+        return lambda lists: [bytes_of(lists)]
 
-        def compute(lists: pa.Array) -> list[pa.Array]:
-            ids = lists.flatten()
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-            counts = pc.list_value_length(lists).fill_null(0).to_numpy()
-            decoded = _concatenated(tokens.take(pc.if_else(known, ids, None)), counts)
-            return [pc.if_else(lists.is_valid(), decoded, None)]
+    return with_computed(rows, column(ids_col), "decoded binary", setup)
 
-        return compute
 
-    return with_computed(rows, column(ids_col), "decoded binary", setup)
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", keep: list[str] | None = None
+) -> DataFrame:
+    """What ``decode`` gives after ``encode``, with one Python worker for each task and not two."""
+    shared, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
+
+    def setup() -> Compute:
+        ids_of, bytes_of = _encoder(shared.value, pattern), _decoder(shared.value)
+        return lambda texts: [ids := ids_of(texts), bytes_of(ids)]
+
+    return with_computed(docs, utf8(text_col), "token_ids array<int>, decoded binary", setup, keep)
+
+
+def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[pa.Array], pa.Array]:
+    split, ids_of = regex.compile(pattern).findall, TreeEncoder(ranks).packed_ids
+
+    def encoded(texts: pa.Array) -> pa.Array:
+        pieces = (split(text.decode(errors="replace")) for text in texts.to_pylist())
+        packed = [b"".join(map(ids_of, own)) for own in pieces]
+        offsets = (np.cumsum([0, *map(len, packed)]) // 4).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+    return encoded
+
+
+def _decoder(ranks: dict[bytes, int]) -> Callable[[pa.Array], pa.Array]:
+    by_id = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+
+    def decoded(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+        counts = pc.list_value_length(lists).fill_null(0).to_numpy()
+        joined = _concatenated(tokens.take(pc.if_else(known, ids, None)), counts)
+        return pc.if_else(lists.is_valid(), joined, None)
+
+    return decoded
 
 
 def _concatenated(nodes: pa.Array, counts: np.ndarray) -> pa.Array:

@@ -55,8 +55,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame) -> DataFrame:
     """``doc_id``, its ``token_ids``, and the bytes ``decoded`` from them."""
-    vocabulary = bpe.read_vocabulary(VOCABULARY_FILE)
-    return bpe.decode(bpe.encode(docs, vocabulary, keep=["doc_id"]), vocabulary)
+    return bpe.round_trip(docs, bpe.read_vocabulary(VOCABULARY_FILE), keep=["doc_id"])
 
 
 def token_digests(tokenized: DataFrame) -> DataFrame:
