@@ -19,6 +19,8 @@ from lakeprep.operators.skew import join_lookup
 from lakeprep.sources.scratch import materialize
 from lakeprep.vocabulary import DATE, EVENT_TIME_ALIAS
 
+REGISTER_KEYS = ("feed", "json_key", "kind")
+
 # How many levels of nesting one Spark job unfolds before its result is stored.
 _LEVELS_PER_JOB = 4
 
@@ -115,24 +117,33 @@ def field_drift(lines: DataFrame, nested_key: str = "payload") -> DataFrame:
 
 
 def key_register(lines: DataFrame) -> DataFrame:
-    """When each feed first and last showed each top-level key in each JSON kind, and how often.
-
-    This is a single aggregation, so it works on a stream as it does on a table.
-    """
+    """When each feed first and last showed each top-level key in each JSON kind, and how often."""
     members = json_objects(lines).select(
         "feed",
         "landed_at",
         "line_id",
         F.explode(json_fields(F.col("document"))).alias("key", "value"),
     )
-    first = F.min(F.struct("landed_at", "line_id"))
-    return members.groupBy(
-        "feed", F.col("key").alias("json_key"), json_kind(F.col("value")).alias("kind")
-    ).agg(
-        F.count("*").alias("line_count"),
-        first["landed_at"].alias("first_landed_at"),
-        first["line_id"].alias("first_line_id"),
-        F.max("landed_at").alias("last_landed_at"),
+    entries = members.select(
+        "feed",
+        F.col("key").alias("json_key"),
+        json_kind(F.col("value")).alias("kind"),
+        F.lit(1).alias("line_count"),
+        F.col("landed_at").alias("first_landed_at"),
+        F.col("line_id").alias("first_line_id"),
+        F.col("landed_at").alias("last_landed_at"),
+    )
+    return merge_key_entries(entries)
+
+
+def merge_key_entries(entries: DataFrame) -> DataFrame:
+    """One register from the entries of several, as if all their lines had come together."""
+    first = F.min(F.struct("first_landed_at", "first_line_id"))
+    return entries.groupBy(*REGISTER_KEYS).agg(
+        F.sum("line_count").alias("line_count"),
+        first["first_landed_at"].alias("first_landed_at"),
+        first["first_line_id"].alias("first_line_id"),
+        F.max("last_landed_at").alias("last_landed_at"),
     )
 
 

@@ -14,7 +14,7 @@ from lakeprep.sources.raw import write_lines
 from lakeprep.sources.zones import read_zone
 from lakeprep.streaming import arrivals, monitors, tables
 from lakeprep.streaming.replay import Started, deliveries, replay, run_to_end
-from lakeprep.vocabulary import CORRUPT_RECORD
+from lakeprep.vocabulary import CORRUPT_RECORD, DATE
 
 
 def stage_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,9 +219,9 @@ def stream_new_feed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         lake,
         table(spark, data_dir, "feed_lines"),
         "landed_at",
-        lambda lines, checkpoint: monitors.register_feed_keys(lines, register, checkpoint),
+        lambda lines, checkpoint: tables.register_feed_keys(lines, register, checkpoint),
     )
-    return spark.read.parquet(register)
+    return read_zone(spark, register).drop(DATE)
 
 
 STREAM_NEW_FEED_KEYS_SQL = f"""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR, micros_between, utc_date
-from lakeprep.operators.discovery import key_register
 from lakeprep.operators.staging import with_event_time
 from lakeprep.plans.increments import upsert_groups
 from lakeprep.sources import files
@@ -50,28 +49,6 @@ def count_message_windows(
 
     rejected = timed.where(~on_time).drop("time").writeStream.format("parquet")
     return [
-        start_aggregate(
-            windows, files.join(checkpoint, "counts"), store, every, "update", state_partitions
-        ),
+        start_aggregate(windows, files.join(checkpoint, "counts"), store, every, state_partitions),
         triggered(rejected, files.join(checkpoint, "set_aside"), every).start(set_aside),
     ]
-
-
-def register_feed_keys(
-    lines: DataFrame,
-    register: str,
-    checkpoint: str,
-    every: str | None = None,
-    state_partitions: int = STATE_PARTITIONS,
-) -> StreamingQuery:
-    """Keep a Parquet register of each feed's top-level keys, their kinds and when they appeared.
-
-    The state has one row per key and kind, so each batch can simply store all of it.
-    """
-
-    def store(entries: DataFrame) -> None:
-        entries.write.mode("overwrite").parquet(register)
-
-    return start_aggregate(
-        key_register(lines), checkpoint, store, every, "complete", state_partitions
-    )

@@ -64,10 +64,9 @@ def start_aggregate(
     checkpoint: str,
     store: Callable[[DataFrame], None],
     every: str | None,
-    output_mode: str,
     state_partitions: int,
 ) -> StreamingQuery:
-    """Hand each batch of an aggregate to ``store``, which must read it once and bear repeating.
+    """Hand each batch's changed groups to ``store``, which must read them once and bear repeating.
 
     The checkpoint fixes ``state_partitions`` for good, and each one costs files in every batch. It
     should suit the number of groups; the input is reduced before it gets there.
@@ -76,6 +75,6 @@ def start_aggregate(
         "spark.sql.shuffle.partitions": str(state_partitions),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    writer = totals.writeStream.outputMode(output_mode).foreachBatch(lambda rows, _: store(rows))
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: store(rows))
     with settings(totals.sparkSession, fixed):
         return triggered(writer, checkpoint, every).start()

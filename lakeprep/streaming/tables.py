@@ -1,4 +1,4 @@
-"""Tables derived from the event stream that must stay exact however late a row comes.
+"""Tables derived from a stream that must stay exact however late a row comes.
 
 Exactness without a time limit means remembering everything, which is too much for a state store.
 These jobs use the lake's own date-partitioned tables as their memory instead. A batch picks the
@@ -20,6 +20,7 @@ from lakeprep.operators.bursts import (
     merge_bursts,
     rate_limit_warnings,
 )
+from lakeprep.operators.discovery import REGISTER_KEYS, key_register, merge_key_entries
 from lakeprep.operators.orders import ARRIVAL_ORDER, match_failures, payment_events
 from lakeprep.operators.skew import join_lookup, latest_per_key, narrowed_to
 from lakeprep.operators.staging import to_staging
@@ -149,3 +150,27 @@ def current_matches(spark: SparkSession, matches: str) -> DataFrame:
     """Each failed payment with its match. A match only ever gives way to a later order."""
     versions = zones.read_zone(spark, matches).drop(LOAD_ID)
     return latest_per_key(versions, ["ingest_no", "event_id"], ["order_time", "order_ingest_no"])
+
+
+def register_feed_keys(
+    lines: DataFrame, register: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Keep a register of each feed's top-level keys, their kinds and when they appeared.
+
+    A feed whose keys are data adds entries for ever, so each is filed under the date on which it
+    first appeared. A batch rewrites only its own dates and those that hold one of its keys.
+    """
+    first_day = utc_date(F.col("first_landed_at"))
+
+    def merge(batch: DataFrame, load_id: str) -> None:
+        spark = batch.sparkSession
+        if not loads.open_load(spark, register, load_id):
+            return
+        with materialized(key_register(batch).withColumn(DATE, first_day), "keys") as seen:
+            stored = zones.read_zone(spark, register, if_missing=seen.schema)
+            dates = zones.dates_of(seen.unionByName(narrowed_to(stored, seen, REGISTER_KEYS)))
+            entries = seen.unionByName(stored.where(zones.on_dates(dates)))
+            merged = merge_key_entries(entries).withColumn(DATE, first_day)
+            loads.rewrite_dates(merged, register, dates, load_id)
+
+    return start_loads(lines, checkpoint, merge, every)

@@ -20,6 +20,7 @@ from tests.support import assert_same_rows, day, frame, instant, rows_of, write_
 
 EVENTS = """ingest_no long, arrived_at timestamp, event_id string, event_ts string, source string,
     message string, payload struct<region: string, sku: string, amount: double>"""
+FEED_LINES = "line_id long, feed string, landed_at timestamp, line string"
 JANUARY = day("2025-01-01")
 
 
@@ -242,19 +243,20 @@ def test_windows_keep_the_latest_on_time_row_and_set_wrong_clocks_aside(spark, l
     assert_same_rows(spark.read.parquet(lake.folder("aside")).select("ingest_no"), [(2,), (4,)])
 
 
-def test_the_key_register_takes_an_earlier_line_that_comes_later(spark, lake, deliver):
+@pytest.mark.parametrize("fail_after", [None, 1, 2, 4, 5])
+def test_the_key_register_takes_an_earlier_line_that_comes_later(spark, lake, deliver, fail_after):
     def start(lines, checkpoint):
-        return monitors.register_feed_keys(lines, lake.curated, checkpoint)
+        return tables.register_feed_keys(lines, lake.curated, checkpoint)
 
-    schema = "line_id long, feed string, landed_at timestamp, line string"
-    deliver(start, schema, [(1, "f", instant("2025-01-02"), '{"\\u00e4": "1"}')])
+    deliver(start, FEED_LINES, [(1, "f", instant("2025-01-02"), '{"\\u00e4": "1"}')])
     deliver(
         start,
-        schema,
+        FEED_LINES,
         [
             (2, "f", instant("2025-01-01"), '{"ä": "x", "n": null}'),
             (3, "f", instant("2025-01-01"), "[]"),
         ],
+        fail_after,
     )
     register = spark.read.parquet(lake.curated).select(
         "json_key", "kind", "line_count", "first_line_id"
@@ -262,6 +264,27 @@ def test_the_key_register_takes_an_earlier_line_that_comes_later(spark, lake, de
     assert_same_rows(register, [("ä", "string", 2, 2), ("n", "null", 1, 2)])
 
 
+def test_the_key_register_leaves_the_dates_of_other_keys_alone(spark, lake, deliver):
+    def start(lines, checkpoint):
+        return tables.register_feed_keys(lines, lake.curated, checkpoint)
+
+    def line(number, *keys):
+        members = ", ".join(f'"{key}": 1' for key in keys)
+        return (number, "f", instant(f"2025-01-0{number}"), f"{{{members}}}")
+
+    deliver(start, FEED_LINES, [(0, "f", instant("2025-01-01"), "cut off")])
+    assert read_zone(spark, lake.curated).isEmpty()
+    deliver(start, FEED_LINES, [line(1, "id", "user1"), line(2, "id", "user2")])
+    untouched = Path(lake.curated, "dt=2025-01-02")
+    before = set(untouched.iterdir())
+    deliver(start, FEED_LINES, [line(3, "id", "user3")])
+    assert set(untouched.iterdir()) == before
+    assert_same_rows(
+        read_zone(spark, lake.curated).select("json_key", "line_count", "first_line_id"),
+        [("id", 3, 1), ("user1", 1, 1), ("user2", 1, 2), ("user3", 1, 3)],
+    )
+
+
 @pytest.mark.parametrize("values", [[], [5], [5, 5], [-(2**63), 0, 1, 2**63 - 1], list(range(10))])
 def test_deliveries_hold_every_row_once_and_in_order(spark, values):
     parts = deliveries(frame(spark, "n long", values), F.col("n"))
