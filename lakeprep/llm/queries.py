@@ -11,8 +11,9 @@ from lakeprep.llm import bpe, language_model, licenses, mixing, mtree, quality,
 from lakeprep.llm.exact_dedup import mark_exact_copies
 from lakeprep.llm.labelled import in_fold
 from lakeprep.llm.near_dedup import Similarity, near_duplicate_groups
-from lakeprep.llm.text import text_of
+from lakeprep.llm.text import text_of, word_count
 from lakeprep.queries.inputs import table
+from lakeprep.sources.scratch import materialize
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -32,9 +33,13 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document for a mix of the corpus's size, at most three times."""
-    docs = table(spark, data_dir, "documents")
-    planned = mixing.plan_mix(docs, mixing.cycled_weights(SOURCE_WEIGHTS))
+    """The words taken from each document for a mix of the corpus's size, at most three times.
+
+    Planning passes over its rows twice, so the texts are first reduced to their sizes.
+    """
+    docs, size = table(spark, data_dir, "documents"), word_count(text_of("text"))
+    sized = materialize(docs.select("doc_id", "source", size.alias("size")), "sized")
+    planned = mixing.plan_mix(sized, mixing.cycled_weights(SOURCE_WEIGHTS), size=F.col("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
 
