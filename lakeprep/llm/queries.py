@@ -7,15 +7,20 @@ texts. The SQL beside a job states its exact columns for DuckDB.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm import bpe, language_model, licenses, mixing, mtree, quality, toxicity
+from lakeprep.llm import alignment, bpe, language_model, licenses, mixing, mtree, quality, toxicity
 from lakeprep.llm.exact_dedup import mark_exact_copies
+from lakeprep.llm.hard_negatives import mine_hard_negatives
 from lakeprep.llm.labelled import in_fold
 from lakeprep.llm.near_dedup import Similarity, near_duplicate_groups
+from lakeprep.llm.suffix_dedup import remove_repeats
 from lakeprep.llm.text import text_of, word_count
+from lakeprep.llm.token_pairs import TokenizerPair
+from lakeprep.llm.vectors import quantize
 from lakeprep.queries.inputs import table
 from lakeprep.sources.scratch import materialize
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
@@ -158,6 +163,67 @@ def score_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_texts(docs, ~F.col("held_out"), keep=["doc_id", "held_out"])
 
 
+def report_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses once every string of 200 bytes that occurs twice is cut out."""
+    cut = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), 200)
+    size = F.octet_length(text_of("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def mine_training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of five positives of every hundredth embedding.
+
+    Components count in steps of 1/256. Every seventh label is moved on by one, as noisy labels are.
+    """
+    label, number = F.col("label"), F.col("vec_id")
+    rows = table(spark, data_dir, "embeddings").select(
+        "vec_id",
+        F.when(number % 7 == 0, (label.cast("long") + 1) % 10).otherwise(label).alias("label"),
+        quantize(F.col("embedding"), 256).alias("vector"),
+    )
+    return mine_hard_negatives(rows, rows.where(number % 100 == 0), 5, 5, percent=(80, 100))
+
+
+TRAINING_TRIPLETS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, CASE WHEN vec_id % 7 = 0 THEN (label + 1) % 10 ELSE label END AS label,
+           list_transform(embedding, lambda x: floor(256 * CAST(x AS DOUBLE))) AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_same,
+           CAST(list_dot_product(a.vector, c.vector) AS BIGINT) AS score
+    FROM vectors AS a JOIN vectors AS c ON a.vec_id <> c.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT * FROM scored WHERE is_same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+       CAST(row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)
+            AS INTEGER) AS rank,
+       n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives AS p JOIN scored AS n USING (anchor_id)
+WHERE NOT n.is_same AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their links are."""
+    docs, pair = table(spark, data_dir, "documents"), TokenizerPair.read(*ALIGNED_TOKENIZERS)
+    counts = alignment.count_links(docs, pair)
+    scored = alignment.score_alignments(docs, pair, counts, keep=["doc_id"], digest_groups=True)
+    numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return scored.select("doc_id", *numbers, F.col("groups").alias("groups_sha256"))
+
+
 def _held_out() -> Column:
     return in_fold("doc_id", 5, 0)
 
