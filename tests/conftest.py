@@ -1,3 +1,5 @@
+import uuid
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -34,3 +36,9 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake(str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def database() -> str:
+    """A database name of the test's own, as all tests share one catalog."""
+    return f"test_{uuid.uuid4().hex}"

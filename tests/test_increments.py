@@ -251,22 +251,22 @@ def test_compacting_the_landed_events_changes_only_the_files(spark, odd_dir):
     assert not report.where("files_before > 1").isEmpty()
 
 
-def test_retention_removes_old_dates_from_storage_and_catalog(spark, lake):
-    catalog.create_database(spark, "retained", lake.warehouse)
+def test_retention_removes_old_dates_from_storage_and_catalog(spark, lake, database):
+    catalog.create_database(spark, database, lake.warehouse)
     kept = [(2, TWO), (3, None), (4, day("2036-01-01"))]
     catalog.write_managed_table(
-        frame(spark, "n int, dt date", [(1, ONE), *kept]), "retained.staging"
+        frame(spark, "n int, dt date", [(1, ONE), *kept]), f"{database}.staging"
     )
     location = str(Path(lake.warehouse, "staging"))
     before = parquet_files(location)
 
-    assert maintenance.expire_dates(spark, "retained.staging", 1, THREE) == ["2025-01-01"]
-    assert_same_rows(spark.table("retained.staging"), kept)
+    assert maintenance.expire_dates(spark, f"{database}.staging", 1, THREE) == ["2025-01-01"]
+    assert_same_rows(spark.table(f"{database}.staging"), kept)
     assert_same_rows(
-        catalog.list_partitions(spark, "retained.staging"), [(date,) for _, date in kept]
+        catalog.list_partitions(spark, f"{database}.staging"), [(date,) for _, date in kept]
     )
     assert parquet_files(location) == {file for file in before if "2025-01-01" not in file}
-    assert maintenance.expire_dates(spark, "retained.staging", 1, THREE) == []
+    assert maintenance.expire_dates(spark, f"{database}.staging", 1, THREE) == []
 
 
 def test_retention_refuses_files_that_the_catalog_does_not_own(spark, lake):

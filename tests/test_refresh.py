@@ -148,17 +148,17 @@ def test_the_time_key_is_chosen_by_its_existence_and_read_as_written(
     assert_same_rows(read_zone(spark, lake.staging).select("dt"), [(date,) for date in dates])
 
 
-def test_a_refreshed_lake_can_expire_dates_and_be_refreshed_again(spark, tmp_path):
+def test_a_refreshed_lake_can_expire_dates_and_be_refreshed_again(spark, tmp_path, database):
     lake = Lake(str(tmp_path), managed_staging=True)
     source = lines(spark, event(1), event(2) | {"timestamp": "2025-02-01"})
-    refresh.refresh_lake(spark, lake, source, database="retained")
-    assert expire_dates(spark, "retained.staging", 10, FEBRUARY) == ["2025-01-01"]
+    refresh.refresh_lake(spark, lake, source, database=database)
+    assert expire_dates(spark, f"{database}.staging", 10, FEBRUARY) == ["2025-01-01"]
     assert stored_dates(spark, lake.staging) == ["2025-02-01"]
-    assert [spark.table(f"retained.{name}").count() for name in ("staging", "curated")] == [1, 2]
+    assert [spark.table(f"{database}.{name}").count() for name in ("staging", "curated")] == [1, 2]
 
-    refresh.refresh_lake(spark, lake, lines(spark, event(3)), database="retained")
-    assert rows_of(spark.table("retained.staging").select("event_id")) == [("e3",)]
-    assert spark.table("retained.curated").count() == 1
+    refresh.refresh_lake(spark, lake, lines(spark, event(3)), database=database)
+    assert rows_of(spark.table(f"{database}.staging").select("event_id")) == [("e3",)]
+    assert spark.table(f"{database}.curated").count() == 1
 
 
 def test_steps_are_optional(spark, lake):
