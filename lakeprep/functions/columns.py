@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 QUOTED_DECIMAL = r"-?\d+(?:\.\d+)?"
-# How Spark prints a very large or very small JSON number that it reads into a text column.
-_PRINTED_DOUBLE = r"-?\d\.\d+E-?\d+"
 
 
 def quote(name: str) -> str:
@@ -39,8 +37,8 @@ def finite(number: Column) -> Column:
 
 def decimal_number(value: Column) -> Column:
     """The double in a field that holds numbers, quoted decimals and junk; null for the junk."""
-    text = value.cast("string")
-    return F.when(matches(text, f"{QUOTED_DECIMAL}|{_PRINTED_DOUBLE}"), text.cast("double"))
+    text, kind = value.cast("string"), F.schema_of_variant(value.cast("variant"))
+    return F.when(matches(text, QUOTED_DECIMAL) | (kind == "DOUBLE"), text.cast("double"))
 
 
 def folder_name(text: Column) -> Column:

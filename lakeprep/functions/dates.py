@@ -73,7 +73,7 @@ def year_date(value: Column) -> Column:
 
 def salvaged_date(value: Column) -> Column:
     """The date in a text of seconds or milliseconds since 1970, or of the form mm/dd/yyyy."""
-    text = F.trim(value)
+    text = F.trim(value.cast("string"))
     month_first = F.regexp_replace(text, r"(\d\d)/(\d\d)/(\d{4})", "$3-$1-$2")
     return (
         F.when(matches(text, r"\d{10}"), epoch_date(text.cast("long")))

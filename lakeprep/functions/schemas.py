@@ -1,16 +1,16 @@
 """Merging schemas that have drifted apart, and reshaping rows to fit a schema."""
 
-import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakeprep.functions.columns import column
-from lakeprep.vocabulary import KNOWN_KEYS
+from lakeprep.functions.conversions import aliased, fields_sql, spelled_apart
+from lakeprep.vocabulary import ID_COLUMNS, KNOWN_KEYS, YEAR
 
-NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
+# Labels rather than quantities: they are compared and counted as they are written.
+_LABELS = (YEAR, *ID_COLUMNS)
 
 
 def as_schema(schema: T.StructType | str) -> T.StructType:
@@ -21,7 +21,7 @@ def as_schema(schema: T.StructType | str) -> T.StructType:
 def widen(stored: T.DataType, incoming: T.DataType) -> T.DataType:
     """The narrowest type that holds both, as JSON inference would choose for the mixed data.
 
-    Structs get the fields of both, mixed numbers become double and any other mix becomes text.
+    Structs get the fields of both, mixed numbers become double and any other mix a variant.
     Fields match by their exact spelling, as JSON keys do.
     """
     if isinstance(incoming, T.NullType) or stored.simpleString() == incoming.simpleString():
@@ -35,8 +35,27 @@ def widen(stored: T.DataType, incoming: T.DataType) -> T.DataType:
     if _both(T.IntegralType, stored, incoming):
         return T.LongType()
     if _both(T.NumericType, stored, incoming):
-        return T.DoubleType()
-    return T.StringType()
+        is_whole = {stored, incoming} == {T.LongType(), T.DecimalType(38, 0)}
+        return T.DecimalType(38, 0) if is_whole else T.DoubleType()
+    return T.VariantType()
+
+
+def replaced(data_type: T.DataType, old: T.DataType, new: T.DataType) -> T.DataType:
+    """The type with ``new`` wherever it has ``old``, in structs and arrays of any depth."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(replaced(data_type.elementType, old, new))
+    if isinstance(data_type, T.StructType):
+        fields = [T.StructField(f.name, replaced(f.dataType, old, new)) for f in data_type]
+        return T.StructType(fields)
+    return new if data_type == old else data_type
+
+
+def with_text_labels(schema: T.StructType, instead_of: tuple[type, ...]) -> T.StructType:
+    """The schema with years and ids as text where they have one of the types ``instead_of``."""
+    changed = [f.name for f in schema if f.name in _LABELS and isinstance(f.dataType, instead_of)]
+    return T.StructType(
+        [T.StructField(f.name, T.StringType()) if f.name in changed else f for f in schema]
+    )
 
 
 def merge_repeated_fields(data_type: T.DataType) -> T.DataType:
@@ -54,12 +73,13 @@ def merge_repeated_fields(data_type: T.DataType) -> T.DataType:
 
 def conform(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     """The rows with exactly the fields of ``schema``, at any depth; missing ones are null."""
-    return rows.select(_conform_fields(column, rows.schema, as_schema(schema)))
+    return rows.selectExpr(*aliased(fields_sql("", rows.schema, as_schema(schema))))
 
 
-def spelled_apart(name: str) -> str:
-    """A name that differs by more than case from every other spelling of ``name``."""
-    return f"{name}_{zlib.crc32(name.encode()):08x}"
+def mixed_as_text(rows: DataFrame) -> DataFrame:
+    """The rows with each variant as its text, which can be compared and grouped."""
+    plain = replaced(rows.schema, T.VariantType(), T.StringType())
+    return rows if plain.simpleString() == rows.schema.simpleString() else conform(rows, plain)
 
 
 def with_distinct_names(data_type: T.DataType, taken: Iterable[str] = ()) -> T.DataType:
@@ -118,33 +138,3 @@ def _both(kind: type, first: T.DataType, second: T.DataType) -> bool:
 
 def _types(struct: T.StructType) -> dict[str, T.DataType]:
     return {field.name: field.dataType for field in struct}
-
-
-def _conform_fields(
-    get: Callable[[str], Column], have: T.StructType, want: T.StructType
-) -> list[Column]:
-    present = _types(have)
-    fields = []
-    for field in want:
-        if field.name in present:
-            value = _conform(get(field.name), present[field.name], field.dataType)
-        else:
-            value = F.lit(None).cast(field.dataType)
-        fields.append(value.alias(field.name))
-    return fields
-
-
-def _conform(value: Column, have: T.DataType, want: T.DataType) -> Column:
-    if have.simpleString() == want.simpleString():
-        return value
-    if _both(T.StructType, have, want):
-        return F.when(value.isNotNull(), F.struct(_conform_fields(value.getField, have, want)))
-    if _both(T.ArrayType, have, want):
-        return F.transform(value, lambda item: _conform(item, have.elementType, want.elementType))
-    if isinstance(have, NESTED_TYPES) and isinstance(want, T.StringType):
-        return F.to_json(value)
-    if isinstance(have, T.StringType) and isinstance(want, NESTED_TYPES):
-        return F.from_json(value, want)
-    if isinstance(have, NESTED_TYPES) or isinstance(want, NESTED_TYPES):
-        return F.lit(None).cast(want)
-    return value.try_cast(want)

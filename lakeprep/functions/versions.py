@@ -1,79 +1,124 @@
-"""Changing a stored field's type without touching the files that hold it.
+"""The mapping between a table's fields and the Parquet columns that store them.
 
 Parquet can't read a number as text, but it reads a missing column as null. So a field whose type
-widens gets a further column, ``amount__v2`` beside ``amount``, and new files use that one. A single
+widens gets a further *version*, a column such as ``amount__v2``, and new files use that one. One
 *stored* schema thus fits all files, and readers see one field: the newest version that isn't null,
 converted to the widest type.
+
+A field of mixed JSON kinds is stored as text, which any tool can read. A column beside it, such as
+``amount__kind``, says what each value was, so an *exact* read gives the values back as variants.
+
+These names mean nothing. Only a column's metadata says which field it belongs to, both in the
+stored schema and in the files' footers, and a column whose usual name is taken gets another.
 """
 
-from itertools import count, takewhile
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from lakeprep.functions.columns import quote
-from lakeprep.functions.schemas import NESTED_TYPES
+from lakeprep.functions import conversions as sql
+from lakeprep.functions.columns import column, quote
+from lakeprep.functions.schemas import replaced
 
+# A column without these is the first version of the field of its own name.
+_FIELD, _VERSION, _HOLDS_KINDS = "lakeprep.field", "lakeprep.version", "lakeprep.kinds"
+_TEXT, _MIXED = T.StringType(), T.VariantType()
 
-def evolved(stored: T.DataType, current: T.DataType) -> T.DataType:
-    """The stored type with all that it needs to hold the ``current`` one. Nothing is removed."""
-    if isinstance(current, T.ArrayType):
-        return T.ArrayType(evolved(stored.elementType, current.elementType))
-    if not isinstance(current, T.StructType):
-        return stored
-    fields, known = {field.name: field.dataType for field in stored}, _versions(stored)
-    for field in current:
-        versions = known.get(field.name, [])
-        if versions and _fits(versions[-1].dataType, field.dataType):
-            fields[versions[-1].name] = evolved(versions[-1].dataType, field.dataType)
-        else:
-            name = f"{field.name}__v{len(versions) + 1}" if versions else field.name
-            fields[name] = field.dataType
-    return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
+@dataclass
+class _Version:
+    values: T.StructField | None = None
+    kinds: T.StructField | None = None
 
-def as_written(stored: T.DataType, current: T.DataType) -> T.DataType:
-    """The ``current`` type with each field named after its newest version in the stored type."""
+
+def evolved(stored: T.DataType | None, current: T.DataType) -> T.DataType:
+    """The stored type with all that it needs to hold the ``current`` one. Nothing is removed."""
     if isinstance(current, T.ArrayType):
-        return T.ArrayType(as_written(stored.elementType, current.elementType))
+        element = None if stored is None else stored.elementType
+        return T.ArrayType(evolved(element, current.elementType))
     if not isinstance(current, T.StructType):
-        return current
-    known = _versions(stored)
-    written = T.StructType()
-    for field in current:
-        newest = known[field.name][-1]
-        written.add(newest.name, as_written(newest.dataType, field.dataType))
-    return written
+        return _TEXT if current == _MIXED else current
+    columns, known = {field.name: field for field in stored or []}, _versions(stored or [])
 
+    def add(field: str, number: int, suffix: str, data_type: T.DataType, kinds: bool) -> None:
+        others = [name for name in current.names if name != field]
+        name, taken = field + suffix, {name.lower() for name in [*columns, *others]}
+        while name.lower() in taken:
+            name += "_"
+        mapping = {_FIELD: field, _VERSION: number, _HOLDS_KINDS: kinds}
+        columns[name] = T.StructField(name, data_type, metadata={} if name == field else mapping)
 
-def as_read(stored: T.DataType) -> T.DataType:
-    """The type that readers see."""
+    for field in current:
+        versions = known.get(field.name, [])
+        newest, number = versions[-1] if versions else _Version(), len(versions)
+        if versions and _fits(newest.values.dataType, field.dataType):
+            name, wider = newest.values.name, evolved(newest.values.dataType, field.dataType)
+            columns[name] = T.StructField(name, wider, metadata=newest.values.metadata)
+        else:
+            newest, number = _Version(), number + 1
+            suffix = f"__v{number}" if versions else ""
+            add(field.name, number, suffix, evolved(None, field.dataType), kinds=False)
+        if _is_mixed(field.dataType) and newest.kinds is None:
+            add(field.name, number, "__kind", evolved(None, field.dataType), kinds=True)
+    return T.StructType(list(columns.values()))
+
+
+def as_written(rows: DataFrame, stored: T.StructType) -> DataFrame:
+    """The rows as the newest columns of their fields, in a stored type that can hold them."""
+    columns = _written("", stored, rows.schema)
+    if T.StructType([own for own, _ in columns]) == rows.schema.toNullable():
+        return rows
+    rows = rows.selectExpr(*sql.aliased({own.name: value for own, value in columns}))
+    # The cast is what puts the metadata of nested columns into the files.
+    typed = ((column(own.name).cast(own.dataType), own) for own, _ in columns)
+    return rows.select([value.alias(own.name, metadata=own.metadata) for value, own in typed])
+
+
+def as_read(stored: T.DataType, exact: bool = False) -> T.DataType:
+    """The type that readers see. Mixed fields are text, or variants if ``exact``."""
     if isinstance(stored, T.ArrayType):
-        return T.ArrayType(as_read(stored.elementType))
+        return T.ArrayType(as_read(stored.elementType, exact))
     if not isinstance(stored, T.StructType):
         return stored
     known = _versions(stored).items()
-    return T.StructType([T.StructField(name, as_read(own[-1].dataType)) for name, own in known])
+    fields = [T.StructField(name, _type_of(own[-1], exact)) for name, own in known]
+    # A member that never had a value is there only so that its struct has one.
+    return T.StructType([field for field in fields if field.dataType != T.NullType()] or fields)
 
 
 def has_versions(stored: T.DataType) -> bool:
-    """Whether any field, at any depth, has changed its type."""
-    return as_read(stored).simpleString() != stored.simpleString()
-
-
-def select_list(stored: T.StructType) -> list[str]:
-    """SQL expressions that turn the stored columns into those that readers see."""
-    return [f"{_merged('', own)} AS {quote(name)}" for name, own in _versions(stored).items()]
+    """Whether any field, at any depth, is in other columns than the one of its own name."""
+    if isinstance(stored, T.ArrayType):
+        return has_versions(stored.elementType)
+    return isinstance(stored, T.StructType) and any(
+        own.values.name != name or has_versions(own.values.dataType)
+        for name, versions in _versions(stored).items()
+        for own in versions
+    )
+
+
+def select_list(stored: T.StructType, exact: bool = False) -> list[str]:
+    """SQL expressions that turn the stored columns into the fields that readers see."""
+    return sql.aliased(_merged("", stored, exact))
+
+
+def _versions(stored: T.StructType) -> dict[str, list[_Version]]:
+    """Each field's versions, oldest first."""
+    known: dict[str, dict[int, _Version]] = {}
+    for own in stored:
+        numbered = known.setdefault(own.metadata.get(_FIELD, own.name), {})
+        version = numbered.setdefault(own.metadata.get(_VERSION, 1), _Version())
+        if own.metadata.get(_HOLDS_KINDS):
+            version.kinds = own
+        else:
+            version.values = own
+    return {name: [own[number] for number in sorted(own)] for name, own in known.items()}
 
 
-def _versions(stored: T.StructType) -> dict[str, list[T.StructField]]:
-    """Each field's versions, oldest first. A name is a version only if all before it are there."""
-    fields = {field.name: field for field in stored}
-    known = {}
-    for name, field in fields.items():
-        names = (f"{name}__v{number}" for number in count(2))
-        known[name] = [field, *map(fields.get, takewhile(fields.__contains__, names))]
-    later = {field.name for versions in known.values() for field in versions[1:]}
-    return {name: versions for name, versions in known.items() if name not in later}
+def _is_mixed(data_type: T.DataType) -> bool:
+    is_list = isinstance(data_type, T.ArrayType)
+    return _is_mixed(data_type.elementType) if is_list else data_type == _MIXED
 
 
 def _fits(stored: T.DataType, current: T.DataType) -> bool:
@@ -81,31 +126,68 @@ def _fits(stored: T.DataType, current: T.DataType) -> bool:
         return _fits(stored.elementType, current.elementType)
     if isinstance(stored, T.StructType) and isinstance(current, T.StructType):
         return True
-    return stored.simpleString() == current.simpleString()
+    return stored.simpleString() == (_TEXT if current == _MIXED else current).simpleString()
 
 
-def _merged(prefix: str, versions: list[T.StructField]) -> str:
-    widest = as_read(versions[-1].dataType)
-    values = [_converted(prefix + quote(own.name), own.dataType, widest) for own in versions]
-    return values[0] if len(values) == 1 else f"coalesce({', '.join(reversed(values))})"
+def _written(
+    prefix: str, stored: T.StructType, current: T.StructType
+) -> list[tuple[T.StructField, str]]:
+    """Each column that the ``current`` fields fill, and the SQL for it."""
+    known, columns = _versions(stored), []
+    for field in current:
+        newest, value = known[field.name][-1], prefix + quote(field.name)
+        for own in [newest.values, newest.kinds] if _is_mixed(field.dataType) else [newest.values]:
+            data_type, text = _write(value, own.dataType, field.dataType, own is newest.kinds)
+            columns.append((T.StructField(own.name, data_type, metadata=own.metadata), text))
+    return columns
 
 
-def _converted(value: str, stored: T.DataType, wanted: T.DataType) -> str:
-    if stored.simpleString() == wanted.simpleString():
+def _write(
+    value: str, stored: T.DataType, current: T.DataType, kinds: bool
+) -> tuple[T.DataType, str]:
+    if isinstance(current, T.ArrayType):
+        item = sql.item_name(value)
+        element, text = _write(item, stored.elementType, current.elementType, kinds)
+        mapped = f"transform({value}, {item} -> {text})"
+        return T.ArrayType(element), value if text == item else mapped
+    if isinstance(current, T.StructType):
+        columns = _written(f"{value}.", stored, current)
+        written = T.StructType([own for own, _ in columns])
+        rebuilt = sql.struct_sql(value, {own.name: text for own, text in columns})
+        return written, value if written.simpleString() == current.simpleString() else rebuilt
+    return stored, sql.kind_sql(value) if kinds else sql.converted(value, current, stored)
+
+
+def _type_of(version: _Version, exact: bool) -> T.DataType:
+    if exact and version.kinds is not None:
+        return replaced(version.values.dataType, _TEXT, _MIXED)
+    return as_read(version.values.dataType, exact)
+
+
+def _merged(prefix: str, stored: T.StructType, exact: bool) -> dict[str, str]:
+    def value_of(version: _Version, exact: bool) -> str:
+        kinds = prefix + quote(version.kinds.name) if exact and version.kinds else None
+        return _read(prefix + quote(version.values.name), kinds, version.values.dataType, exact)
+
+    known, fields = _versions(stored), {}
+    for field in as_read(stored, exact):
+        newest, *older = reversed(known[field.name])
+        values = [value_of(newest, exact)] + [
+            sql.converted(value_of(own, True), _type_of(own, True), field.dataType) for own in older
+        ]
+        fields[field.name] = f"coalesce({', '.join(values)})" if older else values[0]
+    return fields
+
+
+def _read(value: str, kinds: str | None, stored: T.DataType, exact: bool) -> str:
+    item = sql.item_name(value)
+    if kinds and isinstance(stored, T.ArrayType):
+        element = _read(item, f"{item}_kind", stored.elementType, exact)
+        return f"zip_with({value}, coalesce({kinds}, array()), ({item}, {item}_kind) -> {element})"
+    if kinds:
+        return sql.variant_sql(value, kinds)
+    if as_read(stored, exact).simpleString() == stored.simpleString():
         return value
-    if isinstance(stored, T.ArrayType) and isinstance(wanted, T.ArrayType):
-        item = f"item{len(value)}"
-        converted = _converted(item, stored.elementType, wanted.elementType)
-        return f"transform({value}, {item} -> {converted})"
-    if isinstance(stored, T.StructType) and isinstance(wanted, T.StructType):
-        known, members = _versions(stored), []
-        for field in wanted:
-            versions = known.get(field.name)
-            own = _merged(f"{value}.", versions) if versions else "NULL"
-            kind = as_read(versions[-1].dataType) if versions else T.NullType()
-            members.append(f"{_converted(own, kind, field.dataType)} AS {quote(field.name)}")
-        return f"if({value} IS NULL, NULL, struct({', '.join(members)}))"
-    if isinstance(stored, NESTED_TYPES):
-        return f"to_json({_converted(value, stored, as_read(stored))})"
-    ddl = T.StructType([T.StructField("v", wanted)]).toDDL().removeprefix("v ")
-    return f"try_cast({value} AS {ddl})"
+    if isinstance(stored, T.ArrayType):
+        return f"transform({value}, {item} -> {_read(item, None, stored.elementType, exact)})"
+    return sql.struct_sql(value, _merged(f"{value}.", stored, exact))

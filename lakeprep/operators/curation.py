@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column
+from lakeprep.functions.schemas import mixed_as_text
 from lakeprep.vocabulary import DATE, DIMENSIONS, ID_COLUMNS
 
 
@@ -22,7 +23,7 @@ def summarize(
     """
     keys = [name for name in dimensions if name in staged.columns]
     counted = [name for name in id_columns if name in staged.columns][:1]
-    return staged.groupBy(DATE, *map(column, keys)).agg(
+    return mixed_as_text(staged).groupBy(DATE, *map(column, keys)).agg(
         F.count("*").alias("row_count"),
         *(F.count_distinct(column(name)).alias(f"distinct_{name}") for name in counted),
     )

@@ -1,103 +1,173 @@
-"""From JSON lines to typed rows."""
+"""From JSON lines to typed rows, without ever giving up a line for one of its values.
 
-import json
+An inferred schema holds every value: a field of mixed JSON kinds is a variant, which zones store
+as text with each value's kind. Under a declared type, a value that doesn't fit is null in its field
+and kept in the row's ``_rescued`` list. Only a line that isn't a JSON object is corrupt.
+"""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.columns import column
-from lakeprep.functions.json_text import STRICT_JSON, is_blank, opens_object, parse_whole
-from lakeprep.functions.schemas import as_schema, merge_repeated_fields, with_distinct_names
-from lakeprep.session import settings
-from lakeprep.vocabulary import (
-    CORRUPT_RECORD,
-    DIMENSIONS,
-    EVENT_TIME,
-    EVENT_TIME_ALIAS,
-    ID_COLUMNS,
-    YEAR,
+from lakeprep.functions import conversions as sql
+from lakeprep.functions.columns import quote
+from lakeprep.functions.fitting import Fitting
+from lakeprep.functions.json_text import (
+    allow_repeated_keys,
+    is_blank,
+    json_fields,
+    opens_object,
+    parse_whole,
 )
+from lakeprep.functions.schemas import (
+    as_schema,
+    merge_repeated_fields,
+    replaced,
+    with_distinct_names,
+    with_text_labels,
+)
+from lakeprep.session import settings
+from lakeprep.vocabulary import CORRUPT_RECORD, LOAD_ID, RESCUED
 
 # Without this, inference may fold keys that differ in case into one field and lose the other.
 INFERENCE_SETTINGS = {"spark.sql.caseSensitive": "true"}
 
-# Labels rather than quantities: as doubles, 1984 would become "1984.0" next to a 1990.5.
-_LABELS = (YEAR, *ID_COLUMNS)
-# Inference drops a key that is always {}, but for these keys it matters that they exist.
-_RULE_KEYS = "|".join((EVENT_TIME, EVENT_TIME_ALIAS, YEAR, *DIMENSIONS, *ID_COLUMNS))
-_EMPTY_RULE_KEY = rf'("(?:{_RULE_KEYS})")\s*:\s*\{{\s*\}}'
+# Parquet can't store a struct without fields, so an object that is always {} gets this null one.
+_FILLER = T.StructField("_empty", T.NullType())
+_LONG_DIGITS = 18
 
 
 def infer_schema(lines: DataFrame) -> T.StructType:
-    """The union of the fields of all JSON objects in the column ``line``, by Spark's inference.
+    """The union of the fields of all JSON objects in the column ``line``, found in one pass.
 
-    Mixed numbers give double and any other mix gives text, as does a field that is always null.
-    Years and ids are integers or text, never double.
+    Mixed numbers give double and any other mix gives a variant. ``""`` counts as text and ``{}``
+    as an object. A field that is always null is text. Years and ids are integers or text.
     """
-    return _inferred(lines, dropFieldIfAllNull=False)
+    return replaced(_inferred(lines), T.NullType(), T.StringType())
 
 
 def infer_load_schema(lines: DataFrame) -> T.StructType:
     """Like ``infer_schema``, for lines that other loads will follow.
 
-    Nulls and empty lists say nothing about a type, and calling them text would turn the field into
-    text for all loads. They are left out, or typed void where that would lose a list or object.
+    Nulls and empty lists say nothing about a type, and calling them text would make the field a
+    mixed one for all loads. They are left out, or typed void where that would lose a list or object.
     """
-    typed = _inferred(lines, dropFieldIfAllNull=True)
-    return _void_where_untyped(infer_schema(lines), typed)
+    return T.StructType([f for f in _without_nulls(_inferred(lines)) if f.dataType != T.NullType()])
 
 
-def with_declared(schema: T.StructType, declared: T.StructType | str | None) -> T.StructType:
-    """An inferred schema with the ``declared`` fields, which exist even if no line has them."""
-    fields = {field.name: field for field in [*schema, *(as_schema(declared) if declared else [])]}
-    return T.StructType(list(fields.values()))
-
-
-def parse_lines(lines: DataFrame, schema: T.StructType | str | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame,
+    schema: T.StructType | str | None = None,
+    declared: T.StructType | str | None = None,
+    infer: Callable[[DataFrame], T.StructType] = infer_schema,
+) -> DataFrame:
     """One row per non-blank ``line``, with a column per top-level key; other columns are kept.
 
-    A line that isn't one JSON object fitting the schema is never dropped. Its text goes to
-    ``_corrupt_record`` and its fields are null. Of a key that comes twice, the last value wins.
+    The fields are those of ``schema``. Without one they are inferred, except for the ``declared``
+    ones, which exist even if no line has them. A text field takes the text of any value. If other
+    types are given, there is also the column ``_rescued``, as in ``hold_to_schema``.
+
+    A line that isn't one JSON object is never dropped. Its text goes to ``_corrupt_record`` and its
+    fields are null. Of a key that comes twice, the last value wins.
     """
-    schema = infer_schema(lines) if schema is None else as_schema(schema)
-    kept = [name for name in lines.columns if name != "line"]
-    named = with_distinct_names(schema, taken=[*kept, CORRUPT_RECORD])
+    given = as_schema(schema if schema is not None else declared or T.StructType()).toNullable()
+    inferred = [] if schema is not None else infer(lines)
+    wanted = T.StructType(list({field.name: field for field in [*inferred, *given]}.values()))
+    readable, lenient = replaced(wanted, T.NullType(), T.StringType()), Fitting(strict=False)
+
+    # Most lines parse straight into their types. The others are taken apart member by member.
+    typed = _filled(lines).withColumn("_typed", parse_whole(F.col("line"), readable))
+    parsed = typed.withColumn("_members", F.when(F.col("_typed").isNull(), _members()))
+    slow = {
+        f.name: f"try_cast(_members[{sql.literal(f.name)}] AS {sql.type_sql(f.dataType)})"
+        for f in readable
+    } | lenient.fields("_members", given)
+    named = _named(readable, lines)
+    both = ("_typed", sql.struct_sql("_members", slow))
+    either = ", ".join(f"CAST({own} AS {sql.type_sql(named)})" for own in both)
+    parsed = parsed.withColumn("_fields", F.expr(f"coalesce({either})"))
+
+    fields = sql.fields_sql("_fields.", named, _named(wanted, lines))
+    if not all(lenient.takes_all(field.dataType) for field in given):
+        fields[RESCUED] = f"if(_members IS NULL, NULL, {_rescued(lenient, given)})"
+    return _finished(parsed, lines, fields, "_typed IS NULL AND _members IS NULL")
+
+
+def hold_to_schema(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Like ``parse_lines``, with exactly the declared fields and types, and yet without loss.
+
+    Keys are case-sensitive, and null fits everywhere. A value of another JSON kind, such as a
+    quoted number, is null in its field; the line's other fields stay. ``_rescued`` lists these
+    values and those of all undeclared keys, each with its dotted ``path`` and its ``value`` as
+    JSON, sorted by path. It is null if there are none.
+    """
+    schema, strict = as_schema(schema).toNullable(), Fitting(strict=True)
+    pairs = zip(_named(schema, lines), strict.fields("_members", schema).values(), strict=True)
+    fields = {own.name: f"CAST({value} AS {sql.type_sql(own.dataType)})" for own, value in pairs}
+    parsed = _filled(lines).withColumn("_members", _members())
+    return _finished(parsed, lines, fields | {RESCUED: _rescued(strict, schema)}, "_members IS NULL")
+
+
+def _filled(lines: DataFrame) -> DataFrame:
+    allow_repeated_keys(lines.sparkSession)
+    return lines.where(~is_blank(F.col("line")))
+
+
+def _members() -> Column:
+    return json_fields(parse_whole(F.col("line"), T.VariantType()))
+
+
+def _rescued(fitting: Fitting, schema: T.StructType) -> str:
+    listed = f"array(sort_array({fitting.misfits('_members', schema)}))"
+    return f"transform({listed}, _found -> if(size(_found) > 0, _found, NULL))[0]"
+
+
+def _named(schema: T.StructType, lines: DataFrame) -> T.StructType:
+    return with_distinct_names(schema, [*_others(lines), CORRUPT_RECORD, LOAD_ID, RESCUED])
+
+
+def _finished(parsed: DataFrame, lines: DataFrame, fields: dict, is_corrupt: str) -> DataFrame:
+    fields = fields | {CORRUPT_RECORD: f"if({is_corrupt}, line, NULL)"}
+    return parsed.selectExpr(*map(quote, _others(lines)), *sql.aliased(fields))
+
+
+def _others(lines: DataFrame) -> list[str]:
+    return [name for name in lines.columns if name != "line"]
+
+
+def _inferred(lines: DataFrame) -> T.StructType:
     line = F.col("line")
-    parsed = lines.where(~is_blank(line)).withColumn("_fields", parse_whole(line, schema))
-    fields = F.col("_fields").cast(named)
-    return parsed.select(
-        *map(column, kept),
-        *(fields.getField(name).alias(name) for name in named.names),
-        F.when(F.col("_fields").isNull(), line).alias(CORRUPT_RECORD),
-    )
-
-
-def _inferred(lines: DataFrame, **options: bool) -> T.StructType:
-    spark = lines.sparkSession
-    reader = spark.read.options(mode="DROPMALFORMED", **STRICT_JSON, **options)
-    objects = lines.where(opens_object(F.col("line")))
-    objects = objects.select(F.regexp_replace("line", _EMPTY_RULE_KEY, "$1:null"))
-    # Python's reader takes paths or an RDD, which would send every line through Python workers.
-    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    with settings(spark, INFERENCE_SETTINGS):
-        schema = reader._jreader.json(getattr(objects._jdf, "as")(encoder)).schema()
-    merged = merge_repeated_fields(T.StructType.fromJson(json.loads(schema.json())))
-    fractional = [field.name for field in merged if isinstance(field.dataType, T.FractionalType)]
-    labels = [T.StructField(name, T.StringType()) for name in fractional if name in _LABELS]
-    return with_declared(merged, T.StructType(labels))
-
-
-def _void_where_untyped(found: T.DataType, typed: T.DataType | None) -> T.DataType:
+    allow_repeated_keys(lines.sparkSession)
+    documents = lines.where(opens_object(line)).select(parse_whole(line, T.VariantType()))
+    with settings(lines.sparkSession, INFERENCE_SETTINGS):
+        [(found,)] = documents.toDF("document").agg(F.schema_of_variant_agg("document")).collect()
+    if found in ("VOID", "OBJECT<>"):
+        return T.StructType()
+    # The answer is a type in SQL, but for one word. Quoted keys are passed over.
+    ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", found)
+    schema = merge_repeated_fields(_storable(T.DataType.fromDDL(ddl)))
+    return with_text_labels(schema, instead_of=(T.FractionalType, *sql.NESTED_TYPES))
+
+
+def _storable(found: T.DataType) -> T.DataType:
     if isinstance(found, T.ArrayType):
-        element = None if typed is None else typed.elementType
-        return T.ArrayType(_void_where_untyped(found.elementType, element))
+        return T.ArrayType(_storable(found.elementType))
     if isinstance(found, T.StructType):
-        known = {field.name: field.dataType for field in typed or []}
-        fields = [
-            T.StructField(field.name, _void_where_untyped(field.dataType, known.get(field.name)))
-            for field in found
-        ]
-        needed = [field for field in fields if field.dataType != T.NullType()]
-        return T.StructType(needed if typed is not None else needed or fields)
-    return T.NullType() if typed is None else typed
+        fields = [T.StructField(field.name, _storable(field.dataType)) for field in found]
+        return T.StructType(fields or [_FILLER])
+    if isinstance(found, T.DecimalType):
+        is_long_integer = found.scale == 0 and found.precision > _LONG_DIGITS
+        return T.DecimalType(38, 0) if is_long_integer else T.DoubleType()
+    return found
+
+
+def _without_nulls(found: T.DataType) -> T.DataType:
+    if isinstance(found, T.ArrayType):
+        return T.ArrayType(_without_nulls(found.elementType))
+    if not isinstance(found, T.StructType):
+        return found
+    fields = [T.StructField(field.name, _without_nulls(field.dataType)) for field in found]
+    return T.StructType([field for field in fields if field.dataType != T.NullType()] or fields)

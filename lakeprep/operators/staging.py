@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.columns import column, computed_once
+from lakeprep.functions.conversions import spelled_apart
 from lakeprep.functions.dates import epoch_date, iso_date, iso_instant, utc_date, year_date
-from lakeprep.functions.schemas import spelled_apart
-from lakeprep.operators.parsing import infer_load_schema, parse_lines, with_declared
+from lakeprep.operators.parsing import infer_load_schema, parse_lines
 from lakeprep.vocabulary import DATE, EVENT_TIME, EVENT_TIME_ALIAS, YEAR
 
 RUN_DATE = "run_date"
@@ -67,8 +67,7 @@ def stage_lines(
     All fields with a value are kept. ``declared`` gives the fields that the dataset is known to
     have, above all its time key, so that a load which happens to lack it isn't dated another way.
     """
-    schema = with_declared(infer_load_schema(lines), declared)
-    return to_staging(parse_lines(lines, schema), run_date)
+    return to_staging(parse_lines(lines, declared=declared, infer=infer_load_schema), run_date)
 
 
 def _event_date(value: Column, data_type: T.DataType) -> Column:

@@ -164,8 +164,8 @@ def upsert_latest(
     with materialized(known, "known-keys") as known:
         replaced = known.where("replaced")
         if dates := zones.dates_of(replaced):
-            kept = zones.read_dates(spark, path, dates).join(replaced.select(key), key, "left_anti")
-            loads.rewrite_dates(kept, path, dates)
+            held = zones.read_dates(spark, path, dates, exact=True)
+            loads.rewrite_dates(held.join(replaced.select(key), key, "left_anti"), path, dates)
         outdated = known.where("NOT replaced").select(key)
         winners = latest_per_key(keyed, [key], order).join(outdated, key, "left_anti")
         loads.append_load(winners, path, load_id)

@@ -63,7 +63,8 @@ def compact_zone(
             )
 
         dates = list(per_date)
-        loads.rewrite_dates(zones.read_dates(spark, path, dates), path, dates, arrange=arrange)
+        rows = zones.read_dates(spark, path, dates, exact=True)
+        loads.rewrite_dates(rows, path, dates, arrange=arrange)
     return dates
 
 
@@ -75,7 +76,7 @@ def redate_undated(spark: SparkSession, path: str, date: Column, load_id: str) -
     """
     taken, moving = f"{load_id}.taken", files.join(path, _REDATED)
     if loads.open_load(spark, path, taken):
-        undated = zones.read_dates(spark, path, [None]).withColumn(DATE, date)
+        undated = zones.read_dates(spark, path, [None], exact=True).withColumn(DATE, date)
         loads.write_side_output(undated.where(F.col(DATE).isNotNull()), moving, load_id)
         loads.rewrite_dates(undated.where(F.col(DATE).isNull()), path, [None], taken)
     moved = spark.read.parquet(loads.side_output_folder(moving, load_id))
@@ -95,7 +96,8 @@ def erase_events(requests: DataFrame, staging: str, curated: str, key: str = "ev
     with materialized(requests.select(key).where(F.col(key) != "").distinct(), "ids") as ids:
         named = join_lookup(zones.read_zone(spark, staging), ids, [key], "left_semi")
         dates = zones.dates_of(named)
-        kept = join_lookup(zones.read_dates(spark, staging, dates), ids, [key], "left_anti")
+        held = zones.read_dates(spark, staging, dates, exact=True)
+        kept = join_lookup(held, ids, [key], "left_anti")
         loads.rewrite_dates(summarize(kept), curated, dates)
         loads.rewrite_dates(kept, staging, dates)
     return dates

@@ -24,13 +24,13 @@ from lakeprep.queries.inputs import (
 )
 from lakeprep.sources.raw import as_lines, write_lines, write_raw
 from lakeprep.sources.scratch import materialize
-from lakeprep.sources.zones import read_zone, write_zone
+from lakeprep.sources.zones import read_as, read_zone, write_zone
 from lakeprep.vocabulary import CORRUPT_RECORD
 
 CURATED_EVENTS = "dt date, source string, row_count bigint, distinct_event_id bigint"
 CURATED_RECORDS = "dt date, name string, fall string, row_count bigint, distinct_id bigint"
 STAGED_EVENT_LINES = f"""event_id string, event_ts string, source string, message string,
-    payload struct<region: string, sku: string, amount: string, tags: array<string>,
+    payload struct<region: string, sku: string, amount: variant, tags: array<string>,
                    nested: struct<note: string>>,
     raw_blob string, {CORRUPT_RECORD} string, dt date"""
 
@@ -40,7 +40,7 @@ def stage_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     write_lines(table(spark, data_dir, "event_lines"), lake.raw_key("events"))
     refresh.stage(spark, lake.raw, lake.staging, declared=EVENT_TIME_FIELD)
-    return conform(read_zone(spark, lake.staging), STAGED_EVENT_LINES).select(
+    return read_as(spark, lake.staging, STAGED_EVENT_LINES).select(
         "event_id",
         "event_ts",
         "source",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import decimal_number
 from lakeprep.functions.dates import iso_date, salvaged_date
-from lakeprep.functions.schemas import conform
 from lakeprep.operators.skew import join_lookup
 from lakeprep.plans import increments, maintenance, refresh, warehouse
 from lakeprep.plans.lake import Lake
@@ -25,7 +24,7 @@ from lakeprep.queries.inputs import (
 from lakeprep.sources.loads import append_load
 from lakeprep.sources.raw import as_lines
 from lakeprep.sources.scratch import materialize
-from lakeprep.sources.zones import no_rows, on_dates, read_zone, write_zone
+from lakeprep.sources.zones import no_rows, on_dates, read_as, read_zone, write_zone
 from lakeprep.vocabulary import LOAD_ID
 
 RETENTION_DAYS = 60
@@ -40,9 +39,9 @@ def append_drifted_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     for load_id, uploads in monthly_loads(table(spark, data_dir, "uploads"), "uploaded_at"):
         increments.append_uploads(lines, uploads, lake.staging, load_id)
     fields = """schema_rev string, retry string, dt date,
-        payload struct<amount: string, currency: string, device: struct<os: string>>"""
+        payload struct<amount: variant, currency: string, device: struct<os: string>>"""
     return (
-        conform(read_zone(spark, lake.staging), fields)
+        read_as(spark, lake.staging, fields)
         .groupBy("dt")
         .agg(
             F.count("*").alias("row_count"),

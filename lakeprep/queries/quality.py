@@ -6,14 +6,13 @@ from contextlib import suppress
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.functions.schemas import conform
 from lakeprep.operators import discovery, free_text, quality, uploads
 from lakeprep.operators.staging import EVENT_TIME_FIELD
 from lakeprep.plans import refresh, validation
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import BUCKET, CUTOFF, scratch_lake, staged, table
 from lakeprep.sources.raw import NoInput, write_lines
-from lakeprep.sources.zones import read_zone
+from lakeprep.sources.zones import read_as, read_zone
 from lakeprep.vocabulary import LOAD_ID
 
 
@@ -116,7 +115,7 @@ def release_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = f"""upload_id bigint, line_no bigint, {LOAD_ID} string, dt date, source string,
         payload struct<sku: string>"""
     status = F.when(F.col(LOAD_ID).isNull(), "staged").otherwise("released").alias("status")
-    accepted = conform(read_zone(spark, lake.staging), fields).select(
+    accepted = read_as(spark, lake.staging, fields).select(
         "upload_id", "line_no", status, "dt", "source", "payload.sku"
     )
     held = read_zone(spark, quarantine).select(

@@ -11,7 +11,7 @@ from lakeprep.queries import sql
 from lakeprep.queries.full_refresh import CURATED_EVENTS, STAGED_EVENT_LINES
 from lakeprep.queries.inputs import BUCKET, scratch_lake, table
 from lakeprep.sources.raw import write_lines
-from lakeprep.sources.zones import read_zone
+from lakeprep.sources.zones import read_as, read_zone
 from lakeprep.streaming import arrivals, monitors, tables
 from lakeprep.streaming.replay import Started, deliveries, replay, run_to_end
 from lakeprep.vocabulary import CORRUPT_RECORD, DATE
@@ -26,7 +26,7 @@ def stage_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
         run_to_end(
             arrivals.stage_arrivals(spark, lake.raw, lake.staging, lake.folder("checkpoint"))
         )
-    return conform(read_zone(spark, lake.staging), STAGED_EVENT_LINES).select(
+    return read_as(spark, lake.staging, STAGED_EVENT_LINES).select(
         "event_id",
         "event_ts",
         "source",

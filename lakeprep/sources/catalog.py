@@ -58,8 +58,8 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     if spark.catalog.tableExists(table) and not table_location(spark, name):
         _drop(spark, name)
         _drop(spark, backing)
-    has_files = bool(zones.stored_dates(spark, path))
-    _register_files(spark, name, path, zones.discover_schema(spark, path) if has_files else stored)
+    found = zones.discover_schema(spark, path) if zones.stored_dates(spark, path) else stored
+    _register_files(spark, name, path, versions.as_read(found))
 
 
 def register_folder(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
@@ -115,10 +115,11 @@ def drop_partitions(spark: SparkSession, name: str, dates: zones.Dates) -> None:
 
 def write_managed_table(rows: DataFrame, name: str) -> None:
     """Make dated rows the whole content of a zone whose files the catalog owns."""
+    stored = versions.evolved(None, rows.schema)
+    writer = versions.as_written(zones.spread_by_date(rows), stored).write.format("parquet")
     with settings(rows.sparkSession, zones.WRITE_SETTINGS):
-        writer = zones.spread_by_date(rows).write.format("parquet").partitionBy(DATE)
-        writer.saveAsTable(table_identifier(name), mode="overwrite")
-    zones.note_schema(rows.sparkSession, table_location(rows.sparkSession, name), rows.schema)
+        writer.partitionBy(DATE).saveAsTable(table_identifier(name), mode="overwrite")
+    zones.note_schema(rows.sparkSession, table_location(rows.sparkSession, name), stored)
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.columns import column
+from lakeprep.functions.conversions import NESTED_TYPES
 from lakeprep.functions.json_text import LOSSLESS_TIMES, to_json_text
-from lakeprep.functions.schemas import NESTED_TYPES, as_schema
+from lakeprep.functions.schemas import as_schema
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", **LOSSLESS_TIMES}
 _CSV_TYPES = (

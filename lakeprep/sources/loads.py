@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.functions.schemas import conform, named_as_stored, retyped, widen
+from lakeprep.functions.schemas import conform, named_as_stored, retyped, widen, with_text_labels
 from lakeprep.sources import files, zones
 from lakeprep.sources.zones import Dates
 from lakeprep.vocabulary import LOAD_ID
@@ -45,7 +45,7 @@ def open_load(spark: SparkSession, path: str, load_id: str) -> bool:
     if files.read_marker(spark, started):
         own = F.col(LOAD_ID).eqNullSafe(load_id)
         dates = zones.dates_of(zones.read_zone(spark, path).where(own))
-        rewrite_dates(zones.read_dates(spark, path, dates).where(~own), path, dates)
+        rewrite_dates(zones.read_dates(spark, path, dates, exact=True).where(~own), path, dates)
         files.write_marker(spark, started, "")
     return True
 
@@ -64,10 +64,10 @@ def append_load(rows: DataFrame, path: str, load_id: str) -> None:
     if not open_load(spark, path, load_id):
         return
     rows = rows.withColumn(LOAD_ID, F.lit(load_id))
-    stored = zones.zone_schema(spark, path)
+    stored = zones.zone_schema(spark, path, exact=True)
     if stored is not None:
         rows = retyped(rows, named_as_stored(rows.schema, stored))
-        rows = conform(rows, widen(stored, rows.schema))
+        rows = conform(rows, with_text_labels(widen(stored, rows.schema), (T.VariantType,)))
     zones.record_schema(spark, path, rows.schema)
     files.write_marker(spark, _marker(path, _STARTED, load_id), load_id)
     zones.append_rows(rows, path)

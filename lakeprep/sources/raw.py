@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from lakeprep.functions.columns import column, folder_name
 from lakeprep.functions.json_text import is_blank, to_json_text
 from lakeprep.operators.arrays import split_arrays
-from lakeprep.operators.parsing import infer_schema, parse_lines, with_declared
+from lakeprep.operators.parsing import parse_lines
 from lakeprep.session import settings
 from lakeprep.sources import files
 from lakeprep.sources.zones import WRITE_SETTINGS, listing_settings
@@ -42,9 +42,7 @@ def read_raw(
     """
     lines = read_lines(spark, path)
     require_lines(lines, path)
-    if schema is None:
-        schema = with_declared(infer_schema(lines), declared)
-    return parse_lines(lines, schema)
+    return parse_lines(lines, schema, declared)
 
 
 def read_bodies(spark: SparkSession, path: str) -> DataFrame:

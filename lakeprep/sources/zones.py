@@ -2,7 +2,7 @@
 
 A zone also notes its schema in ``_schema.json``, which other Parquet readers ignore. That spares
 each read a pass over the file footers and keeps an empty zone readable. A field that has changed
-its type is stored in several columns, which reads merge; see ``functions.versions``.
+its type or mixes JSON kinds is stored in several columns; see ``functions.versions``.
 
 Lists of dates hold ISO texts, and ``None`` for the undated rows. The calendar bounds their length.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions import versions
-from lakeprep.functions.schemas import as_schema, retyped
+from lakeprep.functions.schemas import as_schema, conform
 from lakeprep.session import settings
 from lakeprep.sources import files
 from lakeprep.vocabulary import DATE
@@ -40,8 +40,10 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 
 def write_zone(rows: DataFrame, path: str) -> None:
     """Replace the whole zone with ``rows``. Dates that the rows lack vanish."""
-    _write(spread_by_date(rows), path, "overwrite", partitionOverwriteMode="static")
-    note_schema(rows.sparkSession, path, rows.schema)
+    stored = versions.evolved(None, rows.schema)
+    written = versions.as_written(spread_by_date(rows), stored)
+    _write(written, path, "overwrite", partitionOverwriteMode="static")
+    note_schema(rows.sparkSession, path, stored)
 
 
 def overwrite_dates(arranged: DataFrame, path: str) -> None:
@@ -72,22 +74,37 @@ def spread_by_date(rows: DataFrame) -> DataFrame:
 
 
 def read_zone(
-    spark: SparkSession, path: str, if_missing: T.StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    if_missing: T.StructType | str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """All rows of a zone. ``dt`` is a date even if no row has one.
 
+    Fields of mixed JSON kinds are text. If ``exact``, they are variants that tell 5 from "5", as a
+    job needs them that writes the rows back.
+
     A zone that doesn't exist yet is an error, or an empty table of the schema ``if_missing``.
     """
-    return _read(spark, path, [path], if_missing)
+    return _read(spark, path, [path], if_missing, exact)
+
+
+def read_as(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A zone's rows with exactly the fields of ``schema``; null where a value has no such form."""
+    return conform(read_zone(spark, path, exact=True), schema)
 
 
 def read_dates(
-    spark: SparkSession, path: str, dates: Dates, if_missing: T.StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    dates: Dates,
+    if_missing: T.StructType | str | None = None,
+    exact: bool = False,
 ) -> DataFrame:
     """Like ``read_zone`` for some dates only, without listing the files of the others."""
     wanted = set(dates)
     folders = [files.join(path, _folder(date)) for date in _dates_in(spark, path) if date in wanted]
-    return _read(spark, path, folders, if_missing)
+    return _read(spark, path, folders, if_missing, exact)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
@@ -133,10 +150,10 @@ def discover_schema(spark: SparkSession, path: str) -> T.StructType:
     return _date_last(found)
 
 
-def zone_schema(spark: SparkSession, path: str) -> T.StructType | None:
+def zone_schema(spark: SparkSession, path: str, exact: bool = False) -> T.StructType | None:
     """The schema of the zone's rows, or ``None`` if nothing has been written there."""
     stored = stored_schema(spark, path)
-    return None if stored is None else versions.as_read(stored)
+    return None if stored is None else versions.as_read(stored, exact)
 
 
 def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
@@ -150,7 +167,7 @@ def stored_schema(spark: SparkSession, path: str) -> T.StructType | None:
 def record_schema(spark: SparkSession, path: str, schema: T.StructType) -> T.StructType:
     """Note that the zone now has rows of ``schema``, and return the stored schema that results."""
     before = stored_schema(spark, path)
-    stored = schema if before is None else _date_last(versions.evolved(before, schema))
+    stored = _date_last(versions.evolved(before, schema))
     if stored != before:
         note_schema(spark, path, stored)
     return stored
@@ -163,7 +180,7 @@ def note_schema(spark: SparkSession, path: str, stored: T.StructType) -> None:
 
 def _as_stored(rows: DataFrame, path: str) -> DataFrame:
     stored = record_schema(rows.sparkSession, path, rows.schema)
-    return retyped(rows, versions.as_written(stored, rows.schema))
+    return versions.as_written(rows, stored)
 
 
 def _date_last(schema: T.StructType) -> T.StructType:
@@ -181,16 +198,23 @@ def _folder(date: str | None) -> str:
 
 
 def _read(
-    spark: SparkSession, path: str, folders: list[str], if_missing: T.StructType | str | None
+    spark: SparkSession,
+    path: str,
+    folders: list[str],
+    if_missing: T.StructType | str | None,
+    exact: bool,
 ) -> DataFrame:
     stored = stored_schema(spark, path)
     if stored is None and if_missing is None:
         raise FileNotFoundError(f"there is no zone at {path}")
+    fields = if_missing if stored is None else versions.as_read(stored, exact)
     if stored is None or not folders:
-        return no_rows(spark, if_missing if stored is None else versions.as_read(stored))
+        return no_rows(spark, fields)
+    is_plain = not versions.has_versions(stored) and fields == versions.as_read(stored)
     with settings(spark, listing_settings(spark)):
-        rows = spark.read.schema(stored).option("basePath", path).parquet(*folders)
-    return rows.selectExpr(*versions.select_list(stored)) if versions.has_versions(stored) else rows
+        reader = spark.read.schema(fields if is_plain else stored).option("basePath", path)
+        rows = reader.parquet(*folders)
+    return rows if is_plain else rows.selectExpr(*versions.select_list(stored, exact))
 
 
 def _own_attempt() -> dict[str, str]:

@@ -114,6 +114,6 @@ def _dates_per_upload(staged: DataFrame) -> DataFrame:
 def _remove_replaced(newer: DataFrame, staging: str) -> None:
     if dates := zones.dates_of(newer, F.explode("held_dates")):
         replaced = newer.where(F.col("held").isNotNull()).select("held.upload_id")
-        stored = zones.read_dates(newer.sparkSession, staging, dates)
+        stored = zones.read_dates(newer.sparkSession, staging, dates, exact=True)
         kept = join_lookup(stored, replaced, ["upload_id"], "left_anti")
         loads.rewrite_dates(kept, staging, dates)

@@ -12,6 +12,8 @@ DATE = "dt"
 CORRUPT_RECORD = "_corrupt_record"
 INGEST_ID = "_ingest_id"
 LOAD_ID = "_load_id"
+RAW_FILE = "_raw_file"
+RESCUED = "_rescued"
 
 # Keys that jobs look up by name. Another spelling of one is never mistaken for it.
 EVENT_KEYS = ("message", "raw_blob", "payload", "region", "sku", "amount", "tags", "nested", "note")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeprep.functions.schemas import mixed_as_text
 from lakeprep.operators.curation import summarize
 from lakeprep.operators.staging import stage_lines
 from lakeprep.sources import catalog, loads, zones
@@ -99,6 +100,7 @@ def test_drifting_loads_end_as_one_load_of_all_lines_would(spark, lake):
         assert before < parquet_files(lake.staging)
 
     at_once = stage_lines(lines(spark, *(item for batch in batches for item in batch)))
+    at_once = mixed_as_text(at_once)
     catalog.create_database(spark, "drifted", lake.warehouse)
     for _ in range(2):
         catalog.register_table(spark, "drifted.staging", lake.staging)
@@ -127,7 +129,7 @@ def test_lists_and_objects_that_turn_into_text_keep_their_content(spark, lake):
         loads.append_load(rows, lake.staging, f"load-{number}")
     assert_same_rows(
         zones.read_zone(spark, lake.staging).select("p", "q"),
-        [(['{"x":"1"}'], '{"y":2.0}'), (['{"x":"a"}'], '{"y":2.5}'), (["b"], "c")],
+        [(['{"x":1}'], '{"y":2}'), (['{"x":"a"}'], '{"y":2.5}'), (["b"], "c")],
     )
 
 

@@ -21,7 +21,7 @@ def test_schema_is_the_union_of_all_lines(spark):
     items = [{"n": 1, "mixed": 1}] * 50 + [
         {"n": 1.5, "mixed": "x", "rare": {"flag": True}, "void": None}
     ]
-    expected = "struct<mixed:string,n:double,rare:struct<flag:boolean>,void:string>"
+    expected = "struct<mixed:variant,n:double,rare:struct<flag:boolean>,void:string>"
     assert infer_schema(lines(spark, *items)).simpleString() == expected
 
 
@@ -42,11 +42,12 @@ def test_lines_that_are_not_one_object_keep_their_text_and_nothing_else(spark):
     assert_same_rows(rows, [("api", None), (None, None), *((None, text) for text in broken)])
 
 
-def test_a_line_that_does_not_fit_a_given_schema_is_kept_as_text(spark):
+def test_a_line_that_does_not_fit_a_given_schema_keeps_its_other_fields(spark):
     rows = parse_lines(
         lines(spark, {"n": 1, "s": "a"}, {"n": "one", "s": "b"}), "n bigint, s string"
     )
-    assert_same_rows(rows, [(1, "a", None), (None, None, '{"n": "one", "s": "b"}')])
+    rescued = [{"path": "n", "value": '"one"'}]
+    assert_same_rows(rows, [(1, "a", None, None), (None, "b", rescued, None)])
 
 
 def test_keys_that_spark_would_confuse_all_keep_their_values(spark):
@@ -112,15 +113,15 @@ def test_array_files_are_read_with_positions_of_their_own(spark, tmp_path):
     [
         ("a bigint", "b string", "a bigint, b string", True),
         ("p struct<x: bigint>", "p struct<y: double>", "p struct<x: bigint, y: double>", True),
-        ("a string", "a double", "a string", True),
+        ("a string", "a double", "a variant", True),
         ("a bigint", "a double", "a double", False),
         (
             "p array<struct<x: double>>",
             "p array<struct<x: string>>",
-            "p array<struct<x: string>>",
+            "p array<struct<x: variant>>",
             False,
         ),
-        ("p struct<x: bigint>", "p boolean", "p string", False),
+        ("p struct<x: bigint>", "p boolean", "p variant", False),
     ],
 )
 def test_widening(spark, stored, incoming, widened, readable):
@@ -128,7 +129,7 @@ def test_widening(spark, stored, incoming, widened, readable):
     assert result == as_schema(widened)
     evolved = versions.evolved(as_schema(stored), result)
     assert versions.has_versions(evolved) != readable
-    assert versions.as_read(evolved) == result
+    assert versions.as_read(evolved, exact=True) == result
 
 
 def test_of_a_repeated_key_the_last_value_wins_at_any_depth(spark):
@@ -141,7 +142,7 @@ def test_of_a_repeated_key_the_last_value_wins_at_any_depth(spark):
     )
     rows = parse_lines(repeats).where("_corrupt_record IS NULL")
     values = rows_of(rows.select("source", "payload.amount", "payload.list.x"))
-    assert values == [("web", None, None), (None, "2", (2,)), (None, "3", None)]
+    assert values == [("web", None, None), (None, 2, (2,)), (None, 3, None)]
     assert rows_of(with_rejection_reason(repeats).select("reason")) == [(None,)] * 3
     sources = json_objects(repeats).select(F.variant_get("document", "$.source", "string"))
     assert rows_of(sources) == [("web",), (None,), (None,)]
@@ -162,7 +163,7 @@ def test_conforming_fills_converts_and_keeps_null_structs_null(spark):
     schema = "p struct<x: bigint>, q struct<x: bigint>, r string"
     rows = frame(spark, schema, [({"x": 1}, {"x": 2}, '{"x": 3}'), (None, None, None)])
     shaped = conform(rows, "p struct<x: string, y: int>, q string, r struct<x: bigint>, s date")
-    assert_same_rows(shaped, [({"x": "1", "y": None}, '{"x":2}', {"x": 3}, None), (None,) * 4])
+    assert_same_rows(shaped, [({"x": "1", "y": None}, '{"x":2}', None, None), (None,) * 4])
 
 
 def test_decimal_numbers_survive_a_text_column(spark):
