@@ -14,8 +14,6 @@ from lakeprep.functions.columns import column
 
 # Blocks of numbers are this many to each doubling, so about 0.1% wide.
 _BLOCKS_PER_DOUBLING = 1024
-# So many 8-byte hashes may be broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -43,14 +41,12 @@ def join_lookup(
 def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose ``keys`` occur in a batch, and perhaps others. Null matches null.
 
-    The hashes of a small batch's keys are broadcast, so that a later join or aggregation shuffles
-    about as much as the batch and not the history. For a large batch, all rows stay.
+    Later joins, aggregations and rewrites then follow the batch and not the history. Only the
+    different hashes of the batch's keys take part, and Spark broadcasts them where they fit.
     """
     digest = F.xxhash64(*keys).alias("_digest")
-    if batch.count() > MAX_BROADCAST_KEYS:
-        return stored
-    narrowed = stored.select("*", digest).join(F.broadcast(batch.select(digest)), "_digest", "semi")
-    return narrowed.drop("_digest")
+    wanted = batch.select(digest).distinct()
+    return stored.select("*", digest).join(wanted, "_digest", "semi").drop("_digest")
 
 
 def with_previous(

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -106,12 +107,12 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark):
     assert "skew=true" in plan_of(result)
 
 
-def test_a_small_batch_takes_as_few_stored_rows_from_a_tenfold_history(spark, monkeypatch):
+@pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
+def test_a_batch_takes_as_few_stored_rows_from_a_tenfold_history(spark, limit, join):
     batch = frame(spark, "key long", [3, 3, None, -1])
     for size in (1_000, 10_000):
         stored = spark.range(size).selectExpr("nullif(id, 0) AS key", "id AS value")
-        narrowed = skew.narrowed_to(stored, batch, ["key"])
-        assert_same_rows(narrowed, [(None, 0), (3, 3)])
-        assert "hashpartitioning" not in plan_of(narrowed)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 3)
-    assert skew.narrowed_to(stored, batch, ["key"]) is stored
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            narrowed = skew.narrowed_to(stored, batch, ["key"])
+            assert_same_rows(narrowed, [(None, 0), (3, 3)])
+            assert join in plan_of(narrowed)
