@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.dates import utc_date
 from lakeprep.operators.curation import summarize
+from lakeprep.operators.lookup import near_keys
 from lakeprep.operators.orders import ARRIVAL_ORDER
 from lakeprep.operators.records import extend_history, identified
 from lakeprep.operators.skew import join_lookup, latest_per_key, narrowed_to
@@ -147,9 +148,10 @@ def upsert_latest(
 ) -> None:
     """Keep one row per ``key`` in the table: the greatest by ``order`` of all loads so far.
 
-    A correction may move a row to another date, so the keys of all dates are scanned, though only
-    the load's are shuffled. Dates that lose a row are rewritten, and the winners are appended.
-    Loads may come in any order. Rows without a key go to ``set_aside``.
+    A correction may move a row to another date, so all dates are searched. The table is clustered
+    by the key, and the search skips what lies outside the load's keys. Dates that lose a row are
+    rewritten, and the winners are appended. Loads may come in any order. Rows without a key go to
+    ``set_aside``.
     """
     spark = staged.sparkSession
     if not loads.open_load(spark, path, load_id):
@@ -157,7 +159,8 @@ def upsert_latest(
     loads.write_side_output(staged.where(F.col(key).isNull()), set_aside, load_id)
 
     keyed, version = staged.where(F.col(key).isNotNull()), F.struct(*order)
-    stored = zones.read_zone(spark, path, if_missing=staged.schema)
+    zones.cluster_by(spark, path, key)
+    stored = near_keys(zones.read_zone(spark, path, if_missing=staged.schema), keyed, key)
     stored = narrowed_to(stored.select(key, DATE, *order), keyed, [key])
     known = stored.join(keyed.groupBy(key).agg(F.max(version).alias("_offered")), key)
     known = known.select(key, DATE, (F.col("_offered") > version).alias("replaced"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column
 from lakeprep.operators.curation import summarize
+from lakeprep.operators.lookup import rows_with_keys
 from lakeprep.operators.skew import join_lookup
 from lakeprep.sources import catalog, files, loads, zones
 from lakeprep.sources.scratch import materialized
@@ -79,23 +80,36 @@ def redate_undated(spark: SparkSession, path: str, date: Column, load_id: str) -
         undated = zones.read_dates(spark, path, [None], exact=True).withColumn(DATE, date)
         loads.write_side_output(undated.where(F.col(DATE).isNotNull()), moving, load_id)
         loads.rewrite_dates(undated.where(F.col(DATE).isNull()), path, [None], taken)
-    moved = spark.read.parquet(loads.side_output_folder(moving, load_id))
-    loads.append_load(moved, path, load_id)
+    _finish_moves(spark, path)
+
+
+def _finish_moves(spark: SparkSession, path: str) -> None:
+    """Append the rows that have left the undated partition, and keep no copy of any."""
+    moving = files.join(path, _REDATED)
+    for load_id in loads.side_outputs(spark, moving):
+        folder = loads.side_output_folder(moving, load_id)
+        if loads.holds_data(spark, folder):
+            is_due = not loads.open_load(spark, path, f"{load_id}.taken")
+            if is_due and loads.open_load(spark, path, load_id):
+                loads.append_load(spark.read.parquet(folder), path, load_id)
+            zones.overwrite_as_empty(spark, folder)
 
 
 def erase_events(requests: DataFrame, staging: str, curated: str, key: str = "event_id") -> Dates:
     """Remove the rows whose ``key`` a request names, correct curated, and return the dates changed.
 
     Null, empty and unknown ids erase nothing. Files of other dates stay as they are. Curated goes
-    first: until staging has lost the rows, a repeated run still finds their dates.
+    first: until staging has lost the rows, a repeated run still finds their dates. The copies that
+    interrupted jobs have left in either zone are emptied, so no file there keeps an erased row. In
+    a zone that is clustered by the key, finding the dates of a few ids reads little.
     """
     spark = requests.sparkSession
     files.require_apart(spark, staging, curated)
+    _finish_moves(spark, staging)
     for path in (curated, staging):
-        loads.finish_rewrite(spark, path)
+        loads.empty_leftovers(spark, path)
     with materialized(requests.select(key).where(F.col(key) != "").distinct(), "ids") as ids:
-        named = join_lookup(zones.read_zone(spark, staging), ids, [key], "left_semi")
-        dates = zones.dates_of(named)
+        dates = zones.dates_of(rows_with_keys(zones.read_zone(spark, staging), ids, key))
         held = zones.read_dates(spark, staging, dates, exact=True)
         kept = join_lookup(held, ids, [key], "left_anti")
         loads.rewrite_dates(summarize(kept), curated, dates)

@@ -29,6 +29,8 @@ _STARTED = "started"
 _FINISHED = "finished"
 _REWRITE = "_rewrite.json"
 _COPIES = "_rewrites"
+# How the folders start in which Spark's writers keep files until they commit.
+_UNCOMMITTED = ("_temporary", ".spark-staging-")
 
 Arrange = Callable[[DataFrame], DataFrame]
 
@@ -110,6 +112,19 @@ def finish_rewrite(spark: SparkSession, path: str) -> None:
         _publish(spark, path, json.loads(plan), zones.spread_by_date)
 
 
+def empty_leftovers(spark: SparkSession, path: str) -> None:
+    """Overwrite with nothing the copies of rows that interrupted jobs have left inside a zone."""
+    finish_rewrite(spark, path)
+    for name in files.child_names(spark, path):
+        if name.startswith((_COPIES, *_UNCOMMITTED)) and holds_data(spark, files.join(path, name)):
+            zones.overwrite_as_empty(spark, files.join(path, name))
+
+
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has more in it than the mark of a finished write."""
+    return bool(set(files.child_names(spark, folder)) - {"_SUCCESS"})
+
+
 def side_output_folder(path: str, load_id: str) -> str:
     """The folder of one load below ``path``."""
     return files.join(path, f"load={_checked(load_id)}")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions import versions
+from lakeprep.functions.columns import column
 from lakeprep.functions.schemas import as_schema, conform
 from lakeprep.session import settings
 from lakeprep.sources import files
@@ -24,6 +25,14 @@ from lakeprep.vocabulary import DATE
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE = "_schema.json"
 _EMPTIED = "_emptied"
+_KEY_FILE = "_cluster_key"
+
+# Each filter is as small as its row group's number of keys allows, from 1 KB to 4 MB.
+_BLOOM_FILTERS = {
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 << 20),
+}
+_BLOOM_FILTER_OF_KEY = {"enabled": "true", "candidates.number": "13"}
 
 # Opening a file costs more than filling a small one, so many small dates must not be merged into
 # one task. Large writes are unaffected: their tasks are sized by the advisory partition size.
@@ -38,12 +47,30 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
-def write_zone(rows: DataFrame, path: str) -> None:
-    """Replace the whole zone with ``rows``. Dates that the rows lack vanish."""
-    stored = versions.evolved(None, rows.schema)
-    written = versions.as_written(spread_by_date(rows), stored)
+def cluster_by(spark: SparkSession, path: str, key: str) -> None:
+    """Have every later write to the zone sort its files by ``key`` and give them Bloom filters.
+
+    Readers can then skip by that key; see ``operators.lookup``. Files that are already there stay
+    as they are until their date is rewritten or compacted.
+    """
+    files.write_marker(spark, files.join(path, _KEY_FILE), key)
+
+
+def write_zone(rows: DataFrame, path: str, require: Column | None = None) -> None:
+    """Replace the whole zone with ``rows``. Dates that the rows lack vanish.
+
+    The write fails at the first row that doesn't meet the condition ``require``.
+    """
+    spark, arranged = rows.sparkSession, spread_by_date(rows)
+    if require is not None:
+        refusal = F.raise_error(f"a row for {path} doesn't meet its condition")
+        arranged = arranged.withColumn(DATE, F.when(require, F.col(DATE)).otherwise(refusal))
+    key, stored = _cluster_key(spark, path), versions.evolved(None, rows.schema)
+    written = versions.as_written(arranged, stored)
     _write(written, path, "overwrite", partitionOverwriteMode="static")
-    note_schema(rows.sparkSession, path, stored)
+    note_schema(spark, path, stored)
+    if key:
+        cluster_by(spark, path, key)
 
 
 def overwrite_dates(arranged: DataFrame, path: str) -> None:
@@ -54,8 +81,13 @@ def overwrite_dates(arranged: DataFrame, path: str) -> None:
 def overwrite_date_as_empty(spark: SparkSession, path: str, date: str | None) -> None:
     """Replace one date's rows with none, which ``overwrite_dates`` has no way to express."""
     files.write_marker(spark, files.join(path, _EMPTIED, _folder(date)), "")
+    overwrite_as_empty(spark, files.join(path, _folder(date)))
+
+
+def overwrite_as_empty(spark: SparkSession, folder: str) -> None:
+    """Replace the rows in a folder with none."""
     nothing = spark.range(0).withColumn(DATE, F.lit(None).cast("date"))
-    _write(nothing, files.join(path, _folder(date)), "overwrite", partitionOverwriteMode="static")
+    _write(nothing, folder, "overwrite", partitionOverwriteMode="static")
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
@@ -178,6 +210,10 @@ def note_schema(spark: SparkSession, path: str, stored: T.StructType) -> None:
     files.write_marker(spark, files.join(path, _SCHEMA_FILE), _date_last(stored).json())
 
 
+def _cluster_key(spark: SparkSession, path: str) -> str:
+    return files.read_marker(spark, files.join(path, _KEY_FILE))
+
+
 def _as_stored(rows: DataFrame, path: str) -> DataFrame:
     stored = record_schema(rows.sparkSession, path, rows.schema)
     return versions.as_written(rows, stored)
@@ -225,5 +261,9 @@ def _own_attempt() -> dict[str, str]:
 def _write(
     rows: DataFrame, path: str, mode: str, by: tuple[str, ...] = (DATE,), **options: str
 ) -> None:
+    if (key := _cluster_key(rows.sparkSession, path)) and key in rows.columns:
+        rows = rows.sortWithinPartitions(*by, column(key))
+        own = {f"parquet.bloom.filter.{name}#{key}": v for name, v in _BLOOM_FILTER_OF_KEY.items()}
+        options |= _BLOOM_FILTERS | own
     with settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=list(by) or None)

@@ -3,6 +3,7 @@
 import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from lakeprep.queries import sql
 from lakeprep.queries.increments import compact_staging
 from lakeprep.sources import catalog, loads
 from lakeprep.sources.zones import read_zone, stored_dates, write_zone
-from tests.interruptions import each_interruption
+from tests.interruptions import Interrupted, each_interruption, interrupted_after
 from tests.support import (
     assert_same_rows,
     connect,
@@ -276,3 +277,23 @@ def test_retention_refuses_files_that_the_catalog_does_not_own(spark, lake):
     with pytest.raises(ValueError, match="doesn't own"):
         maintenance.expire_dates(spark, "borrowed.staging", 0, THREE)
     assert stored_dates(spark, lake.staging) == ["2025-01-01"]
+
+
+def test_no_file_keeps_an_erased_id_after_stopped_redating_and_compaction(spark, lake, monkeypatch):
+    schema = "event_id string, wanted date, dt date"
+    rows = [("secret", ONE, None), ("secret", TWO, None), ("secret", None, ONE), ("b", TWO, None)]
+    for load_id in ("first", "second"):
+        loads.append_load(frame(spark, schema, rows), lake.staging, load_id)
+    maintenance.redate_undated(spark, lake.staging, F.nullif("wanted", F.lit(TWO)), "finished")
+    with interrupted_after(monkeypatch, 1), pytest.raises(Interrupted):
+        maintenance.redate_undated(spark, lake.staging, F.col("wanted"), "stopped")
+    loads.finish_rewrite(spark, lake.staging)
+    with interrupted_after(monkeypatch, 1), pytest.raises(Interrupted):
+        maintenance.compact_zone(spark, lake.staging)
+    # What a writer leaves behind when it is killed before its commit.
+    frame(spark, schema, rows).write.parquet(f"{lake.staging}/_temporary/7/task")
+
+    requests = frame(spark, "event_id string", ["secret"])
+    maintenance.erase_events(requests, lake.staging, lake.curated)
+    stored = (pq.ParquetFile(file).read() for file in Path(lake.staging).rglob("*.parquet"))
+    assert [name for table in stored for name in table["event_id"].to_pylist()] == ["b", "b"]
