@@ -10,15 +10,18 @@ from lakeprep.functions.json_text import parse_whole
 from lakeprep.vocabulary import INGEST_ID, INGEST_ID_FORMAT, INGEST_ID_PREFIX
 
 
-def split_arrays(bodies: DataFrame, id_prefix: str = INGEST_ID_PREFIX) -> DataFrame:
+def split_arrays(
+    bodies: DataFrame, id_prefix: str = INGEST_ID_PREFIX, first_position: Column | int = 0
+) -> DataFrame:
     """One row per object of each ``body`` that is a complete JSON array of objects.
 
-    ``position`` counts from 0 within the array. ``line`` is the object on one line, with all its
+    ``position`` counts on from ``first_position``. ``line`` is the object on one line, with all its
     keys and an ``_ingest_id`` made from the position, unless it has that key, even as null.
     """
     body = F.col("body")
     objects = F.when(_is_object_array(body), parse_whole(body, T.ArrayType(T.StringType())))
     elements = bodies.select("*", F.posexplode(objects).alias("position", "line")).drop("body")
+    elements = elements.withColumn("position", F.col("position") + first_position)
 
     line = F.col("line")
     escaped_prefix = json.dumps(id_prefix)[1:-1]

@@ -5,18 +5,21 @@ import logging
 from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeprep.functions.columns import quote
 from lakeprep.operators.arrays import rejected_bodies, split_arrays
 from lakeprep.operators.curation import summarize
+from lakeprep.operators.parsing import parse_lines
 from lakeprep.operators.staging import to_staging
 from lakeprep.operators.uploads import lines_of
+from lakeprep.plans.accounting import Ledger
 from lakeprep.plans.lake import Lake
 from lakeprep.sources import files
+from lakeprep.sources.array_files import RANGE_BYTES, scan_arrays
 from lakeprep.sources.catalog import create_database, register_table, write_managed_table
-from lakeprep.sources.raw import read_raw, require_lines, write_lines, write_lines_by_key
+from lakeprep.sources.raw import read_lines, require_lines, write_lines, write_lines_by_key
 from lakeprep.sources.zones import read_zone, write_zone
 from lakeprep.vocabulary import INGEST_ID_PREFIX
 
@@ -40,21 +43,33 @@ def stage(
     run_date: datetime.date | None = None,
     schema: T.StructType | str | None = None,
     declared: T.StructType | str | None = None,
+    *,
+    ledger: Ledger | None = None,
+    require: Column | None = None,
+    allow_empty: bool = False,
 ) -> None:
     """Replace staging with every row of the JSON lines below ``raw``, partitioned by date.
 
     If raw has no lines, ``NoInput`` is raised and staging stays as it is. Giving the ``schema``
     saves the pass that infers it. A time key among the ``declared`` fields dates the rows even if
     no line has it, which leaves them undated instead of filing them under the run date.
+
+    The ``ledger`` counts lines and rows as they pass. A row that doesn't meet the condition
+    ``require`` fails the write. With ``allow_empty``, no lines make an empty zone.
     """
     files.require_apart(spark, raw, staging)
-    write_zone(to_staging(read_raw(spark, raw, schema, declared), run_date), staging)
+    lines = read_lines(spark, raw)
+    if not allow_empty:
+        require_lines(lines, raw)
+    rows = _staged(lines, staging, run_date, schema, declared, ledger)
+    write_zone(rows, staging, require)
 
 
-def curate(spark: SparkSession, staging: str, curated: str) -> None:
+def curate(spark: SparkSession, staging: str, curated: str, ledger: Ledger | None = None) -> None:
     """Replace curated with the daily summary of staging."""
     files.require_apart(spark, staging, curated)
-    write_zone(summarize(read_zone(spark, staging)), curated)
+    summary = summarize(read_zone(spark, staging))
+    write_zone(ledger.curated(summary, curated) if ledger else summary, curated)
 
 
 def register(spark: SparkSession, lake: Lake, database: str, dataset: str | None = None) -> None:
@@ -78,6 +93,7 @@ def refresh_lake(
     schema: T.StructType | str | None = None,
     declared: T.StructType | str | None = None,
     should_stop: Callable[[str], bool] = lambda step: False,
+    ledger: Ledger | None = None,
 ) -> list[str]:
     """Land, stage, curate and register, and return the names of the steps that ran.
 
@@ -85,25 +101,38 @@ def refresh_lake(
     a ``database`` nothing is registered. ``should_stop`` is asked before each step, so that a
     scheduler can end the run between two jobs.
 
+    A run that both stages and curates counts its lines and rows as they pass, and fails before it
+    registers anything unless they add up. Give a new ``ledger`` to read the counts afterwards.
+
     The first failure ends the run with ``RefreshFailed``. Nothing is rolled back: later zones stay
     readable but stale, and since each step replaces its whole output, running again repairs them.
+    Where readers must never see a failed run, use ``publishing.publish_refresh``.
     """
     if unknown := set(steps) - set(STEPS):
         raise ValueError(f"unknown steps {sorted(unknown)}; choose from {STEPS}")
     if lake.managed_staging and database is None:
         raise ValueError("managed staging needs the database that is to own it")
 
+    ledger = (ledger or Ledger()) if {"stage", "curate"} <= set(steps) else None
+
     def stage_step() -> None:
         if lake.managed_staging:
-            rows = to_staging(read_raw(spark, lake.raw, schema, declared), run_date)
+            lines = read_lines(spark, lake.raw)
+            require_lines(lines, lake.raw)
+            rows = _staged(lines, lake.staging, run_date, schema, declared, ledger)
             _write_managed_staging(rows, lake, database)
         else:
-            stage(spark, lake.raw, lake.staging, run_date, schema, declared)
+            stage(spark, lake.raw, lake.staging, run_date, schema, declared, ledger=ledger)
+
+    def curate_step() -> None:
+        curate(spark, lake.staging, lake.curated, ledger)
+        if ledger:
+            log.info("refresh of %s: %s", lake.root, ledger.balance())
 
     actions = {
         "land": lambda: _land(source, lake.raw_key(key)),
         "stage": stage_step,
-        "curate": lambda: curate(spark, lake.staging, lake.curated),
+        "curate": curate_step,
         "register": lambda: register(spark, lake, database),
     }
     skipped = {"land": source is None, "register": database is None}
@@ -123,13 +152,23 @@ def lines_from_arrays(
     bodies: DataFrame, report: str, id_prefix: str = INGEST_ID_PREFIX
 ) -> DataFrame:
     """The objects of downloaded arrays as lines to land. Unusable bodies go to ``report``."""
-    rejected = rejected_bodies(bodies)
-    rejected.write.mode("overwrite").parquet(report)
-    if count := bodies.sparkSession.read.schema(rejected.schema).parquet(report).count():
-        log.warning("%d bodies aren't JSON arrays of objects; see %s", count, report)
+    _report_rejected(rejected_bodies(bodies), report)
     return split_arrays(bodies, id_prefix)
 
 
+def lines_from_array_files(
+    spark: SparkSession,
+    path: str,
+    report: str,
+    id_prefix: str = INGEST_ID_PREFIX,
+    range_bytes: int = RANGE_BYTES,
+) -> DataFrame:
+    """Like ``lines_from_arrays``, for the files at or below ``path``, which may have any size."""
+    objects, rejected = scan_arrays(spark, path, id_prefix, range_bytes)
+    _report_rejected(rejected, report)
+    return objects
+
+
 def land_uploads(lines: DataFrame, uploads: DataFrame, raw: str) -> None:
     """Make each of the ``uploads`` the raw file of its object key, and leave other keys alone."""
     keys = uploads.select("upload_id", "object_key")
@@ -138,6 +177,25 @@ def land_uploads(lines: DataFrame, uploads: DataFrame, raw: str) -> None:
     write_lines_by_key(contents, raw, "object_key")
 
 
+def _staged(
+    lines: DataFrame,
+    staging: str,
+    run_date: datetime.date | None,
+    schema: T.StructType | str | None,
+    declared: T.StructType | str | None,
+    ledger: Ledger | None,
+) -> DataFrame:
+    parsed = parse_lines(ledger.landed(lines) if ledger else lines, schema, declared)
+    rows = to_staging(parsed, run_date)
+    return ledger.staged(rows, staging) if ledger else rows
+
+
+def _report_rejected(rejected: DataFrame, report: str) -> None:
+    rejected.write.mode("overwrite").parquet(report)
+    if count := rejected.sparkSession.read.schema(rejected.schema).parquet(report).count():
+        log.warning("%d bodies aren't JSON arrays of objects; see %s", count, report)
+
+
 def _write_managed_staging(rows: DataFrame, lake: Lake, database: str) -> None:
     spark, name = rows.sparkSession, f"{database}.staging"
     create_database(spark, database, lake.warehouse)

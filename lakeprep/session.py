@@ -1,11 +1,12 @@
 """Creating a Spark session, changing its settings for one step, and running jobs side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, before[key])
 
 
+def ship_module(name: str) -> None:
+    """Send a module's code along with its tasks, so that executors needn't have this library."""
+    cloudpickle.register_pickle_by_value(sys.modules[name])
+
+
 def side_by_side[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

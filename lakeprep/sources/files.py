@@ -37,6 +37,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return _resolve(spark, path)[1].toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, with special characters escaped."""
+    return _resolve(spark, path)[1].toUri().toASCIIString()
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a target that holds the source or lies in it, since writing would destroy input."""
     first, second = (join(qualified(spark, path), "") for path in (source, target))

@@ -1,17 +1,24 @@
 """The raw zone: JSON text as producers sent it, with no declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from itertools import chain, groupby
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.columns import column, folder_name
 from lakeprep.functions.json_text import is_blank, to_json_text
-from lakeprep.operators.arrays import split_arrays
 from lakeprep.operators.parsing import parse_lines
+from lakeprep.operators.skew import join_lookup
 from lakeprep.session import settings
 from lakeprep.sources import files
 from lakeprep.sources.zones import WRITE_SETTINGS, listing_settings
-from lakeprep.vocabulary import INGEST_ID_PREFIX
+from lakeprep.vocabulary import RAW_FILE
+
+_NAME_BUCKETS = 1 << 14
 
 
 class NoInput(FileNotFoundError):
@@ -20,7 +27,7 @@ class NoInput(FileNotFoundError):
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files at or below ``path``, in the column ``line``."""
-    return _read_text(spark, path).toDF("line")
+    return read_text(spark, path).toDF("line")
 
 
 def require_lines(lines: DataFrame, origin: str) -> None:
@@ -45,18 +52,41 @@ def read_raw(
     return parse_lines(lines, schema, declared)
 
 
-def read_bodies(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at or below ``path``, with its ``file`` name and its whole ``body``."""
-    texts = _read_text(spark, path, wholetext=True)
-    return texts.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each non-empty file below ``path``: its relative name, ``size`` and when it was ``modified``.
+
+    No file is opened.
+    """
+    _require(spark, path)
+    with settings(spark, listing_settings(spark)):
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    described = listed.select(_relative_name(spark, path), "length", "modificationTime")
+    return described.toDF(RAW_FILE, "size", "modified")
 
 
-def read_json_array(spark: SparkSession, path: str, id_prefix: str = INGEST_ID_PREFIX) -> DataFrame:
-    """One row per object in files that each hold a JSON array.
+def read_listed(listed: DataFrame, path: str) -> DataFrame:
+    """The ``line`` and the file name for some of the files that ``list_files`` found at ``path``.
 
-    Files are read in parallel, but each by one task as one value, so each must stay under 2 GB.
+    However many they are, the scan is told only their range of modification times and the buckets
+    of their names. It opens no file outside of these, and a join drops any other's lines.
     """
-    return parse_lines(split_arrays(read_bodies(spark, path), id_prefix).select("line"))
+    spark = listed.sparkSession
+    name, modified = _relative_name(spark, path), F.col("_metadata.file_modification_time")
+
+    def bucket(text: Column) -> Column:
+        return F.pmod(F.xxhash64(text), F.lit(_NAME_BUCKETS)).cast("int")
+
+    micros = F.unix_micros("modified")
+    oldest, newest, used = listed.agg(
+        F.min(micros), F.max(micros), F.collect_set(bucket(F.col(RAW_FILE)))
+    ).first()
+    flags = bytearray(_NAME_BUCKETS)
+    for number in used:
+        flags[number] = 1
+    in_bucket = F.substring(F.lit(bytes(flags)), bucket(name) + 1, 1) == F.lit(b"\x01")
+    near = read_text(spark, path).where(F.unix_micros(modified).between(oldest, newest) & in_bucket)
+    lines = near.select(name, "value").toDF(RAW_FILE, "line")
+    return join_lookup(lines, listed.select(RAW_FILE), [RAW_FILE], "semi")
 
 
 def as_lines(rows: DataFrame, keep_nulls: bool = True) -> DataFrame:
@@ -97,8 +127,52 @@ def key_folder(path: str, folder: str) -> str:
     return files.join(path, f"key={folder}")
 
 
-def _read_text(spark: SparkSession, path: str, wholetext: bool = False) -> DataFrame:
+def write_files(lines: DataFrame, path: str, order: str) -> None:
+    """Land each ``line`` in the file that its row names, overwriting files of these names in place.
+
+    This is how an upload tool lands data. Spark's writers choose their own file names, so tasks
+    write through Arrow's file systems, each file as one stream sorted by the column ``order``.
+    Names are relative to ``path``, and ``file_name`` makes safe ones. A null line is a blank one.
+    """
+    files.make_folder(lines.sparkSession, path)
+    root = files.uri(lines.sparkSession, path)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = FileSystem.from_uri(root)
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for name, own in groupby(rows, lambda row: row[0]):
+            if any(not part or part[0] in "._" for part in name.split("/")):
+                raise ValueError(f"no part of {name!r} may be empty or start with '.' or '_'")
+            system.create_dir(f"{folder}/{name}".rpartition("/")[0])
+            with system.open_output_stream(f"{folder}/{name}", buffer_size=1 << 16) as file:
+                for _, line in own:
+                    file.write((line or b"") + b"\n")
+        yield from ()
+
+    ordered = lines.repartition(RAW_FILE).sortWithinPartitions(RAW_FILE, order)
+    written = ordered.select(RAW_FILE, F.col("line").cast("binary")).mapInArrow(write, "none int")
+    written.write.format("noop").mode("append").save()
+
+
+def file_name(key: Column) -> Column:
+    """A safe relative name for the file of an object key, in a sub-folder for the key's prefix."""
+    prefix = F.regexp_replace(key, r"/?[^/]*\z", "")
+    return F.concat(folder_name(prefix), F.lit("/"), folder_name(key), F.lit(".json"))
+
+
+def read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Spark's text source over all files at or below ``path``."""
+    _require(spark, path)
+    with settings(spark, listing_settings(spark)):
+        return spark.read.options(recursiveFileLookup=True, **options).text(path)
+
+
+def _require(spark: SparkSession, path: str) -> None:
     if not files.exists(spark, path):
         raise NoInput(f"{path} doesn't exist")
-    with settings(spark, listing_settings(spark)):
-        return spark.read.text(path, wholetext=wholetext, recursiveFileLookup=True)
+
+
+def _relative_name(spark: SparkSession, path: str) -> Column:
+    """The part of a scanned file's URI below ``path``, which a move of the lake leaves alone."""
+    depth = sum(map(bool, files.qualified(spark, path).split("/")))
+    return F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}", "")

@@ -12,7 +12,7 @@ from lakeprep.operators.arrays import rejected_bodies, split_arrays
 from lakeprep.operators.discovery import json_objects
 from lakeprep.operators.parsing import infer_load_schema, infer_schema, parse_lines
 from lakeprep.operators.quality import with_rejection_reason
-from lakeprep.sources.raw import read_json_array
+from lakeprep.sources.array_files import read_json_array
 from tests.odd_tables import NOT_OBJECTS
 from tests.support import assert_same_rows, frame, lines, rows_of
 
