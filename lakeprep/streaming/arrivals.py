@@ -14,10 +14,11 @@ from lakeprep.operators.skew import join_lookup, narrowed_to
 from lakeprep.operators.staging import EVENT_TIME_FIELD, stage_lines
 from lakeprep.operators.uploads import UPLOAD_ORDER, announces_raw_file, last_uploads
 from lakeprep.plans.increments import append_uploads, fetched_lines
+from lakeprep.plans.sync import sync_raw
 from lakeprep.sources import files, loads, zones
 from lakeprep.sources.scratch import materialized
 from lakeprep.streaming.batch_log import BatchLog
-from lakeprep.streaming.runner import start_loads, watch
+from lakeprep.streaming.runner import start_loads, triggered, watch
 from lakeprep.vocabulary import DATE
 
 
@@ -34,7 +35,7 @@ def stage_arrivals(
     """Append the lines of each new file below ``raw`` to staging, exactly once.
 
     Each batch is parsed under its own schema and staging widens to hold it, so a new key needs no
-    restart. A file replaced at the same path isn't read again; ``restage_reuploads`` does that.
+    restart. A file replaced at the same path isn't read again; ``keep_in_sync`` does that.
     """
     files.require_apart(spark, raw, staging)
 
@@ -45,6 +46,26 @@ def stage_arrivals(
     return start_loads(lines, checkpoint, append, every)
 
 
+def keep_in_sync(
+    spark: SparkSession,
+    raw: str,
+    staging: str,
+    checkpoint: str,
+    every: str,
+    declared: T.StructType | str = EVENT_TIME_FIELD,
+    run_date: datetime.date | None = None,
+) -> StreamingQuery:
+    """Run ``sync_raw`` at each trigger, so that overwritten and removed files take effect too.
+
+    The stream only keeps time. What has been staged is noted beside staging, not in the checkpoint.
+    """
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(
+        lambda *_: sync_raw(spark, raw, staging, declared, run_date)
+    )
+    return triggered(writer, checkpoint, every).start()
+
+
 def stage_announced(
     notices: DataFrame,
     lines: DataFrame,
