@@ -62,6 +62,16 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     _register_files(spark, name, path, versions.as_read(found))
 
 
+def point_view(spark: SparkSession, name: str, target: str) -> None:
+    """Make ``name`` a view of all of the table ``target``. A view is switched in one update."""
+    view = table_identifier(name)
+    is_view = spark.catalog.tableExists(view) and not table_location(spark, name)
+    if not is_view:
+        _drop(spark, name)
+    verb = "ALTER" if is_view else "CREATE"
+    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {table_identifier(target)}")
+
+
 def register_folder(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
     """Make a Parquet folder without dates a table, or let the table see the folder's new files."""
     files.make_folder(spark, path)
