@@ -1,7 +1,9 @@
 """From raw documents to tokenized training data: filter, deduplicate, mix and encode.
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
-scratch folder and read back, so a lost executor repeats at most a part of one stage.
+scratch folder and read back, so a lost executor repeats at most a part of one stage. Every stage
+takes texts of any length whole, and turns an empty table into an empty one. All but the last pass
+other columns on unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +18,46 @@ from lakeprep.sources.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. Without any labels, that is all."""
+    """The documents that the quality classifier accepts. Without any labels, that is all.
+
+    A null or empty text gets the mean label, and a score right at the threshold passes. Repeated
+    rows share their fate.
+    """
     model = quality.fit_quality(docs, queries.training_labels(spark, sf_dir))
     scored = quality.score_quality(packed(docs, text=F.col("text")), model, keep=["row"])
     return unpacked(scored.where(F.col("score") >= queries.QUALITY_THRESHOLD))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of equal texts, the row with the smallest id. Null and empty texts are equal."""
+    """Of equal texts, the row with the smallest id. Null and empty texts are equal.
+
+    Of repeated rows one stays, and a null id loses to any other.
+    """
     return drop_exact_copies(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, the smallest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, the smallest id.
+
+    Exactly 80% is a link. Rows without an id or without words all stay, as do repeats of a kept id.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document zero to three times, so that the sources meet their weights."""
+    """Each document zero to three times, so that the sources meet their weights.
+
+    Null is a source of its own, and a null text has no words. Repeated rows each count, and get
+    the same number of copies.
+    """
     return mixing.mix_sources(docs, mixing.cycled_weights(queries.SOURCE_WEIGHTS))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``token_ids``, and a digest of what they decode to, to check against the text."""
+    """Each row's ``token_ids``, and a digest of what they decode to, to check against the text.
+
+    A null or empty text has no tokens, and each copy of a row is encoded.
+    """
     return queries.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
