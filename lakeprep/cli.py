@@ -9,13 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeprep.operators.drift import inject_drift
 from lakeprep.operators.staging import EVENT_TIME_FIELD
-from lakeprep.plans import maintenance, refresh, serving, validation
+from lakeprep.plans import (
+    handoffs,
+    lookups,
+    maintenance,
+    publishing,
+    refresh,
+    serving,
+    sync,
+    validation,
+)
+from lakeprep.plans.accounting import CountsDisagree
 from lakeprep.plans.lake import Lake
 from lakeprep.session import SPARK_ERRORS, build_session
-from lakeprep.sources import files, raw
+from lakeprep.sources import files, raw, zones
 from lakeprep.sources.exports import read_csv, write_csv
 from lakeprep.sources.synthetic import DEFAULT_ROWS, generate_events
-from lakeprep.streaming.arrivals import stage_arrivals
+from lakeprep.streaming.arrivals import keep_in_sync, stage_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("lakeprep").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except (refresh.RefreshFailed, OSError, ValueError, *SPARK_ERRORS) as error:
+    except (refresh.RefreshFailed, CountsDisagree, OSError, ValueError, *SPARK_ERRORS) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -62,7 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--seed", type=int, default=0, help="seed of the made-up events")
     whole.add_argument("--key", default="events", help="where to land below raw/ (default: events)")
     whole.add_argument("--database", help="register the zones in this database")
-    whole.add_argument(
+    manner = whole.add_mutually_exclusive_group()
+    manner.add_argument(
+        "--publish",
+        action="store_true",
+        help="build a new release beside the served one, and switch to it only if all goes well",
+    )
+    manner.add_argument(
         "--steps",
         nargs="+",
         choices=refresh.STEPS,
@@ -72,12 +88,16 @@ def _parser() -> argparse.ArgumentParser:
 
     stage = command("stage", _stage, "raw", "staging")
     stage.add_argument("--schema", help="DDL of the raw lines; saves the pass that infers it")
+    stage.add_argument(
+        "--strict", action="store_true", help="rescue all that isn't exactly as --schema says"
+    )
     command("curate", _curate, "staging", "curated")
 
-    watch = command("watch", _watch, "lake")
-    watch.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
-    watch.add_argument("--declared", default=EVENT_TIME_FIELD, help="DDL of the dataset's time key")
-    for dated in (whole, stage, watch):
+    watchers = command("watch", _watch, "lake"), command("sync", _sync, "lake")
+    for watch in watchers:
+        watch.add_argument("--every", help="such as '1 minute'; without it, stop once caught up")
+        watch.add_argument("--declared", default=EVENT_TIME_FIELD, help="DDL of the time key")
+    for dated in (whole, stage, *watchers):
         dated.add_argument(
             "--run-date",
             type=datetime.date.fromisoformat,
@@ -89,6 +109,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--name", default="latest", help="name of the result below results/")
     query.add_argument("--database", default="lake", help="database in which to register the zones")
 
+    command("cluster", _cluster, "zone").add_argument("key", help="column to look rows up by")
+    lookup = command("lookup", _lookup, "lake")
+    lookup.add_argument("ids", help="path or URI of text files with one id on each line")
+    lookup.add_argument("--key", default="event_id", help="column of the ids (default: event_id)")
+    changes = command("changes", _changes, "lake")
+    changes.add_argument("--name", default="changes", help="the consumer's folder below results/")
+    back = command("rollback", _roll_back, "lake")
+    back.add_argument("--database", default="lake", help="database in which the zones are served")
+
     command("compact", _compact, "zone")
     command("reconcile", _reconcile, "lake")
     return parser
@@ -97,15 +126,13 @@ def _parser() -> argparse.ArgumentParser:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land new input if given, then stage, curate and register."""
     lake = Lake(args.lake)
-    refresh.refresh_lake(
-        spark,
-        lake,
-        _input(spark, lake, args),
-        key=args.key,
-        database=args.database,
-        steps=args.steps,
-        run_date=args.run_date,
-    )
+    source, shared = _input(spark, lake, args), {"key": args.key, "run_date": args.run_date}
+    if args.publish:
+        publishing.publish_refresh(spark, lake, args.database or "lake", source, **shared)
+    else:
+        refresh.refresh_lake(
+            spark, lake, source, database=args.database, steps=args.steps, **shared
+        )
 
 
 def _input(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> DataFrame | None:
@@ -115,13 +142,21 @@ def _input(spark: SparkSession, lake: Lake, args: argparse.Namespace) -> DataFra
         files.require_apart(spark, path, lake.raw_key(args.key))
     if args.arrays:
         report = lake.folder("quarantine", args.key)
-        return refresh.lines_from_arrays(raw.read_bodies(spark, args.arrays), report)
+        return refresh.lines_from_array_files(spark, args.arrays, report)
     return raw.read_lines(spark, args.lines) if args.lines else None
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace staging with all raw rows, partitioned by date."""
-    refresh.stage(spark, args.raw, args.staging, args.run_date, args.schema)
+    if not args.strict:
+        refresh.stage(spark, args.raw, args.staging, args.run_date, args.schema)
+        return
+    if args.schema is None:
+        raise ValueError("--strict needs --schema")
+    files.require_apart(spark, args.raw, args.staging)
+    lines = raw.read_lines(spark, args.raw)
+    raw.require_lines(lines, args.raw)
+    validation.stage_with_schema(lines, args.staging, args.schema, args.run_date)
 
 
 def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -138,10 +173,54 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     ).awaitTermination()
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring staging up to date from the raw files that were added, overwritten or removed."""
+    lake, rules = Lake(args.lake), (args.declared, args.run_date)
+    if args.every:
+        checkpoint = lake.folder("checkpoints", "sync")
+        stream = keep_in_sync(spark, lake.raw, lake.staging, checkpoint, args.every, *rules)
+        stream.awaitTermination()
+    else:
+        log.info("files: %s", sync.sync_raw(spark, lake.raw, lake.staging, *rules))
+
+
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Have a zone's later writes arrange their files for lookups by one column."""
+    zones.cluster_by(spark, args.zone, args.key)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the staged rows of the listed ids as CSV, and show the first."""
+    lake = Lake(args.lake)
+    requests, path = raw.read_lines(spark, args.ids).toDF(args.key), lake.result("lookup")
+    found = lookups.look_up(requests, _served(spark, lake).staging, args.key)
+    read_csv(spark, path, write_csv(found, path)).show()
+    log.info("saved at %s", path)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save what has changed in curated since the last hand-off."""
+    lake = Lake(args.lake)
+    folder = lake.result(args.name)
+    saved = handoffs.export_changes(spark, _served(spark, lake).curated, folder)
+    saved.groupBy("change_type").count().show()
+    log.info("saved at %s", handoffs.handoff_folder(folder, handoffs.last_handoff(spark, folder)))
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Serve the release before the published one again."""
+    publishing.roll_back(spark, Lake(args.lake), args.database)
+
+
+def _served(spark: SparkSession, lake: Lake) -> Lake:
+    return publishing.published(spark, lake) or lake
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL over the zones, save the result as CSV and show its first rows."""
     lake = Lake(args.lake)
-    refresh.register(spark, lake, args.database)
+    register = publishing.serve if publishing.published(spark, lake) else refresh.register
+    register(spark, lake, args.database)
     serving.export_query(spark, args.statement, lake.result(args.name), args.database).show()
     log.info("saved at %s", lake.result(args.name))
 

@@ -57,6 +57,11 @@ def members_sql(variant: str) -> str:
     return f"try_variant_get({variant}, '$', 'map<string,variant>')"
 
 
+def member_sql(members: str, key: str) -> str:
+    """One of the members that ``members_sql`` gives."""
+    return f"{members}[{literal(key)}]"
+
+
 def elements_sql(variant: str) -> str:
     """The elements of a variant; null if it isn't an array."""
     return f"try_variant_get({variant}, '$', 'array<variant>')"
@@ -71,7 +76,8 @@ def kind_sql(variant: str) -> str:
 
 def variant_sql(text: str, kind: str) -> str:
     """The variant that has this text and kind. Without a kind, it is a string."""
-    return f"coalesce(if({kind} != 'string', try_parse_json({text}), NULL), CAST({text} AS variant))"
+    parsed = f"if({kind} != 'string', try_parse_json({text}), NULL)"
+    return f"coalesce({parsed}, CAST({text} AS variant))"
 
 
 def converted(value: str, have: T.DataType, want: T.DataType) -> str:
@@ -95,7 +101,7 @@ def converted(value: str, have: T.DataType, want: T.DataType) -> str:
             return struct_sql(value, fields_sql(f"{value}.", have, want))
         case T.VariantType(), T.StructType():
             members = members_sql(value)
-            own = {f.name: converted(f"{members}[{literal(f.name)}]", have, f.dataType) for f in want}
+            own = {f.name: converted(member_sql(members, f.name), have, f.dataType) for f in want}
             return struct_sql(members, own)
         case T.StructType() | T.ArrayType() | T.MapType(), T.VariantType():
             keyed = f"CAST({value} AS {type_sql(_with_original_keys(have))})"

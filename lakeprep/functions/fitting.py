@@ -32,12 +32,12 @@ class Fitting:
 
     def fields(self, members: str, schema: T.StructType) -> dict[str, str]:
         """The ``value`` of each field, from a map of an object's members."""
-        return {f.name: self.value(f"{members}[{sql.literal(f.name)}]", f.dataType) for f in schema}
+        return {f.name: self.value(sql.member_sql(members, f.name), f.dataType) for f in schema}
 
     def misfits(self, members: str, schema: T.StructType, prefix: str = "") -> str:
         """The dotted ``path`` and the JSON ``value`` of all that ``fields`` leaves out."""
         parts = [
-            self._misfits(f"{members}[{sql.literal(f.name)}]", f.dataType, prefix + f.name)
+            self._misfits(sql.member_sql(members, f.name), f.dataType, prefix + f.name)
             for f in schema
         ]
         if self.strict:

@@ -52,8 +52,8 @@ def infer_schema(lines: DataFrame) -> T.StructType:
 def infer_load_schema(lines: DataFrame) -> T.StructType:
     """Like ``infer_schema``, for lines that other loads will follow.
 
-    Nulls and empty lists say nothing about a type, and calling them text would make the field a
-    mixed one for all loads. They are left out, or typed void where that would lose a list or object.
+    Nulls and empty lists say nothing about a type, and calling them text would make the field
+    mixed for all loads. They are left out, or typed void where that would lose a list or object.
     """
     return T.StructType([f for f in _without_nulls(_inferred(lines)) if f.dataType != T.NullType()])
 
@@ -108,7 +108,8 @@ def hold_to_schema(lines: DataFrame, schema: T.StructType | str) -> DataFrame:
     pairs = zip(_named(schema, lines), strict.fields("_members", schema).values(), strict=True)
     fields = {own.name: f"CAST({value} AS {sql.type_sql(own.dataType)})" for own, value in pairs}
     parsed = _filled(lines).withColumn("_members", _members())
-    return _finished(parsed, lines, fields | {RESCUED: _rescued(strict, schema)}, "_members IS NULL")
+    fields[RESCUED] = _rescued(strict, schema)
+    return _finished(parsed, lines, fields, "_members IS NULL")
 
 
 def _filled(lines: DataFrame) -> DataFrame:

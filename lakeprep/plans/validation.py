@@ -1,5 +1,6 @@
 """Jobs that keep bad lines out of staging, and that compare the zones with each other."""
 
+import datetime
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.schemas import conform
+from lakeprep.operators.parsing import hold_to_schema
 from lakeprep.operators.quality import LINE_RULES, with_rejection_reason
 from lakeprep.operators.staging import stage_lines, to_staging
 from lakeprep.plans.lake import Lake
@@ -38,6 +40,20 @@ def stage_with_quarantine(
     return read_zone(spark, quarantine).drop(DATE)
 
 
+def stage_with_schema(
+    lines: DataFrame,
+    staging: str,
+    schema: T.StructType | str,
+    run_date: datetime.date | None = None,
+) -> None:
+    """Replace staging with all non-blank lines, in exactly the declared fields and types.
+
+    No producer can change the table's columns, and nothing is lost: what doesn't fit is stored in
+    its row's ``_rescued``, as ``hold_to_schema`` says. The lines' other columns are kept.
+    """
+    write_zone(to_staging(hold_to_schema(lines, schema), run_date), staging)
+
+
 def release_lines(spark: SparkSession, quarantine: str, staging: str, rules: Sequence[str]) -> None:
     """Check the quarantine under the ``rules`` now in force, and append what passes to staging.
 

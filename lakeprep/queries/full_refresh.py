@@ -1,15 +1,19 @@
 """Full refreshes of staging and curated, for each kind of dataset."""
 
 import datetime
+from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import decimal_number
+from lakeprep.functions.dates import iso_date
 from lakeprep.functions.schemas import conform
+from lakeprep.operators.parsing import parse_lines
 from lakeprep.operators.staging import EVENT_TIME_FIELD
-from lakeprep.operators.uploads import first_uploads, last_uploads
-from lakeprep.plans import refresh
+from lakeprep.operators.uploads import first_uploads, last_uploads, lines_of
+from lakeprep.plans import publishing, refresh
 from lakeprep.plans.feeds import feed_summaries, refresh_feeds
 from lakeprep.plans.lake import Lake
 from lakeprep.queries import sql
@@ -22,6 +26,7 @@ from lakeprep.queries.inputs import (
     staged,
     table,
 )
+from lakeprep.session import SPARK_ERRORS
 from lakeprep.sources.raw import as_lines, write_lines, write_raw
 from lakeprep.sources.scratch import materialize
 from lakeprep.sources.zones import read_as, read_zone, write_zone
@@ -233,6 +238,62 @@ GROUP BY phase, dt
 """
 
 
+def publish_audited_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the early lines, fail in the middle of staging all, and then publish all.
+
+    Each run comes with its own counts, and with what the two table names gave right after it.
+    """
+    lake, lines = scratch_lake(spark), table(spark, data_dir, "event_lines")
+    database = scratch_database(spark, lake)
+
+    def publish(source: DataFrame, **options) -> None:
+        publishing.publish_refresh(
+            spark, lake, database, source, declared=EVENT_TIME_FIELD, allow_empty=True, **options
+        )
+
+    def served(run_no: int) -> DataFrame:
+        totals = f"""SELECT {run_no} AS run_no,
+            (SELECT count(*) FROM {database}.staging) AS staging_rows,
+            (SELECT coalesce(sum(row_count), 0) FROM {database}.curated) AS curated_rows"""
+        return materialize(spark.sql(totals), "served")
+
+    publish(lines_of(lines, table(spark, data_dir, "uploads").where(before_cutoff("uploaded_at"))))
+    states = [served(1)]
+    # The second run's write gives up when it comes to the newest date or the undated rows.
+    newest = parse_lines(lines, EVENT_TIME_FIELD).agg(F.max(iso_date(F.col("timestamp"))))
+    with suppress(*SPARK_ERRORS):
+        publish(lines, require=F.col("dt") < newest.first()[0])
+    states.append(served(2))
+    publish(lines)
+    runs = publishing.read_runs(spark, lake).drop("curated_rows", "error")
+    return runs.join(reduce(DataFrame.union, [*states, served(3)]), "run_no")
+
+
+PUBLISH_AUDITED_REFRESH_SQL = rf"""
+WITH judged AS (
+    SELECT upload_id, CASE WHEN doc IS NULL THEN 'corrupt' WHEN dt IS NULL THEN 'undated'
+                           ELSE 'dated' END AS fate
+    FROM {sql.EVENT_LINES}
+    UNION ALL SELECT upload_id, 'blank' FROM event_lines WHERE NOT regexp_matches(line, '[^ \t]')
+), counted AS (
+    SELECT run_no, count(fate) AS landed_lines, count(*) FILTER (fate = 'blank') AS blank_lines,
+           count(*) FILTER (fate = 'corrupt') AS corrupt_rows,
+           count(*) FILTER (fate = 'undated') AS undated_rows,
+           count(*) FILTER (fate = 'dated') AS dated_rows,
+           landed_lines - blank_lines AS staging_rows, staging_rows AS curated_rows
+    FROM (VALUES (1), (3)) AS runs(run_no) LEFT JOIN (
+        SELECT 3 AS run_no, fate FROM judged UNION ALL
+        SELECT 1, fate FROM judged JOIN uploads USING (upload_id) WHERE uploaded_at < {sql.CUTOFF}
+    ) USING (run_no)
+    GROUP BY run_no
+)
+SELECT run_no, 'published' AS status, * EXCLUDE (run_no) FROM counted
+UNION ALL BY NAME
+SELECT 2 AS run_no, 'failed' AS status, staging_rows, curated_rows
+FROM counted WHERE counted.run_no = 1
+"""
+
+
 def refresh_each_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage and curate every feed by the rules of its own schema, and list all the summaries."""
     lake = scratch_lake(spark)

@@ -1,14 +1,16 @@
 """Keeping stored tables current load by load, and keeping them fit."""
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import decimal_number
-from lakeprep.functions.dates import iso_date, salvaged_date
+from lakeprep.functions.dates import iso_date, month_start, salvaged_date, week_start
 from lakeprep.operators.skew import join_lookup
-from lakeprep.plans import increments, maintenance, refresh, warehouse
+from lakeprep.operators.uploads import first_uploads, last_uploads
+from lakeprep.plans import distinct_counts, increments, maintenance, refresh, sync, warehouse
 from lakeprep.plans.lake import Lake
 from lakeprep.queries import sql
 from lakeprep.queries.inputs import (
@@ -22,10 +24,10 @@ from lakeprep.queries.inputs import (
     table,
 )
 from lakeprep.sources.loads import append_load
-from lakeprep.sources.raw import as_lines
+from lakeprep.sources.raw import as_lines, file_name, write_files
 from lakeprep.sources.scratch import materialize
-from lakeprep.sources.zones import no_rows, on_dates, read_as, read_zone, write_zone
-from lakeprep.vocabulary import LOAD_ID
+from lakeprep.sources.zones import cluster_by, no_rows, on_dates, read_as, read_zone, write_zone
+from lakeprep.vocabulary import LOAD_ID, RAW_FILE
 
 RETENTION_DAYS = 60
 EXPIRY_REPORT = """dt date, expired boolean, rows_before bigint, rows_after bigint,
@@ -62,6 +64,63 @@ FROM {sql.EVENT_LINES} JOIN uploads USING (upload_id) GROUP BY dt
 """
 
 
+def sync_changed_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the early raw files, then only those that were added or overwritten in place since."""
+    lake, uploads = scratch_lake(spark), table(spark, data_dir, "uploads")
+    lines, name = table(spark, data_dir, "event_lines"), file_name(F.col("object_key"))
+    first, last = first_uploads(uploads).where(before_cutoff("uploaded_at")), last_uploads(uploads)
+    for arrived in (first, last.join(first, "upload_id", "left_anti")):
+        names = arrived.select("upload_id", name.alias(RAW_FILE))
+        # Each file also gets a blank line, so that an upload without lines is written too.
+        contents = join_lookup(lines, names, ["upload_id"]).unionByName(names, True)
+        write_files(contents, lake.raw, order="line_no")
+        found = sync.sync_raw(spark, lake.raw, lake.staging)
+
+    state = F.lit("kept") if set(found) <= {"kept"} else F.col("state")
+    keys = sync.synced_files(spark, lake.staging).join(last.withColumn(RAW_FILE, name), RAW_FILE)
+    keys = keys.select(RAW_FILE, "object_key", state.alias("file_state"))
+    fields = f"{RAW_FILE} string, event_id string, source string, message string, dt date"
+    rows = join_lookup(read_as(spark, lake.staging, fields), keys, [RAW_FILE])
+    return rows.select("object_key", "file_state", "event_id", "source", "message", "dt")
+
+
+SYNC_CHANGED_RAW_FILES_SQL = f"""
+SELECT object_key,
+       CASE WHEN early.upload_id IS NULL THEN 'new'
+            WHEN early.upload_id = lines.upload_id THEN 'kept' ELSE 'replaced' END AS file_state,
+       event_id, source, message, dt
+FROM {sql.EVENT_LINES} AS lines JOIN {sql.LAST_UPLOADS} USING (upload_id)
+LEFT JOIN {sql.EARLY_FIRST_UPLOADS} AS early USING (object_key)
+"""
+
+
+def merge_exact_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct events per source and day, week, month or ever, from each load's bitmaps."""
+    state = distinct_counts.CountState(scratch_lake(spark).folder("counts"))
+    for load_id, rows in monthly_loads(staged(spark, data_dir), "arrived_at"):
+        distinct_counts.add_load(rows, state, load_id)
+    day, ever = F.col("dt"), F.lit(None).cast("date")
+    starts = {"day": day, "week": week_start(day), "month": month_start(day), "all": ever}
+    groupings = (
+        [F.lit(period).alias("period"), start.alias("period_start"), "source"]
+        for period, start in starts.items()
+    )
+    return reduce(DataFrame.union, (distinct_counts.roll_up(spark, state, by) for by in groupings))
+
+
+MERGE_EXACT_DISTINCTS_SQL = f"""
+SELECT period, period_start, source, count(*) AS row_count,
+       count(DISTINCT event_id) AS distinct_event_id
+FROM (
+    SELECT source, event_id, unnest(['day', 'week', 'month', 'all']) AS period,
+           unnest(CAST([dt, date_trunc('week', dt), date_trunc('month', dt), NULL] AS DATE[]))
+               AS period_start
+    FROM {sql.EVENTS}
+)
+GROUP BY ALL
+"""
+
+
 def restage_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the later arrivals to staging, twice as after a retry, and show which dates changed."""
     lake = scratch_lake(spark)
@@ -269,6 +328,7 @@ def compact_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_requested_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the events that requests name, and report what each date and source has left."""
     lake, groups = scratch_lake(spark), ["dt", "source"]
+    cluster_by(spark, lake.staging, "event_id")
     write_zone(staged(spark, data_dir), lake.staging)
     refresh.curate(spark, lake.staging, lake.curated)
 

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators.drift import drift_draws, inject_drift
 from lakeprep.operators.parsing import parse_lines
-from lakeprep.plans.refresh import lines_from_arrays
+from lakeprep.plans.lake import Lake
+from lakeprep.plans.refresh import lines_from_array_files, lines_from_arrays
 from lakeprep.queries.inputs import scratch_lake, table
-from lakeprep.sources.raw import read_lines, write_lines, write_raw
+from lakeprep.sources.raw import read_lines, write_files, write_lines, write_raw
 from lakeprep.sources.scratch import materialize
 from lakeprep.sources.synthetic import generate_events
+from lakeprep.vocabulary import RAW_FILE
 
 SEED = 42
 
@@ -50,7 +52,21 @@ def split_record_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn downloaded arrays into JSON lines, with a positional id where an object has none."""
     lake = scratch_lake(spark)
     bodies = table(spark, data_dir, "record_arrays").select("download_id", "body")
-    objects = materialize(lines_from_arrays(bodies, lake.folder("quarantine")), "objects")
+    return _landed_records(lines_from_arrays(bodies, lake.folder("quarantine")), lake)
+
+
+def split_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for downloads that were saved as files, which are read in byte ranges."""
+    lake, name = scratch_lake(spark), F.format_string("%d.json", "download_id").alias(RAW_FILE)
+    bodies = table(spark, data_dir, "record_arrays").select(name, F.col("body").alias("line"))
+    write_files(bodies, lake.folder("downloads"), order=RAW_FILE)
+    objects = lines_from_array_files(spark, lake.folder("downloads"), lake.folder("quarantine"))
+    number = F.regexp_extract("file", r"(-?\d+)\.json$", 1).cast("long").alias("download_id")
+    return _landed_records(objects.select(number, F.col("position").cast("int"), "line"), lake)
+
+
+def _landed_records(objects: DataFrame, lake: Lake) -> DataFrame:
+    objects = materialize(objects, "objects")
     write_lines(objects, lake.raw_key("records"))
     fields = "_ingest_id string, id string, name string, fall string, year string, mass string"
     records = parse_lines(objects, fields).withColumnRenamed("_ingest_id", "ingest_id")
@@ -79,6 +95,8 @@ SELECT download_id, position,
 FROM ({ARRAY_OBJECTS_SQL})
 """
 
+SPLIT_ARRAY_FILES_SQL = SPLIT_RECORD_ARRAYS_SQL
+
 
 def generate_synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land as many made-up events, dated January and February 2025, as there are real ones."""

@@ -13,7 +13,11 @@ from lakeprep.queries import sql
 from lakeprep.queries.inputs import BUCKET, CUTOFF, scratch_lake, staged, table
 from lakeprep.sources.raw import NoInput, write_lines
 from lakeprep.sources.zones import read_as, read_zone
-from lakeprep.vocabulary import LOAD_ID
+from lakeprep.vocabulary import CORRUPT_RECORD, LOAD_ID, RESCUED
+
+EVENT_SCHEMA = """event_id string, timestamp string, source string, message string, raw_blob string,
+    payload struct<region: string, sku: string, amount: double, tags: array<string>,
+                   nested: struct<note: string>>"""
 
 
 def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +146,29 @@ FROM judged
 """
 
 
+def rescue_misfit_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the event lines under a fixed schema, and show what each kept beside its fields."""
+    lake, rescued = scratch_lake(spark), F.col(RESCUED)
+    lines = table(spark, data_dir, "event_lines").select("upload_id", "line_no", "line")
+    validation.stage_with_schema(lines, lake.staging, EVENT_SCHEMA)
+    members = F.transform(
+        rescued, lambda own: F.concat_ws(":", F.to_json(own["path"].cast("variant")), own["value"])
+    )
+    objects = read_zone(spark, lake.staging).where(F.col(CORRUPT_RECORD).isNull())
+    return objects.select(
+        "upload_id",
+        "line_no",
+        "event_id",
+        "source",
+        "message",
+        "payload.sku",
+        "payload.amount",
+        "dt",
+        F.array_join(rescued["path"], ",").alias("rescued_paths"),
+        F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")).alias("rescued_json"),
+    )
+
+
 def check_event_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of arrival, how many events break each rule of a well-formed event."""
     return quality.check_rules(table(spark, data_dir, "app_events"))

@@ -10,16 +10,27 @@ from lakeprep.operators import serving
 from lakeprep.operators.curation import summarize
 from lakeprep.operators.sampling import sample_by_key
 from lakeprep.operators.skew import join_lookup
-from lakeprep.plans import feeds, refresh
+from lakeprep.operators.staging import EVENT_TIME_FIELD
+from lakeprep.operators.uploads import first_uploads, last_uploads, lines_of
+from lakeprep.plans import feeds, handoffs, lookups, refresh
 from lakeprep.plans.lake import Lake
 from lakeprep.plans.serving import export_query, run_statements
 from lakeprep.queries import sql
-from lakeprep.queries.inputs import before_cutoff, scratch_database, scratch_lake, staged, table
+from lakeprep.queries.inputs import (
+    before_cutoff,
+    monthly_loads,
+    scratch_database,
+    scratch_lake,
+    staged,
+    table,
+)
 from lakeprep.session import settings, side_by_side
 from lakeprep.sources import catalog
 from lakeprep.sources.exports import read_csv, write_csv
+from lakeprep.sources.loads import append_load
+from lakeprep.sources.raw import write_lines
 from lakeprep.sources.scratch import materialize
-from lakeprep.sources.zones import WRITE_SETTINGS, read_zone, write_zone
+from lakeprep.sources.zones import WRITE_SETTINGS, cluster_by, read_zone, write_zone
 
 EXPORTED_WEEK = (datetime.date(2025, 1, 13), datetime.date(2025, 1, 19))
 
@@ -161,6 +172,60 @@ def export_staging_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, write_csv(flat, path))
 
 
+def export_curated_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand off curated for the early uploads, then only what each key's last upload has changed."""
+    lake = scratch_lake(spark)
+    uploads, lines = table(spark, data_dir, "uploads"), table(spark, data_dir, "event_lines")
+    declared = f"{EVENT_TIME_FIELD}, source string, event_id string"
+    early = first_uploads(uploads).where(before_cutoff("uploaded_at"))
+    for taken in (early, last_uploads(uploads)):
+        write_lines(lines_of(lines, taken), lake.raw_key("events"))
+        refresh.stage(spark, lake.raw, lake.staging, declared=declared, allow_empty=True)
+        refresh.curate(spark, lake.staging, lake.curated)
+        saved = handoffs.export_changes(spark, lake.curated, lake.result("curated_changes"))
+    return saved.select("dt", *saved.drop("dt").columns)
+
+
+EXPORT_CURATED_CHANGES_SQL = f"""
+WITH old AS ({sql.curated(f"{sql.EVENT_LINES} JOIN {sql.EARLY_FIRST_UPLOADS} USING (upload_id)")}),
+new AS ({sql.curated(f"{sql.EVENT_LINES} JOIN {sql.LAST_UPLOADS} USING (upload_id)")})
+SELECT coalesce(old.dt, new.dt) AS dt, coalesce(old.source, new.source) AS source,
+       CASE WHEN old.row_count IS NULL THEN 'insert' WHEN new.row_count IS NULL THEN 'delete'
+            ELSE 'update' END AS change_type,
+       old.row_count AS old_row_count, new.row_count AS new_row_count,
+       old.distinct_event_id AS old_distinct_event_id,
+       new.distinct_event_id AS new_distinct_event_id
+FROM old FULL JOIN new
+    ON old.dt IS NOT DISTINCT FROM new.dt AND old.source IS NOT DISTINCT FROM new.source
+WHERE old.row_count IS DISTINCT FROM new.row_count
+   OR old.distinct_event_id IS DISTINCT FROM new.distinct_event_id
+"""
+
+
+def lookup_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged row of each event that an erasure request names, from a zone clustered by id."""
+    lake = scratch_lake(spark)
+    cluster_by(spark, lake.staging, "event_id")
+    for load_id, rows in monthly_loads(staged(spark, data_dir), "arrived_at"):
+        append_load(rows, lake.staging, load_id)
+    requests = table(spark, data_dir, "erasure_requests").select("request_id", "event_id")
+    fields = "ingest_no event_ts source message raw_blob payload.sku payload.amount dt".split()
+    return lookups.look_up(requests.distinct(), lake.staging).select(
+        "request_id",
+        "event_id",
+        F.col("row").isNotNull().alias("found"),
+        *(f"row.{name}" for name in fields),
+    )
+
+
+LOOKUP_EVENTS_BY_ID_SQL = f"""
+SELECT request_id, asked.event_id, ingest_no IS NOT NULL AS found, ingest_no, event_ts, source,
+       message, raw_blob, payload.sku, payload.amount, dt
+FROM (SELECT DISTINCT request_id, event_id FROM erasure_requests) AS asked
+LEFT JOIN {sql.EVENTS} AS events ON nullif(asked.event_id, '') = events.event_id
+"""
+
+
 def flatten_event_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events as a flat, typed table for reporting tools."""
     path = scratch_lake(spark).folder("flat_events")

@@ -82,6 +82,11 @@ LAST_UPLOADS = """(
         OVER (PARTITION BY object_key ORDER BY uploaded_at DESC, upload_id DESC) = 1
 )"""
 
+EARLY_FIRST_UPLOADS = f"""(
+    SELECT * FROM uploads WHERE uploaded_at < {CUTOFF}
+    QUALIFY row_number() OVER (PARTITION BY object_key ORDER BY uploaded_at, upload_id) = 1
+)"""
+
 ANNOUNCEMENTS = """(
     SELECT * FROM object_notices
     WHERE detail_type = 'Object Created' AND bucket = 'lake-main'

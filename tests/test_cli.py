@@ -42,3 +42,28 @@ def test_single_jobs(spark, lake, capsys):
 def test_a_failure_gives_exit_code_one_and_names_the_step(spark, lake, caplog):
     assert main(["refresh", lake.root]) == 1
     assert "failed at the step 'stage'" in caplog.text
+
+
+def test_an_overwritten_file_is_synced_and_its_events_are_looked_up(spark, lake, tmp_path):
+    assert main(["cluster", lake.staging, "event_id"]) == 0
+    for name in ("first", "second"):
+        write_file(f"{lake.raw}/events.jsonl", {"timestamp": "2025-01-01", "event_id": name})
+        assert main(["sync", lake.root]) == 0
+    write_file(tmp_path / "ids.txt", "first", "second")
+    assert main(["lookup", lake.root, str(tmp_path / "ids.txt")]) == 0
+    saved = spark.read.csv(lake.result("lookup"), header=True, escape='"')
+    assert rows_of(saved.dropna().select("event_id")) == [("second",)]
+
+    assert main(["stage", lake.raw, lake.staging, "--strict", "--schema", "timestamp string"]) == 0
+    assert rows_of(read_zone(spark, lake.staging).select("_rescued.path")) == [(("event_id",),)]
+
+
+def test_a_release_is_published_handed_off_and_rolled_back(spark, lake, database, capsys):
+    publish = ["refresh", lake.root, "--publish", "--database", database]
+    for rows in ("2", "3"):
+        assert main([*publish, "--generate", rows]) == 0
+    assert main(["changes", lake.root]) == 0
+    assert "insert" in capsys.readouterr().out
+    assert main(["rollback", lake.root, "--database", database]) == 0
+    assert main(["sql", lake.root, "SELECT 1", "--database", database]) == 0
+    assert spark.table(f"{database}.staging").count() == 2

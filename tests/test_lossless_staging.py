@@ -15,9 +15,9 @@ from lakeprep.functions.conversions import original_key
 from lakeprep.operators.parsing import hold_to_schema, parse_lines
 from lakeprep.operators.staging import EVENT_TIME_FIELD, stage_lines
 from lakeprep.plans import maintenance, refresh
-from lakeprep.queries import full_refresh, streams
+from lakeprep.queries import full_refresh, quality, sql, streams
 from lakeprep.sources import catalog, loads, zones
-from tests.support import assert_matches_sql, assert_same_rows, lines, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, connect, data_dir, lines, rows_of
 
 KEYS = ["a", "a", "b", "b", "A", "a__v2", "a__kind", "x.`y'"]
 SCALARS = [None, "", "text", "5", "1.5E3", '{"a":null}', True, 0, -7, 2.5, 2.0, 1e-7, 1e300]
@@ -52,7 +52,7 @@ def objects_of(rows: DataFrame) -> list[dict]:
 
 
 @pytest.mark.parametrize("seed", range(int(os.environ.get("RANDOM_CASES", "4"))))
-def test_random_objects_come_back_the_same_from_a_refresh_and_any_loads(spark, lake, database, seed):
+def test_random_objects_come_back_whole_from_a_refresh_and_any_loads(spark, lake, database, seed):
     draw = random.Random(seed)
     items = [{"n": n} | random_object(draw, 3) | random_object(draw, 2) for n in range(8)]
     refresh.refresh_lake(
@@ -141,7 +141,7 @@ def test_only_what_does_not_fit_is_rescued(spark):
         ({"n": None, "p": None}, None),
         (fitting | {"n": 2.5, "day": "soon"}, ("day", "n")),
         (fitting | {"n": 300, "N": 1, "new": None}, ("N", "n", "new")),
-        (fitting | {"p": {"amount": "1", "tags": ["a", 1], "x": {}}}, ("p.amount", "p.tags", "p.x")),
+        ({"p": {"amount": "1", "tags": ["a", 1], "x": {}}}, ("p.amount", "p.tags", "p.x")),
         (fitting | {"p": ""}, ("p",)),
     ]
     held = hold_to_schema(lines(spark, *(item for item, _ in cases), "[1]", " "), schema)
@@ -153,3 +153,30 @@ def test_a_declared_type_holds_while_other_fields_are_inferred(spark):
     items = lines(spark, {"event_ts": 5, "x": 1}, {"event_ts": "n/a", "x": 2})
     rows = parse_lines(items, declared="event_ts bigint").select("event_ts", "x", "_rescued.value")
     assert rows_of(rows) == [(5, 1, None), (None, 2, ('"n/a"',))]
+
+
+def test_the_rescue_job_equals_a_plain_walk_over_each_line(spark, odd_dir):
+    payload = dict(region=str, sku=str, amount=float, tags=list, nested={"note": str})
+    shape = dict.fromkeys(["event_id", "timestamp", "source", "message", "raw_blob"], str)
+
+    def walk(item: dict, shape: dict, prefix: str, kept: dict, rescued: dict) -> None:
+        for key, value in item.items():
+            wanted, kind = shape.get(key), float if type(value) is int else type(value)
+            is_odd = kind is list and any(not isinstance(own, str | None) for own in value)
+            if isinstance(wanted, dict) and kind is dict:
+                walk(value, wanted, f"{prefix}{key}.", kept, rescued)
+            else:
+                fits = wanted and (value is None or kind is wanted and not is_odd)
+                (kept if fits else rescued)[prefix + key] = value
+
+    objects = f"SELECT upload_id, line_no, dt, doc FROM {sql.EVENT_LINES} WHERE doc IS NOT NULL"
+    for folder in (odd_dir, data_dir("sf0.01")):
+        expected = {}
+        for *place, date, line in connect(folder).execute(objects).fetchall():
+            walk(json.loads(line), shape | {"payload": payload}, "", kept := {}, rescued := {})
+            names = ["event_id", "source", "message", "payload.sku", "payload.amount"]
+            paths = ",".join(sorted(rescued)) or None
+            expected[*place] = (*map(kept.get, names), date, paths, rescued or None)
+        rows = quality.rescue_misfit_values(spark, folder).collect()
+        assert len(rows) == len(expected)
+        assert {row[:2]: (*row[2:-1], json.loads(row[-1] or "null")) for row in rows} == expected
