@@ -1,37 +1,46 @@
 """A weighted finite-state grammar of abusive clauses.
 
 Five small transducers each read a clause's word classes, write classes and give weights. Their
-composition is a single table, so a text takes one lookup per token. A transducer writes ``HIT``
-for an abusive word; the weights on that arc scale the word, and those on ``END`` the clause.
+composition is a single table, so a text takes one lookup per token. A transducer writes a *hit* for
+an abusive word, and the weights on that arc scale the word. A hit is *aimed* if a person is tied to
+it: as its subject ("you are an idiot"), in address ("you idiot") or as the object of harm.
 """
 
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-SYMBOLS = range(11)
-OTHER, INSULT, BOOST, INTENT, HARM, TARGET, NEGATION, REPORT, QUOTE, END, HIT = SYMBOLS
+SYMBOLS = range(16)
+OTHER, INSULT, THING, BOOST, INTENT, HARM, SUFFER, TARGET = SYMBOLS[:8]
+LINK, OWNER, SPEAKER, NEGATION, REPORT, QUOTE, COMMA, END = SYMBOLS[8:]
+# What transducers write: an abusive word, the object of an abusive verb, and harm that is wished.
+HIT, VICTIM, WISH = range(16, 19)
 
-# English words by their part in the grammar, and the signs that quote or end a clause.
+# English words by their part in the grammar, and the signs that quote, pause or end a clause.
 WORDS = {
-    INSULT: """asshole bastard bitch brainless clown creep cretin degenerate dimwit disgusting dumb
-        dumbass filth fool freak halfwit idiot idiotic idiots imbecile jackass jerk loser losers
-        lowlife moron moronic morons parasite pathetic repulsive scum scumbag stupid subhuman trash
-        vermin vile worthless""",
+    INSULT: """asshole bastard bitch brainless cretin degenerate dimwit disgusting dumb dumbass fool
+        freak halfwit idiot idiotic idiots imbecile jackass loser losers lowlife moron moronic
+        morons pathetic repulsive scumbag stupid subhuman vile worthless""",
+    THING: "clown creep filth jerk parasite scum trash vermin",
     BOOST: "absolute bloody complete damn filthy fucking such total totally utter utterly",
     INTENT: "deserve deserves go going gonna hope i'll must shall should wanna want we'll will",
-    HARM: "beat choke die hang hurt kill killed murder punch shoot shot stab strangle",
-    TARGET: "he he's her him she she's them they they're u you you're your yourself yourselves",
+    HARM: "beat choke hang hurt kill murder punch shoot stab strangle",
+    SUFFER: "die hanged killed murdered shot",
+    TARGET: "he he's her him she she's them they they're u you you're yourself yourselves",
+    LINK: "a all an are be get is just look really so sound to very was were",
+    OWNER: "his its my our the their your",
+    SPEAKER: "i i've we we've",
     NEGATION: """ain't aren't can't cannot didn't doesn't don't hardly isn't neither never no nobody
         nor not shouldn't wasn't weren't won't wouldn't""",
     REPORT: """accused alleged called calling claimed claims quoted replied reported said says
         shouted testified told tweeted wrote yelled""",
     QUOTE: '" “ ”',
+    COMMA: ",",
     END: ". ! ? ; but however",
 }
 CLASSES = {word: symbol for symbol, words in WORDS.items() for word in words.split()} | {"\n": END}
 
-BOOSTED, THREAT, AIMED, NEGATED, REPORTED = 1.25, 1.5, 1.5, 0.1, 0.25
+BOOSTED, LITERAL, THREAT, AIMED, NEGATED, REPORTED = 1.25, 0.1, 1.5, 1.5, 0.1, 0.25
 # How many words further on a negation or an intent still applies.
 SCOPE = 4
 
@@ -70,69 +79,78 @@ def tabulate(transducer: Transducer) -> list[list[Arc]]:
     return table
 
 
-def _insult(boosted: bool, symbol: int) -> Arc:
-    if symbol == INSULT:
-        return False, HIT, BOOSTED if boosted else 1.0
-    return symbol == BOOST, symbol, 1.0
+def _insult(before: int, symbol: int) -> Arc:
+    """A word that also names a thing hardly counts where it is one: "the trash"."""
+    state = symbol if symbol in (BOOST, OWNER) else OTHER
+    if symbol not in (INSULT, THING):
+        return state, symbol, 1.0
+    if (before, symbol) == (OWNER, THING):
+        return state, HIT, LITERAL
+    return state, HIT, BOOSTED if before == BOOST else 1.0
 
 
-def _threat(scope: int, symbol: int) -> Arc:
-    """Harm is a threat only after an intent: "will kill", not "kill the process"."""
-    if symbol == HARM and scope:
-        return 0, HIT, THREAT
-    return _scope_after(scope, symbol, INTENT), symbol, 1.0
+def _threat(state: tuple[int, bool], symbol: int) -> Arc:
+    """Harm is a threat with an intent and a victim: "will kill you", not "will kill the task"."""
+    scope, wants_object = state
+    state = _scope_after(scope, symbol, INTENT), symbol == HARM and scope > 0
+    if symbol == TARGET and wants_object:
+        return state, VICTIM, THREAT
+    return (state, WISH, THREAT) if symbol == SUFFER and scope else (state, symbol, 1.0)
 
 
-def _negation(scope: int, symbol: int) -> Arc:
-    weight = NEGATED if symbol == HIT and scope else 1.0
-    return _scope_after(scope, symbol, NEGATION), symbol, weight
+def _target(is_tied: bool, symbol: int) -> Arc:
+    """A person stays tied to what follows until a word of other content comes between."""
+    stays = is_tied and symbol in (LINK, BOOST, INTENT, NEGATION, HIT)
+    state = stays or symbol in (TARGET, VICTIM)
+    if symbol == WISH:
+        return state, HIT if is_tied else OTHER, AIMED
+    return state, symbol, AIMED if symbol == VICTIM or symbol == HIT and is_tied else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
-    reported, quoted = state
-    if symbol == END:
-        return (False, quoted), symbol, 1.0
-    weight = REPORTED if symbol == HIT and (reported or quoted) else 1.0
-    return (reported or symbol == REPORT, quoted != (symbol == QUOTE)), symbol, weight
+def _negation(scope: int, symbol: int) -> Arc:
+    weight = NEGATED if symbol in (HIT, VICTIM) and scope else 1.0
+    return _scope_after(scope, symbol, NEGATION), symbol, weight
 
 
-def _target(aimed: bool, symbol: int) -> Arc:
-    if symbol == END:
-        return False, symbol, AIMED if aimed else 1.0
-    return aimed or symbol == TARGET, symbol, 1.0
+def _reported_speech(state: tuple[bool, bool, bool], symbol: int) -> Arc:
+    """What others said is reported, but not what follows "I said"."""
+    is_own, reported, quoted = state
+    weight = REPORTED if symbol in (HIT, VICTIM) and (reported or quoted) else 1.0
+    reported = symbol != END and (reported or symbol == REPORT and not is_own)
+    return (symbol == SPEAKER, reported, quoted != (symbol == QUOTE)), symbol, weight
 
 
 def _scope_after(scope: int, symbol: int, opener: int) -> int:
-    return SCOPE if symbol == opener else 0 if symbol == END else max(scope - 1, 0)
+    return SCOPE if symbol == opener else 0 if symbol in (COMMA, END) else max(scope - 1, 0)
 
 
 GRAMMAR = tabulate(
     reduce(
         compose,
         [
-            Transducer(False, _insult),
-            Transducer(0, _threat),
-            Transducer(0, _negation),
-            Transducer((False, False), _reported_speech),
+            Transducer(OTHER, _insult),
+            Transducer((0, False), _threat),
             Transducer(False, _target),
+            Transducer(0, _negation),
+            Transducer((False, False, False), _reported_speech),
         ],
     )
 )
 
 
 def matched_clauses(
-    tokens: Iterable[str], symbols: Iterable[int]
+    tokens: Sequence[str], symbols: Sequence[int]
 ) -> Iterator[tuple[int, int, list[tuple[str, float]]]]:
     """Each clause with a hit: its first token, its end, and its abusive words with their weights.
 
     The tokens must end with a line break. That also closes a quotation that was left open.
     """
     state, start, hits = 0, 0, []
-    for at, (token, symbol) in enumerate(zip(tokens, symbols)):
+    for at, symbol in enumerate(symbols):
         state, output, weight = GRAMMAR[state][symbol]
-        if output == HIT:
-            hits.append((token, weight))
+        if output >= HIT:
+            hits.append((tokens[at - (output == VICTIM)], weight))
         elif output == END:
             if hits:
-                yield start, at, [(word, own * weight) for word, own in hits]
-            state, start, hits = 0 if token == "\n" else state, at + 1, []
+                yield start, at, hits
+            state, start, hits = 0 if tokens[at] == "\n" else state, at + 1, []

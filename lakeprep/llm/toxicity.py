@@ -22,17 +22,17 @@ from lakeprep.llm.batches import Compute, Memo, utf8, with_computed
 from lakeprep.llm.labelled import labelled_sample
 from lakeprep.sources.scratch import materialized
 
-_TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)*|[.!?;\n\"“”]")
+_TOKEN = re.compile(r"[^\W_]+(?:'[^\W_]+)*|[.,!?;\n\"“”]")
 _STEM_LENGTHS = range(3, 9)
 
-# A term is a whole word, or a stem followed by "-".
-SEED_TERMS = (grammar.WORDS[grammar.INSULT] + " " + grammar.WORDS[grammar.HARM]).split()
-SEED_WEIGHT, SEED_BIAS = 4.0, -5.0
-SEED_WEIGHTS = dict.fromkeys(SEED_TERMS, SEED_WEIGHT)
+# A term is a whole word, or a stem followed by "-". This one stands for any clause that is aimed at
+# someone in the grammar's own words. It counts once, however long the text around it.
+DIRECT = "<direct>"
+_ABUSIVE = (grammar.INSULT, grammar.THING, grammar.HARM, grammar.SUFFER)
+SEED_WEIGHTS = {word: 4.0 for word, own in grammar.CLASSES.items() if own in _ABUSIVE}
+SEED_WEIGHTS[DIRECT], SEED_BIAS = 9.0, -5.0
 # Clauses count in full in a text of up to about so many tokens, and by their share in longer ones.
 _SHORT_TEXT = 100
-# A clause aimed at someone in the grammar's own words is toxic however long the text around it.
-_DIRECT_SCORE = 0.9
 
 
 @dataclass(frozen=True)
@@ -48,18 +48,18 @@ def fit_toxicity(
     labels: DataFrame,
     label_col: str = "toxic",
     sample_size: int = 16_384,
-    lexicon_size: int = 1024,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Learn at most ``lexicon_size`` terms from at most ``sample_size`` labelled documents.
+    """Learn terms and weights from at most ``sample_size`` labelled documents.
 
+    Every term that marks the sample's toxic texts is a candidate, and a penalty selects among them.
     Without labelled documents, this is the default model.
     """
     sample = labelled_sample(docs, labels, label_col, sample_size, id_col, text_col)
     with materialized(sample, "sample") as stored:
         stored = stored.repartition(docs.sparkSession.sparkContext.defaultParallelism, "id")
-        terms = list(dict.fromkeys([*SEED_TERMS, *_telling_terms(stored, lexicon_size)]))
+        terms = list(dict.fromkeys([*SEED_WEIGHTS, *_telling_terms(stored)]))
         places = {term: place for place, term in enumerate(terms)}
 
         def setup() -> Compute:
@@ -91,8 +91,10 @@ def score_toxicity(
 ) -> DataFrame:
     """The columns ``keep`` (by default all) of every row, and its text's ``score`` from 0 to 1.
 
-    ``n_clauses`` counts the matched clauses and ``worst_clause`` has the tokens of the heaviest.
-    A text without any, such as a null or empty one, gets the model's least score.
+    ``n_clauses`` counts the matched clauses and ``worst_clause`` has the tokens of the heaviest,
+    the last one in a tie. A text without any, such as a null or empty one, gets the model's least
+    score. Texts of any length are read whole, each repeated row is scored alike, and an empty table
+    gives an empty one.
     """
 
     def setup() -> Compute:
@@ -105,11 +107,9 @@ def score_toxicity(
             tokens, clauses = reader.clauses(text)
             weighed = [(weigh(hits), start, end) for start, end, hits in clauses]
             odds = model.bias + sum(weight for weight, _, _ in weighed) * _density(tokens)
-            hits = (hit for _, _, own in clauses for hit in own)
-            is_direct = any(_is_direct(word, weight) for word, weight in hits)
+            odds += model.weights.get(DIRECT, 0.0) * _is_direct(clauses)
             _, start, end = max(weighed, default=(0, 0, 0))
-            score = max(float(_sigmoid(odds)), _DIRECT_SCORE * is_direct)
-            return score, len(clauses), " ".join(tokens[start:end]) or None
+            return float(_sigmoid(odds)), len(clauses), " ".join(tokens[start:end]) or None
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             kinds = (pa.float64(), pa.int64(), pa.string())
@@ -132,12 +132,12 @@ class _Reader:
     def clauses(self, text: bytes) -> tuple[list[str], list[tuple]]:
         tokens = _tokens(text)
         symbols = bytes(map(self.symbols.__getitem__, tokens))
-        may_match = grammar.INSULT in symbols or grammar.HARM in symbols
+        may_match = any(symbol in symbols for symbol in _ABUSIVE)
         return tokens, list(grammar.matched_clauses(tokens, symbols)) if may_match else []
 
     def densities(self, text: bytes) -> Counter:
         tokens, clauses = self.clauses(text)
-        found = Counter()
+        found = Counter({DIRECT: 1.0} if _is_direct(clauses) else {})
         for word, weight in (hit for _, _, hits in clauses for hit in hits):
             for term in self.terms[word]:
                 found[term] += weight * _density(tokens)
@@ -161,16 +161,16 @@ def _density(tokens: list[str]) -> float:
     return _SHORT_TEXT / (_SHORT_TEXT + len(tokens))
 
 
-def _is_direct(word: str, weight: float) -> bool:
-    aimed = {grammar.INSULT: grammar.AIMED, grammar.HARM: grammar.AIMED * grammar.THREAT}
-    return weight >= aimed.get(grammar.CLASSES.get(word), np.inf)
+def _is_direct(clauses: list[tuple]) -> bool:
+    hits = (hit for _, _, own in clauses for hit in own)
+    return any(weight >= grammar.AIMED and word in grammar.CLASSES for word, weight in hits)
 
 
 def _sigmoid(odds: np.ndarray | float) -> np.ndarray:
     return 0.5 * (1 + np.tanh(odds / 2))
 
 
-def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
+def _telling_terms(sample: DataFrame) -> list[str]:
     """The terms whose documents are toxic most significantly above the sample's rate."""
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -187,7 +187,7 @@ def _telling_terms(sample: DataFrame, limit: int) -> list[str]:
     deviation = F.sqrt(rate * (1 - rate) * (F.col("docs") + 2))
     excess = (F.col("toxic") - rate * F.col("docs")) / deviation
     telling = counts.withColumn("excess", excess).where("toxic >= 3 AND excess >= 2")
-    return [row.term for row in telling.orderBy(F.desc("excess"), "term").limit(limit).collect()]
+    return [row.term for row in telling.orderBy(F.desc("excess"), "term").collect()]
 
 
 def _logistic_fit(table: pa.Table, size: int) -> tuple[np.ndarray, float]:
@@ -196,11 +196,9 @@ def _logistic_fit(table: pa.Table, size: int) -> tuple[np.ndarray, float]:
     Seed terms pay none and are drawn to their default, so they stay even if no label shows them.
     """
     labels = table["label"].to_numpy()
-    is_seed = np.arange(size) < len(SEED_TERMS)
-    centres, penalties = is_seed * SEED_WEIGHT, np.where(is_seed, 0.0, 0.3)
-    columns = list(_columns(table))
-    weights, bias, stiffness = np.zeros(size), SEED_BIAS, 0.002
-    weights[is_seed] = SEED_WEIGHT
+    centres = np.pad(list(SEED_WEIGHTS.values()), (0, size - len(SEED_WEIGHTS)))
+    penalties, columns = np.where(centres > 0, 0.0, 0.3), list(_columns(table))
+    weights, bias, stiffness = centres.copy(), SEED_BIAS, 0.002
     odds = np.full(len(labels), bias)
     for term, rows, values in columns:
         odds[rows] += weights[term] * values
