@@ -76,14 +76,6 @@ def with_computed(
     return inputs.toDF(*(f"c{n}" for n in range(len(inputs.columns)))).mapInArrow(run, schema)
 
 
-def padded_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Lists of integers as the rows of a matrix, with zeros after the shorter ones."""
-    lengths = pc.list_value_length(lists).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(lists).to_numpy()
-    return matrix
-
-
 class Memo(dict):
     """Results of ``compute`` by argument, forgotten whenever ``limit`` of them have piled up."""
 

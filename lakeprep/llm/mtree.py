@@ -10,8 +10,8 @@ The index is a table with one row per page, dealt over shards of bounded size by
 Each block of queries meets each shard, and the shards' winners are merged. Scores are exact 64-bit
 integers; floating point is used only for bounds, with a margin.
 
-Vectors are arrays of integers, and shorter ones count as padded with zeros. A row takes no part if
-its id or vector is null, if the vector holds a null, or if its scores could overflow.
+Vectors hold whole numbers of any magnitude; see ``vectors``. A row takes no part if its id or
+vector is null, or if a component is null or not finite.
 """
 
 import heapq
@@ -25,22 +25,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeprep.functions.columns import column
-from lakeprep.llm.batches import padded_rows
+from lakeprep.llm.vectors import (
+    MIN_SCORE,
+    NO_SCORE,
+    as_matrix,
+    checked_score,
+    exact_products,
+    is_usable,
+    rough_products,
+)
 from lakeprep.sources.scratch import materialize
 
 # ``targets`` are row ids in a leaf and child pages elsewhere. Page 0 is the root.
 PAGES = (
     "shard long, page long, is_leaf boolean, length double, targets array<long>, "
-    "vectors array<array<long>>, parent_distances array<double>, radii array<double>"
+    "vectors array<array<double>>, parent_distances array<double>, radii array<double>"
 )
 _HITS = "query_id long, version long, vec_id long, score long"
-_NO_SCORE = np.iinfo(np.int64).min + 1
-
-
-def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component; null where that is null, not finite or too large."""
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**62, F.floor(x)))
 
 
 def build_index(
@@ -56,7 +57,7 @@ def build_index(
     schema = to_arrow_schema(StructType.fromDDL(PAGES))
 
     def load(key: tuple, shard: pa.Table) -> pa.Table:
-        ids, vectors = np.repeat(shard["id"], shard["count"]), padded_rows(shard["vector"])
+        ids, vectors = np.repeat(shard["id"], shard["count"]), as_matrix(shard["vector"])
         pages = bulk_load(ids, np.repeat(vectors, shard["count"], axis=0), page_size)
         return pa.Table.from_pylist([page | {"shard": key[0].as_py()} for page in pages], schema)
 
@@ -85,7 +86,8 @@ def top_k(
     """Each query's ``k`` best rows as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller id, and rows with the query's id aren't candidates. A repeated query is
-    answered once; a repeated indexed row takes one rank for each copy.
+    answered once; a repeated indexed row takes one rank for each copy. An empty index or no
+    queries give no rows. A returned score that exceeds 64 bits raises an error.
     """
     schema = to_arrow_schema(StructType.fromDDL(_HITS))
 
@@ -93,8 +95,8 @@ def top_k(
         if not len(pages) or not len(block):
             return schema.empty_table()
         own = block["id"].to_numpy()
-        ids, scores, _ = search(pages, own, padded_rows(block["vector"]), k)
-        row, rank = np.nonzero(scores > _NO_SCORE)
+        ids, scores, _ = search(pages, own, as_matrix(block["vector"]), k)
+        row, rank = np.nonzero(scores > NO_SCORE)
         found = [own[row], block["version"].to_numpy()[row], ids[row, rank], scores[row, rank]]
         return pa.Table.from_arrays(found, schema=schema)
 
@@ -111,7 +113,8 @@ def top_k(
     hits = pages.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
     order = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
     ranked = hits.applyInArrow(answer, _HITS).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    score = checked_score(F.col("score")).alias("score")
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)
 
 
 def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> list[dict]:
@@ -165,7 +168,7 @@ def search(
     lifted_squares = np.square(queries, dtype=float).sum(axis=1) + pages["length"][0].as_py() ** 2
     margin = 1e-6 * np.sqrt(lifted_squares) + 1e-6
     best_ids = np.zeros((len(queries), k), np.int64)
-    best = np.full((len(queries), k), _NO_SCORE)
+    best = np.full((len(queries), k), NO_SCORE)
 
     def distance(rows: np.ndarray, scores: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(lifted_squares[rows, None] - 2.0 * scores, 0))
@@ -177,19 +180,20 @@ def search(
         entries = (pages[name][number].values for name in ("targets", "parent_distances", "radii"))
         targets, parent_distances, radii = (values.to_numpy() for values in entries)
         reach = distance(rows, best[rows, -1:]) + margin[rows, None]
+        reach[best[rows, -1] <= MIN_SCORE] = np.inf
         nearest_possible = np.abs(to_parent[:, None] - parent_distances) - radii
         needed = (bounds[:, None] <= reach) & (nearest_possible <= reach)
         asking, asked = needed.any(axis=1), needed.any(axis=0)
         if not asking.any():
             continue
         rows, reach, targets, radii = rows[asking], reach[asking], targets[asked], radii[asked]
-        vectors = padded_rows(pages["vectors"][number].values)[asked]
-        width = min(vectors.shape[1], queries.shape[1])
-        scores = queries[rows, :width] @ vectors[:, :width].T
+        vectors = as_matrix(pages["vectors"][number].values)[asked]
+        is_leaf = pages["is_leaf"][number].as_py()
+        scores = (exact_products if is_leaf else rough_products)(queries[rows], vectors)
         products += scores.size
 
-        if pages["is_leaf"][number].as_py():
-            scores[own_ids[rows, None] == targets] = _NO_SCORE
+        if is_leaf:
+            scores[own_ids[rows, None] == targets] = NO_SCORE
             better = (scores >= best[rows, -1:]).any(axis=1)
             rows, scores = rows[better], scores[better]
             ids = np.hstack([best_ids[rows], np.broadcast_to(targets, scores.shape)])
@@ -207,10 +211,8 @@ def search(
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vector = column(vector_col).cast("array<long>")
-    square = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    named = rows.select(column(id_col).cast("long"), vector, square).toDF("id", "vector", "square")
-    return named.where(F.col("id").isNotNull() & (F.col("square") < 2.0**61)).drop("square")
+    named = rows.select(column(id_col).cast("long"), column(vector_col).cast("array<double>"))
+    return named.toDF("id", "vector").dropna().where(is_usable(F.col("vector")))
 
 
 def _each_below(count: int) -> Column:

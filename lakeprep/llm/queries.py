@@ -96,7 +96,7 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding, in steps of 1/1024."""
     embeddings = table(spark, data_dir, "embeddings")
-    rows = embeddings.select("vec_id", mtree.quantize(F.col("embedding"), 1024).alias("vector"))
+    rows = embeddings.select("vec_id", quantize(F.col("embedding"), 1024).alias("vector"))
     return mtree.top_k(mtree.build_index(rows), rows.where(F.col("vec_id") % 100 == 0), k=10)
 
 

@@ -1,8 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.llm import mtree
+from lakeprep.llm.vectors import quantize
+from lakeprep.session import SPARK_ERRORS
 from tests.llm.corpus import with_clutter
 from tests.support import assert_same_rows, frame
 
@@ -22,9 +25,9 @@ def test_results_equal_brute_force_across_shards_blocks_and_ties(spark):
     draw = np.random.default_rng(0)
     vectors = (draw.integers(-3, 4, (500, 4)) * draw.integers(1, 30, (500, 1))).tolist()
     rows = list(enumerate([*vectors, *[[90, 90, 0, 0]] * 200, [], [7], [0] * 4, [1] * 6, [2**29]]))
-    rows += [rows[3]] * 9
+    rows += [*[rows[3]] * 9, (902, [2**33])]
     queries = rows[:700:20] + rows[700:705]
-    useless = [(None, [1]), (900, None), (901, [1, None]), (902, [2**40])]
+    useless = [(None, [1]), (900, None), (901, [1, None])]
     table = with_clutter(frame(spark, VECTORS, rows + useless), "shard", "square")
     index = mtree.build_index(table, shard_rows=300, page_size=4)
     asked = frame(spark, VECTORS, queries + queries[:2] + useless)
@@ -50,5 +53,15 @@ def test_few_or_no_rows_give_all_there_is(spark):
 
 
 def test_quantizing_rounds_down_and_voids_what_is_not_finite(spark):
-    rows = frame(spark, "v array<float>", [[0.5, -0.0001, float("nan"), float("inf"), 3e38, None]])
-    assert rows.select(mtree.quantize(F.col("v"), 1024)).first()[0] == [512, -1, *[None] * 4]
+    rows = frame(spark, "v array<float>", [[0.5, -0.0001, float("nan"), float("inf"), 2.0**99]])
+    assert rows.select(quantize(F.col("v"), 1024)).first()[0] == [512, -1, None, None, 2**109]
+
+
+def test_large_vectors_take_part_and_only_a_returned_score_may_not_overflow(spark):
+    rows = [(0, [1024, 0]), (1, [512, 0]), (2, [2**31 + 1, 0]), (100, [2**31 - 1, 2**31])]
+    rows.append((3, [-(2**52), 0]))
+    index = mtree.build_index(frame(spark, VECTORS, rows), page_size=2)
+    asked = frame(spark, VECTORS, rows[:4])
+    assert_same_rows(mtree.top_k(index, asked, 3), brute_force(rows, rows[:4], 3))
+    with pytest.raises(SPARK_ERRORS, match="exceeds 64 bits"):
+        mtree.top_k(index, asked, 4).collect()
