@@ -12,6 +12,7 @@ no-license      not (?:licen[sc]ed|released|distributed) <under * (?:~|gpl|mit|b
 no-license      no longer (?:licen[sc]ed|released|distributed) <under * (?:~|gpl|mit|by)
 no-license      no ~ is <granted
 no-license      nothing * shall be <construed as granting * ~
+no-license      (?:not|no longer) (?:yet )?in the public <domain
 no-ai-training  not be used to <train * models?
 no-ai-training  not be used for <training * models?
 no-ai-training  text and data <mining * (?:reserved|prohibited)
@@ -123,7 +124,8 @@ NAMES = r"""
 mit             <mit ~
 mit             <mit licen[sc]ed
 mit             ~ <mit
-mit             under (?:the terms of )?(?:the )?<mit
+mit             (?:available|distributed|licen[sc]ed|released) under (?:the )?<mit
+mit             under the terms of (?:the )?<mit
 mit             <expat ~
 mit             <mit lizenz
 mit             licencia <mit

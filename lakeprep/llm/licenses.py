@@ -12,7 +12,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,13 @@ def _listed(table: str, priority: int, confidence: float) -> list[Rule]:
     return [Rule(*line.split(None, 1), priority, confidence) for line in lines]
 
 
+def _with_further_operands(rules: list[Rule]) -> list[Rule]:
+    """The rules, and for each SPDX tag one for its name after the OR or AND of an expression."""
+    earlier = "(?<=spdx ~ identifier .{1,80} (?:or|and) )<"
+    tags = [(rule, re.match(r"<spdx ~ identifier (\w.*)", rule.signature)) for rule in rules]
+    return rules + [replace(rule, signature=earlier + name[1]) for rule, name in tags if name]
+
+
 # The most common short notices, as plain phrases.
 PHRASE_RULES = (
     Rule("mit", "under the <mit license"),
@@ -69,7 +76,7 @@ PHRASE_RULES = (
 )
 RULES = (
     *_listed(license_rules.DENIALS, 5, 0.8),
-    *_listed(license_rules.IDENTIFIERS, 4, 0.99),
+    *_with_further_operands(_listed(license_rules.IDENTIFIERS, 4, 0.99)),
     *_listed(license_rules.TEXTS, 3, 0.95),
     *PHRASE_RULES,
     *_listed(license_rules.NAMES, 2, 0.8),
@@ -85,6 +92,8 @@ def scan_licenses(
     A detection has its ``rule`` and ``label``, its ``first_word`` and ``last_word`` counted from 0,
     and whether it is ``suppressed``. ``licenses`` are the sorted labels of the others, and the
     score is their best confidence. A null or empty text has no words, no findings and score 0.
+    Texts of any length are read whole, each repeated row gets the same findings, and an empty table
+    gives an empty one.
     """
     by_keyword = defaultdict(list)
     for position, rule in enumerate(rules):

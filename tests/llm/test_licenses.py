@@ -1,5 +1,8 @@
+import random
 import re
 
+import regex
+
 from lakeprep.llm.licenses import REACH, RULES, Rule, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, texts, with_clutter
 from tests.support import plan_of
@@ -18,6 +21,9 @@ NOTICES = {
         "gpl-2",
         "proprietary",
     ],
+    "SPDX-License-Identifier: MIT OR Apache-2.0 OR ISC": ["apache-2", "isc", "mit"],
+    "This work is not in the public domain.": ["no-license"],
+    "She studied under MIT professors.": [],
     "© Tous droits réservés": ["proprietary"],
     "Er kam mit dem Zug. The general idea: submit license plates, acc by nc.": [],
 }
@@ -36,8 +42,8 @@ def test_each_notice_gets_its_most_exact_label(spark):
 def test_every_signature_compiles_and_has_a_keyword_within_reach():
     assert len({(rule.label, rule.signature) for rule in RULES}) == len(RULES) > 200
     for rule in RULES:
-        re.compile(rule.regex)
-        before, after = rule.signature.replace("*", "a b c d e f").split("<")
+        regex.compile(rule.regex)
+        before, after = rule.signature.replace("*", "a b c d e f").rsplit("<", 1)
         assert re.match(rf"{rule.keyword}(?![\w?*])", after)
         assert max(before.count(" "), after.count(" ")) <= REACH
 
@@ -64,3 +70,33 @@ def test_odd_rows_and_very_many_notices(spark):
     assert sum(not found.suppressed for found in rows[-1].detections) == 3000
     assert not re.search("Python|Exchange", plan_of(result))
     assert scanned(spark, []) == []
+
+
+def test_detections_equal_all_rules_at_all_words_with_overlaps_resolved_pairwise(spark):
+    draw = random.Random(0)
+    words = re.findall(r"\w+", " ".join(NOTICES).lower())
+    starts = [draw.sample(range(len(words)), 5) for _ in range(25)]
+    items = [sum((words[at : at + draw.randint(2, 12)] for at in own), []) for own in starts] * 2
+    patterns = [regex.compile(rule.regex) for rule in RULES]
+    for item, row in zip(items, scanned(spark, list(map(" ".join, items)))):
+        found = []
+        for at in range(len(item)):
+            marked = " ".join([*item[:at], "<" + item[at], *item[at + 1 :]])
+            for order, (rule, pattern) in enumerate(zip(RULES, patterns)):
+                if match := pattern.search(marked):
+                    span = (marked[:edge].count(" ") for edge in match.span())
+                    found.append((rule, order, *span))
+
+        def is_beaten(rule: Rule, order: int, first: int, last: int) -> bool:
+            return any(
+                rival.priority > rule.priority and start <= last and first <= end
+                for rival, _, start, end in found
+            ) or any(
+                start <= first and last <= end and ((start, end) != (first, last) or place < order)
+                for rival, place, start, end in found
+                if rival.priority == rule.priority
+            )
+
+        expected = [(own[0].signature, *own[2:], is_beaten(*own)) for own in found]
+        actual = [(d.rule, d.first_word, d.last_word, d.suppressed) for d in row.detections]
+        assert actual == expected
