@@ -3,14 +3,17 @@
 1. Documents with equal sets are linked at once, and only one of them goes on.
 2. Documents whose registers agree in a whole band share a bucket.
 3. Each is compared with its bucket's first document. This joins even a huge group in linear work.
-4. Whatever still shares a bucket but not a group is compared as well, so no link is lost.
+4. Whatever still shares a bucket but not a group is compared as well, so no link is lost. In a
+   crowded bucket, an exact filter first finds the texts that have too many shingles of their own to
+   be linked with each other, such as pages on one template, and these pairs aren't formed.
 
 Comparisons run in *tiles* of a bounded number of documents. A tile first rules pairs out by the
 likelihood of their sketches. Texts are fetched for the rest, once per tile rather than per pair,
 and only links that join two groups come out. No bucket is capped or sent to one task.
 
 A text without words, or a row without an id, is linked with nothing. Rows that share an id are in
-one group, and each of their texts can link it. Ids are integers.
+one group, and each of their texts can link it. Ids are integers. Texts of any length are taken
+whole, and an empty table gives an empty one.
 """
 
 import itertools
@@ -82,7 +85,9 @@ def near_duplicate_groups(
 
     links = _links(_star_tiles(members, rule), sets, candidates, rule)
     groups = connected_components(links.union(same_sets.select("id", "first")))
-    remainder = _remainder_tiles(_with_group(members, groups), rule)
+    members = _with_group(members, groups).select("bucket", "band", "id", "group")
+    members = _with_camp(materialize(members, "members"), candidates, rule)
+    remainder = _remainder_tiles(members, rule)
     merges = connected_components(_links(remainder, sets, candidates, rule))
 
     first_groups = _with_group(sketches.select("id", "size"), groups)
@@ -157,26 +162,63 @@ def _star_tiles(members: DataFrame, rule: Similarity) -> DataFrame:
     )
 
 
-def _remainder_tiles(members: DataFrame, rule: Similarity) -> DataFrame:
-    """Tiles that cover each pair that shares a bucket but not a group.
+def _with_camp(members: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
+    """Add a ``camp`` whose members needn't be compared: the group, or null for all *loners*.
 
-    Blocks of a bucket's outsiders come first, then those of its largest group. The latter are set
-    only against the former, so a large group with a few strays costs linear work.
+    Say a text has u shingles that no other group has, and s others. A link between two groups at
+    the threshold t needs (1 - t) * min(s1, s2) >= t * (u1 + u2). A loner has (1 - t) * s < 2t * u,
+    so two loners never meet this. Only buckets with over a block of outsiders are worth the count.
     """
-    members = materialize(members.select("bucket", "band", "id", "group"), "members")
+    members = members.withColumn("camp", F.col("group"))
+    crowded = materialize(_camps(members, rule).where("outer > 1").select("bucket"), "crowded")
+    if crowded.isEmpty():
+        return members
+
+    def compute(values: pa.Array) -> list[pa.Array]:
+        sets = [setsketch.shingle_set(text, rule.shingle_words) for text in values.to_pylist()]
+        return [pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))]
+
+    inside, others = (join_lookup(members, crowded, ["bucket"], how) for how in ("semi", "anti"))
+    suspects = texts.join(inside.select("id", "group").distinct(), "id")
+    kept = ["id", "group"]
+    sets = with_computed(suspects, F.col("text"), "set array<long>", lambda: compute, kept)
+    text = ["id", F.xxhash64("set").alias("version"), F.size("set").alias("size")]
+    shingles = sets.select(*text, "group", F.explode("set").alias("shingle")).distinct()
+    shingles = materialize(shingles, "shingles")
+    spread = shingles.groupBy("shingle").agg((F.min("group") == F.max("group")).alias("is_own"))
+    own = join_lookup(shingles, spread, ["shingle"]).groupBy("id", "version", "size")
+    u, t = F.count_if("is_own"), rule.threshold
+    own = own.agg(((1 - t) * (F.col("size") - u) + 1e-6 < 2 * t * u).alias("is_loner"))
+    loners = own.groupBy("id").agg(F.min("is_loner").alias("is_loner"))
+    camp = F.when(~F.col("is_loner"), F.col("group"))
+    inside = inside.join(loners, "id").withColumn("camp", camp).drop("is_loner")
+    return materialize(others.unionByName(inside), "camps")
+
+
+def _camps(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Each bucket's ``largest`` camp, and the numbers of blocks outside and inside of it."""
     size = F.col("count")
-    buckets = (
-        members.groupBy("bucket", "group")
+    return (
+        members.groupBy("bucket", "camp")
         .count()
         .groupBy("bucket")
         .agg(
-            F.max_by("group", F.struct(size, "group")).alias("largest"),
+            F.max(F.struct(size, "camp"))["camp"].alias("largest"),
             _blocks(F.sum(size) - F.max(size), rule).alias("outer"),
             _blocks(F.max(size), rule).alias("inner"),
         )
     )
+
+
+def _remainder_tiles(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Tiles that cover each pair that shares a bucket but not a camp.
+
+    Blocks of a bucket's outsiders come first, then those of its largest camp. The latter are set
+    only against the former, so a large camp with a few strays costs linear work.
+    """
+    buckets = _camps(members, rule)
     outer, inner, block, other = map(F.col, ("outer", "inner", "block", "other"))
-    is_inside, draw = F.col("group") == F.col("largest"), F.xxhash64("id")
+    is_inside, draw = F.col("camp").eqNullSafe(F.col("largest")), F.xxhash64("id")
     placed = join_lookup(members, buckets.where(outer > 0), ["bucket"]).withColumn(
         "block", F.when(is_inside, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     )

@@ -4,10 +4,10 @@ import random
 import numpy as np
 import pytest
 
-from lakeprep.llm import setsketch
+from lakeprep.llm import near_dedup, queries, setsketch
 from lakeprep.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, prose, texts, with_clutter, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, connect, data_dir, rows_of
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -95,3 +95,29 @@ def test_the_joint_estimate_is_close_and_never_rules_out_a_true_pair(common, ver
     estimate, evidence = setsketch.joint_estimate(first, second, (sizes, sizes), 0.85)
     assert abs(estimate.mean() - common / 1000) < 0.01 and estimate.std() < 0.04
     assert ((evidence <= Similarity().evidence) == verified).all()
+
+
+def test_pages_on_one_template_are_not_set_against_each_other(spark, monkeypatch):
+    template = [f"shared{n}" for n in range(160)]
+    pages = [template + [f"own{page}-{n}" for n in range(30)] for page in range(400)]
+    # These two are linked with each other and with no page, though they share all its buckets.
+    pages += [template + [f"{name}{n}" for n in range(15)] for name in "ab"]
+    rows = list(enumerate(map(" ".join, pages)))
+    tiled, remainder_tiles = [], near_dedup._remainder_tiles
+
+    def counting(members, rule):
+        tiles = remainder_tiles(members, rule)
+        tiled.append(tiles.where("id < 400").count() / members.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "_remainder_tiles", counting)
+    found = near_duplicate_groups(texts(spark, rows), Similarity(block=8))
+    assert_same_rows(found, brute_force(rows, 5, 80))
+    # A bucket that isn't crowded has at most two blocks. All pairs would take up to fifty.
+    assert tiled[0] <= 2
+
+
+def test_the_job_equals_brute_force_on_the_sample_documents(spark):
+    folder = data_dir("sf0.001")
+    rows = connect(folder).execute("SELECT doc_id, text FROM documents").fetchall()
+    assert_same_rows(queries.group_near_duplicates(spark, folder), brute_force(rows, 3, 85))
