@@ -65,7 +65,8 @@ def encode(
 ) -> DataFrame:
     """The columns ``keep`` (by default all) of every row, and its text's ``token_ids``.
 
-    A null or empty text has no tokens. There are no special tokens.
+    A null or empty text has no tokens. There are no special tokens. Texts of any length are taken
+    whole, each repeated row is encoded alike, and an empty table gives an empty one.
     """
     shared, pattern = docs.sparkSession.sparkContext.broadcast(vocabulary.ranks), vocabulary.pattern
 

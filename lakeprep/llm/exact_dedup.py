@@ -5,6 +5,7 @@ collision can't merge two texts. Groups are aggregated before each shuffle and j
 that Spark can split, so a text may have any number of copies. Everything stays in the JVM.
 
 Null counts as the empty text. A null id never beats another id. Repeated rows are copies too.
+Texts of any length are compared whole, and an empty table gives an empty one.
 """
 
 from collections.abc import Callable

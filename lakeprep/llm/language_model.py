@@ -39,6 +39,8 @@ def score_texts(
     Next to the columns ``keep`` come ``score``, the log10 probability by context-tree weighting,
     and ``bits_per_byte``, its code length per byte; then the baseline's ``base_score``, the text's
     ``n_tokens``, those seen in training as ``n_known``, and the corpus's ``train_tokens``.
+
+    Texts of any length are read whole, and an empty table gives an empty one.
     """
     if not 0 <= depth <= 6:
         raise ValueError(f"the depth must lie from 0 to 6, not {depth}")

@@ -7,7 +7,9 @@ so each source tries ``SEED_TRIALS`` seeds and uses the one that comes nearest.
 gathered by source, the table of sources is never collected, and everything stays in the JVM.
 
 A null text has size 0, and null is a source of its own. A source without size or without a
-positive weight gets no copies. Rows that share an id, or lack one, share their draw.
+positive weight gets no copies. Rows that share an id, or lack one, share their draw. A text of
+any length is taken whole or not at all, and an empty table gives an empty one. Adding documents to
+a source can change its seed, and with it the draws of its other documents.
 """
 
 from collections.abc import Callable, Mapping, Sequence

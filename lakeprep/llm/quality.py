@@ -106,7 +106,8 @@ def score_quality(
     """The columns ``keep`` (by default all) of every row, and its text's ``score`` from 0 to 1.
 
     Labelled documents tied with the last neighbour vote too. A null or empty text, or one like no
-    labelled document, gets the mean label; with no labels at all, that is 0.5.
+    labelled document, gets the mean label; with no labels at all, that is 0.5. Texts of any length
+    are read whole, each repeated row is scored alike, and an empty table gives an empty one.
     """
     context = docs.sparkSession.sparkContext
     shared = context.broadcast((model.projection, model.vectors, model.labels))

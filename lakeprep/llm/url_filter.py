@@ -72,7 +72,8 @@ def judge_captures(
 
     The most specific entry in force decides: the longest domain, then the longest path. A capture
     that none covers, or whose URL has no host, isn't blocked. One without a time meets the entries
-    that have no end, which is the list as it stands.
+    that have no end, which is the list as it stands. Each repeated capture gets the same verdict,
+    and no captures give no rows.
     """
     intervals = materialize(validity_intervals(changes, period_days), "intervals")
     parts = url_parts(F.col("pattern"))

@@ -29,8 +29,8 @@ SAMPLES += [" ".join(prose(n, 60)) for n in range(20)]
 def brute_force(text: str | None) -> tuple[list, list, list, list]:
     """Ids, links and cuts, from whole texts and the token that holds each single byte."""
     a, b = A.encode(f" {text}", add_special_tokens=False), B.encode(text or "")
-    pieces = [(B.is_byte(n), B.id_to_piece(n)) for n in b]
-    spelled = [bytes([int(p[1:-1], 16)]) if raw else p.replace("▁", " ").encode() for raw, p in pieces]
+    pieces = [(B.is_byte(n), B.id_to_piece(n).replace("▁", " ")) for n in b]
+    spelled = [bytes([int(piece[1:-1], 16)]) if raw else piece.encode() for raw, piece in pieces]
     if not text or b"".join(spelled) != f" {text}".encode():
         return [], [], [], []
     holders = [[n for n, token in enumerate(own) for _ in token] for own in (a.tokens, spelled)]
@@ -48,7 +48,7 @@ def scores_by_brute_force(items: list[str | None]) -> list[tuple]:
     for a, b, links, cuts in aligned:
         own = [(counts[a[i], b[j]], highest[b[j]]) for i, j in links]
         groups = ";".join(
-            ",".join(map(str, a[start[0] : end[0]])) + "|" + ",".join(map(str, b[start[1] : end[1]]))
+            "|".join(",".join(map(str, ids[i:j])) for ids, i, j in zip((a, b), start, end))
             for start, end in zip([(0, 0), *cuts], cuts)
         )
         best, total = sum(n == most for n, most in own), sum(n for n, _ in own)

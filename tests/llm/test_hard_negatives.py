@@ -51,7 +51,7 @@ def test_triplets_equal_brute_force_across_cells_shards_blocks_and_ties(spark, p
     useless = [(None, 1, [1]), (900, None, [1]), (901, 1, None), (902, 1, [1, None])]
     useless += [(903, 1, [float("nan")]), (904, 1, [float("-inf")])]
 
-    table = with_clutter(frame(spark, LABELLED, rows + rows[:40] + useless), "cell", "part", "score")
+    table = with_clutter(frame(spark, LABELLED, rows + rows[:40] + useless), "cell", "score")
     asked = frame(spark, LABELLED, anchors + anchors[:2] + useless)
     result = mine_hard_negatives(table, asked, 3, 3, percent, shape=SMALL)
     assert_same_rows(result, brute_force(rows, anchors, 3, percent))
@@ -65,7 +65,8 @@ def test_ranges_eliminate_branches_on_both_sides_of_a_window():
         windows = [[{"slot": 0, "low": low, "high": high}]] * 20
         probes = {"id": -1 - ids[:20], "version": ids[:20], "label": ["y"] * 20, "windows": windows}
         probes = pa.table(probes | {"vector": list(vectors[:20])})
-        hits, products = hard_negatives.search_shard(shard, probes, 4000, False, Shape(leaf_rows=32))
+        shape = Shape(leaf_rows=32)
+        hits, products = hard_negatives.search_shard(shard, probes, 4000, False, shape)
         assert len(hits) == ((scores >= low) & (scores <= high)).sum() > 0
         assert products < 0.5 * scores.size
 

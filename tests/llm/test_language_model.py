@@ -9,7 +9,7 @@ from lakeprep.llm.language_model import score_texts
 from tests.llm.corpus import ODD_TEXTS, prose, texts, with_clutter, words_of
 from tests.support import rows_of
 
-DEPTH = 3
+DEPTH = 5
 
 
 def decisions(text: str | None) -> Counter:

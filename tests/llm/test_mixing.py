@@ -1,3 +1,5 @@
+import math
+import random
 from collections import Counter
 from itertools import cycle
 
@@ -73,3 +75,24 @@ def test_odd_rows_have_their_sizes_and_keep_their_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "", "a")], [(1, "not wanted", "b")]])
 def test_nothing_to_take_gives_an_empty_mix(spark, rows):
     assert mix_sources(frame(spark, SCHEMA, rows), named_weights({"a": 1})).isEmpty()
+
+
+def test_targets_and_copies_equal_a_plain_recomputation_on_uneven_sources(spark):
+    draw, names = random.Random(0), [*"abcdefgh", None]
+    sources = draw.choices(names, [2**n for n in range(9)], k=3000)
+    rows = [(n, "w " * draw.randrange(40), source) for n, source in enumerate(sources)]
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text.split())
+    weights, targets = dict(zip((name for name in names if name in sizes), cycle([5, 2, 1]))), {}
+    while weights:
+        level = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        above = [name for name in weights if weights[name] * level > 3 * sizes[name]]
+        for name in above or list(weights):
+            targets[name] = min(weights.pop(name) * level, 3 * sizes[name])
+
+    for row in plan_mix(frame(spark, SCHEMA, rows), cycled_weights([5, 2, 1])).collect():
+        rate = targets[row.source] / sizes[row.source]
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
+        assert row.copies in (math.floor(rate), math.ceil(rate))

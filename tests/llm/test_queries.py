@@ -1,13 +1,17 @@
 """The ready-made jobs on the sample tables."""
 
 import hashlib
+import math
 import re
 import zlib
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import tiktoken
 
-from lakeprep.llm import queries
+from lakeprep.llm import bpe, queries
+from tests.llm.corpus import words_of
 from tests.support import assert_matches_sql, assert_same_rows, data_dir
 
 SAMPLE = data_dir("sf0.01")
@@ -71,3 +75,27 @@ def test_classifiers_are_right_on_held_out_labels(spark, job, label):
     held_out = [known for known in records("labels") if verdicts[known["doc_id"]].held_out]
     right = [verdicts[known["doc_id"]].predicted == known[label] for known in held_out]
     assert sum(right) >= 0.93 * len(right)
+
+
+def test_token_counts_and_digests_are_those_of_tiktoken(spark):
+    own, expected = bpe.read_vocabulary(queries.VOCABULARY_FILE), []
+    options = {"pat_str": own.pattern, "mergeable_ranks": own.ranks, "special_tokens": {}}
+    encoding = tiktoken.Encoding("own", **options)
+    for doc in records("documents"):
+        ids = encoding.encode_ordinary(doc["text"])
+        digest = hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        expected.append((doc["doc_id"], len(ids), digest))
+    assert_same_rows(queries.tokenize_documents(spark, SAMPLE).drop("decoded_sha256"), expected)
+
+
+def test_the_language_model_job_counts_words_as_a_plain_pass_does(spark):
+    tokens = {doc["doc_id"]: [*words_of(doc["text"]), None] for doc in records("documents")}
+    held_out = {number: zlib.crc32(b"%d" % number) % 7 == 2 for number in tokens}
+    counts = Counter(token for n, own in tokens.items() if not held_out[n] for token in own)
+    total, expected = counts.total(), []
+    for number, own in tokens.items():
+        base = sum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in own)
+        known = sum(token in counts for token in own)
+        expected.append((number, held_out[number], len(own), known, total, base))
+    names = "doc_id held_out n_tokens n_known train_tokens base_score".split()
+    assert_same_rows(queries.score_with_language_model(spark, SAMPLE).select(names), expected)

@@ -54,7 +54,8 @@ def test_files_on_disk_give_the_same_and_are_all_closed(tmp_path):
         return opened[-1]
 
     symbols, lengths = np.random.default_rng(0).integers(5, size=600), np.full(30, 20)
-    on_disk, in_memory = suffix_array(symbols, lengths, new_file, 16), suffix_array(symbols, lengths)
+    on_disk = suffix_array(symbols, lengths, new_file, block_rows=16)
+    in_memory = suffix_array(symbols, lengths)
     assert all((vars(on_disk)[name] == own).all() for name, own in vars(in_memory).items())
     assert all(file.closed for file in opened)
 
