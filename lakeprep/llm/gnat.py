@@ -15,10 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lakeprep.llm.vectors import MAX_SCORE, rough_products
-
-# Distances come from differences of squares, which costs up to half of a double's digits.
-_MARGIN = 1e-6
+from lakeprep.llm.vectors import MARGIN, MAX_SCORE, distances_between, far_apart, lifted
 
 
 @dataclass(frozen=True)
@@ -55,9 +52,8 @@ class Tree:
     nodes: list[Node]
 
     def lift(self, vectors: np.ndarray) -> np.ndarray:
-        """The vectors with the coordinate in front that gives them the sphere's radius."""
-        rest = self.radius**2 - np.square(vectors).sum(axis=1)
-        return np.column_stack([np.sqrt(np.maximum(rest, 0)), vectors])
+        """The vectors as points on the tree's sphere."""
+        return lifted(vectors, self.radius)
 
     def descend(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each node that lifted points pass: its number, those points, their split distances."""
@@ -65,7 +61,7 @@ class Tree:
         while waiting:
             number, members = waiting.pop()
             node = self.nodes[number]
-            distances = _distances(points[members], node.splits)
+            distances = distances_between(points[members], node.splits)
             yield number, members, distances
             nearest = distances.argmin(axis=1)
             inner = [place for place in np.unique(nearest) if node.branches[place] >= 0]
@@ -82,7 +78,7 @@ class Tree:
         """Each leaf that may hold a point in some windows, with those windows; near ones first."""
         queries = np.column_stack([np.zeros(len(windows.vectors)), windows.vectors])
         squares = np.square(queries).sum(axis=1) + self.radius**2
-        margins = _MARGIN * (np.sqrt(squares) + 1)
+        margins = MARGIN * (np.sqrt(squares) + 1)
 
         def distance_at(rows: np.ndarray, scores: np.ndarray, unbounded: float) -> np.ndarray:
             distances = np.sqrt(np.maximum(squares[rows] - 2.0 * scores[rows], 0))
@@ -108,7 +104,7 @@ class Tree:
             far, alive = np.full_like(near, np.inf), np.ones(near.shape, bool)
             for place, split in enumerate(node.splits):
                 asking = np.flatnonzero(alive[place])
-                distance = _distances(split[None], queries[rows[asking]])
+                distance = distances_between(split[None], queries[rows[asking]])
                 least, most = node.least[place, :, None], node.most[place, :, None]
                 closest = np.maximum(near[:, asking], np.maximum(distance - most, least - distance))
                 farthest = np.minimum(far[:, asking], distance + most)
@@ -131,8 +127,8 @@ def build(
     points, leaves, groups = tree.lift(vectors), [], [np.arange(len(vectors))]
     for members in groups:
         own = points[members]
-        splits = _far_apart(own, min(degree, max(2, -(-2 * len(own) // leaf_size))))
-        distances = _distances(own, splits)
+        splits = far_apart(own, min(degree, max(2, -(-2 * len(own) // leaf_size))))
+        distances = distances_between(own, splits)
         nearest, branches = distances.argmin(axis=1), []
         for part in (members[nearest == place] for place in range(len(splits))):
             is_leaf = len(part) <= leaf_size or len(part) == len(members)
@@ -150,17 +146,3 @@ def distance_ranges(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own = distances[nearest == branch]
         least[:, branch], most[:, branch] = own.min(axis=0), own.max(axis=0)
     return least, most
-
-
-def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` different points, each the farthest from those chosen before it."""
-    chosen, gaps = [0], np.linalg.norm(points - points[0], axis=1)
-    while len(chosen) < count and gaps.max() > 0:
-        chosen.append(gaps.argmax())
-        gaps = np.minimum(gaps, np.linalg.norm(points - points[chosen[-1]], axis=1))
-    return points[chosen]
-
-
-def _distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    squares = np.square(first).sum(axis=1)[:, None] + np.square(second).sum(axis=1)
-    return np.sqrt(np.maximum(squares - 2 * rough_products(first, second), 0))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column
-from lakeprep.llm import gnat
+from lakeprep.llm import gnat, shards
 from lakeprep.llm.batches import slices, with_computed
 from lakeprep.llm.vectors import (
     MAX_SCORE,
@@ -31,8 +31,8 @@ from lakeprep.llm.vectors import (
     checked_score,
     exact_products,
     is_usable,
+    outline,
 )
-from lakeprep.operators.skew import join_lookup
 from lakeprep.sources.scratch import materialize
 
 # An anchor's ``version`` tells it from another row with the same id. ``slot`` numbers its windows.
@@ -113,23 +113,17 @@ def mine_hard_negatives(
 def build_index(rows: DataFrame, shape: Shape = Shape()) -> Index:
     """Index all of the different rows of ``id``, ``label`` (text) and ``vector``."""
     rows = materialize(rows, "vectors")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    count, radius = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
-    place = F.xxhash64("id", "label", "vector")
-    sample = as_matrix(rows.orderBy(place).limit(shape.sample_size).toArrow()["vector"])
+    count, radius, sample = outline(rows, shape.sample_size)
     # A cell drawn around fewer sampled rows than a node has branches would say little.
     per_cell = max(shape.degree, len(sample) * shape.shard_rows // max(count, 1))
-    sample = sample if count else np.zeros((1, 0))
-    top, _ = gnat.build(sample, shape.degree, per_cell, radius or 0.0)
+    top, _ = gnat.build(sample, shape.degree, per_cell, radius)
 
     broadcast = rows.sparkSession.sparkContext.broadcast
     top = broadcast(_with_true_ranges(broadcast(top), rows))
     placed = materialize(_with_cell(rows, top, lifted=True), "cells")
     parts = F.ceil(F.count("*") / shape.shard_rows).alias("parts")
     cells = materialize(placed.groupBy("cell").agg(parts), "parts")
-    # There are no more cells than sampled rows.
-    sharded = placed.join(F.broadcast(cells), "cell").withColumn("part", F.pmod(place, "parts"))
-    return Index(top, sharded.drop("parts"), cells, shape)
+    return Index(top, shards.with_part(placed, cells, F.xxhash64("vector", "id")), cells, shape)
 
 
 def search(index: Index, probes: DataFrame, k: int, same_label: bool) -> DataFrame:
@@ -139,9 +133,7 @@ def search(index: Index, probes: DataFrame, k: int, same_label: bool) -> DataFra
     and the ``score`` of the row.
     """
     homed = _with_cell(probes, index.top, lifted=False)
-    homed = homed.join(F.broadcast(index.cells), "cell", "left")
-    homed = homed.withColumn("part", F.pmod(F.xxhash64(*_ANCHOR), "parts")).drop("parts")
-    homed = materialize(homed, "homes")
+    homed = materialize(shards.with_part(homed, index.cells, F.xxhash64(*_ANCHOR)), "homes")
     first = materialize(_search_shards(index, homed, k, same_label), "first-hits")
 
     full = first.groupBy(*_ANCHOR, "slot")
@@ -171,15 +163,11 @@ def route(index: Index, probes: DataFrame) -> DataFrame:
             for cell, rows in top.value.walk(windows):
                 for owner in np.unique(owners[rows]).tolist():
                     cells[owner].append(cell)
-            yield batch.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
+            yield batch.append_column("reached", pa.array(cells, pa.list_(pa.int64())))
 
-    home = F.struct("cell", "part").alias("home")
-    probes = probes.select(*_ANCHOR, "label", "windows", home, "vector")
-    schema = probes.withColumn("cells", F.lit(None).cast("array<long>")).schema
-    reached = materialize(probes.mapInArrow(reach, schema), "routes")
-    reached = reached.withColumn("cell", F.explode("cells")).join(F.broadcast(index.cells), "cell")
-    sent = reached.withColumn("part", _each_below(F.col("parts")))
-    return sent.where(~F.col("home").eqNullSafe(home)).drop("cells", "parts", "home")
+    probes = probes.select(*_ANCHOR, *shards.SHARD, "label", "windows", "vector")
+    schema = probes.withColumn("reached", F.lit(None).cast("array<long>")).schema
+    return shards.to_other_shards(probes.mapInArrow(reach, schema), index.cells)
 
 
 def search_shard(
@@ -223,20 +211,12 @@ def search_shard(
 
 
 def _search_shards(index: Index, sent: DataFrame, k: int, same_label: bool) -> DataFrame:
-    """Let each shard answer the probes sent to it. A shard that nobody asks isn't searched."""
-    shard, shape = ["cell", "part"], index.shape
+    shape, fields = index.shape, ", ".join(f"{name} long" for name in _HITS)
 
     def answer(rows: pa.Table, probes: pa.Table) -> pa.Table:
         return search_shard(rows, probes, k, same_label, shape)[0]
 
-    blocks = F.ceil(F.count("*") / shape.block_anchors).alias("blocks")
-    demand = materialize(sent.groupBy(shard).agg(blocks), "demand")
-    rows = join_lookup(index.rows, demand, shard).withColumn("block", _each_below(F.col("blocks")))
-    probes = join_lookup(sent, demand, shard)
-    probes = probes.withColumn("block", F.pmod(F.xxhash64("version", "id"), "blocks"))
-    # New aliases, as the two sides of a cogroup must not share a column.
-    rows, probes = (side.toDF(*side.columns).groupBy(*shard, "block") for side in (rows, probes))
-    return rows.cogroup(probes).applyInArrow(answer, ", ".join(f"{name} long" for name in _HITS))
+    return shards.ask(index.rows, sent, shape.block_anchors, answer, fields)
 
 
 def _with_true_ranges(top: Broadcast, rows: DataFrame) -> gnat.Tree:
@@ -296,7 +276,3 @@ def _usable(rows: DataFrame, id_col: str, label_col: str, vector_col: str) -> Da
         column(vector_col).cast("array<double>").alias("vector"),
     )
     return named.dropna().where(is_usable(F.col("vector"))).distinct()
-
-
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))

@@ -6,8 +6,10 @@ vector, its distance to the page's parent and, unless it is a leaf's, the radius
 child page. Pages are visited best first. An entry that the stored distances rule out costs no
 product, and a page that its radius rules out isn't opened.
 
-The index is a table with one row per page, dealt over shards of bounded size by a hash of the id.
-Each block of queries meets each shard, and the shards' winners are merged. Scores are exact 64-bit
+The root page is broadcast. Its entries come from a bounded sample, and each covers a cell: all rows
+to which it is nearest. The other pages are rows of a table, a tree for each shard of a cell. A
+query first asks one shard of its nearest cell. The hits there bound how far it need look, and it
+then goes only to the cells whose covering radius reaches that far. Scores are exact 64-bit
 integers; floating point is used only for bounds, with a margin.
 
 Vectors hold whole numbers of any magnitude; see ``vectors``. A row takes no part if its id or
@@ -16,32 +18,70 @@ vector is null, or if a component is null or not finite.
 
 import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeprep.functions.columns import column
+from lakeprep.llm import shards
+from lakeprep.llm.batches import slices, with_computed
 from lakeprep.llm.vectors import (
+    MARGIN,
     MIN_SCORE,
     NO_SCORE,
     as_matrix,
     checked_score,
+    distances_between,
     exact_products,
+    far_apart,
     is_usable,
+    lifted,
+    outline,
     rough_products,
 )
 from lakeprep.sources.scratch import materialize
 
-# ``targets`` are row ids in a leaf and child pages elsewhere. Page 0 is the root.
+# ``targets`` are row ids in a leaf and child pages elsewhere. Page 0 is a shard's top.
 PAGES = (
-    "shard long, page long, is_leaf boolean, length double, targets array<long>, "
+    "cell long, part long, page long, is_leaf boolean, length double, targets array<long>, "
     "vectors array<array<double>>, parent_distances array<double>, radii array<double>"
 )
-_HITS = "query_id long, version long, vec_id long, score long"
+_QUERY = ["id", "version"]
+_HITS = "id long, version long, vec_id long, score long"
+# Smaller cells are easier to rule out, but each should stand for several sampled rows.
+_CELLS_PER_SHARD, _SAMPLES_PER_CELL = 4, 8
+
+
+@dataclass(frozen=True)
+class Root:
+    """The lifted routing objects of the cells, their covering radii, and the vectors' length."""
+
+    points: np.ndarray
+    radii: np.ndarray
+    length: float
+
+    def reached(self, queries: np.ndarray, floors: np.ndarray) -> list[np.ndarray]:
+        """For each query, the cells that may hold a row with a score of at least its floor."""
+        squares = np.square(queries).sum(axis=1) + self.length**2
+        reach = np.sqrt(np.maximum(squares - 2.0 * floors, 0)) + MARGIN * (np.sqrt(squares) + 1)
+        reach[floors <= MIN_SCORE] = np.inf
+        gaps = distances_between(lifted(queries, 0), self.points) - self.radii
+        return [np.flatnonzero(near) for near in gaps <= reach[:, None]]
+
+
+@dataclass(frozen=True)
+class Index:
+    """The broadcast ``root``, each cell's number of ``parts``, and the pages of all shards."""
+
+    root: Broadcast
+    cells: DataFrame
+    pages: DataFrame
 
 
 def build_index(
@@ -50,8 +90,12 @@ def build_index(
     vector_col: str = "vector",
     shard_rows: int = 16_384,
     page_size: int = 64,
-) -> DataFrame:
-    """The pages of one M-tree for each shard of about ``shard_rows`` rows. All rows are indexed."""
+    sample_size: int = 16_384,
+) -> Index:
+    """Index all rows, in shards of at most about ``shard_rows``.
+
+    The root's entries are chosen among ``sample_size`` rows, which doesn't change any result.
+    """
     if page_size < 2:
         raise ValueError("a page must hold at least two entries")
     schema = to_arrow_schema(StructType.fromDDL(PAGES))
@@ -59,29 +103,40 @@ def build_index(
     def load(key: tuple, shard: pa.Table) -> pa.Table:
         ids, vectors = np.repeat(shard["id"], shard["count"]), as_matrix(shard["vector"])
         pages = bulk_load(ids, np.repeat(vectors, shard["count"], axis=0), page_size)
-        return pa.Table.from_pylist([page | {"shard": key[0].as_py()} for page in pages], schema)
-
-    usable = _usable(rows, id_col, vector_col)
-    shards = max(1, -(-rows.count() // shard_rows))
-    # Copies of a row are numbered in turn, so that even a much repeated row spreads over shards.
-    counted = usable.groupBy("id", "vector").count()
-    parts = F.ceil(F.col("count") / page_size)
-    counted = counted.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).select(
-        "id",
-        "vector",
-        F.least(F.col("count") - F.col("part") * page_size, F.lit(page_size)).alias("count"),
-        F.pmod(F.xxhash64("id", "vector", "part"), F.lit(shards)).alias("shard"),
-    )
-    return materialize(counted.groupBy("shard").applyInArrow(load, PAGES), "index")
+        place = {name: value.as_py() for name, value in zip(("cell", "part"), key)}
+        return pa.Table.from_pylist([page | place for page in pages], schema)
+
+    # Copies of a row go in bunches, so that even a much repeated row spreads over shards.
+    counted = _usable(rows, id_col, vector_col).groupBy("id", "vector").count()
+    bunch = F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") / page_size) - 1))
+    size = F.least(F.col("count") - F.col("bunch") * page_size, F.lit(page_size))
+    counted = materialize(counted.withColumn("bunch", bunch).withColumn("count", size), "vectors")
+
+    count, length, sample = outline(counted, sample_size)
+    wanted = min(_CELLS_PER_SHARD * count // shard_rows, len(sample) // _SAMPLES_PER_CELL)
+    points = far_apart(lifted(sample, length), wanted)
+    root = Root(points, np.zeros(len(points)), length)
+    broadcast = rows.sparkSession.sparkContext.broadcast
+    placed = materialize(_with_cell(counted, broadcast(root), length), "cells")
+    parts = F.ceil(F.sum("count") / shard_rows).alias("parts")
+    covering = F.max("distance").alias("radius")
+    cells = materialize(placed.groupBy("cell").agg(parts, covering), "root")
+    for cell, _, radius in cells.collect():
+        root.radii[cell] = radius
+
+    cells = cells.drop("radius")
+    sharded = shards.with_part(placed, cells, F.xxhash64("id", "vector", "bunch"))
+    pages = sharded.groupBy(shards.SHARD).applyInArrow(load, PAGES)
+    return Index(broadcast(root), cells, materialize(pages, "index"))
 
 
 def top_k(
-    index: DataFrame,
+    index: Index,
     queries: DataFrame,
     k: int = 10,
     id_col: str = "vec_id",
     vector_col: str = "vector",
-    block_rows: int = 2048,
+    block_rows: int = 8192,
 ) -> DataFrame:
     """Each query's ``k`` best rows as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -100,27 +155,39 @@ def top_k(
         found = [own[row], block["version"].to_numpy()[row], ids[row, rank], scores[row, rank]]
         return pa.Table.from_arrays(found, schema=schema)
 
-    asked = materialize(_usable(queries, id_col, vector_col).distinct(), "queries")
-    blocks = max(1, -(-asked.count() // block_rows))
-    last_shard = index.agg(F.max("shard")).first()[0] or 0
-    asked = asked.withColumn("version", F.xxhash64("vector")).withColumns(
-        {
-            "shard": _each_below(last_shard + 1),
-            "block": F.pmod(F.xxhash64("id", "version"), F.lit(blocks)),
-        }
-    )
-    pages = index.withColumn("block", _each_below(blocks))
-    hits = pages.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    order = Window.partitionBy("query_id", "version").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.applyInArrow(answer, _HITS).withColumn("rank", F.row_number().over(order))
-    score = checked_score(F.col("score")).alias("score")
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", score)
+    asked = _usable(queries, id_col, vector_col).distinct()
+    asked = _with_cell(asked.withColumn("version", F.xxhash64("vector")), index.root, radius=0)
+    asked = materialize(shards.with_part(asked, index.cells, F.xxhash64(*_QUERY)), "queries")
+    first = materialize(shards.ask(index.pages, asked, block_rows, answer, _HITS), "first-hits")
+    floor = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    bounded = asked.join(first.groupBy(_QUERY).agg(floor), _QUERY, "left")
+    rest = shards.ask(index.pages, route(index, bounded), block_rows, answer, _HITS)
+
+    order = Window.partitionBy(_QUERY).orderBy(F.desc("score"), "vec_id")
+    ranked = first.union(rest).withColumn("rank", F.row_number().over(order))
+    query, score = F.col("id").alias("query_id"), checked_score(F.col("score")).alias("score")
+    return ranked.where(F.col("rank") <= k).select(query, "rank", "vec_id", score)
+
+
+def route(index: Index, queries: DataFrame) -> DataFrame:
+    """Each query with every shard but its own that may hold a score of at least its ``floor``."""
+    root = index.root
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            floors = batch["floor"].fill_null(MIN_SCORE).to_numpy()
+            cells = root.value.reached(as_matrix(batch["vector"]), floors)
+            yield batch.append_column("reached", pa.array(cells, pa.list_(pa.int64())))
+
+    queries = queries.select(*_QUERY, *shards.SHARD, "floor", "vector")
+    schema = queries.withColumn("reached", F.lit(None).cast("array<long>")).schema
+    return shards.to_other_shards(queries.mapInArrow(reach, schema), index.cells)
 
 
 def bulk_load(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> list[dict]:
     """The pages of a balanced tree over the vectors."""
     length = float(np.sqrt(np.square(vectors, dtype=float).sum(axis=1).max()))
-    points, pages = _lifted(vectors, length), []
+    points, pages = lifted(vectors, length), []
 
     def distances(members: np.ndarray, centre: int) -> np.ndarray:
         return np.linalg.norm(points[members] - points[centre], axis=1)
@@ -166,7 +233,7 @@ def search(
     """
     pages = pages.sort_by("page")
     lifted_squares = np.square(queries, dtype=float).sum(axis=1) + pages["length"][0].as_py() ** 2
-    margin = 1e-6 * np.sqrt(lifted_squares) + 1e-6
+    margin = MARGIN * (np.sqrt(lifted_squares) + 1)
     best_ids = np.zeros((len(queries), k), np.int64)
     best = np.full((len(queries), k), NO_SCORE)
 
@@ -215,10 +282,11 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return named.toDF("id", "vector").dropna().where(is_usable(F.col("vector")))
 
 
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _with_cell(rows: DataFrame, root: Broadcast, radius: float) -> DataFrame:
+    """Add the nearest ``cell`` of each vector, lifted to this radius, and its ``distance``."""
 
+    def compute(lists: pa.Array) -> list[pa.Array]:
+        distances = distances_between(lifted(as_matrix(lists), radius), root.value.points)
+        return [pa.array(distances.argmin(axis=1)), pa.array(distances.min(axis=1))]
 
-def _lifted(vectors: np.ndarray, length: float) -> np.ndarray:
-    squares = np.square(vectors, dtype=float).sum(axis=1)
-    return np.column_stack([vectors, np.sqrt(np.maximum(length**2 - squares, 0))])
+    return with_computed(rows, F.col("vector"), "cell long, distance double", lambda: compute)

@@ -7,13 +7,15 @@ exact up to 2**53. Shorter vectors count as padded with zeros.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Scores beyond a long's range are held at these two, which keeps them in order with all others.
 MAX_SCORE = np.iinfo(np.int64).max - 1
 MIN_SCORE = -MAX_SCORE
 NO_SCORE = MIN_SCORE - 1
+# Distances come from differences of squares, which costs up to half of a double's digits.
+MARGIN = 1e-6
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -59,6 +61,41 @@ def exact_products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scores
 
 
+def lifted(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """The vectors with the coordinate in front that gives them this length; 0 if they have it.
+
+    Among lifted points, a larger inner product with a query then means a smaller distance from it.
+    A query gets the coordinate 0, as it does with the radius 0.
+    """
+    rest = radius**2 - np.square(vectors, dtype=float).sum(axis=1)
+    return np.column_stack([np.sqrt(np.maximum(rest, 0)), vectors])
+
+
+def distances_between(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The Euclidean distance of each row of ``first`` from each of ``second``."""
+    squares = np.square(first).sum(axis=1)[:, None] + np.square(second).sum(axis=1)
+    return np.sqrt(np.maximum(squares - 2 * rough_products(first, second), 0))
+
+
+def far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` different points, each the farthest from those chosen before it."""
+    chosen, gaps = [0], np.linalg.norm(points - points[0], axis=1)
+    while len(chosen) < count and gaps.max() > 0:
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, np.linalg.norm(points - points[chosen[-1]], axis=1))
+    return points[chosen]
+
+
+def outline(rows: DataFrame, sample_size: int) -> tuple[int, float, np.ndarray]:
+    """The number of rows, the greatest length of a ``vector``, and a sample that is never empty."""
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    count, radius = rows.agg(F.count("*"), F.sqrt(F.max(square))).first()
+    if not count:
+        return 0, 0.0, np.zeros((1, 0))
+    sample = rows.orderBy(F.xxhash64(*rows.columns)).limit(sample_size).select("vector")
+    return count, radius, as_matrix(sample.toArrow()["vector"])
+
+
 def checked_score(score: Column) -> Column:
     """The score, or an error if it stands for one that no long can hold."""
     error = F.raise_error("an inner product in the result exceeds 64 bits; use a smaller scale")

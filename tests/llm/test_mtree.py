@@ -65,3 +65,17 @@ def test_large_vectors_take_part_and_only_a_returned_score_may_not_overflow(spar
     assert_same_rows(mtree.top_k(index, asked, 3), brute_force(rows, rows[:4], 3))
     with pytest.raises(SPARK_ERRORS, match="exceeds 64 bits"):
         mtree.top_k(index, asked, 4).collect()
+
+
+def test_queries_skip_most_shards_of_clustered_vectors(spark, monkeypatch):
+    draw = np.random.default_rng(1)
+    centres = draw.normal(size=(40, 16))
+    vectors = centres[draw.integers(40, size=4000)] + draw.normal(scale=0.03, size=(4000, 16))
+    vectors = (1000 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.int64)
+    rows, sent, route = list(enumerate(vectors.tolist())), [], mtree.route
+    monkeypatch.setattr(mtree, "route", lambda *args: sent.append(route(*args)) or sent[0])
+
+    index = mtree.build_index(frame(spark, VECTORS, rows), shard_rows=400)
+    found = mtree.top_k(index, frame(spark, VECTORS, rows[:50]), 5)
+    assert_same_rows(found, brute_force(rows, rows[:50], 5))
+    assert sent[0].count() < 0.05 * 50 * index.pages.where("page = 0").count()
