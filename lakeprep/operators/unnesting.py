@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from lakeprep.functions.json_text import json_elements, json_fields, json_kind
 from lakeprep.functions.schemas import as_schema
-from lakeprep.operators.discovery import json_objects
 
 # The keys that lead to a value, with ``None`` for each array that is entered.
 Path = tuple[str | None, ...]
@@ -44,21 +43,21 @@ class FlatTable:
     values: Mapping[str, tuple[Path, str]]
 
 
-def plan_tables(lines: DataFrame, max_paths: int = MAX_PATHS) -> list[FlatTable]:
-    """The tables of every ``feed``, from all its lines that are JSON objects.
+def plan_tables(documents: DataFrame, max_paths: int = MAX_PATHS) -> list[FlatTable]:
+    """The tables of every ``feed``, from the variant ``document`` of each of its objects.
 
-    Tasks reduce their lines to the different paths, and only those are collected. Finding more
+    Tasks reduce their documents to the different paths, and only those are collected. Finding more
     than ``max_paths`` of them is an error.
     """
     feeds: dict[str, dict[Path, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for feed, path, kind in _leaves(lines, max_paths):
+    for feed, path, kind in _leaves(documents, max_paths):
         feeds[feed][path].add(kind)
     return [table for feed in sorted(feeds) for table in _tables_of(feed, feeds[feed])]
 
 
-def table_rows(lines: DataFrame, table: FlatTable) -> DataFrame:
-    """The rows of one table, from the lines of its feed, without a shuffle."""
-    rows = json_objects(lines).select("line_id", F.col("document").alias("value"))
+def table_rows(documents: DataFrame, table: FlatTable) -> DataFrame:
+    """The rows of one table, from the documents of its feed, without a shuffle."""
+    rows = documents.select("line_id", F.col("document").alias("value"))
     value, positions = F.col("value"), []
     for step in table.path:
         if step is None:
@@ -111,7 +110,7 @@ def path_text(path: Path) -> str:
     return "".join("[]" if step is None else f".{step}" for step in path)[1:]
 
 
-def _leaves(lines: DataFrame, max_paths: int) -> set[tuple[str, Path, str]]:
+def _leaves(documents: DataFrame, max_paths: int) -> set[tuple[str, Path, str]]:
     """Each feed's paths to values with nothing in them, with the kinds found there."""
     value, child = F.col("value"), F.col("child")
     no_key = F.lit(None).cast("string").alias("key")
@@ -124,7 +123,7 @@ def _leaves(lines: DataFrame, max_paths: int) -> set[tuple[str, Path, str]]:
     deeper = F.when(child.isNull(), F.col("path")).otherwise(F.array_append("path", child["key"]))
 
     root = F.array().cast("array<string>").alias("path")
-    nodes = json_objects(lines).select("feed", root, F.col("document").alias("value"))
+    nodes = documents.select("feed", root, F.col("document").alias("value"))
     leaves = set()
     while True:
         for _ in range(_LEVELS_PER_JOB):

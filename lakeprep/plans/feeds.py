@@ -10,6 +10,7 @@ from lakeprep.functions.columns import column, folder_name
 from lakeprep.functions.json_text import is_blank
 from lakeprep.functions.schemas import conform
 from lakeprep.operators import unnesting
+from lakeprep.operators.discovery import json_objects
 from lakeprep.operators.parsing import INFERENCE_SETTINGS
 from lakeprep.operators.staging import time_rule, to_staging
 from lakeprep.plans.lake import Lake
@@ -76,20 +77,23 @@ def feed_summaries(spark: SparkSession, lake: Lake) -> DataFrame:
 def unnest_feeds(lines: DataFrame, root: str, max_paths: int = unnesting.MAX_PATHS) -> list[str]:
     """Write each feed's main and child tables as ``root/<feed>/<table>``, and return the folders.
 
-    The lines are split by feed in one pass, so a table's job reads only its own feed. A second run
-    replaces the tables that it finds; the table of an array that has vanished stays as it was.
+    The lines are parsed and split by feed in one pass, so a table's job reads only its own feed and
+    parses nothing. A second run replaces the tables that it finds; the table of an array that has
+    vanished stays as it was.
     """
     spark = lines.sparkSession
-    lines = lines.select("line_id", "line", "feed", folder_name(F.col("feed")).alias("folder"))
-    tables = unnesting.plan_tables(lines, max_paths)
-    folders = dict(lines.select("feed", "folder").distinct().collect())
+    folder = folder_name(F.col("feed")).alias("folder")
+    parsed = json_objects(lines).select("line_id", "feed", "document")
 
     with temporary_folder(spark, "feeds") as split:
-        lines.drop("feed").write.parquet(split, mode="append", partitionBy="folder")
+        parsed.select("*", folder).write.parquet(split, mode="append", partitionBy="folder")
+        documents = spark.read.schema(parsed.schema).parquet(split)
+        tables = unnesting.plan_tables(documents, max_paths)
+        folders = dict(documents.select("feed").distinct().select("feed", folder).collect())
 
         def write(table: unnesting.FlatTable) -> str:
             source = files.join(split, f"folder={folders[table.feed]}")
-            own = spark.read.schema("line_id bigint, line string").parquet(source)
+            own = spark.read.schema(parsed.schema).parquet(source)
             path = files.join(root, folders[table.feed], table.name)
             unnesting.table_rows(own, table).write.parquet(path, mode="overwrite")
             return path

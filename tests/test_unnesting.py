@@ -5,6 +5,7 @@ import json
 import pytest
 
 from lakeprep.operators import unnesting
+from lakeprep.operators.discovery import json_objects
 from lakeprep.plans import feeds
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -89,10 +90,12 @@ def test_feeds_without_objects_give_no_tables(spark, lake):
 
 def test_keys_that_are_data_are_refused_rather_than_cut(spark):
     with pytest.raises(ValueError, match="over 5 paths"):
-        unnesting.plan_tables(feed(spark, [{f"user{n}": n} for n in range(6)]), max_paths=5)
+        documents = json_objects(feed(spark, [{f"user{n}": n} for n in range(6)]))
+        unnesting.plan_tables(documents, max_paths=5)
 
 
 def test_no_table_needs_a_shuffle(spark):
     lines = feed(spark, TRIPS)
-    for table in unnesting.plan_tables(lines):
-        assert "Exchange" not in plan_of(unnesting.table_rows(lines, table))
+    documents = json_objects(lines)
+    for table in unnesting.plan_tables(documents):
+        assert "Exchange" not in plan_of(unnesting.table_rows(documents, table))
