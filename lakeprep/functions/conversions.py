@@ -9,9 +9,11 @@ digits. A value thus reads the same whichever types it has passed through.
 
 import zlib
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakeprep.functions.columns import quote
+from lakeprep.session import verbatim
 
 NESTED_TYPES = (T.StructType, T.ArrayType, T.MapType, T.VariantType)
 
@@ -21,8 +23,14 @@ _NULL_MEMBER = rf",{_STRING}:null|{_STRING}:null,?|({_STRING})"
 
 
 def literal(text: str) -> str:
-    """``text`` as an SQL string, safe from variable substitution too."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+    """``text`` as an SQL string."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def select(rows: DataFrame, *expressions: str) -> DataFrame:
+    """Select SQL expressions whose names come from the data, so that none may act as a variable."""
+    with verbatim(rows.sparkSession, *expressions):
+        return rows.selectExpr(*expressions)
 
 
 def type_sql(data_type: T.DataType) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lakeprep.functions.columns import column
-from lakeprep.functions.conversions import aliased, fields_sql, spelled_apart
+from lakeprep.functions.conversions import aliased, fields_sql, select, spelled_apart
 from lakeprep.vocabulary import ID_COLUMNS, KNOWN_KEYS, YEAR
 
 # Labels rather than quantities: they are compared and counted as they are written.
@@ -73,7 +73,7 @@ def merge_repeated_fields(data_type: T.DataType) -> T.DataType:
 
 def conform(rows: DataFrame, schema: T.StructType | str) -> DataFrame:
     """The rows with exactly the fields of ``schema``, at any depth; missing ones are null."""
-    return rows.selectExpr(*aliased(fields_sql("", rows.schema, as_schema(schema))))
+    return select(rows, *aliased(fields_sql("", rows.schema, as_schema(schema))))
 
 
 def mixed_as_text(rows: DataFrame) -> DataFrame:

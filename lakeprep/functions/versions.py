@@ -69,7 +69,7 @@ def as_written(rows: DataFrame, stored: T.StructType) -> DataFrame:
     columns = _written("", stored, rows.schema)
     if T.StructType([own for own, _ in columns]) == rows.schema.toNullable():
         return rows
-    rows = rows.selectExpr(*sql.aliased({own.name: value for own, value in columns}))
+    rows = sql.select(rows, *sql.aliased({own.name: value for own, value in columns}))
     # The cast is what puts the metadata of nested columns into the files.
     typed = ((column(own.name).cast(own.dataType), own) for own, _ in columns)
     return rows.select([value.alias(own.name, metadata=own.metadata) for value, own in typed])

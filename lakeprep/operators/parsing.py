@@ -88,7 +88,7 @@ def parse_lines(
     named = _named(readable, lines)
     both = ("_typed", sql.struct_sql("_members", slow))
     either = ", ".join(f"CAST({own} AS {sql.type_sql(named)})" for own in both)
-    parsed = parsed.withColumn("_fields", F.expr(f"coalesce({either})"))
+    parsed = sql.select(parsed, "*", f"coalesce({either}) AS _fields")
 
     fields = sql.fields_sql("_fields.", named, _named(wanted, lines))
     if not all(lenient.takes_all(field.dataType) for field in given):
@@ -132,7 +132,7 @@ def _named(schema: T.StructType, lines: DataFrame) -> T.StructType:
 
 def _finished(parsed: DataFrame, lines: DataFrame, fields: dict, is_corrupt: str) -> DataFrame:
     fields = fields | {CORRUPT_RECORD: f"if({is_corrupt}, line, NULL)"}
-    return parsed.selectExpr(*map(quote, _others(lines)), *sql.aliased(fields))
+    return sql.select(parsed, *map(quote, _others(lines)), *sql.aliased(fields))
 
 
 def _others(lines: DataFrame) -> list[str]:

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
@@ -52,6 +52,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, before[key])
 
 
+def verbatim(spark: SparkSession, *texts: str) -> AbstractContextManager[None]:
+    """A block in which SQL holding these texts means what it says, even where it has ``${...}``."""
+    is_needed = any("${" in text for text in texts)
+    return settings(spark, {"spark.sql.variable.substitute": "false"} if is_needed else {})
+
+
 def ship_module(name: str) -> None:
     """Send a module's code along with its tasks, so that executors needn't have this library."""
     cloudpickle.register_pickle_by_value(sys.modules[name])

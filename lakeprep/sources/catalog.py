@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from lakeprep.functions import versions
 from lakeprep.functions.columns import quote
-from lakeprep.session import settings
+from lakeprep.session import settings, verbatim
 from lakeprep.sources import files, zones
 from lakeprep.vocabulary import DATE
 
@@ -53,7 +53,8 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
         _register_files(spark, backing, path, stored)
         _drop(spark, name)
         columns = ", ".join(versions.select_list(stored))
-        spark.sql(f"CREATE VIEW {table} AS SELECT {columns} FROM {table_identifier(backing)}")
+        with verbatim(spark, columns):
+            spark.sql(f"CREATE VIEW {table} AS SELECT {columns} FROM {table_identifier(backing)}")
         return
     if spark.catalog.tableExists(table) and not table_location(spark, name):
         _drop(spark, name)
@@ -97,10 +98,11 @@ def _create_external(
         same_schema = spark.table(table).schema.simpleString() == schema.simpleString()
         if not same_schema or table_location(spark, name) != files.qualified(spark, path):
             _drop(spark, name)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) USING parquet "
-        f"{layout} LOCATION {_literal(spark, path)}"
-    )
+    with verbatim(spark, columns := schema.toDDL()):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+            f"{layout} LOCATION {_literal(spark, path)}"
+        )
 
 
 def _register_files(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:

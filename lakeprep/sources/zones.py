@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from lakeprep.functions import versions
 from lakeprep.functions.columns import column
+from lakeprep.functions.conversions import select
 from lakeprep.functions.schemas import as_schema, conform
 from lakeprep.session import settings
 from lakeprep.sources import files
@@ -250,7 +251,7 @@ def _read(
     with settings(spark, listing_settings(spark)):
         reader = spark.read.schema(fields if is_plain else stored).option("basePath", path)
         rows = reader.parquet(*folders)
-    return rows if is_plain else rows.selectExpr(*versions.select_list(stored, exact))
+    return rows if is_plain else select(rows, *versions.select_list(stored, exact))
 
 
 def _own_attempt() -> dict[str, str]:

@@ -19,7 +19,7 @@ from lakeprep.queries import full_refresh, quality, sql, streams
 from lakeprep.sources import catalog, loads, zones
 from tests.support import assert_matches_sql, assert_same_rows, connect, data_dir, lines, rows_of
 
-KEYS = ["a", "a", "b", "b", "A", "a__v2", "a__kind", "x.`y'"]
+KEYS = ["a", "a", "b", "b", "A", "a__v2", "a__kind", "x.`y'", "${env:HOME}"]
 SCALARS = [None, "", "text", "5", "1.5E3", '{"a":null}', True, 0, -7, 2.5, 2.0, 1e-7, 1e300]
 
 
