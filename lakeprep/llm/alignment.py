@@ -8,11 +8,12 @@ numpy state holds the A and B pointer of every text. Each step emits a link for
 cut where the two tokens end together, advances the pointers, and compacts away the texts that are
 finished. A long text takes part as several lanes that start at cuts, so it doesn't run on alone.
 
-Counting links over the corpus takes one pass, and scoring them another. The most frequent id pairs,
-a bounded number, are broadcast; all others are joined, so that number doesn't change the result.
+Tokenizing costs far more than aligning, so it is done once and stored. Counting links over the
+corpus then takes one pass, and scoring them another. The most frequent id pairs, a bounded number,
+are broadcast; all others are joined, so that number doesn't change the result.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.columns import column
 from lakeprep.llm.batches import Compute, slices, utf8, with_computed
 from lakeprep.llm.text import packed, unpacked
-from lakeprep.llm.token_pairs import TokenizerPair, Tokens
+from lakeprep.llm.token_pairs import TokenCodec, TokenizerPair, Tokens
 from lakeprep.operators.skew import join_lookup
 from lakeprep.sources.scratch import materialize
 
@@ -35,12 +36,25 @@ LANE_TOKENS = 64
 # An A id and a B id share a 64-bit key.
 _B_BITS = 32
 _PENDING_PAIRS = 2_000_000
+_TOKENS = "_token_pair"
 _ALIGNMENT = """a_ids array<int>, b_ids array<int>, links array<struct<a: int, b: int>>,
     cuts array<struct<a: int, b: int>>"""
 _SCORES = """n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long,
     groups string, _rare_pairs array<long>"""
 
 
+@dataclass(frozen=True)
+class Tokenized:
+    """Stored rows with both tokenizations of their texts, and the ``codec`` that reads those."""
+
+    rows: DataFrame
+    codec: TokenCodec
+
+    def computed(self, fields: str, setup: Callable[[], Compute]) -> DataFrame:
+        """The rows with ``fields`` in place of their tokens."""
+        return with_computed(self.rows, F.col(_TOKENS), fields, setup, self.rows.columns[:-1])
+
+
 @dataclass(frozen=True)
 class Links:
     """The links of a batch in order: the places of their tokens, and whether a cut follows.
@@ -83,18 +97,34 @@ def merge_in_lockstep(a: Tokens, b: Tokens, lane_tokens: int = LANE_TOKENS) -> L
     return Links(places, sums - places, (emitted & 1).astype(bool), edges)
 
 
-def align(docs: DataFrame, pair: TokenizerPair, text_col: str = "text") -> DataFrame:
-    """Every row with its ``a_ids`` and ``b_ids``, its ``links`` and its ``cuts``.
+def tokenize(
+    docs: DataFrame, pair: TokenizerPair, text_col: str = "text", keep: list[str] | None = None
+) -> Tokenized:
+    """Encode every row's text with both tokenizers, and store that with the columns ``keep``.
 
-    A link holds the places of its two tokens, from 0. A cut holds the numbers of tokens before it.
     Null and empty texts have no tokens, nor has a text that a tokenizer doesn't spell exactly.
-    Texts of any length are taken whole, each repeated row gets its own result, and an empty table
-    gives an empty one. There is no shuffle.
+    Texts of any length are taken whole, each repeated row counts and gets its own results, and an
+    empty table gives empty ones. There is no shuffle.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(TokenizerPair(pair.byte_level, pair.pieces))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        a, b = shipped.value.encoder.encode(texts)
+        encoder = shipped.value.encoder
+        return [encoder.codec.pack(*encoder.encode(texts))]
+
+    rows = with_computed(docs, utf8(text_col), f"{_TOKENS} binary", lambda: compute, keep)
+    return Tokenized(materialize(rows, "tokens"), pair.encoder.codec)
+
+
+def align(tokenized: Tokenized) -> DataFrame:
+    """Every row with its ``a_ids`` and ``b_ids``, its ``links`` and its ``cuts``.
+
+    A link holds the places of its two tokens, from 0. A cut holds the numbers of tokens before it.
+    """
+    codec = tokenized.codec
+
+    def compute(tokens: pa.Array) -> list[pa.Array]:
+        a, b = codec.unpack(tokens)
         links = merge_in_lockstep(a, b)
         firsts = [_edges(side.counts) for side in (a, b)]
         own = [
@@ -109,15 +139,15 @@ def align(docs: DataFrame, pair: TokenizerPair, text_col: str = "text") -> DataF
             _lists(_edges(links.is_cut)[links.edges], cuts),
         ]
 
-    return with_computed(docs, utf8(text_col), _ALIGNMENT, lambda: compute)
+    return tokenized.computed(_ALIGNMENT, lambda: compute)
 
 
-def count_links(docs: DataFrame, pair: TokenizerPair, text_col: str = "text") -> DataFrame:
+def count_links(tokenized: Tokenized) -> DataFrame:
     """The ``count`` of links for each ``a_id`` and ``b_id`` in all texts, repeated rows included.
 
     ``is_best`` marks the pairs whose count is the highest of their B id, all of them if they tie.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(TokenizerPair(pair.byte_level, pair.pieces))
+    codec = tokenized.codec
 
     def summed(parts: list[pa.Table]) -> pa.Table:
         total = pa.concat_tables(parts).group_by("key", use_threads=False).aggregate([("n", "sum")])
@@ -126,7 +156,7 @@ def count_links(docs: DataFrame, pair: TokenizerPair, text_col: str = "text") ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in slices(batches):
-            a, b = shipped.value.encoder.encode(batch["text"])
+            a, b = codec.unpack(batch[_TOKENS])
             keys = _pair_keys(a, b, merge_in_lockstep(a, b))
             pending.append(pa.table(pc.value_counts(keys).flatten(), ["key", "n"]))
             if sum(map(len, pending)) >= _PENDING_PAIRS:
@@ -134,7 +164,7 @@ def count_links(docs: DataFrame, pair: TokenizerPair, text_col: str = "text") ->
                 pending.clear()
         yield from summed(pending).to_batches() if pending else []
 
-    partial = docs.select(utf8(text_col).alias("text")).mapInArrow(run, "key long, n long")
+    partial = tokenized.rows.select(_TOKENS).mapInArrow(run, "key long, n long")
     ids = F.shiftright("key", _B_BITS).alias("a_id"), (F.col("key") % 2**_B_BITS).alias("b_id")
     counts = materialize(partial.groupBy(*ids).agg(F.sum("n").alias("count")), "links")
     highest = counts.groupBy("b_id").agg(F.max("count").alias("highest"))
@@ -145,38 +175,33 @@ def count_links(docs: DataFrame, pair: TokenizerPair, text_col: str = "text") ->
 
 
 def score_alignments(
-    docs: DataFrame,
-    pair: TokenizerPair,
+    tokenized: Tokenized,
     counts: DataFrame,
-    text_col: str = "text",
-    keep: list[str] | None = None,
     digest_groups: bool = False,
     head_pairs: int = HEAD_PAIRS,
 ) -> DataFrame:
-    """The columns ``keep`` (by default all) of every row, and how usual its alignment is.
+    """Every row, and how usual its alignment is.
 
     ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count its parts. By the ``counts`` from
     ``count_links``, ``count_sum`` adds up its links' counts and ``n_best`` counts the best ones; a
     pair that ``counts`` lacks adds nothing. ``groups`` spells out the ids as ``a1,a2|b1;a3|b2,b3``,
     or with ``digest_groups`` is the SHA-256 of that, which spares storing it.
 
-    A text without tokens gets zeros and an empty ``groups``. Odd rows are treated as in ``align``.
+    A text without tokens gets zeros and an empty ``groups``.
     """
-    broadcast = docs.sparkSession.sparkContext.broadcast
+    codec, broadcast = tokenized.codec, counts.sparkSession.sparkContext.broadcast
     key = (F.shiftleft(F.col("a_id").cast("long"), _B_BITS) + F.col("b_id")).alias("key")
     counts = counts.select(key, "count", "is_best")
     frequent = counts.orderBy(F.desc("count"), "key").limit(head_pairs).toArrow()
     head = broadcast([values.to_numpy() for values in frequent.columns])
-    shipped = broadcast(TokenizerPair(pair.byte_level, pair.pieces))
 
     def setup() -> Compute:
-        encoder, slot_of = shipped.value.encoder, pd.Index(head.value[0]).get_indexer
+        numerals, slot_of = _numerals(codec.id_count), pd.Index(head.value[0]).get_indexer
         # A pair outside the head finds slot -1, which adds nothing.
         count, is_best = (np.append(values, 0) for values in head.value[1:])
-        numerals = _numerals(max(map(len, encoder.spellings)))
 
-        def compute(texts: pa.Array) -> list[pa.Array]:
-            a, b = encoder.encode(texts)
+        def compute(tokens: pa.Array) -> list[pa.Array]:
+            a, b = codec.unpack(tokens)
             links = merge_in_lockstep(a, b)
             keys = _pair_keys(a, b, links)
             slots = slot_of(keys)
@@ -193,7 +218,7 @@ def score_alignments(
 
         return compute
 
-    scored = with_computed(docs, utf8(text_col), _SCORES, setup, keep)
+    scored = tokenized.computed(_SCORES, setup)
     if digest_groups:
         digest = F.when(column("groups") != "", F.sha2("groups", 256)).otherwise("")
         scored = scored.withColumn("groups", digest)

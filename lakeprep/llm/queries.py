@@ -218,8 +218,9 @@ QUALIFY rank <= 5
 def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's tokens under two tokenizers line up, and how usual their links are."""
     docs, pair = table(spark, data_dir, "documents"), TokenizerPair.read(*ALIGNED_TOKENIZERS)
-    counts = alignment.count_links(docs, pair)
-    scored = alignment.score_alignments(docs, pair, counts, keep=["doc_id"], digest_groups=True)
+    tokenized = alignment.tokenize(docs, pair, keep=["doc_id"])
+    counts = alignment.count_links(tokenized)
+    scored = alignment.score_alignments(tokenized, counts, digest_groups=True)
     numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
     return scored.select("doc_id", *numbers, F.col("groups").alias("groups_sha256"))
 

@@ -1,13 +1,14 @@
 """Encoding the same texts with a byte-level BPE and a SentencePiece model, down to token bytes.
 
 Both see a space followed by the text. Where neither tokenizer lets a token run from a word into the
-space after it, texts are cut there and each different word is encoded once per task. Other
+space after it, texts are cut there and only words not met lately are encoded. Other
 tokenizers get whole texts, so the tokens are always those of the libraries themselves.
 """
 
 import json
 import os
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -18,9 +19,10 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-from lakeprep.llm.batches import Memo
-
 PIECE_SPACE = "▁"
+
+_REMEMBERED_WORDS = 200_000
+_LONGEST_REMEMBERED = 32
 # Byte-level BPE writes these bytes as themselves, and the others as the characters from 256 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = {256 + n: byte for n, byte in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
@@ -37,6 +39,40 @@ class Tokens:
     counts: np.ndarray
 
 
+@dataclass(frozen=True)
+class TokenCodec:
+    """Stores both tokenizations of a text as one value: its number of A tokens, then all ids.
+
+    It has each vocabulary's token sizes by id, which is all that aligning needs of a tokenizer.
+    """
+
+    a_sizes: np.ndarray
+    b_sizes: np.ndarray
+
+    @property
+    def id_count(self) -> int:
+        """The size of the larger vocabulary."""
+        return max(len(self.a_sizes), len(self.b_sizes))
+
+    def pack(self, a: Tokens, b: Tokens) -> pa.Array:
+        """One binary value for each text."""
+        kind = np.min_scalar_type(self.id_count - 1)
+        sides = (np.split(own.ids.astype(kind), np.cumsum(own.counts)[:-1]) for own in (a, b))
+        return pa.array([b"".join([len(x).to_bytes(4), x, y]) for x, y in zip(*sides)], pa.binary())
+
+    def unpack(self, packed: pa.Array) -> tuple[Tokens, Tokens]:
+        """The tokens in one or more such values."""
+        kind, values = np.min_scalar_type(self.id_count - 1), packed.to_pylist()
+        texts = [(np.frombuffer(own, kind, offset=4), int.from_bytes(own[:4])) for own in values]
+
+        def tokens(parts: list[np.ndarray], sizes: np.ndarray) -> Tokens:
+            ids = np.concatenate(parts).astype(np.int32)
+            return Tokens(ids, sizes[ids], np.fromiter(map(len, parts), np.int64))
+
+        a, b = [ids[:count] for ids, count in texts], [ids[count:] for ids, count in texts]
+        return tokens(a, self.a_sizes), tokens(b, self.b_sizes)
+
+
 @dataclass(frozen=True)
 class TokenizerPair:
     """The contents of a ``tokenizers`` file with a byte-level BPE (A) and a SentencePiece (B)."""
@@ -65,10 +101,10 @@ class PairEncoder:
         self._a.no_truncation()
         self._a.no_padding()
         self._b = sentencepiece.SentencePieceProcessor(model_proto=pair.pieces)
-        self.spellings = (_entry_bytes(self._a), _piece_bytes(self._b))
-        self._sizes = [np.fromiter(map(len, own), np.int64) for own in self.spellings]
+        self._spellings = pa.array(_entry_bytes(self._a)), pa.array(_piece_bytes(self._b))
+        self.codec = TokenCodec(*(pc.binary_length(own).to_numpy() for own in self._spellings))
         self.by_word = _keeps_words_apart(pair.byte_level) and self._pieces_keep_words_apart()
-        self._encoded = Memo(self._encode)
+        self._recent, self._earlier = {}, {}
 
     def encode(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
         """The tokens of a space and each text, which are given as UTF-8 bytes without nulls.
@@ -83,41 +119,66 @@ class PairEncoder:
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        encoded = [
-            self._encoded[word] if len(word) <= 64 else self._encode(word)
-            for word in words.dictionary.to_pylist()
-        ]
+        a_ids, b_ids = self._remembered(words.dictionary.to_pylist())
 
         which = words.indices.to_numpy()
         text_of_word = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(cuts, edges)))
         is_spelled = np.ones(len(texts), bool)
-        is_spelled[text_of_word[np.array([not a for a, _ in encoded], bool)[which]]] = False
+        is_spelled[text_of_word[(pc.binary_length(a_ids).to_numpy() == 0)[which]]] = False
         wanted = is_spelled[text_of_word]
         which, text_of_word = which[wanted], text_of_word[wanted]
 
-        def tokens(side: int) -> Tokens:
-            packed = pa.array([pair[side] for pair in encoded], pa.large_binary()).take(which)
+        def tokens(of_words: pa.Array, sizes: np.ndarray) -> Tokens:
+            packed = of_words.take(which)
             per_word = pc.binary_length(packed).to_numpy() // 4
             ids = np.frombuffer(packed.buffers()[2] or b"", np.int32, per_word.sum())
             counts = np.bincount(text_of_word, per_word, len(texts)).astype(np.int64)
-            return Tokens(ids, self._sizes[side][ids], counts)
-
-        return tokens(0), tokens(1)
-
-    def _encode(self, word: bytes) -> tuple[bytes, bytes]:
-        """Both id lists of a word that starts with a space, packed; empty if either is inexact."""
-        text = word.decode(errors="replace")
-        a = self._a.encode(text, add_special_tokens=False).ids
+            return Tokens(ids, sizes[ids], counts)
+
+        return tokens(a_ids, self.codec.a_sizes), tokens(b_ids, self.codec.b_sizes)
+
+    def _remembered(self, words: list[bytes]) -> list[pa.Array]:
+        """Like ``_encode``, but from memory for the words that were met lately."""
+        known = list(map(self._recent.get, words))
+        missed = [place for place, ids in enumerate(known) if ids is None]
+        new = [words[place] for place in missed if words[place] not in self._earlier]
+        encoded = dict(zip(new, self._encode(new))) if new else {}
+        for place in missed:
+            word = words[place]
+            known[place] = encoded.get(word) or self._earlier[word]
+            if len(word) <= _LONGEST_REMEMBERED:
+                self._recent[word] = known[place]
+        if len(self._recent) > _REMEMBERED_WORDS:
+            self._recent, self._earlier = {}, self._recent
+        return [pa.array([ids[side] for ids in known], pa.large_binary()) for side in (0, 1)]
+
+    def _encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Both id lists of words that start with a space, packed; empty if either is inexact."""
+        texts = [word.decode(errors="replace") for word in words]
+        a = self._a.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        a_edges = np.searchsorted(a.word_ids, np.arange(len(words) + 1)).astype(np.int32)
         # SentencePiece adds the space itself, but not to an empty text.
-        b = self._b.encode(text[1:]) if text[1:] else [self._b.piece_to_id(PIECE_SPACE)]
-        for ids, spellings in zip((a, b), self.spellings):
-            if b"".join([spellings[n] for n in ids]) != word:
-                return b"", b""
-        return np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()
+        b = self._b.encode([text[1:] for text in texts], num_threads=1)
+        space = [self._b.piece_to_id(PIECE_SPACE)]
+        sides = (
+            pa.ListArray.from_arrays(a_edges, pa.array(a.ids, pa.int32())),
+            pa.array([ids or space for ids in b], pa.list_(pa.int32())),
+        )
+        is_exact, wanted = np.ones(len(words), bool), pa.array(words)
+        for ids, spellings in zip(sides, self._spellings):
+            spelled = pa.ListArray.from_arrays(ids.offsets, spellings.take(ids.values))
+            is_exact &= np.asarray(pc.equal(pc.binary_join(spelled, b""), wanted))
+
+        def packed(ids: pa.ListArray) -> pa.Array:
+            buffers = [None, pa.py_buffer(ids.offsets.to_numpy() * 4), ids.values.buffers()[1]]
+            return pc.if_else(is_exact, pa.Array.from_buffers(pa.binary(), len(ids), buffers), b"")
+
+        return zip(*(packed(ids).to_pylist() for ids in sides))
 
     def _pieces_keep_words_apart(self) -> bool:
-        spaced = b"".join(self.spellings[1][n] for n in self._b.encode(" a  b "))
-        return spaced == b"  a  b " and not any(b" " in p.lstrip(b" ") for p in self.spellings[1])
+        pieces = self._spellings[1].to_pylist()
+        spaced = b"".join(pieces[n] for n in self._b.encode(" a  b "))
+        return spaced == b"  a  b " and not any(b" " in piece.lstrip(b" ") for piece in pieces)
 
 
 def _keeps_words_apart(byte_level: str) -> bool:

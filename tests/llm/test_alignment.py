@@ -86,7 +86,8 @@ def test_bytes_that_are_not_text_have_no_tokens():
 
 
 def test_links_and_cuts_equal_brute_force(spark):
-    aligned = alignment.align(with_clutter(texts(spark, SAMPLES), "links"), PAIR)
+    docs = with_clutter(texts(spark, SAMPLES), "links")
+    aligned = alignment.align(alignment.tokenize(docs, PAIR))
     expected = [
         (n, a, b, *([{"a": i, "b": j} for i, j in pairs] for pairs in (links, cuts)))
         for n, (a, b, links, cuts) in enumerate(map(brute_force, SAMPLES))
@@ -98,17 +99,18 @@ def test_links_and_cuts_equal_brute_force(spark):
 def test_scores_equal_brute_force_however_many_pairs_are_broadcast(spark, head_pairs):
     rows = [*enumerate(SAMPLES), (None, "no id"), (3, "One"), (3, "Another")]
     docs = with_clutter(texts(spark, rows), "n_best", "groups", "key")
-    counts = alignment.count_links(docs, PAIR)
-    scored = alignment.score_alignments(docs, PAIR, counts, head_pairs=head_pairs)
+    tokenized = alignment.tokenize(docs, PAIR)
+    counts = alignment.count_links(tokenized)
+    scored = alignment.score_alignments(tokenized, counts, head_pairs=head_pairs)
     names = "doc_id key n_a n_b n_groups n_links n_best count_sum groups".split()
     expected = zip(rows, scores_by_brute_force([text for _, text in rows]))
     assert_same_rows(scored.select(names), [(row[0], "clutter", *own) for row, own in expected])
 
 
 def test_an_empty_table_gives_an_empty_one(spark):
-    docs = texts(spark, [])
-    assert alignment.align(docs, PAIR).isEmpty()
-    assert alignment.score_alignments(docs, PAIR, alignment.count_links(docs, PAIR)).isEmpty()
+    tokenized = alignment.tokenize(texts(spark, []), PAIR)
+    assert alignment.align(tokenized).isEmpty()
+    assert alignment.score_alignments(tokenized, alignment.count_links(tokenized)).isEmpty()
 
 
 def test_the_job_equals_brute_force_on_the_sample_documents(spark):
