@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column
-from lakeprep.llm.batches import Compute, slices, utf8, with_computed
+from lakeprep.llm.batches import Compute, shipped, slices, utf8, with_computed
 from lakeprep.llm.text import packed, unpacked
 from lakeprep.llm.token_pairs import TokenCodec, TokenizerPair, Tokens
 from lakeprep.operators.skew import join_lookup
@@ -106,10 +106,10 @@ def tokenize(
     Texts of any length are taken whole, each repeated row counts and gets its own results, and an
     empty table gives empty ones. There is no shuffle.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(TokenizerPair(pair.byte_level, pair.pieces))
+    files = shipped(docs.sparkSession, TokenizerPair(pair.byte_level, pair.pieces))
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        encoder = shipped.value.encoder
+        encoder = files.value.encoder
         return [encoder.codec.pack(*encoder.encode(texts))]
 
     rows = with_computed(docs, utf8(text_col), f"{_TOKENS} binary", lambda: compute, keep)

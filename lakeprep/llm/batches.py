@@ -1,13 +1,14 @@
 """Running numpy over a column in Arrow batches of bounded size."""
 
 import gc
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 import lakeprep.llm
@@ -28,6 +29,16 @@ def utf8(text_col: str) -> Column:
     return text_of(text_col).cast("binary")
 
 
+def shipped(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its class, which a plain broadcast would only name."""
+
+    class ByValue:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut so that the last column of each holds about ``SLICE_BYTES``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import column
 from lakeprep.llm import gnat, shards
-from lakeprep.llm.batches import slices, with_computed
+from lakeprep.llm.batches import shipped, slices, with_computed
 from lakeprep.llm.vectors import (
     MAX_SCORE,
     MIN_SCORE,
@@ -118,8 +118,7 @@ def build_index(rows: DataFrame, shape: Shape = Shape()) -> Index:
     per_cell = max(shape.degree, len(sample) * shape.shard_rows // max(count, 1))
     top, _ = gnat.build(sample, shape.degree, per_cell, radius)
 
-    broadcast = rows.sparkSession.sparkContext.broadcast
-    top = broadcast(_with_true_ranges(broadcast(top), rows))
+    top = shipped(rows.sparkSession, _with_true_ranges(top, rows))
     placed = materialize(_with_cell(rows, top, lifted=True), "cells")
     parts = F.ceil(F.count("*") / shape.shard_rows).alias("parts")
     cells = materialize(placed.groupBy("cell").agg(parts), "parts")
@@ -219,8 +218,9 @@ def _search_shards(index: Index, sent: DataFrame, k: int, same_label: bool) -> D
     return shards.ask(index.rows, sent, shape.block_anchors, answer, fields)
 
 
-def _with_true_ranges(top: Broadcast, rows: DataFrame) -> gnat.Tree:
+def _with_true_ranges(sampled: gnat.Tree, rows: DataFrame) -> gnat.Tree:
     """The tree with the distance ranges of all rows in place of those of its sample."""
+    top = shipped(rows.sparkSession, sampled)
 
     def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, seen = top.value, {}
@@ -238,11 +238,11 @@ def _with_true_ranges(top: Broadcast, rows: DataFrame) -> gnat.Tree:
     merged = parts.groupBy("node", "entry").agg(F.min("least"), F.max("most")).toArrow()
     nodes = [
         replace(node, least=np.full_like(node.least, np.inf), most=np.full_like(node.most, -np.inf))
-        for node in top.value.nodes
+        for node in sampled.nodes
     ]
     for number, entry, least, most in zip(*(values.to_pylist() for values in merged.columns)):
         nodes[number].least.flat[entry], nodes[number].most.flat[entry] = least, most
-    return replace(top.value, nodes=nodes)
+    return replace(sampled, nodes=nodes)
 
 
 def _with_cell(rows: DataFrame, top: Broadcast, lifted: bool) -> DataFrame:

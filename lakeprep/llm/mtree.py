@@ -30,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from lakeprep.functions.columns import column
 from lakeprep.llm import shards
-from lakeprep.llm.batches import slices, with_computed
+from lakeprep.llm.batches import shipped, slices, with_computed
 from lakeprep.llm.vectors import (
     MARGIN,
     MIN_SCORE,
@@ -115,9 +115,8 @@ def build_index(
     count, length, sample = outline(counted, sample_size)
     wanted = min(_CELLS_PER_SHARD * count // shard_rows, len(sample) // _SAMPLES_PER_CELL)
     points = far_apart(lifted(sample, length), wanted)
-    root = Root(points, np.zeros(len(points)), length)
-    broadcast = rows.sparkSession.sparkContext.broadcast
-    placed = materialize(_with_cell(counted, broadcast(root), length), "cells")
+    spark, root = rows.sparkSession, Root(points, np.zeros(len(points)), length)
+    placed = materialize(_with_cell(counted, shipped(spark, root), length), "cells")
     parts = F.ceil(F.sum("count") / shard_rows).alias("parts")
     covering = F.max("distance").alias("radius")
     cells = materialize(placed.groupBy("cell").agg(parts, covering), "root")
@@ -127,7 +126,7 @@ def build_index(
     cells = cells.drop("radius")
     sharded = shards.with_part(placed, cells, F.xxhash64("id", "vector", "bunch"))
     pages = sharded.groupBy(shards.SHARD).applyInArrow(load, PAGES)
-    return Index(broadcast(root), cells, materialize(pages, "index"))
+    return Index(shipped(spark, root), cells, materialize(pages, "index"))
 
 
 def top_k(
