@@ -180,3 +180,25 @@ def test_the_rescue_job_equals_a_plain_walk_over_each_line(spark, odd_dir):
         rows = quality.rescue_misfit_values(spark, folder).collect()
         assert len(rows) == len(expected)
         assert {row[:2]: (*row[2:-1], json.loads(row[-1] or "null")) for row in rows} == expected
+
+
+def test_the_footers_alone_hold_the_mapping_of_nested_fields(spark, lake):
+    items = [{"n": 0, "p": [{"a": 1}]}, {"n": 1, "p": [{"a": 2, "a__v2": 3}, {"a": "4"}]}]
+    for item in items:
+        loads.append_load(stage_lines(lines(spark, item)), lake.staging, f"load-{item['n']}")
+    os.remove(f"{lake.staging}/_schema.json")
+    assert objects_of(zones.read_zone(spark, lake.staging, exact=True)) == essence(items)
+
+
+def test_deep_and_wide_objects_and_the_names_of_inner_columns_are_staged(spark, lake):
+    def nested(value, depth: int):
+        return {"k": nested(value, depth - 1)} if depth else value
+
+    inner = dict.fromkeys(["", "line", "_typed", "_members", "_fields", "_rescued", "_load_id"], 1)
+    items = [
+        {"n": 0, "deep": nested(1, 20), "wide": {f"k{n}": n for n in range(300)}} | inner,
+        {"n": 1, "deep": nested("one", 20), "wide": {"k0": "zero"}},
+    ]
+    for item in items:
+        loads.append_load(stage_lines(lines(spark, item)), lake.staging, f"load-{item['n']}")
+    assert objects_of(zones.read_zone(spark, lake.staging, exact=True)) == essence(items)
