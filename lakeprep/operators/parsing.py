@@ -38,6 +38,7 @@ INFERENCE_SETTINGS = {"spark.sql.caseSensitive": "true"}
 # Parquet can't store a struct without fields, so an object that is always {} gets this null one.
 _FILLER = T.StructField("_empty", T.NullType())
 _LONG_DIGITS = 18
+_LONG_INTEGER = T.DecimalType(38, 0)
 
 
 def infer_schema(lines: DataFrame) -> T.StructType:
@@ -150,6 +151,10 @@ def _inferred(lines: DataFrame) -> T.StructType:
     # The answer is a type in SQL, but for one word. Quoted keys are passed over.
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", found)
     schema = merge_repeated_fields(_storable(T.DataType.fromDDL(ddl)))
+    # 1 next to 2.0 is inferred just as an integer of 20 digits is. Only the lines tell them apart.
+    fractional = replaced(schema, _LONG_INTEGER, T.DoubleType())
+    if fractional != schema and lines.where(line.rlike(rf"\d{{{_LONG_DIGITS + 1}}}")).isEmpty():
+        schema = fractional
     return with_text_labels(schema, instead_of=(T.FractionalType, *sql.NESTED_TYPES))
 
 
@@ -161,7 +166,7 @@ def _storable(found: T.DataType) -> T.DataType:
         return T.StructType(fields or [_FILLER])
     if isinstance(found, T.DecimalType):
         is_long_integer = found.scale == 0 and found.precision > _LONG_DIGITS
-        return T.DecimalType(38, 0) if is_long_integer else T.DoubleType()
+        return _LONG_INTEGER if is_long_integer else T.DoubleType()
     return found
 
 

@@ -25,6 +25,10 @@ def test_schema_is_the_union_of_all_lines(spark):
     assert infer_schema(lines(spark, *items)).simpleString() == expected
 
 
+def test_an_integer_beside_a_whole_fraction_is_a_double(spark):
+    assert infer_schema(lines(spark, {"n": 1}, {"n": 2.0})).simpleString() == "struct<n:double>"
+
+
 def test_a_load_leaves_open_the_types_that_it_cannot_know(spark):
     load = lines(
         spark, {"void": None, "list": [], "only": {"x": None}, "some": {"x": None, "y": 1}}
