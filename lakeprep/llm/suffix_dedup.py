@@ -20,6 +20,7 @@ import hashlib
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,8 @@ from lakeprep.sources.scratch import materialize, materialized
 SYMBOL_BYTES = 8
 # A position in a stretch of text and a hash share a 32-bit key.
 _STRETCH = 1 << 16
-_PIECES = "pieces array<struct<anchor: long, digest: binary, start: int, size: int, lead: int>>"
+_NUMBERS = ("start", "size", "lead", "times")
+_PIECES = f"pieces array<struct<anchor: long, digest: binary, {': int, '.join(_NUMBERS)}: int>>"
 _SPANS = "digest binary, first long, last long"
 # Each step's result is stored, so its shuffle files are of no use to a later one.
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -174,7 +176,10 @@ def _repeated_spans(
 
     with materialized(_places(texts, min_bytes, layout.anchor_bytes), "pieces") as everywhere:
         shared = everywhere.groupBy("anchor").agg(F.sum("weight").alias("n")).where("n > 1")
-        places = stored(join_lookup(everywhere, shared, ["anchor"], "semi"), "places")
+        # As in ``join_lookup``, a derived key lets Spark split hot ones. A number sorts faster.
+        key = F.bitwise_not("anchor")
+        places = everywhere.join(shared.select(key.alias("key")), key == F.col("key"), "semi")
+        places = stored(places, "places")
     pieces = stored(_one_copy_each(texts, places), "copies")
 
     spans = []
@@ -190,20 +195,33 @@ def _repeated_spans(
     own = _searched(pieces, min_bytes, layout.collection_bytes)
     spans = stored(own.unionByName(*spans) if spans else own, "repeats")
 
-    placed = places.select("owner", "digest", F.col("start").alias("origin"))
-    moved = ((F.col("origin") + F.col(name)).cast("int").alias(name) for name in ("start", "end"))
-    return join_lookup(placed, spans, ["digest"]).select("owner", *moved)
+    last = F.col("start") + (F.col("times") - 1) * (F.col("size") - min_bytes + 1)
+    placed = places.select("owner", "digest", F.col("start").alias("first"), last.alias("last"))
+    return join_lookup(placed, spans, ["digest"]).selectExpr(
+        "owner", "CAST(first + start AS int) AS start", "CAST(last + end AS int) AS end"
+    )
 
 
 def _places(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """A row for each piece of each text, without its bytes."""
+    """A row for each piece of each text, without its bytes.
+
+    In a periodic stretch, such as a line of dashes, one row stands for a piece that follows itself
+    so many ``times``.
+    """
 
     def described(text: bytes) -> Iterator:
         starts, ends, anchors = cut_pieces(text, min_bytes, anchor_bytes)
-        spans, places = zip(starts.tolist(), ends.tolist()), anchors.tolist()
+        pieces = (text[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+        digests, times = [], []
+        for piece, same in groupby(pieces):
+            digests.append(hashlib.blake2b(piece, digest_size=16).digest())
+            times.append(sum(1 for _ in same))
+        firsts = np.cumsum([0, *times])[:-1]
+        starts, ends, anchors = starts[firsts], ends[firsts], anchors[firsts]
+        places = anchors.tolist()
         yield b"".join([xxhash.xxh3_64_digest(text[at : at + anchor_bytes]) for at in places])
-        yield b"".join([hashlib.blake2b(text[s:e], digest_size=16).digest() for s, e in spans])
-        yield np.stack([starts, ends - starts, (starts - anchors) % SYMBOL_BYTES])
+        yield b"".join(digests)
+        yield np.stack([starts, ends - starts, (starts - anchors) % SYMBOL_BYTES, times])
 
     def compute(values: pa.Array) -> list[pa.Array]:
         anchors, digests, numbers = zip(*map(described, values.to_pylist()))
@@ -212,13 +230,14 @@ def _places(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
         fields = {
             "anchor": np.frombuffer(b"".join(anchors), np.int64),
             "digest": pa.Array.from_buffers(pa.binary(16), offsets[-1], buffers).cast(pa.binary()),
-            **dict(zip(("start", "size", "lead"), np.hstack(numbers).astype(np.int32))),
+            **dict(zip(_NUMBERS, np.hstack(numbers).astype(np.int32))),
         }
         pieces = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         return [pa.ListArray.from_arrays(offsets, pieces)]
 
     cut = with_computed(texts, F.col("text"), _PIECES, lambda: compute, ["owner", "weight"])
-    return cut.select("owner", "weight", F.inline("pieces"))
+    pieces = cut.select("owner", "weight", F.inline("pieces"))
+    return pieces.withColumn("weight", F.col("weight") * F.col("times"))
 
 
 def _one_copy_each(texts: DataFrame, places: DataFrame) -> DataFrame:
@@ -256,10 +275,9 @@ def _merged(spans: DataFrame) -> DataFrame:
     def apart(end: Column, start: Column) -> Column:
         return F.coalesce(end < start, F.lit(True))
 
-    lists = (F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end"))
+    lists = (F.sort_array(F.collect_set(name)).alias(name) for name in ("start", "end"))
     return (
-        spans.distinct()
-        .groupBy("owner")
+        spans.groupBy("owner")
         .agg(*lists)
         .select(
             "owner",
