@@ -8,7 +8,6 @@ texts, and sets all their weights. Scoring is a single pass over whole texts wit
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -197,33 +196,34 @@ def _logistic_fit(table: pa.Table, size: int) -> tuple[np.ndarray, float]:
     """
     labels = table["label"].to_numpy()
     centres = np.pad(list(SEED_WEIGHTS.values()), (0, size - len(SEED_WEIGHTS)))
-    penalties, columns = np.where(centres > 0, 0.0, 0.3), list(_columns(table))
+    penalties = np.where(centres > 0, 0.0, 0.3)
+    terms, all_rows, all_values = _entries_by_term(table)
+    edges = np.searchsorted(terms, np.arange(size + 1))
     weights, bias, stiffness = centres.copy(), SEED_BIAS, 0.002
-    odds = np.full(len(labels), bias)
-    for term, rows, values in columns:
-        odds[rows] += weights[term] * values
+    odds = bias + np.bincount(all_rows, weights[terms] * all_values, len(labels))
 
     for _ in range(60):
         chances = _sigmoid(odds)
         slope = (chances - labels).sum() + 0.1 * (bias - SEED_BIAS)
         step = np.clip(-slope / ((chances * (1 - chances)).sum() + 0.1), -1, 1)
         bias, odds = bias + step, odds + step
-        for term, rows, values in columns:
+        # Most terms have no weight and no pull that outweighs their penalty, and are passed over.
+        pulls = np.bincount(terms, (labels - _sigmoid(odds))[all_rows] * all_values, size)
+        for term in np.flatnonzero((weights > 0) | (pulls > penalties)):
+            rows, values = (own[edges[term] : edges[term + 1]] for own in (all_rows, all_values))
             chances = _sigmoid(odds[rows])
             slope = (chances - labels[rows]) @ values + penalties[term]
             slope += stiffness * (weights[term] - centres[term])
             curvature = (chances * (1 - chances)) @ values**2 + stiffness
-            step = max(np.clip(-slope / curvature, -1, 1), -weights[term])
+            step = max(min(-slope / curvature, 1), -1, -weights[term])
             weights[term] += step
             odds[rows] += step * values
     return weights, float(bias)
 
 
-def _columns(table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each term that occurs, with the rows that have it and its densities there."""
+def _entries_by_term(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The term, the row and the density of each entry, sorted by term."""
     rows = pc.list_parent_indices(table["terms"]).to_numpy()
     terms, values = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "densities"))
     order = np.argsort(terms, kind="stable")
-    present, starts = np.unique(terms[order], return_index=True)
-    for term, own in zip(present, np.split(order, starts[1:])):
-        yield term, rows[own], values[own].astype(np.float64)
+    return terms[order], rows[order], values[order].astype(np.float64)
