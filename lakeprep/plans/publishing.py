@@ -1,9 +1,9 @@
 """Refreshing a served lake all or nothing: write, audit, publish.
 
 A run builds staging and curated as a new *release* beside the one in use. Only if its counts add
-up do the names ``staging`` and ``curated`` move to it. They are views, each switched by one catalog
-update, on tables in the database ``<database>_releases``. Whatever fails before that, both names
-go on giving the earlier rows, and the next run simply writes over the remains.
+up do the names ``staging`` and ``curated`` move to it. They are views on tables in the database
+``<database>_releases``, and a single catalog update moves both. Whatever fails before that, both
+names go on giving the earlier rows, and the next run simply writes over the remains.
 
 Two releases are kept. A query that started on the earlier one can finish until the next run begins.
 """
@@ -53,7 +53,7 @@ def publish_refresh(
     run = {"run_no": len(files.child_names(spark, lake.folder("runs"))) + 1, "status": "failed"}
     _record(spark, lake, run | {"error": "the run hasn't ended"})
     try:
-        # A run that was killed while it moved the names may have left one on the idle release.
+        # A run that was killed before its commit may have left the names on the idle release.
         serve(spark, lake, database)
         if source is not None:
             if not allow_empty:
@@ -112,10 +112,11 @@ def _point_names(spark: SparkSession, lake: Lake, database: str, number: int) ->
     release, home = Lake(_releases(spark, lake).folder(number)), f"{database}_releases"
     catalog.create_database(spark, database, lake.warehouse)
     catalog.create_database(spark, home, lake.folder("releases", "warehouse"))
-    for zone in _ZONES:
-        catalog.register_table(spark, f"{home}.{zone}_{slot(number)}", release.folder(zone))
-    for zone in _ZONES:
-        catalog.point_view(spark, f"{database}.{zone}", f"{home}.{zone}_{slot(number)}")
+    tables = {zone: f"{home}.{zone}_{slot(number)}" for zone in _ZONES}
+    for zone, table in tables.items():
+        catalog.register_table(spark, table, release.folder(zone))
+    targets = {f"{database}.{zone}": table for zone, table in tables.items()}
+    catalog.point_views(spark, f"{home}.published", targets)
 
 
 def _releases(spark: SparkSession, lake: Lake) -> Generations:

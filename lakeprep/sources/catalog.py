@@ -1,6 +1,7 @@
 """Making zones queryable by name in the session's catalog."""
 
 import json
+from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
@@ -10,6 +11,7 @@ from pyspark.sql import types as T
 
 from lakeprep.functions import versions
 from lakeprep.functions.columns import quote
+from lakeprep.functions.conversions import literal
 from lakeprep.session import settings, verbatim
 from lakeprep.sources import files, zones
 from lakeprep.vocabulary import DATE
@@ -63,14 +65,23 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     _register_files(spark, name, path, versions.as_read(found))
 
 
-def point_view(spark: SparkSession, name: str, target: str) -> None:
-    """Make ``name`` a view of all of the table ``target``. A view is switched in one update."""
-    view = table_identifier(name)
-    is_view = spark.catalog.tableExists(view) and not table_location(spark, name)
-    if not is_view:
-        _drop(spark, name)
-    verb = "ALTER" if is_view else "CREATE"
-    spark.sql(f"{verb} VIEW {view} AS SELECT * FROM {table_identifier(target)}")
+def point_views(spark: SparkSession, switch: str, targets: Mapping[str, str]) -> None:
+    """Make each name a view of its target table, and move all of them in one catalog update.
+
+    That update is to the view ``switch``, the union of the targets with each one's rows in a struct
+    of their own. A name unpacks its struct and follows its schema. The optimizer folds all this
+    away, so a query scans one table, with its columns and partitions pruned as usual.
+    """
+
+    def branch(name: str) -> str:
+        structs = (f"{'struct(*)' if own == name else 'NULL'} AS {quote(own)}" for own in targets)
+        table = table_identifier(targets[name])
+        return f"SELECT {literal(name)} AS name, {', '.join(structs)} FROM {table}"
+
+    _define_view(spark, switch, " UNION ALL ".join(map(branch, targets)))
+    for name in targets:
+        rows = f"{table_identifier(switch)} WHERE name = {literal(name)}"
+        _define_view(spark, name, f"SELECT {quote(name)}.* FROM {rows}")
 
 
 def register_folder(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
@@ -80,6 +91,17 @@ def register_folder(spark: SparkSession, name: str, path: str, schema: T.StructT
     spark.catalog.refreshTable(table_identifier(name))
 
 
+def _define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or alter a view that follows its query's schema. A view is never absent meanwhile."""
+    view = table_identifier(name)
+    if spark.catalog.tableExists(view) and not table_location(spark, name):
+        spark.sql(f"ALTER VIEW {view} AS {query}")
+        spark.sql(f"ALTER VIEW {view} WITH SCHEMA EVOLUTION")
+    else:
+        _drop(spark, name)
+        spark.sql(f"CREATE VIEW {view} WITH SCHEMA EVOLUTION AS {query}")
+
+
 def _drop(spark: SparkSession, name: str) -> None:
     """Drop a view or an external table, if there is one."""
     table = table_identifier(name)
