@@ -3,13 +3,12 @@
 Sizes are summed per source, which gives each source a rate. A document is emitted ``floor(rate)``
 times, and once more with the probability of the rate's fraction. That draw is a hash of its id, so
 reruns and retried tasks agree. A few long documents can throw a small source far off its target,
-so each source tries ``SEED_TRIALS`` seeds and uses the one that comes nearest. Documents are never
+so each source tries several seeds and uses the one that comes nearest. Documents are never
 gathered by source, the table of sources is never collected, and everything stays in the JVM.
 
 A null text has size 0, and null is a source of its own. A source without size or without a
 positive weight gets no copies. Rows that share an id, or lack one, share their draw. A text of
-any length is taken whole or not at all, and an empty table gives an empty one. Adding documents to
-a source can change its seed, and with it the draws of its other documents.
+any length is taken whole or not at all, and an empty table gives an empty one.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -99,14 +98,20 @@ def plan_mix(
     id_col: str = "doc_id",
     source_col: str = "source",
     size: Column | None = None,
+    trials: int = SEED_TRIALS,
 ) -> DataFrame:
     """Every row with its ``size`` and ``copies``, and its source's ``source_size`` and ``target``.
 
-    ``size`` defaults to the number of words in the column ``text``.
+    ``size`` defaults to the number of words in the column ``text``. Each source takes the best of
+    ``trials`` seeds, so adding documents can change its seed and with it all its draws. With one
+    trial, a copy's probability is exactly the rate's fraction and a document's draw never changes,
+    which suits a growing corpus; small sources then stray further from their targets.
     """
+    if trials < 1:
+        raise ValueError(f"trials must be at least 1, not {trials}")
     rows = packed(docs, id=column(id_col), source=column(source_col), size=_size(size))
     sizes = materialize(rows.select("id", "source", "size"), "sizes")
-    rates = _with_best_trial(sizes, source_rates(sizes, weights, share, max_epochs), seed)
+    rates = _with_best_trial(sizes, source_rates(sizes, weights, share, max_epochs), seed, trials)
     return unpacked(
         join_lookup(rows, rates, ["source"]),
         size=F.col("size"),
@@ -125,10 +130,11 @@ def mix_sources(
     id_col: str = "doc_id",
     source_col: str = "source",
     size: Column | None = None,
+    trials: int = SEED_TRIALS,
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as ``plan_mix`` says."""
     rows = packed(docs, doc_id=column(id_col), source=column(source_col), size=_size(size))
-    planned = plan_mix(rows, weights, share, max_epochs, seed, size=F.col("size"))
+    planned = plan_mix(rows, weights, share, max_epochs, seed, size=F.col("size"), trials=trials)
     turns = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return unpacked(planned.select("row", turns))
 
@@ -138,10 +144,10 @@ def _wins_a_copy(seed: int, trial: Column) -> Column:
     return draw / _DRAW_STEPS < F.col("rate") % 1
 
 
-def _with_best_trial(sizes: DataFrame, rates: DataFrame, seed: int) -> DataFrame:
+def _with_best_trial(sizes: DataFrame, rates: DataFrame, seed: int, trials: int) -> DataFrame:
     """The rates with the ``trial`` whose extra copies come nearest to what the fraction asks."""
     wanted = F.col("rate") % 1 * F.col("source_size")
-    wins = (_wins_a_copy(seed, F.lit(number)).cast("long") for number in range(SEED_TRIALS))
+    wins = (_wins_a_copy(seed, F.lit(number)).cast("long") for number in range(trials))
     misses = F.array(*(F.abs(F.sum(F.col("size") * won) - wanted) for won in wins))
     trial = (F.array_position(misses, F.array_min(misses)) - 1).cast("int").alias("trial")
     rated = join_lookup(sizes, rates, ["source"])

@@ -96,3 +96,19 @@ def test_targets_and_copies_equal_a_plain_recomputation_on_uneven_sources(spark)
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(targets[row.source])
         assert row.copies in (math.floor(rate), math.ceil(rate))
+
+
+def test_with_one_trial_new_documents_leave_the_draws_of_the_others_alone(spark):
+    def copies(count: int) -> Counter:
+        docs = frame(spark, SCHEMA, [(n, "word " * (n % 7 + 1), "web") for n in range(count)])
+        mix = mix_sources(docs, named_weights({"web": 1}), share=1.5, trials=1)
+        return Counter(doc_id for (doc_id,) in rows_of(mix.select("doc_id")) if doc_id < 1000)
+
+    before = copies(1000)
+    assert set(before.values()) == {1, 2} and before.total() == pytest.approx(1500, abs=60)
+    assert copies(1500) == before
+
+
+def test_a_mix_needs_a_trial(spark):
+    with pytest.raises(ValueError, match="at least 1"):
+        plan_mix(frame(spark, SCHEMA, []), named_weights({}), trials=0)
