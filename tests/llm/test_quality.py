@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from lakeprep.llm.quality import fit_quality, score_quality, term_counts
+from lakeprep.llm.quality import TERMS, QualityModel, fit_quality, score_quality, term_counts
 from tests.llm.corpus import ODD_TEXTS, prose, texts, with_clutter
 from tests.support import frame
 
@@ -42,6 +42,15 @@ def test_odd_rows_are_scored_and_empty_ones_get_the_mean_label(spark, model):
     assert score_quality(texts(spark, []), model).isEmpty()
 
 
+def test_all_that_tie_with_the_last_neighbour_vote(spark):
+    # Every text falls on the first axis, so the cosines are 1, 0.6, 0.6 and 0.28.
+    projection = np.tile(np.float32([1, 0]), (TERMS, 1))
+    vectors = np.float32([[1, 0], [0.6, 0.8], [0.6, -0.8], [0.28, 0.96]])
+    model = QualityModel(projection, vectors, np.array([0.0, 1.0, 0.0, 1.0]))
+    scored = score_quality(texts(spark, ["any text"]), model, neighbours=2)
+    assert scored.first().score == pytest.approx(0.6 / 2.2)
+
+
 def test_the_sample_is_bounded(spark):
     labels = frame(spark, LABELS, [(n, 1) for n in range(50)])
     docs = texts(spark, [document(n) for n in range(50)])
