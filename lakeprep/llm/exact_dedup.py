@@ -37,22 +37,22 @@ def mark_exact_copies(
     """Every row with ``keep_id``, the id that stays for its text, ``group_size`` and ``kept``.
 
     Rows that agree in id and text are marked alike; ``drop_exact_copies`` keeps one of them.
+    Different texts under one id are judged apart, even if their hashes collide.
     """
-    rows = packed(docs, id=column(id_col), hash=fingerprint(text_of(text_col)))
-    texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
-    texts = texts.withColumn("hash", fingerprint(F.col("text")))
-    suspects = materialize(join_lookup(texts, _repeated(texts), ["hash"], "semi"), "suspects")
+    text = text_of(text_col)
+    rows = packed(docs, id=column(id_col), text=text, hash=fingerprint(text))
+    repeated = materialize(_repeated(rows), "repeated")
+    singles = join_lookup(rows, repeated, ["hash"], "anti")
+    singles = singles.withColumns({"keep_id": F.col("id"), "group_size": F.lit(1)})
+    suspects = join_lookup(rows, repeated, ["hash"], "semi")
     groups = suspects.groupBy("hash", "text").agg(
         _winner(keep, F.col("id")).alias("keep_id"), F.count("*").alias("group_size")
     )
-    members = join_lookup(suspects, groups, ["hash", "text"]).drop("text")
-    marked = join_lookup(rows, members.dropDuplicates(["id", "hash"]), ["id", "hash"], "left")
-    keep_id = F.coalesce("keep_id", "id")
     return unpacked(
-        marked,
-        keep_id=keep_id,
-        group_size=F.coalesce("group_size", F.lit(1)),
-        kept=F.col("id").eqNullSafe(keep_id),
+        join_lookup(suspects, groups, ["hash", "text"]).unionByName(singles),
+        keep_id=F.col("keep_id"),
+        group_size=F.col("group_size"),
+        kept=F.col("id").eqNullSafe(F.col("keep_id")),
     )
 
 

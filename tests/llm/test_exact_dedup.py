@@ -12,6 +12,7 @@ ROWS = [
     (10, "abc"),
     (None, "abc"),
     (None, "alone"),
+    (100, "odd"),
     *((100 + n, "hot") for n in range(300)),
 ]
 
@@ -31,13 +32,12 @@ def ids_by_text() -> dict:
     ("keep", "pick", "fingerprint"), [("smallest", min, content_hash), ("largest", max, colliding)]
 )
 def test_groups_are_those_of_equal_bytes_whatever_the_hash(spark, keep, pick, fingerprint):
-    rows = [row for row in ROWS if fingerprint is content_hash or row != (None, "abc")]
-    expected = []
-    for doc_id, text in rows:
-        ids = [other for other, same in rows if (same or "") == (text or "")]
+    groups, expected = ids_by_text(), []
+    for doc_id, text in ROWS:
+        ids = groups[text or ""]
         winner = pick((other for other in ids if other is not None), default=None)
         expected.append((doc_id, text, winner, len(ids), doc_id == winner))
-    assert_same_rows(mark_exact_copies(texts(spark, rows), keep, fingerprint=fingerprint), expected)
+    assert_same_rows(mark_exact_copies(texts(spark, ROWS), keep, fingerprint=fingerprint), expected)
 
 
 @pytest.mark.parametrize("fingerprint", [content_hash, colliding])
