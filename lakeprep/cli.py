@@ -109,7 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--name", default="latest", help="name of the result below results/")
     query.add_argument("--database", default="lake", help="database in which to register the zones")
 
-    command("cluster", _cluster, "zone").add_argument("key", help="column to look rows up by")
+    cluster = command("cluster", _cluster, "zone")
+    cluster.add_argument("key", help="column to look rows up by")
+    cluster.add_argument("--buckets", type=int, help="divide each date of a new zone by the key")
     lookup = command("lookup", _lookup, "lake")
     lookup.add_argument("ids", help="path or URI of text files with one id on each line")
     lookup.add_argument("--key", default="event_id", help="column of the ids (default: event_id)")
@@ -186,7 +188,7 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _cluster(spark: SparkSession, args: argparse.Namespace) -> None:
     """Have a zone's later writes arrange their files for lookups by one column."""
-    zones.cluster_by(spark, args.zone, args.key)
+    zones.cluster_by(spark, args.zone, args.key, args.buckets)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:

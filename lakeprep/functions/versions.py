@@ -103,6 +103,12 @@ def select_list(stored: T.StructType, exact: bool = False) -> list[str]:
     return sql.aliased(_merged("", stored, exact))
 
 
+def newest_column(stored: T.StructType, field: str | None) -> T.StructField | None:
+    """The column that takes a field's new values, if there is such a field."""
+    known = _versions(stored)
+    return known[field][-1].values if field in known else None
+
+
 def _versions(stored: T.StructType) -> dict[str, list[_Version]]:
     """Each field's versions, oldest first."""
     known: dict[str, dict[int, _Version]] = {}

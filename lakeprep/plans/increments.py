@@ -145,6 +145,7 @@ def upsert_latest(
     load_id: str,
     key: str = "event_id",
     order: Sequence[str] = ARRIVAL_ORDER,
+    buckets: int | None = None,
 ) -> None:
     """Keep one row per ``key`` in the table: the greatest by ``order`` of all loads so far.
 
@@ -152,6 +153,8 @@ def upsert_latest(
     by the key, and the search skips what lies outside the load's keys. Dates that lose a row are
     rewritten, and the winners are appended. Loads may come in any order. Rows without a key go to
     ``set_aside``.
+
+    The first load may divide each date into ``buckets``. A replaced row then costs only its bucket.
     """
     spark = staged.sparkSession
     if not loads.open_load(spark, path, load_id):
@@ -159,16 +162,13 @@ def upsert_latest(
     loads.write_side_output(staged.where(F.col(key).isNull()), set_aside, load_id)
 
     keyed, version = staged.where(F.col(key).isNotNull()), F.struct(*order)
-    zones.cluster_by(spark, path, key)
+    zones.cluster_by(spark, path, key, buckets)
     stored = near_keys(zones.read_zone(spark, path, if_missing=staged.schema), keyed, key)
     stored = narrowed_to(stored.select(key, DATE, *order), keyed, [key])
     known = stored.join(keyed.groupBy(key).agg(F.max(version).alias("_offered")), key)
     known = known.select(key, DATE, (F.col("_offered") > version).alias("replaced"))
     with materialized(known, "known-keys") as known:
-        replaced = known.where("replaced")
-        if dates := zones.dates_of(replaced):
-            held = zones.read_dates(spark, path, dates, exact=True)
-            loads.rewrite_dates(held.join(replaced.select(key), key, "left_anti"), path, dates)
+        loads.remove_rows(known.where("replaced"), path, key)
         outdated = known.where("NOT replaced").select(key)
         winners = latest_per_key(keyed, [key], order).join(outdated, key, "left_anti")
         loads.append_load(winners, path, load_id)

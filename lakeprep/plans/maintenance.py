@@ -10,6 +10,7 @@ from lakeprep.operators.curation import summarize
 from lakeprep.operators.lookup import rows_with_keys
 from lakeprep.operators.skew import join_lookup
 from lakeprep.sources import catalog, files, loads, zones
+from lakeprep.sources.clustering import Clustering
 from lakeprep.sources.scratch import materialized
 from lakeprep.sources.zones import Dates
 from lakeprep.vocabulary import DATE
@@ -38,11 +39,14 @@ def compact_zone(
     """Rewrite each date that has more files than its size calls for, and return those dates.
 
     A date gets as many files as it fills at ``target_bytes`` or ``max_rows``, but none of under
-    ``min_rows`` rows unless it is the only one. Rows, schema and partitioning stay as they are.
+    ``min_rows`` rows unless it is the only one; where there are buckets, that goes for each of
+    them. Rows, schema and partitioning stay as they are.
     """
     loads.finish_rewrite(spark, path)
-    by_size = F.ceil(F.greatest(F.sum("bytes") / target_bytes, F.sum("rows") / max_rows))
-    needed = F.greatest(F.least(by_size, F.floor(F.sum("rows") / min_rows)), F.lit(1))
+    clustering = Clustering.of(spark, path)
+    size, count = (F.sum(name) / clustering.buckets for name in ("bytes", "rows"))
+    by_size = F.ceil(F.greatest(size / target_bytes, count / max_rows))
+    needed = F.greatest(F.least(by_size, F.floor(count / min_rows)), F.lit(1)) * clustering.buckets
     # One row per date, numbering the files to be written across all dates.
     plan = (
         data_files(spark, path)
@@ -57,6 +61,7 @@ def compact_zone(
         def arrange(rows: DataFrame) -> DataFrame:
             # A row's place in its file spreads even identical rows evenly, and survives a retry.
             place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+            place = F.shiftright(place, 16) * clustering.buckets + clustering.bucket(rows)
             placed = join_lookup(rows.withColumn("_place", place), plan, [DATE])
             file = (F.col("_end") - 1 - F.pmod("_place", "_files")).cast("int")
             return placed.repartitionById(sum(per_date.values()), file).select(
@@ -108,12 +113,16 @@ def erase_events(requests: DataFrame, staging: str, curated: str, key: str = "ev
     _finish_moves(spark, staging)
     for path in (curated, staging):
         loads.empty_leftovers(spark, path)
-    with materialized(requests.select(key).where(F.col(key) != "").distinct(), "ids") as ids:
-        dates = zones.dates_of(rows_with_keys(zones.read_zone(spark, staging), ids, key))
+    stored = zones.read_zone(spark, staging).select(key, DATE)
+    with (
+        materialized(requests.select(key).where(F.col(key) != "").distinct(), "ids") as ids,
+        materialized(rows_with_keys(stored, ids, key).distinct(), "found") as found,
+    ):
+        dates = zones.dates_of(found)
         held = zones.read_dates(spark, staging, dates, exact=True)
-        kept = join_lookup(held, ids, [key], "left_anti")
+        kept = join_lookup(held, found.select(key), [key], "left_anti")
         loads.rewrite_dates(summarize(kept), curated, dates)
-        loads.rewrite_dates(kept, staging, dates)
+        loads.remove_rows(found, staging, key)
     return dates
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.operators.skew import join_lookup
 from lakeprep.operators.staging import EVENT_TIME_FIELD, stage_lines
 from lakeprep.sources import files, loads, zones
 from lakeprep.sources.generations import Generations
@@ -55,7 +54,8 @@ def sync_raw(
         with materialized(read_listed(changed.where("state != 'removed'"), raw), "lines") as lines:
             staged = stage_lines(lines, declared, run_date)
             manifest.store(_unsettled(compared, staged))
-            _remove_rows(changed, staging)
+            outdated = changed.select(RAW_FILE, F.explode("dates").alias(DATE))
+            loads.remove_rows(outdated, staging, RAW_FILE)
             loads.append_load(staged, staging, f"sync-{uuid.uuid4().hex}")
     manifest.store(manifest.load().select(RAW_FILE, "next.*", "state"))
     return found
@@ -102,14 +102,3 @@ def _unsettled(compared: DataFrame, staged: DataFrame) -> DataFrame:
         "state",
         F.struct("size", "modified", final).alias("next"),
     )
-
-
-def _remove_rows(changed: DataFrame, staging: str) -> None:
-    spark = changed.sparkSession
-    named = set(zones.dates_of(changed, F.explode("dates")))
-    if dates := [date for date in zones.stored_dates(spark, staging) if date in named]:
-        stored = zones.read_dates(spark, staging, dates, exact=True)
-        if RAW_FILE not in stored.columns:
-            stored = stored.withColumn(RAW_FILE, F.lit(None).cast("string"))
-        kept = join_lookup(stored, changed.select(RAW_FILE), [RAW_FILE], "left_anti")
-        loads.rewrite_dates(kept, staging, dates)

@@ -30,6 +30,7 @@ from lakeprep.sources.zones import cluster_by, no_rows, on_dates, read_as, read_
 from lakeprep.vocabulary import LOAD_ID, RAW_FILE
 
 RETENTION_DAYS = 60
+UPSERT_BUCKETS = 4
 EXPIRY_REPORT = """dt date, expired boolean, rows_before bigint, rows_after bigint,
     curated_rows bigint"""
 
@@ -235,9 +236,9 @@ GROUP BY 1
 def upsert_events_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a load per month into a table that holds the latest version of each event."""
     lake = scratch_lake(spark)
-    current = lake.folder("current_events")
+    current, without_id = lake.folder("current_events"), lake.folder("without_id")
     for load_id, rows in monthly_loads(staged(spark, data_dir), "arrived_at"):
-        increments.upsert_latest(rows, current, lake.folder("without_id"), load_id)
+        increments.upsert_latest(rows, current, without_id, load_id, buckets=UPSERT_BUCKETS)
     return read_zone(spark, current).select(
         "event_id",
         "ingest_no",

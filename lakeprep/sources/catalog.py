@@ -14,6 +14,7 @@ from lakeprep.functions.columns import quote
 from lakeprep.functions.conversions import literal
 from lakeprep.session import settings, verbatim
 from lakeprep.sources import files, zones
+from lakeprep.sources.clustering import BUCKET, Clustering
 from lakeprep.vocabulary import DATE
 
 
@@ -44,14 +45,14 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Make the zone at ``path`` a table, or bring the table in step with it. No data is touched.
 
     Schema and partitions come from the files. While the schema stays the same, so does the table,
-    and only its partitions are added and dropped. If a field has changed its type, the files are
-    the table ``<name>_files``, and ``name`` is a view that merges the field's versions.
+    and only its partitions are added and dropped. If a field has changed its type or the zone has
+    buckets, the files are the table ``<name>_files``, and ``name`` is a view of just the fields.
     """
     stored = zones.stored_schema(spark, path)
     if stored is None:
         raise FileNotFoundError(f"there is no zone at {path}")
     table, backing = table_identifier(name), f"{name}_files"
-    if versions.has_versions(stored):
+    if versions.has_versions(stored) or Clustering.of(spark, path).is_bucketed:
         _register_files(spark, backing, path, stored)
         _drop(spark, name)
         columns = ", ".join(versions.select_list(stored))
@@ -128,7 +129,10 @@ def _create_external(
 
 
 def _register_files(spark: SparkSession, name: str, path: str, schema: T.StructType) -> None:
-    _create_external(spark, name, path, schema, f"PARTITIONED BY ({DATE})")
+    by = DATE
+    if Clustering.of(spark, path).is_bucketed:
+        schema, by = T.StructType(list(schema)).add(BUCKET, "integer"), f"{DATE}, {BUCKET}"
+    _create_external(spark, name, path, schema, f"PARTITIONED BY ({by})")
     sync_partitions(spark, name)
     drop_partitions(spark, name, zones.empty_dates(spark, path))
 

@@ -4,7 +4,7 @@ Parquet folders have no transactions, so two kinds of marker file stand in for t
 
 * ``_loads/started/<id>`` and ``_loads/finished/<id>`` follow each load. A finished load is skipped,
   and the rows of an unfinished one are taken back before it runs again.
-* ``_rewrite.json`` points to a complete copy of the dates that are being replaced. If the
+* ``_rewrite.json`` points to a complete copy of the parts that are being replaced. If the
   replacement is interrupted, the next job on the zone repeats it from that copy.
 
 A kill while a marker is being written leaves it empty, so each is safe to find empty at that point.
@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions.schemas import conform, named_as_stored, retyped, widen, with_text_labels
+from lakeprep.operators.skew import join_lookup
 from lakeprep.sources import files, zones
+from lakeprep.sources.clustering import Clustering
 from lakeprep.sources.zones import Dates
 from lakeprep.vocabulary import LOAD_ID
 
@@ -81,7 +83,7 @@ def rewrite_dates(
     path: str,
     dates: Dates,
     load_id: str | None = None,
-    arrange: Arrange = zones.spread_by_date,
+    arrange: Arrange | None = None,
 ) -> None:
     """Make ``rows`` the whole content of ``dates``; the rows may derive from the zone itself.
 
@@ -93,23 +95,35 @@ def rewrite_dates(
         if zones.zone_schema(spark, path) is None:
             zones.record_schema(spark, path, rows.schema)
         return
-    with files.work_folder(spark, files.join(path, _COPIES), "rows") as copy:
-        rows.write.mode("append").parquet(copy)
-        plan = {
-            "copy": copy.rpartition("/")[2],
-            "schema": rows.schema.jsonValue(),
-            "dates": dates,
-            "load_id": load_id,
-        }
-        files.write_marker(spark, files.join(path, _REWRITE), json.dumps(plan))
-        _publish(spark, path, plan, arrange)
+    _rewrite(rows, path, zones.stored_parts(spark, path, dates), load_id, arrange)
+
+
+def remove_rows(named: DataFrame, path: str, key: str) -> None:
+    """Remove the rows of some keys. ``named`` has each ``key`` with every ``dt`` of its rows.
+
+    Only those dates are rewritten, and if the zone has buckets by this key, only the keys' buckets.
+    Null matches null, and a zone that lacks the field has only nulls.
+    """
+    spark = named.sparkSession
+    clustering = Clustering.of(spark, path)
+    if clustering.is_bucketed and clustering.key == key:
+        parts = zones.parts_of(named, path)
+        parts = [part for part in parts if files.exists(spark, files.join(path, part))]
+    else:
+        parts = zones.stored_parts(spark, path, zones.dates_of(named))
+    if not parts:
+        return
+    held = zones.read_parts(spark, path, parts)
+    if key not in held.columns:
+        held = held.withColumn(key, F.lit(None).cast(named.schema[key].dataType))
+    _rewrite(join_lookup(held, named.select(key), [key], "left_anti"), path, parts)
 
 
 def finish_rewrite(spark: SparkSession, path: str) -> None:
     """Complete an interrupted ``rewrite_dates``, if there is one."""
     plan = files.read_marker(spark, files.join(path, _REWRITE))
     if plan:
-        _publish(spark, path, json.loads(plan), zones.spread_by_date)
+        _publish(spark, path, json.loads(plan))
 
 
 def empty_leftovers(spark: SparkSession, path: str) -> None:
@@ -146,13 +160,32 @@ def side_outputs(spark: SparkSession, path: str) -> list[str]:
     return [name.removeprefix("load=") for name in names if name.startswith("load=")]
 
 
-def _publish(spark: SparkSession, path: str, plan: dict, arrange: Arrange) -> None:
+def _rewrite(
+    rows: DataFrame,
+    path: str,
+    parts: list[str],
+    load_id: str | None = None,
+    arrange: Arrange | None = None,
+) -> None:
+    spark = rows.sparkSession
+    with files.work_folder(spark, files.join(path, _COPIES), "rows") as copy:
+        rows.write.mode("append").parquet(copy)
+        plan = {
+            "copy": copy.rpartition("/")[2],
+            "schema": rows.schema.jsonValue(),
+            "parts": parts,
+            "load_id": load_id,
+        }
+        files.write_marker(spark, files.join(path, _REWRITE), json.dumps(plan))
+        _publish(spark, path, plan, arrange)
+
+
+def _publish(spark: SparkSession, path: str, plan: dict, arrange: Arrange | None = None) -> None:
     schema = T.StructType.fromJson(plan["schema"])
     rows = spark.read.schema(schema).parquet(files.join(path, _COPIES, plan["copy"]))
-    replaced = set(plan["dates"]) & set(zones.stored_dates(spark, path))
-    zones.overwrite_dates(arrange(rows), path)
-    for date in replaced - set(zones.dates_of(rows)):
-        zones.overwrite_date_as_empty(spark, path, date)
+    zones.overwrite_parts(arrange(rows) if arrange else zones.spread_by_part(rows, path), path)
+    for part in set(plan["parts"]) - set(zones.parts_of(rows, path)):
+        zones.overwrite_part_as_empty(spark, path, part)
     if plan["load_id"] is not None:
         close_load(spark, path, plan["load_id"])
     files.write_marker(spark, files.join(path, _REWRITE), "")

@@ -5,11 +5,13 @@ each read a pass over the file footers and keeps an empty zone readable. A field
 its type or mixes JSON kinds is stored in several columns; see ``functions.versions``.
 
 Lists of dates hold ISO texts, and ``None`` for the undated rows. The calendar bounds their length.
+A *part* is the least that can be replaced: a date, or a bucket of one if the zone has buckets. It
+goes by the name of its folder below the zone.
 """
 
 import json
 import random
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +23,12 @@ from lakeprep.functions.conversions import select
 from lakeprep.functions.schemas import as_schema, conform
 from lakeprep.session import settings
 from lakeprep.sources import files
+from lakeprep.sources.clustering import BUCKET, Clustering, bloom_filter_options
 from lakeprep.vocabulary import DATE
 
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_FILE = "_schema.json"
 _EMPTIED = "_emptied"
-_KEY_FILE = "_cluster_key"
-
-# Each filter is as small as its row group's number of keys allows, from 1 KB to 4 MB.
-_BLOOM_FILTERS = {
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.max.bytes": str(4 << 20),
-}
-_BLOOM_FILTER_OF_KEY = {"enabled": "true", "candidates.number": "13"}
 
 # Opening a file costs more than filling a small one, so many small dates must not be merged into
 # one task. Large writes are unaffected: their tasks are sized by the advisory partition size.
@@ -48,13 +43,22 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
 
-def cluster_by(spark: SparkSession, path: str, key: str) -> None:
+def cluster_by(spark: SparkSession, path: str, key: str, buckets: int | None = None) -> None:
     """Have every later write to the zone sort its files by ``key`` and give them Bloom filters.
 
     Readers can then skip by that key; see ``operators.lookup``. Files that are already there stay
     as they are until their date is rewritten or compacted.
+
+    ``buckets`` divides each date by the key, which pays where a date fills at least that many
+    files. Their number and their key can only be chosen while the zone is empty.
     """
-    files.write_marker(spark, files.join(path, _KEY_FILE), key)
+    present = Clustering.of(spark, path)
+    wanted = Clustering(key, present.buckets if buckets is None else buckets)
+    if wanted == present:
+        return
+    if (present.is_bucketed or wanted.is_bucketed) and stored_dates(spark, path):
+        raise ValueError(f"{path} already has rows, so its buckets can't be changed")
+    wanted.note(spark, path)
 
 
 def write_zone(rows: DataFrame, path: str, require: Column | None = None) -> None:
@@ -62,27 +66,39 @@ def write_zone(rows: DataFrame, path: str, require: Column | None = None) -> Non
 
     The write fails at the first row that doesn't meet the condition ``require``.
     """
-    spark, arranged = rows.sparkSession, spread_by_date(rows)
+    spark, arranged = rows.sparkSession, spread_by_part(rows, path)
     if require is not None:
         refusal = F.raise_error(f"a row for {path} doesn't meet its condition")
         arranged = arranged.withColumn(DATE, F.when(require, F.col(DATE)).otherwise(refusal))
-    key, stored = _cluster_key(spark, path), versions.evolved(None, rows.schema)
+    clustering, stored = Clustering.of(spark, path), versions.evolved(None, rows.schema)
     written = versions.as_written(arranged, stored)
     _write(written, path, "overwrite", partitionOverwriteMode="static")
+    if clustering.key:
+        clustering.note(spark, path)
     note_schema(spark, path, stored)
-    if key:
-        cluster_by(spark, path, key)
 
 
 def overwrite_dates(arranged: DataFrame, path: str) -> None:
-    """Replace the dates that occur in the rows, with one file for each task that has the date."""
+    """Replace the dates that occur in the rows, in a zone without buckets."""
+    if Clustering.of(arranged.sparkSession, path).is_bucketed:
+        raise ValueError(f"{path} has buckets, so its dates must be replaced by rewrite_dates")
+    overwrite_parts(arranged, path)
+
+
+def overwrite_parts(arranged: DataFrame, path: str) -> None:
+    """Replace the parts that occur in the rows, with one file for each task that has the part."""
     _write(_as_stored(arranged, path), path, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def overwrite_date_as_empty(spark: SparkSession, path: str, date: str | None) -> None:
     """Replace one date's rows with none, which ``overwrite_dates`` has no way to express."""
-    files.write_marker(spark, files.join(path, _EMPTIED, _folder(date)), "")
-    overwrite_as_empty(spark, files.join(path, _folder(date)))
+    overwrite_part_as_empty(spark, path, _folder(date))
+
+
+def overwrite_part_as_empty(spark: SparkSession, path: str, part: str) -> None:
+    """Replace one part's rows with none, and note that its date may now be empty."""
+    files.write_marker(spark, files.join(path, _EMPTIED, part.partition("/")[0]), "")
+    overwrite_as_empty(spark, files.join(path, part))
 
 
 def overwrite_as_empty(spark: SparkSession, folder: str) -> None:
@@ -93,7 +109,7 @@ def overwrite_as_empty(spark: SparkSession, folder: str) -> None:
 
 def append_rows(rows: DataFrame, path: str) -> None:
     """Add files to the zone and leave the present ones alone, even if the rows' types are wider."""
-    _write(_as_stored(spread_by_date(rows), path), path, "append", **_own_attempt())
+    _write(_as_stored(spread_by_part(rows, path), path), path, "append", **_own_attempt())
 
 
 def append_undated(rows: DataFrame, path: str) -> None:
@@ -106,6 +122,15 @@ def spread_by_date(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", DATE)
 
 
+def spread_by_part(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``spread_by_date``, for the parts of the zone at ``path``."""
+    clustering = Clustering.of(rows.sparkSession, path)
+    if not clustering.is_bucketed:
+        return spread_by_date(rows)
+    bucketed = rows.withColumn(BUCKET, clustering.bucket(rows))
+    return bucketed.hint("rebalance", DATE, BUCKET).drop(BUCKET)
+
+
 def read_zone(
     spark: SparkSession,
     path: str,
@@ -140,6 +165,11 @@ def read_dates(
     return _read(spark, path, folders, if_missing, exact)
 
 
+def read_parts(spark: SparkSession, path: str, parts: list[str]) -> DataFrame:
+    """The exact rows of some stored parts."""
+    return _read(spark, path, [files.join(path, part) for part in parts], None, exact=True)
+
+
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """An empty table that the planner knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in as_schema(schema)]
@@ -154,12 +184,26 @@ def stored_dates(spark: SparkSession, path: str) -> Dates:
 
 def empty_dates(spark: SparkSession, path: str) -> Dates:
     """The dates that were overwritten as empty and have had no data since. Their folders remain."""
+    emptied = _dates_in(spark, files.join(path, _EMPTIED))
+    return [date for date in emptied if not any(_filled_parts(spark, path, _folder(date)))]
+
+
+def stored_parts(spark: SparkSession, path: str, dates: Dates) -> list[str]:
+    """The parts of these dates that have data."""
+    wanted = set(dates)
+    folders = [_folder(date) for date in stored_dates(spark, path) if date in wanted]
+    if not Clustering.of(spark, path).is_bucketed:
+        return folders
+    return [part for folder in folders for part in _filled_parts(spark, path, folder)]
 
-    def has_data(date: str | None) -> bool:
-        names = files.child_names(spark, files.join(path, _folder(date)))
-        return any(name[0] not in "._" for name in names)
 
-    return [date for date in _dates_in(spark, files.join(path, _EMPTIED)) if not has_data(date)]
+def parts_of(rows: DataFrame, path: str) -> list[str]:
+    """The parts of the zone at ``path`` to which the rows belong."""
+    clustering = Clustering.of(rows.sparkSession, path)
+    if not clustering.is_bucketed:
+        return list(map(_folder, dates_of(rows)))
+    found = rows.select(F.col(DATE).cast("string"), clustering.bucket(rows)).distinct()
+    return [f"{_folder(date)}/{BUCKET}={bucket}" for date, bucket in found.collect()]
 
 
 def dates_of(rows: DataFrame, date: Column | None = None) -> Dates:
@@ -177,7 +221,8 @@ def on_dates(dates: Iterable[str | None]) -> Column:
 def discover_schema(spark: SparkSession, path: str) -> T.StructType:
     """The union of the schemas in the footers of all the zone's files."""
     with settings(spark, listing_settings(spark)):
-        found = spark.read.option("mergeSchema", True).parquet(path).schema
+        rows = spark.read.option("mergeSchema", True).parquet(path)
+    found = (rows.drop(BUCKET) if Clustering.of(spark, path).is_bucketed else rows).schema
     if DATE not in found.names:
         raise ValueError(f"{path} isn't partitioned by {DATE}")
     return _date_last(found)
@@ -211,8 +256,14 @@ def note_schema(spark: SparkSession, path: str, stored: T.StructType) -> None:
     files.write_marker(spark, files.join(path, _SCHEMA_FILE), _date_last(stored).json())
 
 
-def _cluster_key(spark: SparkSession, path: str) -> str:
-    return files.read_marker(spark, files.join(path, _KEY_FILE))
+def _filled_parts(spark: SparkSession, path: str, folder: str) -> Iterator[str]:
+    """The parts with data at or below one of the zone's folders."""
+    names = files.child_names(spark, files.join(path, folder))
+    buckets = [name for name in names if name.startswith(f"{BUCKET}=")]
+    if any(name[0] not in "._" for name in set(names) - set(buckets)):
+        yield folder
+    for name in buckets:
+        yield from _filled_parts(spark, path, f"{folder}/{name}")
 
 
 def _as_stored(rows: DataFrame, path: str) -> DataFrame:
@@ -251,6 +302,8 @@ def _read(
     with settings(spark, listing_settings(spark)):
         reader = spark.read.schema(fields if is_plain else stored).option("basePath", path)
         rows = reader.parquet(*folders)
+    if BUCKET not in map(str.lower, stored.names):
+        rows = rows.drop(BUCKET)
     return rows if is_plain else select(rows, *versions.select_list(stored, exact))
 
 
@@ -262,9 +315,11 @@ def _own_attempt() -> dict[str, str]:
 def _write(
     rows: DataFrame, path: str, mode: str, by: tuple[str, ...] = (DATE,), **options: str
 ) -> None:
-    if (key := _cluster_key(rows.sparkSession, path)) and key in rows.columns:
-        rows = rows.sortWithinPartitions(*by, column(key))
-        own = {f"parquet.bloom.filter.{name}#{key}": v for name, v in _BLOOM_FILTER_OF_KEY.items()}
-        options |= _BLOOM_FILTERS | own
+    clustering = Clustering.of(rows.sparkSession, path)
+    if clustering.is_bucketed:
+        rows, by = rows.withColumn(BUCKET, clustering.bucket(rows)), (*by, BUCKET)
+    if clustering.key and (key := versions.newest_column(rows.schema, clustering.key)):
+        rows = rows.sortWithinPartitions(*by, column(key.name))
+        options |= bloom_filter_options(key.name)
     with settings(rows.sparkSession, WRITE_SETTINGS):
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=list(by) or None)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeprep.operators.skew import join_lookup, narrowed_to
+from lakeprep.operators.skew import narrowed_to
 from lakeprep.operators.staging import EVENT_TIME_FIELD, stage_lines
 from lakeprep.operators.uploads import UPLOAD_ORDER, announces_raw_file, last_uploads
 from lakeprep.plans.increments import append_uploads, fetched_lines
@@ -94,6 +94,7 @@ def restage_reuploads(
 
     A log remembers each staged version and the dates of its rows. A replacement therefore rewrites
     only those dates, without searching staging, and an older version that comes late is ignored.
+    If staging has buckets by ``upload_id``, it rewrites one bucket of each of those dates.
     """
     versions = uploads.select("object_key", *UPLOAD_ORDER)
     log_schema = T.StructType(list(versions.schema)).add("dates", T.ArrayType(T.DateType()))
@@ -110,7 +111,8 @@ def restage_reuploads(
         ):
             staged = stage_lines(fetched)
             log.add(newer.join(_dates_per_upload(staged), "upload_id", "left"), load_id)
-            _remove_replaced(newer, staging)
+            replaced = newer.select("held.upload_id", F.explode("held_dates").alias(DATE))
+            loads.remove_rows(replaced, staging, "upload_id")
             loads.append_load(staged, staging, load_id)
 
     return start_loads(versions, checkpoint, load, every)
@@ -130,11 +132,3 @@ def _dates_per_upload(staged: DataFrame) -> DataFrame:
     # Collected as structs, because a plain list would leave out the null date.
     dates = F.collect_list(F.struct(DATE))[DATE].alias("dates")
     return staged.select("upload_id", DATE).distinct().groupBy("upload_id").agg(dates)
-
-
-def _remove_replaced(newer: DataFrame, staging: str) -> None:
-    if dates := zones.dates_of(newer, F.explode("held_dates")):
-        replaced = newer.where(F.col("held").isNotNull()).select("held.upload_id")
-        stored = zones.read_dates(newer.sparkSession, staging, dates, exact=True)
-        kept = join_lookup(stored, replaced, ["upload_id"], "left_anti")
-        loads.rewrite_dates(kept, staging, dates)
