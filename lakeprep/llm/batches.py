@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import lakeprep.llm
@@ -87,6 +88,20 @@ def with_computed(
     return inputs.toDF(*(f"c{n}" for n in range(len(inputs.columns)))).mapInArrow(run, schema)
 
 
+def computed(source: Column, data_type: str, setup: Callable[[], Compute]) -> Column:
+    """Like ``with_computed`` for a single field, where only the source leaves the JVM."""
+
+    @F.arrow_udf(data_type)
+    def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compute = setup()
+        for batch in slices(pa.record_batch([values], ["source"]) for values in arrays):
+            yield from compute(batch["source"])
+        pa.default_memory_pool().release_unused()
+
+    # Otherwise a filter on the field would be pushed down, and compute it a second time.
+    return run.asNondeterministic()(source)
+
+
 class Memo(dict):
     """Results of ``compute`` by argument, forgotten whenever ``limit`` of them have piled up."""
 

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakeprep.llm.batches import Compute, utf8, with_computed
+from lakeprep.functions.columns import column
+from lakeprep.llm.batches import Compute, computed, utf8, with_computed
 from lakeprep.llm.labelled import labelled_sample
 from lakeprep.llm.text import word_hashes
 
@@ -133,7 +134,9 @@ def score_quality(
 
         return compute
 
-    return with_computed(docs, utf8(text_col), "score double", setup, keep)
+    names = docs.columns if keep is None else keep
+    kept = (column(name) for name in names if name.lower() != "score")
+    return docs.select(*kept, computed(utf8(text_col), "double", setup).alias("score"))
 
 
 def _term_weights(texts: pa.Array) -> np.ndarray:

@@ -1,9 +1,11 @@
+import re
+
 import numpy as np
 import pytest
 
 from lakeprep.llm.quality import TERMS, QualityModel, fit_quality, score_quality, term_counts
 from tests.llm.corpus import ODD_TEXTS, prose, texts, with_clutter
-from tests.support import frame
+from tests.support import frame, plan_of
 
 LABELS = "doc_id long, quality int"
 
@@ -51,6 +53,11 @@ def test_all_that_tie_with_the_last_neighbour_vote(spark):
     assert scored.first().score == pytest.approx(0.6 / 2.2)
 
 
+def test_filtering_by_the_score_computes_it_once(spark, model):
+    plan = plan_of(score_quality(texts(spark, ["any text"]), model).where("score > 0.3"))
+    assert len(set(re.findall(r"pythonUDF\d+#\d+", plan))) == 1
+
+
 def test_the_sample_is_bounded(spark):
     labels = frame(spark, LABELS, [(n, 1) for n in range(50)])
     docs = texts(spark, [document(n) for n in range(50)])
