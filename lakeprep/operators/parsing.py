@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeprep.functions import conversions as sql
+from lakeprep.functions import long_integers
 from lakeprep.functions.columns import quote
 from lakeprep.functions.fitting import Fitting
 from lakeprep.functions.json_text import (
@@ -39,13 +40,15 @@ INFERENCE_SETTINGS = {"spark.sql.caseSensitive": "true"}
 _FILLER = T.StructField("_empty", T.NullType())
 _LONG_DIGITS = 18
 _LONG_INTEGER = T.DecimalType(38, 0)
+_WHOLE_FRACTION = r"\d+\.0+"
 
 
 def infer_schema(lines: DataFrame) -> T.StructType:
     """The union of the fields of all JSON objects in the column ``line``, found in one pass.
 
-    Mixed numbers give double and any other mix gives a variant. ``""`` counts as text and ``{}``
-    as an object. A field that is always null is text. Years and ids are integers or text.
+    Mixed numbers give double, unless that would round an integer, and any other mix gives a
+    variant. ``""`` counts as text and ``{}`` as an object. A field that is always null is text.
+    Years and ids are integers or text.
     """
     return replaced(_inferred(lines), T.NullType(), T.StringType())
 
@@ -142,20 +145,34 @@ def _others(lines: DataFrame) -> list[str]:
 
 def _inferred(lines: DataFrame) -> T.StructType:
     line = F.col("line")
+    schema, marks = _schemas(lines, line, long_integers.marked(line, long_integers.LONG_DIGITS))
+    long, whole = long_integers.marked_paths(marks), long_integers.paths_of(schema, _LONG_INTEGER)
+    # 1 next to 2.0 is inferred just as an integer of 20 digits is. Only the lines tell them apart.
+    fractional = whole - long
+    if whole & long:
+        [marks] = _schemas(lines, long_integers.marked(line, _WHOLE_FRACTION))
+        fractional |= whole & long_integers.marked_paths(marks)
+    schema = long_integers.typed_at(schema, fractional, T.DoubleType())
+    schema = long_integers.unrounded(schema, long & long_integers.paths_of(schema, T.DoubleType()))
+    return with_text_labels(schema, instead_of=(T.FractionalType, *sql.NESTED_TYPES))
+
+
+def _schemas(lines: DataFrame, *texts: Column) -> list[T.StructType]:
+    """For each of the texts the union of the fields of its objects, all found in one pass."""
     allow_repeated_keys(lines.sparkSession)
-    documents = lines.where(opens_object(line)).select(parse_whole(line, T.VariantType()))
+    documents = {f"_{n}": parse_whole(text, T.VariantType()) for n, text in enumerate(texts)}
+    parsed = lines.where(opens_object(F.col("line"))).withColumns(documents)
     with settings(lines.sparkSession, INFERENCE_SETTINGS):
-        [(found,)] = documents.toDF("document").agg(F.schema_of_variant_agg("document")).collect()
+        [found] = parsed.agg(*map(F.schema_of_variant_agg, documents)).collect()
+    return list(map(_from_variant_schema, found))
+
+
+def _from_variant_schema(found: str) -> T.StructType:
     if found in ("VOID", "OBJECT<>"):
         return T.StructType()
     # The answer is a type in SQL, but for one word. Quoted keys are passed over.
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", found)
-    schema = merge_repeated_fields(_storable(T.DataType.fromDDL(ddl)))
-    # 1 next to 2.0 is inferred just as an integer of 20 digits is. Only the lines tell them apart.
-    fractional = replaced(schema, _LONG_INTEGER, T.DoubleType())
-    if fractional != schema and lines.where(line.rlike(rf"\d{{{_LONG_DIGITS + 1}}}")).isEmpty():
-        schema = fractional
-    return with_text_labels(schema, instead_of=(T.FractionalType, *sql.NESTED_TYPES))
+    return merge_repeated_fields(_storable(T.DataType.fromDDL(ddl)))
 
 
 def _storable(found: T.DataType) -> T.DataType:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.functions.long_integers import rounded_paths, unrounded
 from lakeprep.functions.schemas import conform, named_as_stored, retyped, widen, with_text_labels
 from lakeprep.operators.skew import join_lookup
 from lakeprep.sources import files, zones
@@ -71,7 +72,7 @@ def append_load(rows: DataFrame, path: str, load_id: str) -> None:
     stored = zones.zone_schema(spark, path, exact=True)
     if stored is not None:
         rows = retyped(rows, named_as_stored(rows.schema, stored))
-        rows = conform(rows, with_text_labels(widen(stored, rows.schema), (T.VariantType,)))
+        rows = conform(rows, _widened(stored, rows, path))
     zones.record_schema(spark, path, rows.schema)
     files.write_marker(spark, _marker(path, _STARTED, load_id), load_id)
     zones.append_rows(rows, path)
@@ -160,6 +161,14 @@ def side_outputs(spark: SparkSession, path: str) -> list[str]:
     return [name.removeprefix("load=") for name in names if name.startswith("load=")]
 
 
+def _widened(stored: T.StructType, rows: DataFrame, path: str) -> T.StructType:
+    """The schema that holds both the zone's values and those of the rows without loss."""
+    spark, wider = rows.sparkSession, widen(stored, rows.schema)
+    rounded = rounded_paths(lambda: rows, rows.schema, wider)
+    rounded |= rounded_paths(lambda: zones.read_zone(spark, path, exact=True), stored, wider)
+    return with_text_labels(unrounded(wider, rounded), (T.VariantType,))
+
+
 def _rewrite(
     rows: DataFrame,
     path: str,

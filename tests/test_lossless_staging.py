@@ -4,6 +4,7 @@ import json
 import os
 import random
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +14,7 @@ from pyspark.sql.types import VariantVal
 
 from lakeprep.functions.conversions import original_key
 from lakeprep.operators.parsing import hold_to_schema, parse_lines
-from lakeprep.operators.staging import EVENT_TIME_FIELD, stage_lines
+from lakeprep.operators.staging import EVENT_TIME_FIELD, stage_lines, to_staging
 from lakeprep.plans import maintenance, refresh
 from lakeprep.queries import full_refresh, quality, sql, streams
 from lakeprep.sources import catalog, loads, zones
@@ -21,6 +22,7 @@ from tests.support import assert_matches_sql, assert_same_rows, connect, data_di
 
 KEYS = ["a", "a", "b", "b", "A", "a__v2", "a__kind", "x.`y'", "${env:HOME}"]
 SCALARS = [None, "", "text", "5", "1.5E3", '{"a":null}', True, 0, -7, 2.5, 2.0, 1e-7, 1e300]
+NUMBERS = [7, 9 * 10**15 - 1, 2**53 + 1, -(2**63), 2**70 + 1, 2.5, 2.0, 1e300]
 
 
 def random_value(draw: random.Random, depth: int):
@@ -44,7 +46,9 @@ def essence(value):
         return {key: member for key, member in own.items() if member is not None}
     if isinstance(value, list):
         return list(map(essence, value))
-    return ("number", float(value)) if type(value) in (int, float, Decimal) else value
+    if isinstance(value, Decimal):
+        value = int(value) if value == int(value) else float(value)
+    return ("number", value) if type(value) in (int, float) else value
 
 
 def objects_of(rows: DataFrame) -> list[dict]:
@@ -118,6 +122,29 @@ def test_long_integers_keep_their_digits(spark, lake):
     assert_same_rows(zones.read_zone(spark, lake.staging).select("v"), expected)
 
 
+def test_no_two_numbers_round_each_other_in_a_refresh_or_in_loads(spark, lake):
+    pairs = {f"v{n}": pair for n, pair in enumerate(product(NUMBERS, repeat=2))}
+    pairs["deep"] = [{"a.b": [1, 2**60 + 1], "c": 1}], [{"a.b": [0.5], "c": 0.5}]
+    pairs["text"] = f"[{2**60 + 1}]", ""
+    items = [{"n": n} | {key: pair[n] for key, pair in pairs.items()} for n in (0, 1)]
+    loads.append_load(stage_lines(lines(spark, *items)), lake.staging, "all")
+    loaded = lake.folder("loaded")
+    for item in items:
+        loads.append_load(stage_lines(lines(spark, item)), loaded, f"load-{item['n']}")
+
+    for path in (lake.staging, loaded):
+        rows = zones.read_zone(spark, path, exact=True)
+        assert objects_of(rows) == essence(items)
+        assert dict(rows.dtypes)["deep"] == "array<struct<a.b:array<variant>,c:double>>"
+    as_text = objects_of(zones.read_zone(spark, lake.staging))
+    assert objects_of(zones.read_zone(spark, loaded)) == as_text
+
+
+def test_a_long_integer_among_epoch_seconds_leaves_the_other_rows_dated(spark):
+    rows = to_staging(parse_lines(lines(spark, {"timestamp": 86400.5}, {"timestamp": 2**60 + 1})))
+    assert_same_rows(rows.selectExpr("CAST(dt AS string)"), [("1970-01-02",), (None,)])
+
+
 def test_random_objects_can_be_rebuilt_from_declared_fields_and_rescued_values(spark):
     draw = random.Random(0)
     items = [{"n": n} | random_object(draw, 3) | random_object(draw, 2) for n in range(2000)]
