@@ -19,7 +19,7 @@ from lakeprep.plans.lake import Lake
 from lakeprep.sources import files
 from lakeprep.sources.array_files import RANGE_BYTES, scan_arrays
 from lakeprep.sources.catalog import create_database, register_table, write_managed_table
-from lakeprep.sources.raw import read_lines, require_lines, write_lines, write_lines_by_key
+from lakeprep.sources.raw import opened_lines, require_lines, write_lines, write_many_keys
 from lakeprep.sources.zones import read_zone, write_zone
 from lakeprep.vocabulary import INGEST_ID_PREFIX
 
@@ -58,11 +58,11 @@ def stage(
     ``require`` fails the write. With ``allow_empty``, no lines make an empty zone.
     """
     files.require_apart(spark, raw, staging)
-    lines = read_lines(spark, raw)
-    if not allow_empty:
-        require_lines(lines, raw)
-    rows = _staged(lines, staging, run_date, schema, declared, ledger)
-    write_zone(rows, staging, require)
+    with opened_lines(spark, raw, repeatedly=schema is None) as lines:
+        if not allow_empty:
+            require_lines(lines, raw)
+        rows = _staged(lines, staging, run_date, schema, declared, ledger)
+        write_zone(rows, staging, require)
 
 
 def curate(spark: SparkSession, staging: str, curated: str, ledger: Ledger | None = None) -> None:
@@ -117,10 +117,10 @@ def refresh_lake(
 
     def stage_step() -> None:
         if lake.managed_staging:
-            lines = read_lines(spark, lake.raw)
-            require_lines(lines, lake.raw)
-            rows = _staged(lines, lake.staging, run_date, schema, declared, ledger)
-            _write_managed_staging(rows, lake, database)
+            with opened_lines(spark, lake.raw, repeatedly=schema is None) as lines:
+                require_lines(lines, lake.raw)
+                rows = _staged(lines, lake.staging, run_date, schema, declared, ledger)
+                _write_managed_staging(rows, lake, database)
         else:
             stage(spark, lake.raw, lake.staging, run_date, schema, declared, ledger=ledger)
 
@@ -171,10 +171,12 @@ def lines_from_array_files(
 
 def land_uploads(lines: DataFrame, uploads: DataFrame, raw: str) -> None:
     """Make each of the ``uploads`` the raw file of its object key, and leave other keys alone."""
-    keys = uploads.select("upload_id", "object_key")
-    # Each key also gets a null line, so that an upload without lines still replaces the old one.
-    contents = lines_of(lines, keys).unionByName(keys, allowMissingColumns=True)
-    write_lines_by_key(contents, raw, "object_key")
+
+    def contents(keys: DataFrame) -> DataFrame:
+        # Each key also gets a null line, so that an upload without lines replaces the old one too.
+        return lines_of(lines, keys).unionByName(keys, allowMissingColumns=True)
+
+    write_many_keys(uploads.select("upload_id", "object_key"), contents, raw, "object_key")
 
 
 def _staged(

@@ -1,5 +1,6 @@
 """Creating a Spark session, changing its settings for one step, and running jobs side by side."""
 
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 JOBS_AT_ONCE = 8
+# Compressed rows take ten to twenty times their size once a task sorts or hashes them.
+TASK_BYTES = 16 << 20
 
 # What a failed job raises. PySpark translates only some of the JVM's exceptions.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -52,6 +55,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, before[key])
 
 
+def short_scans(spark: SparkSession) -> dict[str, str]:
+    """Settings that give a task at most ``TASK_BYTES`` to scan, or as many small files as usual."""
+    split = _at_most(spark, "spark.sql.files.maxPartitionBytes", TASK_BYTES)
+    return split | _at_most(spark, "spark.sql.files.openCostInBytes", TASK_BYTES // 32)
+
+
 def verbatim(spark: SparkSession, *texts: str) -> AbstractContextManager[None]:
     """A block in which SQL holding these texts means what it says, even where it has ``${...}``."""
     is_needed = any("${" in text for text in texts)
@@ -73,3 +82,10 @@ def side_by_side[Item, Result](
     with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [run.result() for run in runs]
+
+
+def _at_most(spark: SparkSession, key: str, limit: int) -> dict[str, str]:
+    """The setting that lowers a size in bytes to ``limit``; none if it is that low already."""
+    size = spark.conf.get(key).strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
+    return {key: str(limit)} if int(number) << 10 * "bkmgtp".index(unit or "b") > limit else {}

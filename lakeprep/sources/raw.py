@@ -1,10 +1,12 @@
 """The raw zone: JSON text as producers sent it, with no declared schema."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from itertools import chain, groupby
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,11 +15,17 @@ from lakeprep.functions.columns import column, folder_name
 from lakeprep.functions.json_text import is_blank, to_json_text
 from lakeprep.operators.parsing import parse_lines
 from lakeprep.operators.skew import join_lookup
-from lakeprep.session import settings
+from lakeprep.session import settings, short_scans
 from lakeprep.sources import files
+from lakeprep.sources.scratch import cached, materialized
 from lakeprep.sources.zones import WRITE_SETTINGS, listing_settings
 from lakeprep.vocabulary import RAW_FILE
 
+# Spark counts each file as 4 MB, which would make a task of every few small uploads.
+_READ_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
+# With more files than this to a task, opening them again costs more than keeping their lines.
+_MANY_FILES = 100
+
 _NAME_BUCKETS = 1 << 14
 
 
@@ -30,6 +38,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return read_text(spark, path).toDF("line")
 
 
+@contextmanager
+def opened_lines(spark: SparkSession, path: str, repeatedly: bool) -> Iterator[DataFrame]:
+    """``read_lines`` for a block in which small files share their tasks.
+
+    If the block reads the lines ``repeatedly``, many small files are still opened only once.
+    """
+    with settings(spark, short_scans(spark) | _READ_SETTINGS):
+        lines = read_lines(spark, path)
+        # Counted in the JVM, as PySpark would fetch the names one by one.
+        keep = repeatedly and (
+            len(lines._jdf.inputFiles()) > _MANY_FILES * lines.rdd.getNumPartitions()
+        )
+        with cached(lines) if keep else nullcontext():
+            yield lines
+
+
 def require_lines(lines: DataFrame, origin: str) -> None:
     """Raise ``NoInput`` unless there is a line that isn't blank."""
     if lines.where(~is_blank(F.col("line"))).isEmpty():
@@ -114,14 +138,35 @@ def write_lines_by_key(lines: DataFrame, path: str, key: str) -> None:
 
     A null line stands for a file without lines, which still replaces the earlier one.
     """
-    landed = lines.select(
-        folder_name(F.col(key)).alias("key"), F.coalesce("line", F.lit("")).alias("line")
-    )
-    writer = landed.hint("rebalance", "key").write.option("partitionOverwriteMode", "dynamic")
+    writer = _spread_by_key(lines, key).write.option("partitionOverwriteMode", "dynamic")
     with settings(lines.sparkSession, WRITE_SETTINGS):
         writer.mode("overwrite").partitionBy("key").text(path)
 
 
+def write_many_keys(
+    keys: DataFrame, lines_for: Callable[[DataFrame], DataFrame], path: str, key: str
+) -> None:
+    """Like ``write_lines_by_key``, for many ``keys``. ``lines_for`` gives the lines of some.
+
+    On a mounted file system, Spark's writer starts several processes for each key, and then the
+    driver moves the keys into place one by one. Only keys that are already there need that writer,
+    to lose their old files. Tasks write the others in place, and each file appears whole. After a
+    failure the call can be repeated: it then replaces the keys that it had begun.
+    """
+    spark = keys.sparkSession
+    root = files.uri(spark, path)
+    if not root.startswith("file:"):
+        write_lines_by_key(lines_for(keys), path, key)
+        return
+    files.make_folder(spark, path)
+    with materialized(_with_is_new(keys, root, key), "keys") as judged:
+        new, present = judged.where("_is_new"), judged.where("NOT _is_new")
+        if not new.isEmpty():
+            _add_keys(lines_for(new.drop("_is_new")), root, key)
+        if not present.isEmpty():
+            write_lines_by_key(lines_for(present.drop("_is_new")), path, key)
+
+
 def key_folder(path: str, folder: str) -> str:
     """Where ``write_lines_by_key`` puts the key whose ``folder_name`` is ``folder``."""
     return files.join(path, f"key={folder}")
@@ -167,6 +212,52 @@ def read_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
         return spark.read.options(recursiveFileLookup=True, **options).text(path)
 
 
+def _spread_by_key(lines: DataFrame, key: str) -> DataFrame:
+    """Each ``line`` with its folder's name as ``key``, in few tasks for each unless it is large."""
+    landed = lines.select(
+        folder_name(F.col(key)).alias("key"), F.coalesce("line", F.lit("")).alias("line")
+    )
+    return landed.hint("rebalance", "key")
+
+
+def _with_is_new(keys: DataFrame, root: str, key: str) -> DataFrame:
+    """Add ``_is_new``: whether the key isn't null and has no folder yet. Nothing is listed."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = FileSystem.from_uri(root)
+        for batch in batches:
+            names = batch["_folder"].to_pylist()
+            found = system.get_file_info([f"{folder}/key={name}" for name in names])
+            is_new = [bool(n) and f.type == FileType.NotFound for n, f in zip(names, found)]
+            yield batch.drop_columns("_folder").append_column("_is_new", pa.array(is_new, "bool"))
+
+    schema = T.StructType(list(keys.schema)).add("_is_new", "boolean")
+    return keys.withColumn("_folder", folder_name(F.col(key))).mapInArrow(look_up, schema)
+
+
+def _add_keys(lines: DataFrame, root: str, key: str) -> None:
+    """Land keys that have no folder yet. A repeated task writes the same files again."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = FileSystem.from_uri(root)
+        task = TaskContext.get()
+        part = f"part-{task.partitionId():05}.txt"
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for name, own in groupby(rows, lambda row: row[0]):
+            home = f"{folder}/key={name}"
+            hidden = f"{home}/.{part}.{task.taskAttemptId()}"
+            system.create_dir(home)
+            with system.open_output_stream(hidden, buffer_size=1 << 16) as file:
+                for _, line in own:
+                    file.write(line + b"\n")
+            system.move(hidden, f"{home}/{part}")
+        yield from ()
+
+    ordered = _spread_by_key(lines, key).sortWithinPartitions("key")
+    written = ordered.select("key", F.col("line").cast("binary")).mapInArrow(write, "none int")
+    written.write.format("noop").mode("append").save()
+
+
 def _require(spark: SparkSession, path: str) -> None:
     if not files.exists(spark, path):
         raise NoInput(f"{path} doesn't exist")

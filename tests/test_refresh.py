@@ -131,6 +131,41 @@ def test_a_new_upload_replaces_its_own_key_only_even_without_lines(spark, lake):
     assert_same_rows(landed, [(f"line {n}",) for n in range(2, 141)])
 
 
+def test_only_keys_that_are_there_already_go_through_the_commit(spark, tmp_path):
+    folder = tmp_path / "raw zone%20"
+    contents = frame(spark, "upload_id long, line string", [(n, f"é {n}") for n in range(5)])
+    schema = "object_key string, upload_id long"
+    refresh.land_uploads(contents, frame(spark, schema, [("a", 0), ("b/c", 1)]), str(folder))
+    assert [file.name[:5] for file in folder.rglob("*") if file.is_file()] == ["part-"] * 2
+
+    later = frame(spark, schema, [("a", 2), ("d", 3), (None, 4), ("e", 999)])
+    for _ in range(2):
+        refresh.land_uploads(contents, later, str(folder))
+        landed = raw.read_lines(spark, str(folder)).where("line != ''")
+        assert_same_rows(landed, [(f"é {n}",) for n in range(1, 5)])
+
+
+def test_many_small_raw_files_share_tasks_and_are_opened_once(spark, lake, monkeypatch):
+    for number in range(200):
+        write_file(f"{lake.raw}/{number}.jsonl", event(number))
+    tasks = []
+
+    def count_tasks(rows, path, *others):
+        write_zone(rows, path, *others)
+        if path == lake.staging:
+            lines_read = raw.read_lines(spark, lake.raw)
+            is_kept = "InMemoryTableScan" in plan_of(lines_read)
+            tasks.append((lines_read.rdd.getNumPartitions(), is_kept))
+
+    monkeypatch.setattr(refresh, "write_zone", count_tasks)
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        refresh.refresh_lake(spark, lake)
+        write_file(f"{lake.raw}/0.jsonl", event(0), event(200))
+        refresh.refresh_lake(spark, lake)
+    assert tasks == [(1, True)] * 2
+    assert curated_rows(spark, lake) == [(JANUARY, 201, 201)]
+
+
 @pytest.mark.parametrize(
     ("items", "declared", "dates"),
     [
