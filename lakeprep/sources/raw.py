@@ -26,6 +26,14 @@ _READ_SETTINGS = {"spark.sql.files.openCostInBytes": "32k"}
 # With more files than this to a task, opening them again costs more than keeping their lines.
 _MANY_FILES = 100
 
+LINES_PER_FILE = 50_000
+
+# Any tool reads gzip, but no reader can split it, so files are kept short.
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": str(LINES_PER_FILE),
+}
 _NAME_BUCKETS = 1 << 14
 
 
@@ -124,8 +132,11 @@ def as_lines(rows: DataFrame, keep_nulls: bool = True) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Land the column ``line`` unchanged at ``path``, replacing the dataset that was there."""
-    lines.select("line").write.mode("overwrite").text(path)
+    """Land the column ``line`` unchanged at ``path``, replacing the dataset that was there.
+
+    The files are compressed with gzip, as plain JSON takes many times the space of its rows.
+    """
+    lines.select("line").write.options(**_COMPRESSED).mode("overwrite").text(path)
 
 
 def write_raw(rows: DataFrame, path: str, keep_nulls: bool = True) -> None:

@@ -1,5 +1,6 @@
 """The full refresh, from files to files. The broken lines here are made up for the tests."""
 
+import gzip
 import os
 from pathlib import Path
 
@@ -118,6 +119,16 @@ def test_landing_replaces_its_own_key_only_and_loses_nothing(spark, lake):
     )
 
 
+def test_a_refresh_lands_its_lines_compressed_and_in_short_files(spark, lake):
+    source = spark.range(0, 60_000, numPartitions=1).selectExpr("to_json(struct(id)) AS line")
+    refresh.refresh_lake(spark, lake, source, steps=["land"])
+    stored = [file.read_bytes() for file in sorted(Path(lake.raw).glob("*/part-*"))]
+    texts = [gzip.decompress(content) for content in stored]
+    assert [text.count(b"\n") for text in texts] == [50_000, 10_000]
+    assert b"".join(texts).decode() == "".join(f'{{"id":{n}}}\n' for n in range(60_000))
+    assert 3 * sum(map(len, stored)) < sum(map(len, texts))
+
+
 def test_a_new_upload_replaces_its_own_key_only_even_without_lines(spark, lake):
     contents = frame(spark, "upload_id long, line string", [(n, f"line {n}") for n in range(141)])
     schema = "object_key string, upload_id long"
