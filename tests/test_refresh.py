@@ -119,6 +119,16 @@ def test_landing_replaces_its_own_key_only_and_loses_nothing(spark, lake):
     )
 
 
+def test_landed_rows_take_a_fraction_of_their_text_and_replace_plain_files(spark, lake):
+    path = lake.raw_key("rows")
+    write_file(f"{path}/plain.jsonl", {"id": -1})
+    rows = spark.range(5000).selectExpr("id", "named_struct('region', 'eu-west-1') AS payload")
+    raw.write_raw(rows, path)
+    text_bytes = sum(len(line) + 1 for (line,) in rows_of(raw.read_lines(spark, path)))
+    assert 5 * sum(file.stat().st_size for file in Path(path).iterdir()) < text_bytes
+    assert_same_rows(raw.read_raw(spark, path, rows.schema).select(rows.columns), rows)
+
+
 def test_a_refresh_lands_its_lines_compressed_and_in_short_files(spark, lake):
     source = spark.range(0, 60_000, numPartitions=1).selectExpr("to_json(struct(id)) AS line")
     refresh.refresh_lake(spark, lake, source, steps=["land"])
