@@ -9,6 +9,7 @@ from lakeprep.functions.columns import column
 from lakeprep.operators.curation import summarize
 from lakeprep.operators.lookup import rows_with_keys
 from lakeprep.operators.skew import join_lookup
+from lakeprep.session import settings
 from lakeprep.sources import catalog, files, loads, zones
 from lakeprep.sources.clustering import Clustering
 from lakeprep.sources.scratch import materialized
@@ -21,6 +22,8 @@ MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 5_000_000
 
 _REDATED = "_redated"
+# A task that fills one file can stream its rows. By default, Spark would first sort them by date.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +73,8 @@ def compact_zone(
 
         dates = list(per_date)
         rows = zones.read_dates(spark, path, dates, exact=True)
-        loads.rewrite_dates(rows, path, dates, arrange=arrange)
+        with settings(spark, _UNSORTED_WRITES):
+            loads.rewrite_dates(rows, path, dates, arrange=arrange)
     return dates
 
 

@@ -21,7 +21,7 @@ from lakeprep.functions import versions
 from lakeprep.functions.columns import column
 from lakeprep.functions.conversions import select
 from lakeprep.functions.schemas import as_schema, conform
-from lakeprep.session import settings
+from lakeprep.session import settings, short_scans
 from lakeprep.sources import files
 from lakeprep.sources.clustering import BUCKET, Clustering, bloom_filter_options
 from lakeprep.vocabulary import DATE
@@ -321,5 +321,6 @@ def _write(
     if clustering.key and (key := versions.newest_column(rows.schema, clustering.key)):
         rows = rows.sortWithinPartitions(*by, column(key.name))
         options |= bloom_filter_options(key.name)
-    with settings(rows.sparkSession, WRITE_SETTINGS):
+    # Spark splits a large date no finer than by the tasks that scanned it.
+    with settings(rows.sparkSession, WRITE_SETTINGS | short_scans(rows.sparkSession)):
         rows.write.options(**options).parquet(path, mode=mode, partitionBy=list(by) or None)
