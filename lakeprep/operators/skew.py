@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeprep.functions.columns import column
+from lakeprep.functions.columns import column, quote
 
 # Blocks of numbers are this many to each doubling, so about 0.1% wide.
 _BLOCKS_PER_DOUBLING = 1024
+# Two million keys in a filter of this many 64-bit words let about 3% of the other keys through.
+_FILTER_WORDS = 1 << 18
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -49,6 +51,24 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return stored.select("*", digest).join(wanted, "_digest", "semi").drop("_digest")
 
 
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may be among the wanted ones, and the rest. No row is shuffled.
+
+    The wanted keys are broadcast as a Bloom filter of bounded size. The more they are, the more
+    other keys come along in the first table, but the rows of a key always stay together.
+    """
+    digest = f"xxhash64({', '.join(map(quote, keys))})"
+    word = F.pmod(F.expr(f"shiftright({digest}, 18)"), F.lit(_FILTER_WORDS)).alias("_word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    is_near = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    near, rest = (probed.where(side).drop("_word", "_bits") for side in (is_near, ~is_near))
+    return near, rest
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],

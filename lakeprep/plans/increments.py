@@ -14,7 +14,7 @@ from lakeprep.operators.curation import summarize
 from lakeprep.operators.lookup import near_keys
 from lakeprep.operators.orders import ARRIVAL_ORDER
 from lakeprep.operators.records import extend_history, identified
-from lakeprep.operators.skew import join_lookup, latest_per_key, narrowed_to
+from lakeprep.operators.skew import join_lookup, latest_per_key, narrowed_to, split_by_keys
 from lakeprep.operators.staging import stage_lines
 from lakeprep.operators.uploads import lines_of
 from lakeprep.plans.refresh import curate
@@ -152,7 +152,7 @@ def upsert_latest(
     A correction may move a row to another date, so all dates are searched. The table is clustered
     by the key, and the search skips what lies outside the load's keys. Dates that lose a row are
     rewritten, and the winners are appended. Loads may come in any order. Rows without a key go to
-    ``set_aside``.
+    ``set_aside``. Whole rows are shuffled by key only where a key may have several versions.
 
     The first load may divide each date into ``buckets``. A replaced row then costs only its bucket.
     """
@@ -165,13 +165,17 @@ def upsert_latest(
     zones.cluster_by(spark, path, key, buckets)
     stored = near_keys(zones.read_zone(spark, path, if_missing=staged.schema), keyed, key)
     stored = narrowed_to(stored.select(key, DATE, *order), keyed, [key])
-    known = stored.join(keyed.groupBy(key).agg(F.max(version).alias("_offered")), key)
-    known = known.select(key, DATE, (F.col("_offered") > version).alias("replaced"))
+    stored = stored.select(key, DATE, version.alias("_held"))
+    offered = keyed.groupBy(key).agg(F.max(version).alias("_offered"), F.count("*").alias("_rows"))
+    known = offered.join(stored, key, "left").where("_rows > 1 OR _held IS NOT NULL")
+    # Null for a key that repeats within the load and isn't stored yet.
+    known = known.select(key, DATE, (F.col("_offered") > F.col("_held")).alias("replaced"))
     with materialized(known, "known-keys") as known:
         loads.remove_rows(known.where("replaced"), path, key)
         outdated = known.where("NOT replaced").select(key)
-        winners = latest_per_key(keyed, [key], order).join(outdated, key, "left_anti")
-        loads.append_load(winners, path, load_id)
+        contested, single = split_by_keys(keyed, known, [key])
+        winners = latest_per_key(contested, [key], order).join(outdated, key, "left_anti")
+        loads.append_load(winners.unionByName(single), path, load_id)
 
 
 def merge_history(fetches: DataFrame, path: str, load_id: str) -> None:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from lakeprep.functions.long_integers import rounded_paths, unrounded
 from lakeprep.functions.schemas import conform, named_as_stored, retyped, widen, with_text_labels
 from lakeprep.operators.skew import join_lookup
+from lakeprep.session import settings, short_scans
 from lakeprep.sources import files, zones
 from lakeprep.sources.clustering import Clustering
 from lakeprep.sources.zones import Dates
@@ -34,6 +35,7 @@ _REWRITE = "_rewrite.json"
 _COPIES = "_rewrites"
 # How the folders start in which Spark's writers keep files until they commit.
 _UNCOMMITTED = ("_temporary", ".spark-staging-")
+_BROADCAST_KEYS = 500_000
 
 Arrange = Callable[[DataFrame], DataFrame]
 
@@ -103,11 +105,13 @@ def remove_rows(named: DataFrame, path: str, key: str) -> None:
     """Remove the rows of some keys. ``named`` has each ``key`` with every ``dt`` of its rows.
 
     Only those dates are rewritten, and if the zone has buckets by this key, only the keys' buckets.
-    Null matches null, and a zone that lacks the field has only nulls.
+    Unless the keys are very many, the rows that stay in those buckets aren't shuffled. Null matches
+    null, and a zone that lacks the field has only nulls.
     """
     spark = named.sparkSession
     clustering = Clustering.of(spark, path)
-    if clustering.is_bucketed and clustering.key == key:
+    by_bucket = clustering.is_bucketed and clustering.key == key
+    if by_bucket:
         parts = zones.parts_of(named, path)
         parts = [part for part in parts if files.exists(spark, files.join(path, part))]
     else:
@@ -117,7 +121,12 @@ def remove_rows(named: DataFrame, path: str, key: str) -> None:
     held = zones.read_parts(spark, path, parts)
     if key not in held.columns:
         held = held.withColumn(key, F.lit(None).cast(named.schema[key].dataType))
-    _rewrite(join_lookup(held, named.select(key), [key], "left_anti"), path, parts)
+    keys = named.select(key)
+    if by_bucket and keys.count() <= _BROADCAST_KEYS:
+        kept = join_lookup(held, F.broadcast(keys), [key], "left_anti")
+        _rewrite(kept, path, parts, arrange=lambda rows: rows)
+    else:
+        _rewrite(join_lookup(held, keys, [key], "left_anti"), path, parts)
 
 
 def finish_rewrite(spark: SparkSession, path: str) -> None:
@@ -178,7 +187,8 @@ def _rewrite(
 ) -> None:
     spark = rows.sparkSession
     with files.work_folder(spark, files.join(path, _COPIES), "rows") as copy:
-        rows.write.mode("append").parquet(copy)
+        with settings(spark, short_scans(spark)):
+            rows.write.mode("append").parquet(copy)
         plan = {
             "copy": copy.rpartition("/")[2],
             "schema": rows.schema.jsonValue(),

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.plans import maintenance
+from lakeprep.operators import skew
+from lakeprep.plans import increments, maintenance
 from lakeprep.session import settings
-from lakeprep.sources import zones
+from lakeprep.sources import loads, zones
 from tests.support import assert_same_rows, parquet_files, rows_of
 
 ONE_SCAN_TASK = {"spark.sql.files.minPartitionNum": "1"}
@@ -44,3 +45,48 @@ def test_compaction_streams_a_date_into_its_file(spark, lake, monkeypatch):
     # Spark sorts a task's rows unless it may open more files than the task needs.
     assert min(writers) > len(parquet_files(lake.staging)) == 1
     assert_same_rows(zones.read_zone(spark, lake.staging), rows.union(rows))
+
+
+def versions(spark, first: int, last: int, version: int) -> DataFrame:
+    return spark.range(first, last).selectExpr(
+        "concat('e', id) AS event_id", f"{version} AS version", "DATE '2025-01-01' AS dt"
+    )
+
+
+def test_an_upsert_shuffles_by_key_only_the_rows_with_rivals(spark, lake, monkeypatch):
+    compared = []
+
+    def counting(rows, *arguments):
+        compared.append(rows.count())
+        return skew.latest_per_key(rows, *arguments)
+
+    monkeypatch.setattr(increments, "latest_per_key", counting)
+    first = versions(spark, 0, 1000, 2).union(versions(spark, 0, 5, 1))
+    second = versions(spark, 995, 2000, 3).union(versions(spark, 10, 15, 1))
+    for load_id, rows in (("first", first), ("second", second)):
+        increments.upsert_latest(
+            rows, lake.staging, lake.folder("aside"), load_id, order=["version"], buckets=2
+        )
+    assert compared == [10, 10]
+    stored = zones.read_zone(spark, lake.staging).select(first.columns)
+    assert_same_rows(stored, versions(spark, 0, 995, 2).union(versions(spark, 995, 2000, 3)))
+
+
+def test_a_crowded_filter_misses_no_wanted_key_and_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", 4)
+    rows, wanted = versions(spark, 0, 1000, 1), versions(spark, 0, 100, 1)
+    near, rest = map(rows_of, skew.split_by_keys(rows, wanted, ["event_id"]))
+    assert rest and set(rows_of(wanted)) < set(near)
+    assert_same_rows(near + rest, rows)
+
+
+@pytest.mark.parametrize(("limit", "shuffles"), [(5, 0), (4, 1)])
+def test_buckets_lose_a_few_keys_without_a_shuffle(spark, lake, monkeypatch, limit, shuffles):
+    zones.cluster_by(spark, lake.staging, "event_id", buckets=2)
+    zones.append_rows(versions(spark, 0, 100, 1), lake.staging)
+    spread, calls = zones.spread_by_part, []
+    monkeypatch.setattr(zones, "spread_by_part", lambda *own: calls.append(1) or spread(*own))
+    monkeypatch.setattr(loads, "_BROADCAST_KEYS", limit)
+    loads.remove_rows(versions(spark, 0, 5, 1), lake.staging, "event_id")
+    assert len(calls) == shuffles
+    assert_same_rows(zones.read_zone(spark, lake.staging), versions(spark, 5, 100, 1))
