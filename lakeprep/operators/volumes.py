@@ -1,6 +1,6 @@
 """Volumes of staged events over other periods and dimensions than the daily summary has."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.columns import finite
@@ -13,13 +13,34 @@ def rollup_volumes(staged: DataFrame) -> DataFrame:
     """Rows and exact distinct events per month and source, per month, per source and in total.
 
     ``level`` names the grouping, which tells a rolled-up null from a true one.
+
+    An id is marked where it is first seen in its month, in its source and at all. The marks can
+    simply be summed, so no task holds a copy of its ids for each level.
     """
     months = staged.select(month_start(F.col(DATE)).alias("month"), "source", "event_id")
-    levels = F.array(*map(F.lit, ("month_source", "month", "source", "total")))
-    cube = months.cube("month", "source").agg(
-        F.get(levels, F.grouping_id().cast("int")).alias("level"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("event_id").alias("distinct_event_id"),
+    sightings = months.groupBy("month", "source", "event_id").agg(F.count("*").alias("rows"))
+    of_id = Window.partitionBy("event_id")
+
+    def is_first_in(name: str) -> Column:
+        # As a struct, a null value differs from having no previous row.
+        value = F.struct(name)
+        return ~F.lag(value).over(of_id.orderBy(name)).eqNullSafe(value)
+
+    marks = {
+        "month_source": F.lit(True),
+        "month": is_first_in("month"),
+        "source": is_first_in("source"),
+        "total": F.row_number().over(of_id.orderBy("month")) == 1,
+    }
+    has_id = F.col("event_id").isNotNull()
+    marked = sightings.withColumns({f"in_{name}": has_id & mark for name, mark in marks.items()})
+    level = F.grouping_id().cast("int")
+    cube = marked.cube("month", "source").agg(
+        F.get(F.array(*map(F.lit, marks)), level).alias("level"),
+        F.sum("rows").alias("row_count"),
+        F.get(F.array(*(F.count_if(f"in_{name}") for name in marks)), level).alias(
+            "distinct_event_id"
+        ),
     )
     # A cube of no rows has no total, so a total of zero is always added in.
     counts = ("row_count", "distinct_event_id")

@@ -1,14 +1,17 @@
 """What one task holds, and what is shuffled, stays small as the tables grow."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators import skew
+from lakeprep.operators.volumes import rollup_volumes
 from lakeprep.plans import increments, maintenance
 from lakeprep.session import settings
 from lakeprep.sources import loads, zones
-from tests.support import assert_same_rows, parquet_files, rows_of
+from tests.support import assert_same_rows, parquet_files, plan_of, rows_of
 
 ONE_SCAN_TASK = {"spark.sql.files.minPartitionNum": "1"}
 
@@ -90,3 +93,21 @@ def test_buckets_lose_a_few_keys_without_a_shuffle(spark, lake, monkeypatch, lim
     loads.remove_rows(versions(spark, 0, 5, 1), lake.staging, "event_id")
     assert len(calls) == shuffles
     assert_same_rows(zones.read_zone(spark, lake.staging), versions(spark, 5, 100, 1))
+
+
+def test_a_rollup_counts_ids_exactly_without_a_copy_for_each_level(spark):
+    rows = spark.range(3000).selectExpr(
+        "nullif(string(pmod(hash(id, 1), 900)), '0') AS event_id",
+        "nullif(string(pmod(hash(id, 2), 4)), '0') AS source",
+        "make_date(2025, nullif(pmod(hash(id, 3), 4), 0), 1) AS dt",
+    )
+    levels = F.array(*map(F.lit, ("month_source", "month", "source", "total")))
+    plain = rows.cube("dt", "source").agg(
+        F.get(levels, F.grouping_id().cast("int")).alias("level"),
+        F.count("*").alias("rows"),
+        F.count_distinct("event_id").alias("ids"),
+    )
+    rolled_up = rollup_volumes(rows)
+    [copied] = re.findall(r"\) Expand.*\n.*\nArguments: (.*)", plan_of(rolled_up))
+    assert "event_id" not in copied
+    assert_same_rows(rolled_up, plain.select("level", "dt", "source", "rows", "ids"))
