@@ -11,6 +11,8 @@ from lakeprep.functions.columns import QUOTED_DECIMAL, computed_once, matches
 from lakeprep.functions.dates import iso_date, utc_date
 from lakeprep.functions.json_text import allow_repeated_keys, is_blank, json_kind, parse_whole
 from lakeprep.operators.skew import join_lookup
+from lakeprep.session import small_tasks
+from lakeprep.sources.scratch import materialize
 
 EVENT_TEXT_FIELDS = (
     "event_id",
@@ -88,7 +90,10 @@ def with_rejection_reason(lines: DataFrame, rules: Sequence[str] = LINE_RULES) -
 
 
 def profile_fields(rows: DataFrame, fields: Sequence[str] = EVENT_TEXT_FIELDS) -> DataFrame:
-    """Completeness, exact cardinality, longest and commonest value of text fields, in one scan."""
+    """Completeness, exact cardinality, longest and commonest value of text fields, in one scan.
+
+    The profile is taken at once, in tasks whose size doesn't depend on that of the input.
+    """
     pairs = F.create_map(*(part for name in fields for part in (F.lit(name), F.col(name))))
     counts = rows.select(F.explode(pairs).alias("field", "value")).groupBy("field", "value").count()
     # A field keeps its line in the profile even if there are no rows at all.
@@ -97,7 +102,7 @@ def profile_fields(rows: DataFrame, fields: Sequence[str] = EVENT_TEXT_FIELDS) -
     )
     value, count = F.col("value"), F.col("count")
     top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value)))
-    return (
+    profile = (
         counts.unionByName(listed, allowMissingColumns=True)
         .groupBy("field")
         .agg(
@@ -110,6 +115,8 @@ def profile_fields(rows: DataFrame, fields: Sequence[str] = EVENT_TEXT_FIELDS) -
             F.coalesce(-top["rank"], F.lit(0)).alias("top_count"),
         )
     )
+    with small_tasks(rows):
+        return materialize(profile, "profile")
 
 
 def repeated_event_ids(staged: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 JOBS_AT_ONCE = 8
 # Compressed rows take ten to twenty times their size once a task sorts or hashes them.
@@ -61,6 +61,22 @@ def short_scans(spark: SparkSession) -> dict[str, str]:
     return split | _at_most(spark, "spark.sql.files.openCostInBytes", TASK_BYTES // 32)
 
 
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """A block in which more ``rows`` make more tasks and not larger ones, also after a shuffle.
+
+    This is for exact counts of values that hardly repeat, where a task holds all that it is given.
+    """
+    spark, initial = rows.sparkSession, "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    merged = _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
+    with settings(spark, short_scans(spark) | merged):
+        usual = int(spark.conf.get(initial, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+        # A new plan, as one that has already run would keep its splits.
+        scans = rows.select("*").rdd.getNumPartitions()
+        with settings(spark, {initial: str(max(usual, 2 * scans))}):
+            yield
+
+
 def verbatim(spark: SparkSession, *texts: str) -> AbstractContextManager[None]:
     """A block in which SQL holding these texts means what it says, even where it has ``${...}``."""
     is_needed = any("${" in text for text in texts)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.operators import skew
+from lakeprep.operators.quality import profile_fields
 from lakeprep.operators.volumes import rollup_volumes
 from lakeprep.plans import increments, maintenance
-from lakeprep.session import settings
+from lakeprep.session import settings, small_tasks
 from lakeprep.sources import loads, zones
 from tests.support import assert_same_rows, parquet_files, plan_of, rows_of
 
@@ -111,3 +112,15 @@ def test_a_rollup_counts_ids_exactly_without_a_copy_for_each_level(spark):
     [copied] = re.findall(r"\) Expand.*\n.*\nArguments: (.*)", plan_of(rolled_up))
     assert "event_id" not in copied
     assert_same_rows(rolled_up, plain.select("level", "dt", "source", "rows", "ids"))
+
+
+def test_a_profile_counts_in_more_tasks_as_its_input_grows(spark, large_files):
+    with settings(spark, ONE_SCAN_TASK | {"spark.sql.shuffle.partitions": "2"}):
+        before = spark.conf.getAll
+        profile = profile_fields(large_files, ["task"])
+        assert rows_of(profile.select("row_count", "distinct_count")) == [(4, 4)]
+        with small_tasks(large_files):
+            assert "hashpartitioning(task, 8)" in re.sub(
+                r"#\d+", "", plan_of(large_files.groupBy("task").count())
+            )
+        assert spark.conf.getAll == before
